@@ -6,7 +6,7 @@ from tidemark.plans.load_plan import PlanRules
 from tidemark.plans.scope import Scope
 from tidemark.sources import Source, database_source, folder_source
 from tidemark.store import JdbcStore, ParquetStore
-from tidemark.sync.run import RunResult, RunSettings, sync_sources
+from tidemark.sync.run import RunResult, RunSettings, plan_run, sync_sources
 from tidemark.sync.table import sync_table
 
 __all__ = [
@@ -25,6 +25,7 @@ __all__ = [
     "TablePlan",
     "database_source",
     "folder_source",
+    "plan_run",
     "sync_sources",
     "sync_table",
 ]

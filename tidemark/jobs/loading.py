@@ -23,7 +23,9 @@ from tidemark.jobs.dataset import (
     new_table,
     read,
 )
+from tidemark.model import AUDIT_COLUMNS
 from tidemark.operators import conform, extract, merge, state, versions
+from tidemark.operators.key_diff import KeyDiff
 from tidemark.sync.changes import delete_missing
 
 log = logging.getLogger(__name__)
@@ -96,16 +98,16 @@ def conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many invoices the next run would read, insert, update and delete."""
     copy, source = read(spark, data_dir, "synced_invoices"), read(spark, data_dir, "invoices")
-    return merge.count_changes(copy, _changed_invoices(spark, data_dir), INVOICES.key, source)
+    return KeyDiff(copy, _changed_invoices(spark, data_dir), INVOICES.key, source).counts()
 
 
 def upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the changed invoices into their copy, and show what happened to each row."""
     copy = adopt(new_table(spark), data_dir, "synced_invoices")
     stored, batch = copy.read(), _changed_invoices(spark, data_dir)
-    merge.require_safe_keys(stored, batch, INVOICES.key)
+    KeyDiff(stored, batch, INVOICES.key).require_safe()
     copy.replace(merge.upsert(stored, batch, INVOICES.key))
-    return copy.read().drop(*conform.AUDIT_COLUMNS)
+    return copy.read().drop(*AUDIT_COLUMNS)
 
 
 def propagate_deletes(spark: SparkSession, data_dir: str) -> DataFrame:

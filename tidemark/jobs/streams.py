@@ -15,14 +15,17 @@ from tidemark.jobs.dataset import INVOICES, adopt, data_and_load_time, new_table
 from tidemark.operators.versions import EXTRACTED_AT
 from tidemark.streaming import extracts, run_log
 from tidemark.streaming.batches import replay
+from tidemark.sync.changes import delete_missing
+
+_OUTCOME = ["source_alias", "started_at", "status"]
 
 
 def sync_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The copy of the invoices after all extracts, in whatever order they arrive."""
+    """The copy of the invoices after all extracts, in any order, and a pass for deletes."""
     copy = adopt(new_table(spark), data_dir, "synced_invoices")
-    all_invoices = partial(read, spark, data_dir, "invoices")
-    start = partial(extracts.stream_into_copy, target=copy, plan=INVOICES, source_keys=all_invoices)
+    start = partial(extracts.stream_into_copy, target=copy, plan=INVOICES)
     replay(read(spark, data_dir, "invoice_extracts"), EXTRACTED_AT, start)
+    delete_missing(copy, read(spark, data_dir, "invoices"), INVOICES.key)
     return data_and_load_time(copy.read().drop(extracts.FROM_EXTRACT))
 
 
@@ -34,25 +37,25 @@ def stream_land_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.read()
 
 
-def _from_run_log(
-    spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery]
-) -> DataFrame:
-    target = new_table(spark)
-    replay(read(spark, data_dir, "sync_runs"), "id", partial(start, target=target))
+def _from_run_log(attempts: DataFrame, start: Callable[..., StreamingQuery]) -> DataFrame:
+    target = new_table(attempts.sparkSession)
+    replay(attempts, "started_at", partial(start, target=target))
     return target.read()
 
 
 def stream_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every table's state, built from nothing but the stream of its attempts."""
-    state = _from_run_log(spark, data_dir, run_log.stream_into_state)
+    state = _from_run_log(read(spark, data_dir, "sync_runs"), run_log.stream_into_state)
     return state.drop("target_table", "last_error")
 
 
 def stream_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attempts, outcomes and loaded rows per source and hour."""
-    return _from_run_log(spark, data_dir, run_log.stream_into_hourly_volume)
+    attempts = read(spark, data_dir, "sync_runs").select(*_OUTCOME, "rows_loaded")
+    return _from_run_log(attempts, run_log.stream_into_hourly_volume)
 
 
 def stream_failure_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's failures grouped into incidents, so that one outage raises one alert."""
-    return _from_run_log(spark, data_dir, run_log.stream_into_incidents)
+    attempts = read(spark, data_dir, "sync_runs").select(_OUTCOME)
+    return _from_run_log(attempts, run_log.stream_into_incidents)

@@ -63,6 +63,10 @@ class TablePlan:
     cursor: str | None = None
     lookback: timedelta | int | None = None
 
+    def __post_init__(self) -> None:
+        # A copy's columns are in lower case.
+        object.__setattr__(self, "key", tuple(name.lower() for name in self.key))
+
     @property
     def mode(self) -> str:
         """Changed rows can be found only with a cursor, and applied only with a key."""

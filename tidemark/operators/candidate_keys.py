@@ -1,113 +1,106 @@
 """Search a keyless table for column sets that identify its rows.
 
-Two equal rows are proof that a column set is no key, and most sets have many such pairs. The search
-therefore looks for pairs in growing slices of the table first. Only the sets that survive are
-counted over all rows, so every key that is reported holds for the whole table.
+Two equal rows prove that a column set is no key, and most sets have many such pairs. The search
+looks for them where that is cheapest first: among the rows of each task, without any shuffle, and
+then among a small share of the values. Only the sets that survive are grouped over all rows, so
+every key that is reported holds for the whole table.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from itertools import combinations
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import batched, combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.names import quoted
-from tidemark.operators.profile import profile_columns
+from tidemark.functions.names import all_quoted
+from tidemark.functions.types import NESTED_TYPES
 from tidemark.session import local_frame
 
-FIRST_SLICE_ROWS = 2_000
-SLICE_GROWTH = 16
+# A task compares this many Arrow batches at a time: about a million rows by default.
+BATCHES_PER_CHUNK = 100
+GLANCE_ROWS = 4_096
 
-# Column positions, in table order.
-Candidate = tuple[int, ...]
+# Above this many rows, a share of the values is tried before all of them are.
+LARGE_TABLE_ROWS = 2_000_000
+TRIAL_SHARE = 1 / 64
+
+Candidate = tuple[str, ...]
 
 
 def minimal_keys(
-    rows: DataFrame, max_size: int = 3, first_slice_rows: int = FIRST_SLICE_ROWS
+    rows: DataFrame, max_size: int = 3, large_table_rows: int = LARGE_TABLE_ROWS
 ) -> DataFrame:
-    """The `key_columns` of each null-free, unique column set that contains no smaller one."""
-    profiles = profile_columns(rows).collect()
-    total = profiles[0].row_count
-    filled = [profile for profile in profiles if not profile.null_count]
-    names = [profile.column_name for profile in filled]
-    spread = [profile.distinct_estimate for profile in filled]
+    """The `key_columns` of each null-free, unique set of flat columns that holds no smaller one."""
+    flat = [field.name for field in rows.schema if not isinstance(field.dataType, NESTED_TYPES)]
+    total, *counts = rows.agg(F.count("*"), *map(F.count, all_quoted(flat))).first()
+    filled = [name for name, count in zip(flat, counts) if count == total]
     sizes = range(1, max_size + 1)
-    candidates = [places for size in sizes for places in combinations(range(len(names)), size)]
-
-    slice_rows = first_slice_rows
-    while 4 * slice_rows < total:
-        refuted = _with_repeats(rows, names, _slices(candidates, spread, slice_rows / total))
-        candidates = [places for places in candidates if places not in refuted]
-        slice_rows *= SLICE_GROWTH
+    candidates = [names for size in sizes for names in combinations(filled, size)]
+    if candidates:
+        candidates = _unique_in_each_task(rows.select(all_quoted(filled)), candidates)
 
     keys: list[Candidate] = []
     for size in sizes:
         level = [
-            places
-            for places in candidates
-            if len(places) == size and not any(set(key) < set(places) for key in keys)
+            names
+            for names in candidates
+            if len(names) == size and not any(set(key) < set(names) for key in keys)
         ]
-        refuted = _with_repeats(rows, names, {"true": level})
-        keys += [places for places in level if places not in refuted]
-    found = (([names[place] for place in key],) for key in keys)
-    return local_frame(rows.sparkSession, found, "key_columns array<string>")
-
-
-def _slices(
-    candidates: Sequence[Candidate], spread: Sequence[int], share: float
-) -> dict[str, list[Candidate]]:
-    """Group candidates by the SQL condition that picks their slice.
-
-    A slice is chosen by the hash of the candidate's most varied column, so that equal rows fall
-    into it together. If even that column has few values, equal rows abound and any rows will do.
-    """
-    limit = int(2**64 * share) - 2**63
-    slices = defaultdict(list)
-    for places in candidates:
-        anchor = max(places, key=spread.__getitem__)
-        picked_by = f"low[{anchor}]" if spread[anchor] * share >= 4 else "xxhash64(low)"
-        slices[f"{picked_by} < {limit}"].append(places)
-    return slices
-
-
-def _with_repeats(
-    rows: DataFrame, names: Sequence[str], slices: Mapping[str, Sequence[Candidate]]
-) -> set[Candidate]:
-    """The candidates on which two rows of their slice agree, found in one scan and one shuffle.
-
-    Only 128-bit fingerprints are shuffled, which do not collide even among 10**14 rows.
-    """
-    numbers = {places: n for n, places in enumerate(c for part in slices.values() for c in part)}
-    if not numbers:
-        return set()
-    width = max(map(len, numbers))
-
-    def entry(places: Candidate) -> str:
-        padded = (places * width)[:width]
-        return f"struct({numbers[places]}, {', '.join(map(str, padded))})"
-
-    def fingerprint(half: str) -> str:
-        return f"xxhash64({', '.join(f'{half}[col{i + 2}]' for i in range(width))}) AS {half}"
-
-    hashes = (
-        f"array({', '.join(f'xxhash64({seed}, {quoted(name)})' for name in names)}) AS {half}"
-        for seed, half in enumerate(["low", "high"])
-    )
-    tested = ", ".join(
-        f"IF({condition}, array({', '.join(map(entry, part))}), array())"
-        for condition, part in slices.items()
-    )
-    repeated = (
-        rows.selectExpr(*hashes)
-        .where(" OR ".join(slices))
-        .selectExpr("*", f"inline(concat({tested}))")
-        .selectExpr("col1 AS candidate", fingerprint("low"), fingerprint("high"))
-        .groupBy("candidate", "low", "high")
-        .count()
-        .where("count > 1")
-    )
-    refuted = set(repeated.agg(F.collect_set("candidate")).first()[0])
-    return {places for places, number in numbers.items() if number in refuted}
+        if total > large_table_rows:
+            level = _unique(rows, level, TRIAL_SHARE)
+        keys += _unique(rows, level)
+    return local_frame(rows.sparkSession, ([list(key)] for key in keys), "key_columns array<string>")
+
+
+def _unique_in_each_task(rows: DataFrame, candidates: Sequence[Candidate]) -> list[Candidate]:
+    """The candidates on which no two rows that are read together agree."""
+    column_names = rows.columns
+
+    def repeats(codes: list[np.ndarray]) -> bool:
+        combined = codes[0]
+        for more in codes[1:]:
+            if int(combined.max()) * len(more) >= 2**62:
+                combined = np.unique(combined, return_inverse=True)[1]
+            combined = combined * (more.max() + 1) + more
+        return bool((np.diff(np.sort(combined)) == 0).any())
+
+    def refute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        refuted = set()
+        for chunk in map(pa.Table.from_batches, batched(batches, BATCHES_PER_CHUNK)):
+            codes = {
+                name: values.dictionary_encode().combine_chunks().indices.to_numpy().astype(np.int64)
+                for name, values in zip(column_names, chunk.columns)
+            }
+            for length in (GLANCE_ROWS, len(chunk)):
+                refuted |= {
+                    number
+                    for number, names in enumerate(candidates)
+                    if number not in refuted and repeats([codes[name][:length] for name in names])
+                }
+        yield pa.record_batch({"number": pa.array(refuted, pa.int32())})
+
+    # `mapInArrow` cannot take columns whose names hold dots.
+    plain = rows.toDF(*(f"column_{place}" for place in range(len(column_names))))
+    return _without(candidates, plain.mapInArrow(refute, "number int"))
+
+
+def _unique(rows: DataFrame, candidates: Sequence[Candidate], share: float = 1) -> list[Candidate]:
+    """The candidates that repeat no value; or none in a `share` of the values, chosen by hash."""
+    if not candidates:
+        return []
+    repeated = []
+    for number, names in enumerate(map(all_quoted, candidates)):
+        part = rows if share == 1 else rows.where(F.xxhash64(*names) < int(2**64 * share) - 2**63)
+        groups = part.groupBy(names).agg(F.count("*").alias("_etl_rows"))
+        repeated.append(groups.where("_etl_rows > 1").selectExpr(f"{number} AS number"))
+    return _without(candidates, reduce(DataFrame.union, repeated))
+
+
+def _without(candidates: Sequence[Candidate], refuted: DataFrame) -> list[Candidate]:
+    numbers = {number for (number,) in refuted.distinct().collect()}
+    return [names for number, names in enumerate(candidates) if number not in numbers]

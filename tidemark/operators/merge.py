@@ -1,25 +1,24 @@
-"""Keyed changes as joins: upserts, deletes, and the checks that make them safe."""
+"""Keyed changes as joins: upserts, inserts and deletes.
+
+No join here is hinted. A batch can be as long as its table, so Spark broadcasts a side only when
+its measured size is under the session's threshold, and shuffles both sides otherwise.
+"""
 
 from __future__ import annotations
 
 import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.errors import UnsafeKeyError
 from tidemark.functions.names import all_quoted, column
 from tidemark.operators.conform import align_columns, types_by_name, widen_schema
 
-# The columns of `compare_keys`: how often each side holds the key.
-IN_TARGET = "_etl_in_target"
-IN_BATCH = "_etl_in_batch"
-IN_SOURCE = "_etl_in_source"
-
 
 def has_null(key: Sequence[str]) -> Column:
+    """True on the rows whose key is incomplete, and so can never match another row's."""
     return reduce(operator.or_, (column(name).isNull() for name in key))
 
 
@@ -32,77 +31,6 @@ def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
-def compare_keys(
-    target: DataFrame, batch: DataFrame, key: Sequence[str], source_keys: DataFrame | None = None
-) -> DataFrame:
-    """One row per distinct key, with how often target, batch and source hold it.
-
-    This one shuffle of key columns finds inserts, updates, deletes and repeated keys together.
-    It is an aggregation, so a key that is repeated very often collapses before the shuffle.
-    Without `source_keys`, every key is taken to exist at the source.
-    """
-    sides = {IN_TARGET: target, IN_BATCH: batch}
-    if source_keys is not None:
-        sides[IN_SOURCE] = source_keys
-    tagged = (
-        rows.selectExpr(*all_quoted(key), *(f"{int(name == side)} AS {name}" for name in sides))
-        for side, rows in sides.items()
-    )
-    counts = reduce(DataFrame.union, tagged).groupBy(all_quoted(key))
-    counts = counts.agg(*(F.sum(side).alias(side) for side in sides))
-    return counts if IN_SOURCE in sides else counts.withColumn(IN_SOURCE, F.lit(1))
-
-
-def change_tallies(key: Sequence[str]) -> list[Column]:
-    """Aggregates over `compare_keys` that say what a merge would do and whether it is safe."""
-    conditions = {
-        "inserted": f"{IN_BATCH} > 0 AND {IN_TARGET} = 0",
-        "updated": f"{IN_BATCH} > 0 AND {IN_TARGET} > 0",
-        "deleted": f"{IN_SOURCE} = 0",
-        "vanished": f"{IN_BATCH} > 0 AND {IN_SOURCE} = 0",
-        "repeated_in_batch": f"{IN_BATCH} > 1",
-        "repeated_in_target": f"{IN_TARGET} > 1",
-    }
-    return [
-        *(F.expr(f"count_if({condition}) AS {name}") for name, condition in conditions.items()),
-        F.count_if(has_null(key) & (F.col(IN_BATCH) > 0)).alias("null_in_batch"),
-        F.expr(f"coalesce(sum({IN_TARGET}), 0) AS rows_before"),
-    ]
-
-
-def refuse_unsafe_keys(tallies: Mapping[str, int], key: Sequence[str]) -> None:
-    """Raise if the result of `change_tallies` shows keys that do not identify one row."""
-    faults = {
-        "repeated_in_batch": "repeated in the batch",
-        "repeated_in_target": "repeated in the target",
-        "null_in_batch": "with a null in the batch",
-    }
-    found = [f"{tallies[name]} value(s) {text}" for name, text in faults.items() if tallies[name]]
-    if found:
-        raise UnsafeKeyError(f"key ({', '.join(key)}) is not safe to merge on: {'; '.join(found)}")
-
-
-def require_safe_keys(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> None:
-    """Raise unless `key` identifies the rows of both frames."""
-    tallies = compare_keys(target, batch, key).agg(*change_tallies(key)).first()
-    refuse_unsafe_keys(tallies.asDict(), key)
-
-
-def count_changes(
-    target: DataFrame, batch: DataFrame, key: Sequence[str], source_keys: DataFrame
-) -> DataFrame:
-    """One row with what merging `batch` would do, found without writing anything."""
-    tallies = compare_keys(target, batch, key, source_keys).agg(*change_tallies(key))
-    return tallies.selectExpr(
-        "rows_before",
-        "inserted + updated AS rows_loaded",
-        "inserted AS rows_inserted",
-        "updated AS rows_updated",
-        "deleted AS rows_deleted",
-        "rows_before + inserted - deleted AS rows_after",
-    )
-
-
 def with_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `keys`."""
     return _filter_by_keys(rows, keys, key, "left_semi")
@@ -117,6 +45,22 @@ def _filter_by_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str], how: s
     return rows.join(keys.select(all_quoted(key)), list(key), how).select(all_quoted(rows.columns))
 
 
+def without_keys_sorted(
+    rows: DataFrame, keys: DataFrame, key: Sequence[str], ranges: int
+) -> DataFrame:
+    """`without_keys` for more keys than can be broadcast, giving sorted ranges of the key.
+
+    It shuffles once, like the join. But the join would scatter neighbouring keys over all output
+    files, and every later merge would then have to rewrite all of them.
+    """
+    unwanted = keys.select(*all_quoted(key), F.lit(True).alias("_etl_unwanted"))
+    both = rows.unionByName(unwanted, allowMissingColumns=True)
+    marked = both.repartitionByRange(ranges, *all_quoted(key)).withColumn(
+        "_etl_unwanted", F.max("_etl_unwanted").over(Window.partitionBy(all_quoted(key)))
+    )
+    return marked.where(F.isnull("_etl_unwanted")).drop("_etl_unwanted")
+
+
 def carry_over(batch: DataFrame, target: DataFrame, key: Sequence[str]) -> DataFrame:
     """Complete batch rows with the target's values for the columns that the batch lacks."""
     delivered = types_by_name(batch.schema)

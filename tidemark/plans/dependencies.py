@@ -132,7 +132,12 @@ def _shorten_paths(paths: DataFrame) -> tuple[DataFrame, DataFrame]:
     paths = materialize(extended.groupBy(*NODE, "parent").agg(longest), "paths")
     progress = paths.groupBy(NODE).agg(F.max("steps").alias("wave"), F.count("parent").alias("open"))
     settled = materialize(progress.where("open = 0").drop("open"), "waves")
-    return settled, paths.join(settled, NODE, "left_anti")
+
+    unsettled = paths.join(settled, NODE, "left_anti")
+    ends = settled.withColumnRenamed("node", "parent")
+    return settled, salted_join(unsettled, ends, PARENT, ["node"], "left").selectExpr(
+        *NODE, "IF(wave IS NULL, parent, NULL) AS parent", "steps + coalesce(wave, 0) AS steps"
+    )
 
 
 def _waves_of_small_sources(paths: DataFrame) -> DataFrame:
@@ -200,11 +205,11 @@ def _merge_neighbours(links: DataFrame, seed: int) -> tuple[DataFrame, DataFrame
     in each pass, a constant share of the nodes goes each time, whatever the graph's shape
     (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
-    ends = links.select("source_alias", F.array("node", "parent").alias("ends"))
-    lowest = F.array_min(
-        F.transform("ends", lambda end: F.struct(F.xxhash64(F.lit(seed), end), end.alias("name")))
+    ends = ["node", "parent"]
+    lowest = F.least(
+        *(F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("name")) for end in ends)
     )
-    offers = ends.select("source_alias", F.explode("ends").alias("node"), lowest.alias("offer"))
+    offers = links.select("source_alias", F.explode(F.array(ends)).alias("node"), lowest.alias("offer"))
     merged = offers.groupBy(NODE).agg(F.min("offer")["name"].alias("merged_into"))
     merged = materialize(merged, "merged")
 

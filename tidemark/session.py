@@ -45,6 +45,12 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark would broadcast `rows` in a join, going by their size and its own threshold."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A frame of settings or per-table results.
 

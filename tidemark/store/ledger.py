@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,7 +24,7 @@ from tidemark.store.table import Table
 
 ATTEMPT_SCHEMA = f"{RUN_LOG_SCHEMA}, rows_deleted bigint"
 
-# Runs for different sources may save their state at the same moment; the slower one tries again.
+# Runs for different sources may write to the ledger at the same moment; the slower one tries again.
 SAVE_TRIES = 5
 
 
@@ -95,16 +96,22 @@ class Ledger:
         """`record` for attempts that are rows of a frame with `ATTEMPT_SCHEMA`."""
         attempts = as_log_rows(attempts)
         with ThreadPoolExecutor(1) as pool:
-            logged = submit(pool, self._spark, self.log_table.append, attempts)
+            logged = submit(pool, self._spark, self._log, attempts)
             saved = with_keys(self.state(), attempts, TABLE_ID)
             self._save_state(attempts, fold_attempts(attempts, saved, forget_foreign_marks=True))
             logged.result()
 
+    def _log(self, attempts: DataFrame) -> None:
+        _retrying(self.log_table.tidy)
+        _retrying(self.log_table.append, attempts)
+
     def _save_state(self, tables: DataFrame, state: DataFrame) -> None:
-        for tries_left in reversed(range(SAVE_TRIES)):
-            try:
-                self.state_table.swap(TABLE_ID, tables, self.state_table.prepare(state))
-                return
-            except ConcurrentWriteError:
-                if not tries_left:
-                    raise
+        _retrying(self.state_table.swap, TABLE_ID, tables, self.state_table.prepare(state))
+
+
+def _retrying(write: Callable[..., object], *args) -> None:
+    for _ in range(SAVE_TRIES - 1):
+        with suppress(ConcurrentWriteError):
+            write(*args)
+            return
+    write(*args)

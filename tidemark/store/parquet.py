@@ -21,13 +21,17 @@ from tidemark.errors import ConcurrentWriteError, SyncError
 from tidemark.folders import Folder
 from tidemark.functions.names import all_quoted
 from tidemark.operators.conform import align_columns, widen_schema
-from tidemark.operators.merge import with_keys, without_keys
+from tidemark.operators.merge import with_keys, without_keys, without_keys_sorted
+from tidemark.session import fits_broadcast
 from tidemark.store.base import Store
 from tidemark.store.stage import Stage, Staged
 from tidemark.store.table import Table
 
-# Spark's own estimate of what opening a file costs, in bytes read.
+# The least and the most that Spark gives one task to read, by default.
 SMALL_FILE_BYTES = 4 * 1024 * 1024
+LARGE_FILE_BYTES = 128 * 1024 * 1024
+
+MOST_SMALL_FILES = 24
 
 
 @dataclass(frozen=True)
@@ -97,20 +101,46 @@ class ParquetTable(Table):
         untouched = self._untouched_files(version, key, leaving)
         touched = {path: size for path, size in version.file_sizes.items() if path not in untouched}
 
-        tasks = max(1, sum(touched.values()) // self._small_file_bytes)
-        rows = without_keys(self._scan(schema, touched).coalesce(tasks), leaving, key)
+        rows = self._surviving_rows(schema, touched, key, leaving)
         if arriving is not None:
             new_rows = align_columns(arriving, schema)
             rows = rows.union(new_rows) if touched else new_rows
         with self.stage() as stage:
             self._publish_staged(version, stage.write(rows), untouched)
 
+    def tidy(self) -> None:
+        version = self._current()
+        large = self._large_files(version)
+        small = {path: size for path, size in version.file_sizes.items() if path not in large}
+        if len(small) > MOST_SMALL_FILES:
+            rows = self._scan(version.schema, small).coalesce(self._most_tasks(small))
+            with self.stage() as stage:
+                self._publish_staged(version, stage.write(rows), large)
+
+    def _large_files(self, version: _Version) -> dict[str, int]:
+        sizes = version.file_sizes
+        return {path: size for path, size in sizes.items() if size >= self._small_file_bytes}
+
+    def _most_tasks(self, files: Mapping[str, int]) -> int:
+        """Over how many tasks the files' rows can be spread without making small files."""
+        return max(1, sum(files.values()) // self._small_file_bytes)
+
+    def _surviving_rows(
+        self, schema: StructType, files: Mapping[str, int], key: Sequence[str], leaving: DataFrame
+    ) -> DataFrame:
+        """The files' rows without the leaving ones, with neighbouring keys still together."""
+        rows, most_tasks = self._scan(schema, files), self._most_tasks(files)
+        if most_tasks == 1 or fits_broadcast(leaving.select(all_quoted(key))):
+            return without_keys(rows.coalesce(most_tasks), leaving, key)
+        cores = self._spark.sparkContext.defaultParallelism
+        ranges = max(sum(files.values()) // LARGE_FILE_BYTES, min(most_tasks, cores))
+        return without_keys_sorted(rows, leaving, key, ranges)
+
     def _untouched_files(
         self, version: _Version, key: Sequence[str], leaving: DataFrame
     ) -> dict[str, int]:
         """The large files without any of the keys, found by reading their key columns only."""
-        sizes = version.file_sizes
-        large = {path: size for path, size in sizes.items() if size >= self._small_file_bytes}
+        large = self._large_files(version)
         if not large:
             return {}
         located = self._scan(version.schema, large).select(

@@ -11,6 +11,10 @@ from pyspark.sql.types import StructType
 
 from tidemark.folders import Folder
 
+# One database connection may deliver a huge share of a table. Files stay small all the same, so
+# that a later change to a few of their rows rewrites little.
+ROWS_PER_FILE = 2_000_000
+
 
 @dataclass
 class Staged:
@@ -46,7 +50,8 @@ class Stage:
         staged = Staged(self._spark, f"{self._folder.path}/{name}", rows.schema)
         self._written[name] = staged
         seen = Observation()
-        rows.observe(seen, F.expr("count(*) AS count")).write.parquet(staged.path)
+        counted = rows.observe(seen, F.expr("count(*) AS count"))
+        counted.write.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(staged.path)
         staged.count = seen.get["count"]
         return staged
 

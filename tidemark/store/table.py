@@ -42,6 +42,10 @@ class Table(ABC):
     def swap(self, key: Sequence[str], leaving: DataFrame, arriving: DataFrame | None) -> None:
         """Remove the rows whose key is in `leaving`, and add the prepared `arriving` rows."""
 
+    @abstractmethod
+    def tidy(self) -> None:
+        """Undo the fragmentation that many small appends cause. No row changes."""
+
     def exists(self) -> bool:
         return self.schema() is not None
 

@@ -49,8 +49,9 @@ def replay(
     folder = Folder(spark, shared_folder(spark, "replay"))
     delivery = F.pmod(F.xxhash64(quoted(deliver_by)), F.lit(deliveries))
     rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(folder.path)
-    for number, name in enumerate(folder.names()):
-        if not folder.rename(name, f"arrived-{number}"):
+    stream = spark.readStream.schema(rows.schema).parquet(f"{folder.path}/arrived-*")
+    # The job starts even if there is nothing to deliver, since it has its output to create.
+    for number, name in enumerate(folder.names() or [None]):
+        if name and not folder.rename(name, f"arrived-{number}"):
             raise SyncError(f"cannot deliver {name} in {folder.path}")
-        stream = spark.readStream.schema(rows.schema).parquet(f"{folder.path}/arrived-*")
         start(stream, f"{folder.path}/checkpoint").awaitTermination()

@@ -14,13 +14,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.names import all_quoted, column
 from tidemark.functions.times import timestamp_literal
-from tidemark.model import RowCounts, TablePlan
+from tidemark.model import TablePlan
 from tidemark.operators.conform import add_audit_columns
 from tidemark.operators.merge import absent_rows, with_keys
 from tidemark.operators.versions import EXTRACTED_AT, newest_versions
 from tidemark.store import Table
 from tidemark.streaming.batches import for_each_batch
-from tidemark.sync.changes import merge
+from tidemark.sync.changes import delete_missing, overwrite_keys
 
 # The extract from which a row of the copy came; null if it was loaded in another way.
 FROM_EXTRACT = "_etl_extracted_at"
@@ -41,27 +41,29 @@ def stream_into_copy(
     """
     target.evolve(_stored_form(target, plan, extracts).schema)
 
-    def apply(batch: DataFrame) -> RowCounts:
-        return apply_extracts(target, plan, batch, source_keys() if source_keys else None)
+    def apply(batch: DataFrame) -> None:
+        apply_extracts(target, plan, batch)
+        if source_keys is not None:
+            delete_missing(target, source_keys(), plan.key)
 
     return for_each_batch(extracts, apply, checkpoint, every)
 
 
-def apply_extracts(
-    target: Table, plan: TablePlan, extracts: DataFrame, source_keys: DataFrame | None = None
-) -> RowCounts:
-    """Merge the versions that are newer than the copy's: by cursor, and then by extract."""
-    key, order = [name.lower() for name in plan.key], [plan.cursor.lower(), FROM_EXTRACT]
+def apply_extracts(target: Table, plan: TablePlan, extracts: DataFrame) -> int:
+    """Load the versions that are newer than the copy's, by cursor and then by extract."""
     offered = _stored_form(target, plan, extracts)
     target.evolve(offered.schema)
-    version = F.struct(*all_quoted(order))
-    held = with_keys(target.read(), offered, key).select(*all_quoted(key), version.alias("_etl_held"))
+    stored = target.read()
+    order = [plan.cursor, FROM_EXTRACT]
+    version = F.struct(*(column(name).alias(f"by_{place}") for place, name in enumerate(order)))
+    carried = all_quoted([*plan.key, *stored.drop(*offered.columns).columns])
+    held = with_keys(stored, offered, plan.key).select(*carried, version.alias("_etl_held"))
     newer = (
-        newest_versions(offered, key, order)
-        .join(held, key, "left")
+        newest_versions(offered, plan.key, order)
+        .join(held, list(plan.key), "left")
         .where(F.isnull("_etl_held") | (version > F.col("_etl_held")))
     )
-    return merge(target, newer.drop("_etl_held"), key, source_keys)
+    return overwrite_keys(target, newer.drop("_etl_held"), plan.key)
 
 
 def _stored_form(target: Table, plan: TablePlan, extracts: DataFrame) -> DataFrame:
@@ -90,5 +92,6 @@ def land(landing: Table, extracts: DataFrame, key: Sequence[str]) -> int:
     span = extracts.agg(F.min(EXTRACTED_AT), F.max(EXTRACTED_AT)).first()
     if span[0] is None:
         return 0
+    landing.tidy()
     landed = landing.read().where(column(EXTRACTED_AT).between(*map(timestamp_literal, span)))
     return landing.append(absent_rows(landing.prepare(extracts), landed, [*key, EXTRACTED_AT]))

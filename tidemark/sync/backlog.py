@@ -33,15 +33,14 @@ def sync_backlog(
     """
     saved = store.ledger.mark(plan.table, plan.cursor)
     first_mark = F.lit(None) if saved is None else mark_literal(extracts, plan.cursor, saved)
-    key = [name.lower() for name in plan.key]
     target = store.copy_of(plan.table)
 
     with target.stage() as stage:
         marks = stage.write(marks_by_run(extracts, plan.cursor, first_mark)).rows
         loaded = rows_loaded_by_run(extracts, marks, plan.cursor)
-        latest = newest_versions(loaded, key, [EXTRACTED_AT])
+        latest = newest_versions(loaded, plan.key, [EXTRACTED_AT])
         batch = add_audit_columns(latest, plan.table, F.col(EXTRACTED_AT)).drop(EXTRACTED_AT)
-        counts = merge(target, batch, key, source_keys)
+        counts = merge(target, batch, plan.key, source_keys)
         store.ledger.record_frame(stage.write(_attempts(plan, marks, loaded)).rows)
     return counts
 

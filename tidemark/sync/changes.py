@@ -8,22 +8,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tidemark.errors import UnsafeKeyError
 from tidemark.functions.names import all_quoted
 from tidemark.model import RowCounts, TableId
 from tidemark.operators.conform import add_audit_columns
 from tidemark.operators.extract import key_columns, scan
-from tidemark.operators.merge import (
-    IN_BATCH,
-    IN_SOURCE,
-    IN_TARGET,
-    absent_rows,
-    carry_over,
-    change_tallies,
-    compare_keys,
-    refuse_unsafe_keys,
-    with_keys,
-    without_keys,
-)
+from tidemark.operators.key_diff import KeyDiff
+from tidemark.operators.merge import absent_rows, carry_over, has_null, with_keys
 from tidemark.operators.reconcile import CHANGED, EXTRA, MISSING, differences, shared_columns
 from tidemark.store import Stage, Staged, Table
 
@@ -42,12 +33,10 @@ def merge_staged(
     """
     exists = target.exists()
     stored = target.read() if exists else batch.rows.limit(0)
-    found = Observation()
-    keys = compare_keys(stored, batch.rows, key, source_keys).observe(found, *change_tallies(key))
-    outdated = keys.where(f"{IN_TARGET} > 0 AND ({IN_BATCH} > 0 OR {IN_SOURCE} = 0)")
-    leaving = stage.write(outdated.select(all_quoted(key)))
+    diff, found = KeyDiff(stored, batch.rows, key, source_keys), Observation()
+    leaving = stage.write(diff.outdated_keys(found))
     tallies = found.get
-    refuse_unsafe_keys(tallies, key)
+    diff.require_safe(tallies)
     if exists:
         target.evolve(batch.schema)
 
@@ -57,6 +46,7 @@ def merge_staged(
     elif tallies["vanished"]:
         target.append(arriving)
     elif batch.count or not exists:
+        target.tidy()
         target.load(batch, replace=False)
     return RowCounts(*(tallies[name] for name in ("inserted", "updated", "deleted", "vanished")))
 
@@ -72,15 +62,21 @@ def merge(
         return merge_staged(target, stage, staged, key, source_keys)
 
 
-def overwrite_keys(target: Table, rows: DataFrame, key: Sequence[str]) -> None:
-    """Put complete rows in the place of those with the same key, without checking the key.
+def overwrite_keys(target: Table, rows: DataFrame, key: Sequence[str]) -> int:
+    """Put complete rows in the place of those with the same key, and return their number.
 
-    This is for rows that are unique by construction, such as the output of an aggregation.
+    This is for rows that are unique by construction, such as the output of an aggregation. Unlike
+    `merge`, it does not have to shuffle the target's keys.
     """
+    seen = Observation()
+    rows = rows.observe(seen, F.count_if(has_null(key)).alias("incomplete"))
     with target.stage() as stage:
         staged = stage.write(target.prepare(rows))
+        if seen.get["incomplete"]:
+            raise UnsafeKeyError(f"cannot merge on ({', '.join(key)}): a key holds a null")
         if staged.count:
             target.swap(key, staged.rows, staged.rows)
+    return staged.count
 
 
 def insert_missing(target: Table, batch: DataFrame, key: Sequence[str]) -> int:
@@ -90,9 +86,9 @@ def insert_missing(target: Table, batch: DataFrame, key: Sequence[str]) -> int:
 
 def delete_missing(target: Table, source: DataFrame, key: Sequence[str]) -> int:
     """Delete the rows whose key the source no longer has, and return their number."""
-    present = target.prepare(key_columns(source, key))
+    stored, present = target.read(), target.prepare(key_columns(source, key))
     with target.stage() as stage:
-        gone = stage.write(without_keys(key_columns(target.read(), key), present, key))
+        gone = stage.write(KeyDiff(stored, stored.limit(0), key, present).outdated_keys())
         if gone.count:
             target.swap(key, gone.rows, None)
     return gone.count

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.names import column, quoted
 from tidemark.model import Attempt, RowCounts, Run, TablePlan
 from tidemark.operators.conform import add_audit_columns, column_type
-from tidemark.operators.extract import next_mark
+from tidemark.operators.extract import next_mark, rows_past_mark
 from tidemark.store import Store, Table
 
 
@@ -32,13 +32,15 @@ def load_in_chunks(
     """
     run = run or Run()
     target = store.copy_of(plan.table)
-    pending = _pending_chunks(source, target, plan.cursor)
+    remaining = _rows_not_loaded(source, target, plan.cursor) if target.exists() else source
+    months = [month for (month,) in remaining.select(_month_start(plan.cursor)).distinct().collect()]
+    months.sort(key=lambda month: (month is not None, month))
     target.evolve(target.prepare(add_audit_columns(source, plan.table, run.clock())).schema)
 
     attempts = []
-    for month in pending[:stop_after]:
+    for month in months[:stop_after]:
         started_at, seen = run.clock(), Observation()
-        chunk = source.where(_in_chunk(source, plan.cursor, month))
+        chunk = remaining.where(_in_chunk(source, plan.cursor, month))
         chunk = chunk.observe(seen, next_mark(chunk, plan.cursor).alias("mark"))
         rows = RowCounts(target.append(add_audit_columns(chunk, plan.table, started_at)))
         attempts.append(Attempt(run.id, plan, started_at, run.clock(), rows, seen.get["mark"]))
@@ -46,20 +48,15 @@ def load_in_chunks(
     return attempts
 
 
-def _pending_chunks(source: DataFrame, target: Table, cursor: str) -> list[date | None]:
-    """The non-empty chunks that the target lacks, in load order.
+def _rows_not_loaded(source: DataFrame, target: Table, cursor: str) -> DataFrame:
+    """The source rows beyond those in the target.
 
     A chunk lands whole or not at all, so the target itself shows how far the load has got, even if
     the job died before it could save the mark.
     """
-    months = [month for (month,) in source.select(_month_start(cursor)).distinct().collect()]
-    months.sort(key=lambda month: (month is not None, month))
-    if not target.exists():
-        return months
-    stored_rows, last_month = target.read().agg(F.count("*"), F.max(_month_start(cursor))).first()
-    if not stored_rows:
-        return months
-    return [month for month in months if month and (last_month is None or month > last_month)]
+    stored = target.read()
+    size, mark = stored.agg(F.count("*"), next_mark(stored, cursor)).first()
+    return rows_past_mark(source.where(column(cursor).isNotNull()), cursor, mark) if size else source
 
 
 def _in_chunk(source: DataFrame, cursor: str, month: date | None) -> Column:

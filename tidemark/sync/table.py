@@ -65,8 +65,7 @@ def _load_changes(
 ) -> tuple[RowCounts, str | None]:
     """Merge the rows past the mark and propagate deletes. Returns the counts and any new mark."""
     source = read()
-    key = [name.lower() for name in plan.key]
-    for name in [*key, plan.cursor]:
+    for name in [*plan.key, plan.cursor]:
         column_type(source, name)
 
     def stored_form(rows: DataFrame) -> DataFrame:
@@ -94,9 +93,9 @@ def _load_changes(
             source_keys = batch.rows if target.exists() else None
         else:
             # Keys are read after the rows: read before, they would lack the newest loaded rows.
-            listed = key_columns(read() if live else source, key)
+            listed = key_columns(read() if live else source, plan.key)
             source_keys = stage.write(target.prepare(listed)).rows
-        return merge_staged(target, stage, batch, key, source_keys), seen.get["mark"]
+        return merge_staged(target, stage, batch, plan.key, source_keys), seen.get["mark"]
 
 
 def describe_error(error: Exception) -> str:
