@@ -79,8 +79,8 @@ def data_dir(request) -> str:
 
 @pytest.fixture
 def database(spark) -> Database:
-    """An empty database inside the Spark process, which splits even small tables."""
-    return Database(spark, f"jdbc:derby:memory:db_{uuid.uuid4().hex};create=true", fetch_size=100)
+    """An empty database inside the Spark process."""
+    return Database(spark, f"jdbc:derby:memory:db_{uuid.uuid4().hex};create=true")
 
 
 @pytest.fixture

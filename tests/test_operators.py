@@ -15,7 +15,7 @@ from tidemark.operators.conform import lower_case_names
 from tidemark.operators.key_diff import KeyDiff
 from tidemark.operators.merge import upsert, without_keys, without_keys_sorted
 from tidemark.operators.reconcile import differences, estimate_drift
-from tidemark.operators.skew import number_rows, salted_join
+from tidemark.operators.skew import number_rows, join_lookup
 from tidemark.operators.state import RUN_LOG_SCHEMA, fold_attempts
 
 IDS = st.integers(-70, 70) | st.sampled_from([-(2**63), 2**63 - 1, 2**63 - 64])
@@ -82,16 +82,16 @@ def test_names_that_differ_only_in_case_are_refused(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salted_join_equals_the_plain_join(spark, no_broadcasts, how):
+def test_a_salted_join_equals_the_plain_join(spark, no_broadcasts, how):
     key = "CASE id % 5 WHEN 0 THEN 2 WHEN 1 THEN 3 WHEN 2 THEN NULL ELSE id END AS key"
     rows = spark.range(2000).selectExpr(key, "id")
     lookup = spark.range(0, 2000, 2).selectExpr("id AS key", "-id AS found")
-    assert values(salted_join(rows, lookup, ["key"], ["id"], how)) == values(rows.join(lookup, "key", how))
+    assert values(join_lookup(rows, lookup, ["key"], ["id"], how)) == values(rows.join(lookup, "key", how))
 
 
-def test_salted_join_spreads_a_hot_key(spark, no_broadcasts):
+def test_a_salted_join_spreads_a_hot_key(spark, no_broadcasts):
     rows = spark.range(300_000).selectExpr("IF(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS tag")
-    joined = salted_join(rows, spark.range(10).toDF("key"), ["key"], ["tag"], "left")
+    joined = join_lookup(rows, spark.range(10).toDF("key"), ["key"], ["tag"], "left")
     tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("task")
     sizes = [size for _, size, _ in tasks.agg(F.count("*"), F.max("tag")).collect()]
     assert max(sizes) < 0.3 * sum(sizes)

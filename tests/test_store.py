@@ -110,6 +110,19 @@ def test_a_merge_leaves_no_staged_files_behind(spark, tmp_path, frame):
     assert {f"file:{path}" for path in tmp_path.rglob("*.parquet")} == published | set(table.files())
 
 
+def test_obsolete_files_are_those_that_no_recent_version_needs(spark, tmp_path, frame):
+    frame("id int", (0,)).write.parquet(str(tmp_path / "adopted"))
+    table = ParquetTable(spark, str(tmp_path / "table"))
+    table.adopt(str(tmp_path / "adopted"))
+    files = []
+    for key in (1, 2, 3):
+        table.replace(frame("id int", (key,)))
+        files += table.files()
+    *data, first, second = table.obsolete_files(keep_versions=2)
+    assert (data, first[-6:], second[-6:]) == (files[:1], "1.json", "2.json")
+    assert table.obsolete_files() == []
+
+
 def test_a_reader_keeps_its_version_while_the_table_changes(spark, tmp_path, frame):
     table = ParquetTable(spark, str(tmp_path))
     table.replace(frame("id int", (1,)))

@@ -20,8 +20,15 @@ class Folder:
     def _child(self, name: str):
         return self._as_path(f"{self.path}/{name}")
 
+    def full_path(self) -> str:
+        """The path with its file system's scheme, as listings give it."""
+        return self._files.makeQualified(self._as_path(self.path)).toString()
+
+    def exists(self, name: str) -> bool:
+        return self._files.exists(self._child(name))
+
     def _visible_entries(self, name: str) -> Iterator:
-        if self._files.exists(self._child(name)):
+        if self.exists(name):
             entries = self._files.listStatus(self._child(name))
             yield from (e for e in entries if not e.getPath().getName().startswith(("_", ".")))
 
@@ -61,8 +68,7 @@ class Folder:
 
     def rename(self, old: str, new: str) -> bool:
         """Rename a file or folder, unless that would replace another."""
-        target = self._child(new)
-        return not self._files.exists(target) and self._files.rename(self._child(old), target)
+        return not self.exists(new) and self._files.rename(self._child(old), self._child(new))
 
     def reserve(self, label: str) -> str:
         """A name that nothing has used. Only such names can be discarded."""

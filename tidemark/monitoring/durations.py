@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.times import timestamp_literal
 from tidemark.monitoring.reports import duration_seconds, succeeded
+from tidemark.operators.skew import join_lookup
 from tidemark.session import materialize
 
 GROUP = ["source_alias", "mode"]
@@ -38,14 +39,10 @@ def predict_durations(runs: DataFrame, learn_before: datetime) -> DataFrame:
         "typical_seconds",
         F.lit(SECONDS_WITHOUT_HISTORY),
     )
-    return (
-        loads.where("NOT known")
-        .join(costs, GROUP, "left")
-        .select(
-            "id",
-            F.col("seconds").alias("actual_seconds"),
-            F.greatest(estimate, F.lit(LEAST_SECONDS)).alias("predicted_seconds"),
-        )
+    return join_lookup(loads.where("NOT known"), costs, GROUP, ["id"], "left").select(
+        "id",
+        F.col("seconds").alias("actual_seconds"),
+        F.greatest(estimate, F.lit(LEAST_SECONDS)).alias("predicted_seconds"),
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.model import TABLE_ID
 from tidemark.monitoring.reports import failed
-from tidemark.operators.skew import salted_join
+from tidemark.operators.skew import join_lookup
 from tidemark.session import materialize
 
 WILDCARD = "<*>"
@@ -56,7 +56,7 @@ def error_causes(runs: DataFrame) -> DataFrame:
     failures = materialize(failures, "failures")
     causes = materialize(_generalize(failures.groupBy("template").count()), "causes")
     sizes = causes.groupBy("cause").agg(F.sum("count").alias("cause_failures"))
-    return salted_join(failures, causes.join(sizes, "cause"), ["template"], ["id"]).select(
+    return join_lookup(failures, causes.join(sizes, "cause"), ["template"], ["id"]).select(
         "id",
         *TABLE_ID,
         "started_at",

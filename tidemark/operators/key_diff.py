@@ -3,9 +3,9 @@
 One shuffle of the key columns finds inserts, updates, deletes and repeated keys together. It is an
 aggregation, so a key that is repeated very often collapses before the shuffle.
 
-If the key ends in an integer, 64 neighbouring values share a row and each has one bit in it. Serial
-ids are stored close to their neighbours, so tasks combine them before the shuffle, which makes it
-up to 64 times smaller. Any other key has a row of its own and uses a single bit.
+If the key has an integer column, 64 neighbouring values of it share a row, with one bit for each.
+Serial ids are stored close to their neighbours, so tasks combine them before the shuffle, which
+makes it up to 64 times smaller. Any other key has a row of its own and uses a single bit.
 """
 
 from __future__ import annotations
@@ -32,10 +32,11 @@ class KeyDiff:
         key: Sequence[str],
         source_keys: DataFrame | None = None,
     ):
-        self._key = list(key)
+        integers = {name for name in key if isinstance(column_type(target, name), IntegralType)}
+        self._key = sorted(key, key=integers.__contains__)
         self._parts = [f"part_{place}" for place in range(len(key))]
-        self._last_type = column_type(target, key[-1])
-        self._packed = isinstance(self._last_type, IntegralType)
+        self._last_type = column_type(target, self._key[-1])
+        self._packed = bool(integers)
 
         sides = [self._side(target, "target"), self._side(batch, "batch")]
         if source_keys is not None:

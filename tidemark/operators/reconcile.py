@@ -12,7 +12,7 @@ from tidemark.functions.names import all_quoted, column, quoted
 from tidemark.model import AUDIT_COLUMNS
 from tidemark.operators.conform import column_type, types_by_name
 from tidemark.operators.extract import mark_literal
-from tidemark.operators.skew import salted_join
+from tidemark.operators.skew import join_lookup
 
 MISSING, EXTRA, CHANGED, SAME = "missing", "extra", "changed", "same"
 
@@ -147,7 +147,7 @@ def orphan_rows(
 
     parents = keys(copied_parents, True).union(keys(source_parents, False))
     parents = parents.groupBy(quoted(link)).agg(F.max("_etl_copied").alias("_etl_copied"))
-    linked = salted_join(children, parents, [link], children.columns, "left")
+    linked = join_lookup(children, parents, [link], children.columns, "left")
     copied = F.col("_etl_copied")
     cause = (
         F.when(column(link).isNull(), "no_reference")

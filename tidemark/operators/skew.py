@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.names import all_quoted
-from tidemark.session import materialize
+from tidemark.session import fits_broadcast, materialize
 
 # A frequent-items sketch of this size is off by less than 0.05% of the rows.
 SKETCH_ITEMS = 10_000
@@ -20,7 +20,7 @@ def most_frequent(value: Column, count: int) -> Column:
     return F.call_function("approx_top_k", value, F.lit(count), F.lit(SKETCH_ITEMS))
 
 
-def salted_join(
+def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
     on: Sequence[str],
@@ -29,10 +29,14 @@ def salted_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join in which no task receives all rows of a hot key.
 
-    A sketch of the join columns finds the keys that would fill half a shuffle partition alone.
-    Their rows are spread by a hash of `spread_by`, which gives the same result when a task is
-    repeated, and only their lookup rows are copied to every share.
+    A lookup that is small enough is left for Spark to broadcast. Otherwise a sketch of the join
+    columns finds the keys that would fill half a shuffle partition alone. Their rows are salted by
+    a hash of `spread_by`, which gives the same result when a task is repeated, and only their
+    lookup rows are copied to every share.
     """
+    if fits_broadcast(lookup):
+        return rows.join(lookup, list(on), how)
+
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = min(2 * partitions, MOST_SALTS)
     fingerprint = F.xxhash64(*all_quoted(on))

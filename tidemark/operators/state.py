@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.marks import applicable_mark
 from tidemark.model import ERROR, TABLE_ID, TableId
-from tidemark.operators.skew import salted_join
+from tidemark.operators.skew import join_lookup
 
 # One row per source table: where its copy is, how far it has got and how its last attempt went.
 STATE_SCHEMA = """
@@ -57,7 +57,7 @@ def with_state(tables: DataFrame, state: DataFrame) -> DataFrame:
 def unapplied_attempts(attempts: DataFrame, state: DataFrame) -> DataFrame:
     """The attempts that started after their table's state was last saved."""
     saved_at = F.col("last_run_at")
-    dated = salted_join(attempts, state.select(*TABLE_ID, saved_at), TABLE_ID, ["id"], "left")
+    dated = join_lookup(attempts, state.select(*TABLE_ID, saved_at), TABLE_ID, ["id"], "left")
     return dated.where(saved_at.isNull() | (F.col("started_at") > saved_at)).drop("last_run_at")
 
 

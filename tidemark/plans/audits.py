@@ -8,6 +8,7 @@ from pyspark.sql.types import TimestampNTZType
 
 from tidemark.functions.marks import INTEGER_FORM, mark_value
 from tidemark.model import INCREMENTAL, TABLE_ID
+from tidemark.operators.skew import join_lookup
 from tidemark.plans.scope import base_tables
 from tidemark.sources.catalog import NOT_NULLABLE
 
@@ -30,7 +31,7 @@ def orphaned_targets(state: DataFrame, sources: DataFrame, tables: DataFrame) ->
         .when(F.isnull("listed"), "table_dropped")
     )
     return (
-        state.join(known, "source_alias", "left")
+        join_lookup(state, known, ["source_alias"], TABLE_ID, "left")
         .join(listed, TABLE_ID, "left")
         .select(*TABLE_ID, "target_table", "last_run_at", reason.alias("reason"))
         .where(F.isnotnull("reason"))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.model import TABLE_ID
-from tidemark.operators.skew import salted_join
+from tidemark.operators.skew import join_lookup
 from tidemark.plans.scope import base_tables
 from tidemark.session import materialize
 from tidemark.sources.catalog import FOREIGN_KEY
@@ -119,7 +119,7 @@ def _shorten_paths(paths: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.max("steps").alias("least_wave"),
     )
     onward = onward.withColumnRenamed("node", "parent")
-    extended = salted_join(paths, onward, PARENT, ["node"], "left").selectExpr(
+    extended = join_lookup(paths, onward, PARENT, ["node"], "left").selectExpr(
         *NODE,
         """inline(array(
             IF(branches > 1,
@@ -135,7 +135,7 @@ def _shorten_paths(paths: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     unsettled = paths.join(settled, NODE, "left_anti")
     ends = settled.withColumnRenamed("node", "parent")
-    return settled, salted_join(unsettled, ends, PARENT, ["node"], "left").selectExpr(
+    return settled, join_lookup(unsettled, ends, PARENT, ["node"], "left").selectExpr(
         *NODE, "IF(wave IS NULL, parent, NULL) AS parent", "steps + coalesce(wave, 0) AS steps"
     )
 
@@ -182,7 +182,7 @@ def consistency_groups(
 
     members = nodes
     for renamed in renamings:
-        members = salted_join(members, renamed, NODE, TABLE_ID, "left")
+        members = join_lookup(members, renamed, NODE, TABLE_ID, "left")
         members = members.select(*TABLE_ID, F.coalesce("merged_into", "node").alias("node"))
         members = materialize(members, "members")
 
@@ -190,7 +190,7 @@ def consistency_groups(
         F.min(F.struct("source_schema", "source_table")).alias("smallest"),
         F.count("*").alias("group_size"),
     )
-    return salted_join(members, groups, NODE, TABLE_ID).selectExpr(
+    return join_lookup(members, groups, NODE, TABLE_ID).selectExpr(
         *TABLE_ID,
         "smallest.source_schema AS group_schema",
         "smallest.source_table AS group_table",
@@ -215,7 +215,7 @@ def _merge_neighbours(links: DataFrame, seed: int) -> tuple[DataFrame, DataFrame
 
     # Renaming one end and turning the link around, twice, renames both.
     for _ in range(2):
-        links = salted_join(links, merged, NODE, ["parent"])
+        links = join_lookup(links, merged, NODE, ["parent"])
         links = links.selectExpr("source_alias", "parent AS node", "merged_into AS parent")
     return merged, materialize(links.where("node <> parent").distinct(), "links")
 

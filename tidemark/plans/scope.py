@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidemark.errors import ScopeError
 from tidemark.model import TABLE_ID
-from tidemark.operators.skew import number_rows
+from tidemark.operators.skew import join_lookup, number_rows
 from tidemark.sources.catalog import BASE_TABLE
 
 
@@ -50,14 +50,10 @@ def base_tables(tables: DataFrame) -> DataFrame:
     return tables.where(F.col("table_type") == BASE_TABLE).select(TABLE_ID)
 
 
-def configured_schemas(sources: DataFrame) -> DataFrame:
-    return sources.select("source_alias", F.explode("schema_names").alias("source_schema"))
-
-
 def configured_tables(tables: DataFrame, sources: DataFrame) -> DataFrame:
     """The base tables in the schemas that their source is configured to sync."""
-    wanted = configured_schemas(sources)
-    return base_tables(tables).join(wanted, wanted.columns, "left_semi")
+    wanted = sources.select("source_alias", F.explode("schema_names").alias("source_schema"))
+    return join_lookup(base_tables(tables), wanted, wanted.columns, TABLE_ID, "left_semi")
 
 
 def in_sync_order(tables: DataFrame) -> DataFrame:

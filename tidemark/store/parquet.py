@@ -7,6 +7,7 @@ Until that file appears, readers and later runs see the table as it was.
 
 from __future__ import annotations
 
+import fnmatch
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -33,6 +34,8 @@ LARGE_FILE_BYTES = 128 * 1024 * 1024
 
 MOST_SMALL_FILES = 24
 
+_VERSION_FILES = "version-*.json"
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -64,9 +67,21 @@ class ParquetTable(Table):
         return self._scan(version.schema, version.file_sizes)
 
     def files(self) -> list[str]:
-        """The files that make up the table now. Any others in its folder are history."""
+        """The files that make up the table now."""
         return list(self._current().file_sizes)
 
+    def obsolete_files(self, keep_versions: int = 48) -> list[str]:
+        """The files that only older versions use, for a clean-up job. Adopted files are left out."""
+        names = fnmatch.filter(self._folder.names(), _VERSION_FILES)
+        old, kept = names[:-keep_versions], names[-keep_versions:]
+        replaced, in_use = (
+            {path for name in part for path in self._read_version(name).file_sizes}
+            for part in (old, kept)
+        )
+        home = f"{self._folder.full_path()}/"
+        own = sorted(path for path in replaced - in_use if path.startswith(f"{home}rows-"))
+        return own + [home + name for name in old]
+
     def stage(self) -> Stage:
         return Stage(self._spark, self._folder.path)
 
@@ -129,11 +144,11 @@ class ParquetTable(Table):
         self, schema: StructType, files: Mapping[str, int], key: Sequence[str], leaving: DataFrame
     ) -> DataFrame:
         """The files' rows without the leaving ones, with neighbouring keys still together."""
-        rows, most_tasks = self._scan(schema, files), self._most_tasks(files)
-        if most_tasks == 1 or fits_broadcast(leaving.select(all_quoted(key))):
-            return without_keys(rows.coalesce(most_tasks), leaving, key)
+        rows = self._scan(schema, files)
+        if fits_broadcast(leaving.select(all_quoted(key))):
+            return without_keys(rows.coalesce(self._most_tasks(files)), leaving, key)
         cores = self._spark.sparkContext.defaultParallelism
-        ranges = max(sum(files.values()) // LARGE_FILE_BYTES, min(most_tasks, cores))
+        ranges = max(sum(files.values()) // LARGE_FILE_BYTES, cores)
         return without_keys_sorted(rows, leaving, key, ranges)
 
     def _untouched_files(
@@ -154,13 +169,17 @@ class ParquetTable(Table):
         return self._spark.read.schema(schema).parquet(*file_sizes)
 
     def _current(self) -> _Version:
-        name = self._folder.last_match("version-*.json")
-        if name is not None and name != _version_file(self._last_seen.number):
-            saved = json.loads(self._folder.read_text(name))
-            schema = StructType.fromJson(saved["schema"])
-            self._last_seen = _Version(saved["number"], schema, saved["files"])
+        """The newest version. The folder is listed only if another writer has added one."""
+        seen, following = (_version_file(self._last_seen.number + step) for step in (0, 1))
+        if not self._folder.exists(seen) or self._folder.exists(following):
+            newest = self._folder.last_match(_VERSION_FILES)
+            self._last_seen = self._read_version(newest) if newest else _Version()
         return self._last_seen
 
+    def _read_version(self, name: str) -> _Version:
+        saved = json.loads(self._folder.read_text(name))
+        return _Version(saved["number"], StructType.fromJson(saved["schema"]), saved["files"])
+
     def _publish_staged(self, base: _Version, staged: Staged, retained: Mapping[str, int]) -> None:
         added = Folder(self._spark, staged.path).file_sizes() if staged.count else {}
         # Set first: a publication that reports a failure may still have happened.

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -29,8 +30,26 @@ def for_each_batch(
         .option("checkpointLocation", checkpoint)
     )
     if every is None:
-        return writer.trigger(availableNow=True).start()
-    return writer.trigger(processingTime=f"{every.total_seconds()} seconds").start()
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=f"{every.total_seconds()} seconds")
+    return writer.start()
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, most: int) -> Iterator[None]:
+    """Limit the partitions of the streaming state of queries that are started inside.
+
+    A query takes that number from the session's shuffle setting when it first starts, and then
+    writes files for each partition in each batch. A setting meant for large merges is far too high.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(usual), spark.sparkContext.defaultParallelism, most))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
 
 
 def replay(

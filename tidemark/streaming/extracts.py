@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidemark.functions.marks import mark_text, mark_value
 from tidemark.functions.names import all_quoted, column
-from tidemark.functions.times import timestamp_literal
 from tidemark.model import TablePlan
-from tidemark.operators.conform import add_audit_columns
+from tidemark.operators.conform import add_audit_columns, column_type
 from tidemark.operators.merge import absent_rows, with_keys
 from tidemark.operators.versions import EXTRACTED_AT, newest_versions
 from tidemark.store import Table
@@ -89,9 +89,11 @@ def land(landing: Table, extracts: DataFrame, key: Sequence[str]) -> int:
     Only the batch's own span of extraction times is read from the landing table, so the cost does
     not grow with its history.
     """
-    span = extracts.agg(F.min(EXTRACTED_AT), F.max(EXTRACTED_AT)).first()
+    rows = landing.prepare(extracts)
+    time, kind = F.col(EXTRACTED_AT), column_type(rows, EXTRACTED_AT)
+    span = rows.agg(mark_text(F.min(time), kind), mark_text(F.max(time), kind)).first()
     if span[0] is None:
         return 0
     landing.tidy()
-    landed = landing.read().where(column(EXTRACTED_AT).between(*map(timestamp_literal, span)))
-    return landing.append(absent_rows(landing.prepare(extracts), landed, [*key, EXTRACTED_AT]))
+    landed = landing.read().where(time.between(*(mark_value(F.lit(end), kind) for end in span)))
+    return landing.append(absent_rows(rows, landed, [*key, EXTRACTED_AT]))

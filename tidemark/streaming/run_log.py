@@ -17,9 +17,11 @@ from tidemark.monitoring.outages import INCIDENT_GAP_MINUTES, failure_slots, inc
 from tidemark.monitoring.reports import hourly_volume
 from tidemark.operators.state import fold_attempts
 from tidemark.store import Table
-from tidemark.streaming.batches import for_each_batch
+from tidemark.streaming.batches import for_each_batch, state_partitions
 from tidemark.sync.changes import overwrite_keys
 
+MOST_STATE_PARTITIONS = 200
+
 
 def stream_into_state(
     attempts: DataFrame, checkpoint: str, target: Table, every: timedelta | None = None
@@ -54,13 +56,17 @@ def stream_into_incidents(
     def apply(all_slots: DataFrame) -> int:
         return target.replace(incidents(all_slots, gap_minutes))
 
-    return for_each_batch(slots, apply, checkpoint, every, "complete")
+    with state_partitions(attempts.sparkSession, MOST_STATE_PARTITIONS):
+        return for_each_batch(slots, apply, checkpoint, every, "complete")
 
 
 def _keep_current(
     totals: DataFrame, checkpoint: str, target: Table, key: Sequence[str], every: timedelta | None
 ) -> StreamingQuery:
     target.evolve(totals.schema)
-    return for_each_batch(
-        totals, lambda changed: overwrite_keys(target, changed, key), checkpoint, every, "update"
-    )
+
+    def apply(changed: DataFrame) -> int:
+        return overwrite_keys(target, changed, key)
+
+    with state_partitions(totals.sparkSession, MOST_STATE_PARTITIONS):
+        return for_each_batch(totals, apply, checkpoint, every, "update")

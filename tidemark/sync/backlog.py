@@ -37,7 +37,7 @@ def sync_backlog(
 
     with target.stage() as stage:
         marks = stage.write(marks_by_run(extracts, plan.cursor, first_mark)).rows
-        loaded = rows_loaded_by_run(extracts, marks, plan.cursor)
+        loaded = rows_loaded_by_run(extracts, marks, plan.key, plan.cursor)
         latest = newest_versions(loaded, plan.key, [EXTRACTED_AT])
         batch = add_audit_columns(latest, plan.table, F.col(EXTRACTED_AT)).drop(EXTRACTED_AT)
         counts = merge(target, batch, plan.key, source_keys)
