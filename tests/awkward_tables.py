@@ -25,8 +25,9 @@ TIMES = [None, MARK, MARK - TICK, MARK + TICK, MARK - timedelta(days=1), LAST_DA
 TIMES += [MARK - timedelta(days=1) - TICK, datetime(1969, 12, 31, 23), datetime(2025, 3, 9, 2, 30)]
 TEXTS = [None, "", " ", "open", "Open", "open ", "é\n'\"倉📦", "x" * 2500]
 AMOUNTS = [None, Decimal("0.00"), Decimal("-0.01"), Decimal("9999999999.99")]
-MARKS = [None, "", "9600", "-7", "+7", "7\n", "2025-02-30 00:00:00", "2025-02-28", "2025-02-28 24:00:00"]
-MARKS += ["2025-02-28 22:00:00", "2025-02-28 22:00:00.1234567", "2999-01-01 00:00:00.5"]
+MARKS = [None, "", "9600", "-7", "+7", "7\n", "2025-02-30 00:00:00", "2025-02-28"]
+MARKS += ["2025-02-28 24:00:00", "2025-02-28 22:00:00"]
+MARKS += ["2025-02-28 22:00:00.1234567", "2999-01-01 00:00:00.5"]
 COLUMN_NAMES = ["id", "ID", "Updated_At", "updated_at", " id", "created_at", "a", "Z", "geo.lat"]
 COLUMN_NAMES += ["ÁREA", "área", "_ETL_SYNCED_AT"]
 TYPE_NAMES = ["bigint", "smallint", "numeric", "Numeric", "timestamp with time zone", "jsonb"]
@@ -66,10 +67,10 @@ def _billing_rows(chance: random.Random) -> dict[str, list[tuple]]:
 
     invoices = {key: invoice(key) for key in chance.sample(IDS, 110)}
     stamp = ("billing", "public", "invoices")
-    copy = [
-        (*pick([invoices.get(key) or invoice(key), invoice(key)]), pick([MARK, SNAPSHOT_TIME]), *stamp)
-        for key in chance.sample(IDS, 100)
-    ]
+    copy = []
+    for key in chance.sample(IDS, 100):
+        row = pick([invoices.get(key) or invoice(key), invoice(key)])
+        copy.append((*row, pick([MARK, SNAPSHOT_TIME]), *stamp))
     extracts = []
     for hours, reach in enumerate([2, 1, 2, 5, 0, 6]):
         times = [None, MARK - TICK, *(MARK + TICK * step for step in range(reach + 1))]
@@ -117,7 +118,8 @@ def _catalog_rows(chance: random.Random) -> dict[str, list[tuple]]:
         for name in names:
             digits = pick([None, 12]), pick([None, 0, 2])
             nullable = pick(["NO", "NO", "YES", "no"])
-            columns.append((*table, name, pick(TYPE_NAMES), nullable, chance.randrange(1, 4), *digits))
+            kind, position = pick(TYPE_NAMES), chance.randrange(1, 4)
+            columns.append((*table, name, kind, nullable, position, *digits))
         for constraint in chance.sample(["k1", "k2", "K3", "k4", "k5"], chance.randrange(2, 6)):
             parent = pick([(None, None), *(pick(TABLE_IDS)[1:] for _ in range(9))])
             constraints.append((*table, constraint, pick(kinds), *parent))
@@ -135,7 +137,8 @@ def _catalog_rows(chance: random.Random) -> dict[str, list[tuple]]:
 
 def _ledger_rows(chance: random.Random) -> dict[str, list[tuple]]:
     pick = chance.choice
-    modes, sizes = ["incremental", "incremental", "full_refresh", "Incremental"], [None, 0, 0, 5, 70]
+    modes = ["incremental", "incremental", "full_refresh", "Incremental"]
+    sizes = [None, 0, 0, 5, 70]
     statuses = [None, "OK", "ok", "ok", "error", "error", "error"]
     messages = [None, "", "\nlate", "lost 12 of 340\n  in step 1", "Lost 7", "📦" * 2100]
     durations = [-TICK, 0 * TICK, timedelta(seconds=2), timedelta(minutes=55)]

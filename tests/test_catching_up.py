@@ -34,13 +34,15 @@ def test_a_backlog_ends_like_its_runs_one_by_one(spark, frame, tmp_path):
     ]
     stepwise, together = (ParquetStore(spark, str(tmp_path / name)) for name in "ab")
     for rows in extracts:
-        sync_table(stepwise, ORDERS, frame(EXTRACTS, *rows).drop("extracted_at"), Run.at(rows[0][-1]))
+        source = frame(EXTRACTS, *rows).drop("extracted_at")
+        sync_table(stepwise, ORDERS, source, Run.at(rows[0][-1]))
     backlog = frame(EXTRACTS, *(row for rows in extracts[::-1] for row in rows * 2))
     sync_backlog(together, ORDERS, backlog, source_keys=backlog)
 
     def outcome(store):
-        log = store.ledger.runs().orderBy("id").select("started_at", "rows_loaded", "new_last_value")
-        return values(store.copy_of(ORDERS.table).read()), values(store.ledger.state()), log.collect()
+        copy, log = store.copy_of(ORDERS.table).read(), store.ledger.runs().orderBy("id")
+        logged = log.select("started_at", "rows_loaded", "new_last_value").collect()
+        return values(copy), values(store.ledger.state()), logged
 
     assert outcome(together) == outcome(stepwise)
 
@@ -79,9 +81,9 @@ class CrashingTable(ParquetTable):
 @pytest.fixture
 def deliver(spark, frame, tmp_path):
     """Delivers rows, lets a job crash on them, restarts it, and returns the rows of its table."""
+    inbox, checkpoint, path = (str(tmp_path / name) for name in ("inbox", "checkpoint", "table"))
 
     def run(start, ddl: str, *rows):
-        inbox, checkpoint, path = (str(tmp_path / name) for name in ("inbox", "checkpoint", "table"))
         frame(ddl, *rows).write.mode("append").parquet(inbox)
         stream = spark.readStream.schema(ddl).parquet(inbox)
         with pytest.raises(Exception, match="crash"):
@@ -98,7 +100,8 @@ def test_a_streamed_copy_ignores_stale_versions_and_follows_the_key_list(deliver
     deliver(start, EXTRACTS, *((key, "second", 5, at(60)) for key in keys))
     keys.remove(4)
     late = [(1, "first", 5, at(0)), (2, "first", 6, at(0)), (3, "third", None, at(120))]
-    assert values(deliver(start, EXTRACTS, *late), "id", "item") == [(1, "second"), (2, "first"), (3, "second")]
+    copy = deliver(start, EXTRACTS, *late)
+    assert values(copy, "id", "item") == [(1, "second"), (2, "first"), (3, "second")]
 
 
 def test_extracts_land_once_however_late_they_come_again(deliver):
@@ -109,7 +112,8 @@ def test_extracts_land_once_however_late_they_come_again(deliver):
 
 
 def attempt(number: int, minute: int, status: str, rows: int = 0, mark: str | None = None) -> tuple:
-    return number, "run", "a", "s", "t", "a_s_t", "incremental", at(minute), None, status, rows, None, "id", mark
+    names = "run", "a", "s", "t", "a_s_t", "incremental"
+    return number, *names, at(minute), None, status, rows, None, "id", mark
 
 
 def test_streamed_state_counts_each_attempt_once_in_order_of_time(deliver):
@@ -119,8 +123,8 @@ def test_streamed_state_counts_each_attempt_once_in_order_of_time(deliver):
 
 
 def test_a_late_failure_joins_two_incidents(deliver):
-    apart = deliver(stream_into_incidents, RUN_LOG_SCHEMA, attempt(1, 0, "error"), attempt(2, 20, "error"))
-    assert apart.count() == 2
+    apart = attempt(1, 0, "error"), attempt(2, 20, "error")
+    assert deliver(stream_into_incidents, RUN_LOG_SCHEMA, *apart).count() == 2
     joined = deliver(stream_into_incidents, RUN_LOG_SCHEMA, attempt(3, 10, "error"))
     assert values(joined) == [("a", at(0), at(20), 3)]
 
@@ -128,8 +132,8 @@ def test_a_late_failure_joins_two_incidents(deliver):
 def test_a_stream_can_keep_running_and_write_to_any_store(spark, frame, store, tmp_path):
     frame(EXTRACTS, (1, "a", 1, at(0))).write.parquet(str(tmp_path / "inbox"))
     stream = spark.readStream.schema(EXTRACTS).parquet(str(tmp_path / "inbox"))
-    copy = store.copy_of(ORDERS.table)
-    query = stream_into_copy(stream, str(tmp_path / "checkpoint"), copy, ORDERS, every=timedelta(seconds=0.2))
+    copy, checkpoint = store.copy_of(ORDERS.table), str(tmp_path / "checkpoint")
+    query = stream_into_copy(stream, checkpoint, copy, ORDERS, every=timedelta(seconds=0.2))
     try:
         query.processAllAvailable()
         frame(EXTRACTS, (1, "b", 2, at(60))).write.mode("append").parquet(str(tmp_path / "inbox"))

@@ -14,11 +14,12 @@ SIZE = 120
 CHANCE = random.Random(3)
 
 # Links from child to parent, by source.
+RING = {(n, (n + 1) % 7) for n in range(7)}
 GRAPHS = {
     "chain": {(n + 1, n) for n in range(SIZE - 1)},
     "star": {(n, 0) for n in range(1, SIZE - 5)},
     "ladder": {(n, n - step) for n in range(2, 8) for step in (1, 2)},
-    "ring_with_tail": {(n, (n + 1) % 7) for n in range(7)} | {(n + 1, n) for n in range(6, 30)} | {(0, 40)},
+    "ring_with_tail": RING | {(n + 1, n) for n in range(6, 30)} | {(0, 40)},
     "tangle": {tuple(CHANCE.sample(range(SIZE), 2)) for _ in range(SIZE)},
     "pair": {(1, 0)},
 }

@@ -33,12 +33,18 @@ def test_marks_survive_the_trip_through_text(spark, literal, text):
     row = spark.sql(f"SELECT {literal} AS cursor")
     kind = row.schema["cursor"].dataType
     saved = mark_text(F.col("cursor"), kind)
-    assert tuple(row.select(saved, mark_value(saved, kind) == F.col("cursor")).first()) == (text, True)
+    restored = mark_value(saved, kind) == F.col("cursor")
+    assert tuple(row.select(saved, restored).first()) == (text, True)
 
 
 @pytest.mark.parametrize(
     ("text", "kind"),
-    [("9600", "timestamp_ntz"), ("9600", "date"), ("2025-02-30 00:00:00", "timestamp"), ("1.5", "int")],
+    [
+        ("9600", "timestamp_ntz"),
+        ("9600", "date"),
+        ("2025-02-30 00:00:00", "timestamp"),
+        ("1.5", "int"),
+    ],
 )
 def test_marks_of_another_kind_are_not_readable(spark, text, kind):
     assert spark.range(1).select(mark_value(F.lit(text), DataType.fromDDL(kind))).first()[0] is None
@@ -60,7 +66,14 @@ def test_marks_of_another_kind_are_not_readable(spark, text, kind):
         ("TIMESTAMP_NTZ '2025-01-01 00:00:01'", "date", None),
         ("TIMESTAMP '2025-01-01 00:00:00+01:00'", "timestamp_ntz", datetime(2024, 12, 31, 23)),
         ("12", "string", "12"),
-        ("array(TIMESTAMP_NTZ '2025-01-01 00:00:00.000001')", "string", '["2025-01-01T00:00:00.000001"]'),
+        (
+            "array(TIMESTAMP_NTZ '2025-01-01 00:00:00.000001')",
+            "string",
+            '["2025-01-01T00:00:00.000001"]',
+        ),
+        ("named_struct('b', 2, 'a', 1)", "struct<a:int,b:bigint,c:int>", (1, 2, None)),
+        ("named_struct('a', 1, 'new', 2)", "struct<a:int,b:int>", None),
+        ("array(1L, 3000000000L)", "array<int>", None),
     ],
 )
 def test_a_value_is_converted_only_if_nothing_is_lost(spark, literal, target, expected):
@@ -70,9 +83,16 @@ def test_a_value_is_converted_only_if_nothing_is_lost(spark, literal, target, ex
 
 
 def test_database_types(spark):
-    kinds = ["tinyint", "float", "decimal(12,2)", "timestamp", "binary", "array<int>", "interval day"]
-    expected = ["INTEGER", "REAL", "NUMERIC(12,2)", "TIMESTAMP", "BYTEA", "TEXT", "TEXT"]
-    assert [sql_type(DataType.fromDDL(kind)) for kind in kinds] == expected
+    expected = {
+        "tinyint": "INTEGER",
+        "float": "REAL",
+        "decimal(12,2)": "NUMERIC(12,2)",
+        "timestamp": "TIMESTAMP",
+        "binary": "BYTEA",
+        "array<int>": "TEXT",
+        "interval day": "TEXT",
+    }
+    assert {kind: sql_type(DataType.fromDDL(kind)) for kind in expected} == expected
 
 
 def test_time_arithmetic_ignores_daylight_saving(frame):

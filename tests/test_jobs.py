@@ -14,7 +14,7 @@ from tests.support import assert_matches_sql, physical_plan, run_sql
 from tidemark.jobs import job_sql, loading, planning, quality, reporting, streams, syncing
 
 MODULES = [syncing, loading, planning, quality, reporting, streams]
-NAMES = sorted(path.name.removesuffix(".sql") for path in (files("tidemark.jobs") / "sql").iterdir())
+NAMES = sorted(path.stem for path in (files("tidemark.jobs") / "sql").iterdir())
 JOBS = [next(vars(module)[name] for module in MODULES if name in vars(module)) for name in NAMES]
 
 
@@ -40,8 +40,8 @@ def test_jobs_that_resume_cope_with_any_saved_mark(spark, awkward_dir, tmp_path,
     state = pq.read_table(folder / "sync_state.parquet")
     changed = pa.Table.from_pylist([row | change for row in state.to_pylist()], state.schema)
     pq.write_table(changed, folder / "sync_state.parquet")
-    jobs = [syncing.sync_table, syncing.sync_schema, loading.scan_incremental, loading.high_water_mark]
-    for job in jobs:
+    syncs = [syncing.sync_table, syncing.sync_schema]
+    for job in [*syncs, loading.scan_incremental, loading.high_water_mark]:
         assert_matches_sql(job(spark, str(folder)), job_sql(job.__name__), str(folder))
 
 

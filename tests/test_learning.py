@@ -28,9 +28,9 @@ SECONDS = "date_sub('microsecond', started_at, finished_at) / 1e6"
 def run_log(frame):
     """Builds a log from the fields in which each attempt differs from a plain one."""
 
-    def row(number, table="t", hour=0, alias="a", mode="incremental", rows=0, seconds=1, error=None):
+    def row(key, table="t", hour=0, alias="a", mode="incremental", rows=0, seconds=1, error=None):
         start = LAST_DAY + timedelta(hours=hour)
-        names = number, "run", alias, "public", table, "target", mode
+        names = key, "run", alias, "public", table, "target", mode
         outcome = "ok" if error is None else "error", rows, error, None, None
         return *names, start, start + timedelta(seconds=seconds), *outcome
 
@@ -44,7 +44,7 @@ def test_percentiles_are_durations_of_the_right_rank(spark, data_dir):
         data_dir,
     )
     found = values(reporting.load_time_percentiles(spark, data_dir))
-    assert [row[:3] for row in found] == [(alias, mode, len(times)) for alias, mode, times in groups]
+    assert [row[:3] for row in found] == [(*names, len(times)) for *names, times in groups]
     for row, (_, _, times) in zip(found, groups):
         for share, value in zip([0.5, 0.95, 0.99], row[3:]):
             below, up_to = bisect_left(times, value), bisect_right(times, value)
@@ -53,9 +53,8 @@ def test_percentiles_are_durations_of_the_right_rank(spark, data_dir):
 
 
 def test_durations_are_predicted_far_better_than_by_the_median(spark, sample_dir):
-    _, earlier = run_sql(
-        f"SELECT {SECONDS} FROM sync_runs WHERE status = 'ok' AND started_at < '{LAST_DAY}'", sample_dir
-    )
+    known = f"status = 'ok' AND started_at < '{LAST_DAY}'"
+    _, earlier = run_sql(f"SELECT {SECONDS} FROM sync_runs WHERE {known}", sample_dir)
     typical = median(seconds for (seconds,) in earlier)
     loads = reporting.predict_load_seconds(spark, sample_dir).collect()
     error = mean(abs(math.log(predicted / actual)) for _, actual, predicted in loads)
@@ -78,7 +77,8 @@ def test_failures_score_higher_than_successes(spark, sample_dir):
         if failed
     ]
     assert mean(wins) > 0.88
-    assert mean(row.failure_score for row in scored) == pytest.approx(len(wins) / len(scored), abs=0.02)
+    failure_rate = len(wins) / len(scored)
+    assert mean(row.failure_score for row in scored) == pytest.approx(failure_rate, abs=0.02)
 
 
 def test_a_failure_score_knows_nothing_of_its_own_or_later_outcomes(spark, data_root):
@@ -86,8 +86,11 @@ def test_a_failure_score_knows_nothing_of_its_own_or_later_outcomes(spark, data_
     (number, start), *_ = runs.orderBy("started_at").select("id", "started_at").tail(200)
     flipped = F.when(F.col("status") == "ok", "error").otherwise("ok")
     from_then_on = F.col("started_at") >= timestamp_literal(start)
-    other_future = runs.withColumn("status", F.when(from_then_on, flipped).otherwise(F.col("status")))
-    real, other = (predict_failures(log, LAST_DAY).where(f"id = {number}").first() for log in (runs, other_future))
+    other_status = F.when(from_then_on, flipped).otherwise(F.col("status"))
+    real, other = (
+        predict_failures(log, LAST_DAY).where(f"id = {number}").first()
+        for log in (runs, runs.withColumn("status", other_status))
+    )
     assert real.failed != other.failed
     assert real.failure_score == pytest.approx(other.failure_score)
 
@@ -99,7 +102,8 @@ def test_every_remaining_attempt_gets_a_usable_prediction(spark, data_dir):
     assert [row[:2] for row in scored] == sorted(decided)
     assert all(0 <= score <= 1 for _, _, score in scored)
 
-    _, timed = run_sql(f"SELECT id, {SECONDS} {later} status = 'ok' AND finished_at > started_at", data_dir)
+    took_time = "status = 'ok' AND finished_at > started_at"
+    _, timed = run_sql(f"SELECT id, {SECONDS} {later} {took_time}", data_dir)
     predicted = values(reporting.predict_load_seconds(spark, data_dir))
     assert [row[:2] for row in predicted] == sorted(timed)
     assert all(0 < seconds < math.inf for _, _, seconds in predicted)
@@ -132,10 +136,11 @@ def test_anomalies_are_judged_against_each_tables_own_day(run_log):
         "long_stalled": lambda hour: 0 if hour >= 20 else 200,
         "paused": lambda hour: 0 if 30 <= hour < 33 else 200,
     }
-    attempts = [{"table": t, "hour": h, "rows": rows(h)} for t, rows in volumes.items() for h in range(72)]
-    attempts += [{"mode": "full_refresh", "hour": h, "rows": 0 if h == 7 else 500 + h} for h in range(72)]
+    attempts = [{"table": "office", "hour": 12, "error": "down"}, {"table": "office", "rows": None}]
+    for hour in range(72):
+        attempts += [{"table": t, "hour": hour, "rows": rows(hour)} for t, rows in volumes.items()]
+        attempts += [{"mode": "full_refresh", "hour": hour, "rows": 0 if hour == 7 else 500 + hour}]
     attempts += [{"table": "young", "hour": h, "rows": 10**h} for h in range(6)]
-    attempts += [{"table": "office", "hour": 12, "error": "down"}, {"table": "office", "rows": None}]
 
     found = values(volume_anomalies(run_log(attempts)), "source_table", "anomaly", "id")
     assert [(table, anomaly, attempts[number]["hour"]) for table, anomaly, number in found] == [

@@ -1,7 +1,7 @@
 from __future__ import annotations
 
-from collections import Counter
-from datetime import datetime, timedelta
+from datetime import datetime
+from itertools import accumulate
 
 import pytest
 from hypothesis import given, settings
@@ -15,7 +15,7 @@ from tidemark.operators.conform import lower_case_names
 from tidemark.operators.key_diff import KeyDiff
 from tidemark.operators.merge import upsert, without_keys, without_keys_sorted
 from tidemark.operators.reconcile import differences, estimate_drift
-from tidemark.operators.skew import number_rows, join_lookup
+from tidemark.operators.skew import join_lookup, number_rows, with_running_max
 from tidemark.operators.state import RUN_LOG_SCHEMA, fold_attempts
 
 IDS = st.integers(-70, 70) | st.sampled_from([-(2**63), 2**63 - 1, 2**63 - 64])
@@ -27,7 +27,9 @@ KEYS = st.sets(st.tuples(st.sampled_from(["a", "A"]), IDS), max_size=60)
 @given(target=KEYS, batch=KEYS, others=KEYS)
 def test_key_diff_agrees_with_set_arithmetic(frame, key, target, batch, others):
     source = others | set(sorted(target | batch)[::2])
-    stored, offered, listed = (frame("tenant string, id bigint", *s) for s in (target, batch, source))
+    stored, offered, listed = (
+        frame("tenant string, id bigint", *keys) for keys in (target, batch, source)
+    )
     tallies = Observation()
     outdated = KeyDiff(stored, offered, key, listed).outdated_keys(tallies)
 
@@ -47,7 +49,11 @@ def test_key_diff_agrees_with_set_arithmetic(frame, key, target, batch, others):
 @pytest.mark.parametrize("kind", ["int", "string"])
 @pytest.mark.parametrize(
     ("target", "batch", "complaint"),
-    [([1], [2, 2, 2], "2 row.* in the batch"), ([63, 63], [], "in the target"), ([1], [None], "null")],
+    [
+        ([1], [2, 2, 2], "2 row.* in the batch"),
+        ([63, 63], [], "in the target"),
+        ([1], [None], "null"),
+    ],
 )
 def test_unsafe_keys_are_refused(frame, kind, target, batch, complaint):
     stored, offered = (
@@ -86,7 +92,8 @@ def test_a_salted_join_equals_the_plain_join(spark, no_broadcasts, how):
     key = "CASE id % 5 WHEN 0 THEN 2 WHEN 1 THEN 3 WHEN 2 THEN NULL ELSE id END AS key"
     rows = spark.range(2000).selectExpr(key, "id")
     lookup = spark.range(0, 2000, 2).selectExpr("id AS key", "-id AS found")
-    assert values(join_lookup(rows, lookup, ["key"], ["id"], how)) == values(rows.join(lookup, "key", how))
+    salted = join_lookup(rows, lookup, ["key"], ["id"], how)
+    assert values(salted) == values(rows.join(lookup, "key", how))
 
 
 def test_a_salted_join_spreads_a_hot_key(spark, no_broadcasts):
@@ -103,6 +110,12 @@ def test_numbering_continues_across_ranges(spark):
     assert [number for _, _, number in numbered] == [*range(1, 50_001), *range(1, 150_001)]
 
 
+def test_a_running_maximum_continues_across_ranges(spark):
+    rows = spark.range(400_000).selectExpr("id", "IF(id = 7, 300000, id - pmod(hash(id), 9)) AS at")
+    found = values(with_running_max(rows, "id", "at", "so_far"))
+    assert [row[2] for row in found] == list(accumulate((row[1] for row in found), max))
+
+
 def test_differences_tell_null_from_empty_and_look_inside_nested_values(frame):
     ddl = "id int, text string, tags array<string>"
     source = frame(ddl, (1, None, []), (2, "a", [None, "x"]), (3, "a", None), (4, "a", None))
@@ -119,23 +132,27 @@ def test_drift_estimate_is_close_and_repeatable_on_a_sample(spark):
     source = spark.range(0, 450_000).selectExpr("id", "'same' AS text")
     copy = spark.range(100_000, 500_000).selectExpr("id", "IF(id < 250000, NULL, 'same') AS text")
     shares = dict(estimate_drift(source, copy, ["id"]).collect())
-    assert shares == pytest.approx({"missing": 0.2, "extra": 0.1, "changed": 0.3, "same": 0.4}, abs=0.01)
+    true_shares = {"missing": 0.2, "extra": 0.1, "changed": 0.3, "same": 0.4}
+    assert shares == pytest.approx(true_shares, abs=0.01)
     assert sum(shares.values()) == pytest.approx(1)
     assert dict(estimate_drift(source.repartition(3), copy, ["id"]).collect()) == shares
-    assert set(dict(estimate_drift(source.limit(0), copy.limit(0), ["id"]).collect()).values()) == {0}
+    of_nothing = estimate_drift(source.limit(0), copy.limit(0), ["id"])
+    assert dict(of_nothing.collect()) == dict.fromkeys(true_shares, 0)
 
 
 def test_state_follows_a_series_of_attempts(frame):
-    outcomes = [("ok", 9, None, "9"), ("ok", 0, None, None), ("error", 0, "boom", None), ("ok", 2, None, "11")]
-    expected = [("9", "ok", None, 9, 9), ("9", "ok", None, 0, 9), ("9", "error", "boom", 0, 9), ("11", "ok", None, 2, 11)]
     shown = ["last_value", "last_status", "last_error", "rows_loaded_last", "rows_loaded_total"]
-    attempts = [
-        (-hour, "run", "a", "s", "t", "a_s_t", "incremental", datetime.min + timedelta(hours=hour), None)
-        + (status, rows, error, "id", mark)
-        for hour, (status, rows, error, mark) in enumerate(outcomes)
-    ]
-    state = None
-    for attempt, after in zip(attempts, expected):
-        state = fold_attempts(frame(RUN_LOG_SCHEMA, attempt), state)
-        assert values(state, *shown) == [after]
-    assert Counter(fold_attempts(frame(RUN_LOG_SCHEMA, *attempts[::-1])).collect()) == Counter(state.collect())
+    state_after = {
+        ("ok", 9, None, "9"): ("9", "ok", None, 9, 9),
+        ("ok", 0, None, None): ("9", "ok", None, 0, 9),
+        ("error", 0, "boom", None): ("9", "error", "boom", 0, 9),
+        ("ok", 2, None, "11"): ("11", "ok", None, 2, 11),
+    }
+    names = "run", "a", "s", "t", "a_s_t", "incremental"
+    attempts, state = [], None
+    for hour, ((status, rows, error, mark), expected) in enumerate(state_after.items()):
+        start = datetime(2025, 3, 1, hour)
+        attempts.append((-hour, *names, start, None, status, rows, error, "id", mark))
+        state = fold_attempts(frame(RUN_LOG_SCHEMA, attempts[-1]), state)
+        assert values(state, *shown) == [expected]
+    assert values(fold_attempts(frame(RUN_LOG_SCHEMA, *reversed(attempts)))) == values(state)

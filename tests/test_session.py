@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from tidemark.errors import ConfigError
-from tidemark.session import materialize, shared_folder, submit
+from tidemark.session import fits_broadcast, materialize, shared_folder, submit
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
@@ -20,6 +20,13 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context), "scratch")
 
 
+def test_only_small_frames_fit_a_broadcast(spark):
+    huge = spark.range(10**15)
+    assert fits_broadcast(spark.range(1000))
+    assert not fits_broadcast(huge)
+    assert not fits_broadcast(huge.join(huge, "id"))
+
+
 def test_concurrent_jobs_stay_in_the_callers_group(spark):
     context = spark.sparkContext
     context.setLocalProperty("spark.jobGroup.id", "hourly")

@@ -11,10 +11,17 @@ from pyspark.sql import functions as F
 
 from tests.support import values
 from tidemark import Attempt, ParquetStore, RowCounts, TableId, TablePlan
-from tidemark.errors import ConcurrentWriteError, SyncError
+from tidemark.errors import ConcurrentWriteError, SyncError, UnsafeKeyError
 from tidemark.folders import Folder
 from tidemark.store import ParquetTable
-from tidemark.sync.changes import backfill, delete_missing, insert_missing, merge, repair
+from tidemark.sync.changes import (
+    backfill,
+    delete_missing,
+    insert_missing,
+    merge,
+    overwrite_keys,
+    repair,
+)
 
 NOON = datetime(2025, 3, 1, 12)
 
@@ -29,8 +36,8 @@ def test_every_column_type_survives(table, frame):
         id bigint, flag boolean, weight float, ratio double, price decimal(12,2), day date,
         seen timestamp_ntz, image binary, `odd "name".x` string
     """
-    moment = datetime(2025, 3, 9, 2, 30, 0, 1)
-    full = (1, True, 0.5, 0.1, Decimal("-9999999999.99"), date(1969, 12, 31), moment, b"\0", "é📦 " * 9000)
+    day, moment = date(1969, 12, 31), datetime(2025, 3, 9, 2, 30, 0, 1)
+    full = (1, True, 0.5, 0.1, Decimal("-9999999999.99"), day, moment, b"\0", "é📦 " * 9000)
     rows = [full, (2, *[None] * 6, b"", ""), (3, *[None] * 8)]
     assert table.replace(frame(ddl, *rows)) == 3
     assert values(table.read()) == rows
@@ -63,16 +70,18 @@ def test_text_keys_compare_exactly(table, frame):
 
 def test_repeating_a_change_changes_nothing(table, frame):
     ddl, origin = "id int, value string", TableId("a", "s", "t")
-    table.replace(frame(f"{ddl}, old string", (1, "a", "x"), (2, "b", "y"), (3, "c", "z"), (4, "d", None)))
+    stored = (1, "a", "x"), (2, "b", "y"), (3, "c", "z"), (4, "d", None)
+    table.replace(frame(f"{ddl}, old string", *stored))
+    batch, keys = frame(ddl, (1, "?"), (5, "e"), (5, "e")), frame("ID int", *zip([1, 2, 3, 5]))
     source = frame(f"{ddl}, new int", (1, "a", 10), (2, None, 20), (5, "e", 50), (6, "f", None))
 
-    def twice(change):
-        return change(), change()
+    def twice(change, rows, *details):
+        return [change(table, rows, ["id"], *details) for _ in range(2)]
 
-    assert twice(lambda: insert_missing(table, frame(ddl, (1, "?"), (5, "e"), (5, "e")), ["id"])) == (1, 0)
-    assert twice(lambda: delete_missing(table, frame("ID int", *zip([1, 2, 3, 5])), ["id"])) == (1, 0)
-    assert twice(lambda: repair(table, source, ["id"], origin, NOON)) == (RowCounts(1, 1, 1), RowCounts())
-    twice(lambda: backfill(table, source, ["id"], ["new"]))
+    assert twice(insert_missing, batch) == [1, 0]
+    assert twice(delete_missing, keys) == [1, 0]
+    assert twice(repair, source, origin, NOON) == [RowCounts(1, 1, 1), RowCounts()]
+    twice(backfill, source, ["new"])
     assert values(table.read(), "id", "value", "old", "new", "_etl_synced_at") == [
         (1, "a", "x", 10, None),
         (2, None, "y", 20, NOON),
@@ -81,8 +90,22 @@ def test_repeating_a_change_changes_nothing(table, frame):
     ]
 
 
+def test_no_change_lets_an_unsafe_key_into_the_table(parquet_store, frame):
+    table, ddl = parquet_store.table("synced", "things"), "id int, value int"
+    table.replace(frame(ddl, (1, 0)))
+    repeated = frame(ddl, (1, 1), (1, 2))
+    for change in (
+        lambda: backfill(table, repeated, ["id"], ["value"]),
+        lambda: repair(table, repeated, ["id"], TableId("a", "s", "t"), NOON),
+        lambda: overwrite_keys(table, frame(ddl, (None, 1)), ["id"]),
+    ):
+        with pytest.raises(UnsafeKeyError):
+            change()
+    assert values(table.read()) == [(1, 0)]
+
+
 @pytest.mark.parametrize("broadcasts", [True, False])
-def test_a_merge_rewrites_only_the_files_that_hold_changed_keys(spark, tmp_path, request, broadcasts):
+def test_a_merge_rewrites_only_files_with_changed_keys(spark, tmp_path, request, broadcasts):
     if not broadcasts:
         request.getfixturevalue("no_broadcasts")
     table = ParquetTable(spark, str(tmp_path / "a table 倉%20"), small_file_bytes=1000)
@@ -107,7 +130,8 @@ def test_a_merge_leaves_no_staged_files_behind(spark, tmp_path, frame):
     table.replace(frame("id int", (1,), (2,)))
     published = set(table.files())
     merge(table, frame("id int", (2,), (3,)), ["id"], source_keys=frame("id int", (2,), (3,)))
-    assert {f"file:{path}" for path in tmp_path.rglob("*.parquet")} == published | set(table.files())
+    on_disk = {f"file:{path}" for path in tmp_path.rglob("*.parquet")}
+    assert on_disk == published | set(table.files())
 
 
 def test_obsolete_files_are_those_that_no_recent_version_needs(spark, tmp_path, frame):
@@ -162,7 +186,8 @@ def test_adopted_files_are_used_in_place_and_never_changed(spark, tmp_path, fram
 
 
 def test_adopted_partition_columns_are_kept(spark, tmp_path, frame):
-    frame("id int, part int", (1, 10), (2, 20)).write.partitionBy("part").parquet(str(tmp_path / "old"))
+    rows = frame("id int, part int", (1, 10), (2, 20))
+    rows.write.partitionBy("part").parquet(str(tmp_path / "old"))
     table = ParquetTable(spark, str(tmp_path / "table"))
     table.adopt(str(tmp_path / "old"))
     assert values(table.read()) == [(1, 10), (2, 20)]
@@ -183,5 +208,5 @@ def test_runs_for_different_sources_can_share_a_ledger(spark, tmp_path):
     with ThreadPoolExecutor(3) as pool:
         list(pool.map(record, "abc"))
     ledger = ParquetStore(spark, str(tmp_path)).ledger
-    assert values(ledger.state(), "source_alias", "rows_loaded_total") == [("a", 1), ("b", 1), ("c", 1)]
+    assert values(ledger.state(), "source_alias", "rows_loaded_total") == [(a, 1) for a in "abc"]
     assert values(ledger.runs(), "source_alias") == list(zip("abc"))

@@ -50,7 +50,8 @@ def shop(spark, exports) -> Source:
 
 
 def rules(**changes) -> PlanRules:
-    return PlanRules(excluded_tables=["Shop.sales.scratch"], declared_keys={CLIENTS: ["ID"]}, **changes)
+    excluded = ["Shop.sales.scratch"]
+    return PlanRules(excluded_tables=excluded, declared_keys={CLIENTS: ["ID"]}, **changes)
 
 
 def outcomes(result) -> dict[str, int | str]:
@@ -58,14 +59,18 @@ def outcomes(result) -> dict[str, int | str]:
 
 
 def test_a_second_run_loads_only_what_it_must(spark, parquet_store, shop):
-    first, second = (sync_sources(parquet_store, [shop], settings=RunSettings(rules())) for _ in "12")
-    assert (outcomes(first), outcomes(second)) == ({"clients": 3, "options": 2}, {"clients": 0, "options": 2})
+    first = sync_sources(parquet_store, [shop], settings=RunSettings(rules()))
+    second = sync_sources(parquet_store, [shop], settings=RunSettings(rules()))
+    assert outcomes(first) == {"clients": 3, "options": 2}
+    assert outcomes(second) == {"clients": 0, "options": 2}
     assert re.fullmatch("manual_[0-9a-f]{12}", second.run_id)
     assert values(second.summary(spark)) == [(second.run_id, "shop", 2, 2, 0, 2, 0)]
 
     overlap = RunSettings(rules(), lookback=timedelta(minutes=5))
-    assert outcomes(sync_sources(parquet_store, [shop], Scope("Shop", "sales"), overlap)) == {"clients": 3}
-    assert values(parquet_store.ledger.state(), "source_table", "rows_loaded_total") == [("clients", 6), ("options", 4)]
+    third = sync_sources(parquet_store, [shop], Scope("Shop", "sales"), overlap)
+    assert outcomes(third) == {"clients": 3}
+    totals = values(parquet_store.ledger.state(), "source_table", "rows_loaded_total")
+    assert totals == [("clients", 6), ("options", 4)]
 
 
 def test_failures_stop_neither_other_tables_nor_other_sources(parquet_store, shop, exports):
@@ -130,17 +135,19 @@ def test_command_line(spark, exports, tmp_path, monkeypatch, capsys):
     assert (call("sync --all"), call("sync --source depot"), call("sync")) == (1, 2, 2)
     assert [call(f"report {name}") for name in REPORTS] == [0] * len(REPORTS)
     runs = ParquetStore(spark, str(tmp_path / "central")).ledger.runs().where("run_id = 'hourly_1'")
-    assert values(runs, "source_table", "mode") == [("Scratch", "full_refresh"), ("clients", "incremental")]
+    modes = values(runs, "source_table", "mode")
+    assert modes == [("Scratch", "full_refresh"), ("clients", "incremental")]
 
 
 @pytest.mark.parametrize(
     ("text", "complaint"),
     [
         ("", "no source"),
-        ("sources.a.path = 'x'", "list of schemas"),
+        ("sources.a.path = 'x'", "schemas of source a must be a list"),
         ("sources.a.schemas = ['s']", "either a url or a path"),
         ("sources.a = {path = 'x', schemas = ['s'], fetch = 1}", "unknown settings: fetch"),
         ("sources.a = {path = '${TIDEMARK_UNSET}', schemas = ['s']}", "TIDEMARK_UNSET is not set"),
+        ("sources.a = {path = 'x', schemas = ['s'], keys.s.t = 'id'}", "key of a.s.t must be"),
         ("not toml", "cannot read"),
     ],
 )
@@ -157,5 +164,6 @@ def test_the_example_settings_load(spark, tmp_path, monkeypatch):
     example = (Path(__file__).parents[1] / "examples" / "tidemark.toml").read_text()
     (tmp_path / "site.toml").write_text(example.replace("hdfs://", str(tmp_path)))
     site = load_deployment(spark, tmp_path / "site.toml")
-    assert [(s.alias, s.live) for s in site.sources] == [("billing", True), ("depot", True), ("partners", False)]
+    live = {source.alias: source.live for source in site.sources}
+    assert live == {"billing": True, "depot": True, "partners": False}
     assert "made-up" not in repr(site)

@@ -48,12 +48,12 @@ def test_inserts_updates_and_deletes_reach_the_copy(store, frame):
 
 def test_columns_that_come_and_go(store, frame):
     sync_table(store, ORDERS, frame(COLUMNS, (1, "a", 1), (2, "b", 1))).require_ok()
-    changed = frame("ID int, Version int, Colour string", (1, 1, "red"), (2, 2, "tan"), (3, 2, "blue"))
+    changed = frame("ID int, Version int, Hue string", (1, 1, "red"), (2, 2, "tan"), (3, 2, "sky"))
     sync_table(store, ORDERS, changed).require_ok()
-    assert copied(store, "id", "item", "colour") == [(1, "a", None), (2, "b", "tan"), (3, None, "blue")]
+    assert copied(store, "id", "item", "hue") == [(1, "a", None), (2, "b", "tan"), (3, None, "sky")]
 
     sync_table(store, replace(ORDERS, key=[]), changed).require_ok()
-    assert copied(store, "item", "colour") == [(None, "blue"), (None, "red"), (None, "tan")]
+    assert copied(store, "item", "hue") == [(None, "sky"), (None, "red"), (None, "tan")]
     assert saved(store, "mode", "incremental_column", "last_value") == ("full_refresh", None, None)
 
 

@@ -66,9 +66,8 @@ def _store(spark: SparkSession, section: Mapping[str, Any]) -> Store:
 
 
 def _source(spark: SparkSession, alias: str, section: Mapping[str, Any]) -> Source:
-    name, schemas = f"source {alias}", section.get("schemas")
-    if not schemas or isinstance(schemas, str):
-        raise ConfigError(f"{name} needs a list of schemas")
+    name = f"source {alias}"
+    schemas = _names(section.get("schemas") or None, f"the schemas of {name}")
     access = {key: value for key, value in section.items() if key not in ("schemas", "keys")}
     if _is_database(access, name):
         _require_known(access, _DATABASE_SETTINGS, name)
@@ -80,12 +79,14 @@ def _source(spark: SparkSession, alias: str, section: Mapping[str, Any]) -> Sour
 def _settings(section: Mapping[str, Any], sources: Mapping[str, Any]) -> RunSettings:
     _require_known(section, {*_RULE_SETTINGS, "parallel_tables", "lookback_minutes"}, "sync")
     declared_keys = {
-        TableId(alias, schema, table): key
+        TableId(alias, schema, table): _names(key, f"the key of {alias}.{schema}.{table}")
         for alias, source in sources.items()
         for schema, tables in source.get("keys", {}).items()
         for table, key in tables.items()
     }
     rules = {name: value for name, value in section.items() if name in _RULE_SETTINGS}
+    for name in rules.keys() & {"cursor_candidates", "excluded_tables"}:
+        _names(rules[name], name)
     minutes = section.get("lookback_minutes")
     return RunSettings(
         PlanRules(**rules, declared_keys=declared_keys),
@@ -94,6 +95,12 @@ def _settings(section: Mapping[str, Any], sources: Mapping[str, Any]) -> RunSett
     )
 
 
+def _names(value: Any, setting: str) -> list[str]:
+    if not isinstance(value, list) or not all(isinstance(name, str) for name in value):
+        raise ConfigError(f"{setting} must be a list of names")
+    return value
+
+
 def _is_database(section: Mapping[str, Any], name: str) -> bool:
     if ("url" in section) == ("path" in section):
         raise ConfigError(f"{name} needs either a url or a path")

@@ -84,6 +84,12 @@ def stored_type(data_type: T.DataType) -> T.DataType:
 
 def cast_if_fits(value: Column, source: T.DataType, target: T.DataType) -> Column:
     """`value` in the target type, or null where it would be cut, wrapped or not understood."""
+    if isinstance(source, NESTED_TYPES) and isinstance(target, NESTED_TYPES):
+        # A cast would match the fields of a struct by position. JSON matches them by name.
+        text = to_json_text(value)
+        converted = F.from_json(text, target)
+        return F.when(to_json_text(F.from_json(to_json_text(converted), source)) == text, converted)
+
     converted = value.try_cast(target)
     match source, target:
         case T.TimestampType(), T.TimestampNTZType():
@@ -91,7 +97,7 @@ def cast_if_fits(value: Column, source: T.DataType, target: T.DataType) -> Colum
         case T.TimestampNTZType(), T.TimestampType():
             return from_utc(value)
         case _, T.StringType():
-            return _to_json(value) if isinstance(source, NESTED_TYPES) else converted
+            return to_json_text(value) if isinstance(source, NESTED_TYPES) else converted
         case T.StringType(), T.IntegralType():
             return F.when(value.rlike(_PADDED_INTEGER), converted)
         case T.StringType(), T.DecimalType():
@@ -102,7 +108,7 @@ def cast_if_fits(value: Column, source: T.DataType, target: T.DataType) -> Colum
     return F.when(converted.try_cast(source) == value, converted)
 
 
-def _to_json(value: Column) -> Column:
+def to_json_text(value: Column) -> Column:
     """JSON text with times in UTC and to the microsecond, where Spark would keep milliseconds."""
     options = {
         "timeZone": "UTC",

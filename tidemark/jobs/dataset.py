@@ -77,7 +77,7 @@ def configured_schemas(
 def exported_source(
     data_dir: str, alias: str, schemas: Sequence[str], catalog: Catalog, exported: Collection[str]
 ) -> Source:
-    """A source whose tables the catalog lists, and of which the folder holds the `exported` ones."""
+    """A source whose tables the catalog lists. The folder holds only the `exported` ones."""
 
     def read_table(plan: TablePlan) -> DataFrame:
         if plan.table.table not in exported:

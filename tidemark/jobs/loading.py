@@ -68,7 +68,8 @@ def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = []
     for plan in (INVOICES, INVOICE_LINES, PRODUCTS):
         own = progress.where(plan.table.matches())
-        mark, saved = own.select(applicable_mark(F.lit(plan.cursor)), "last_value").first() or (None, None)
+        marks = own.select(applicable_mark(F.lit(plan.cursor)), "last_value").first()
+        mark, saved = marks or (None, None)
         batch = _next_batch(read(spark, data_dir, plan.table.table), plan.cursor, mark)
         reports.append(
             batch.agg(
@@ -86,7 +87,8 @@ def _changed_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stamp the changed invoices and stage them, so that all later steps see the same rows."""
-    batch = conform.add_audit_columns(_changed_invoices(spark, data_dir), INVOICES.table, SNAPSHOT_TIME)
+    changed = _changed_invoices(spark, data_dir)
+    batch = conform.add_audit_columns(changed, INVOICES.table, SNAPSHOT_TIME)
     return new_table(spark).stage().write(batch).rows
 
 
@@ -128,8 +130,9 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start a history of invoice amounts from the copy, and append every extracted version."""
+    copy = read(spark, data_dir, "synced_invoices")
+    extracts = read(spark, data_dir, "invoice_extracts")
     history = new_table(spark)
-    copy, extracts = read(spark, data_dir, "synced_invoices"), read(spark, data_dir, "invoice_extracts")
     history.append(copy.select("id", "status", "total", "updated_at", "fax_ref"))
     history.append(extracts.select("updated_at", "total", "status", "id"))
     return history.read()

@@ -51,7 +51,8 @@ def discover_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     found = keys.primary_keys(
         read(spark, data_dir, "catalog_constraints"), read(spark, data_dir, "catalog_key_usage")
     )
-    return found.withColumns({"key_columns": _listed("key_columns"), "key_size": _length("key_columns")})
+    text = _listed("key_columns")
+    return found.withColumns({"key_columns": text, "key_size": _length("key_columns")})
 
 
 def discover_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:

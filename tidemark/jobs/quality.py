@@ -10,6 +10,7 @@ from pyspark.sql.types import IntegerType
 
 from tidemark.jobs.dataset import (
     COPY_MARK,
+    INVOICE_LINES,
     INVOICES,
     PRODUCTS,
     SNAPSHOT_TIME,
@@ -41,6 +42,11 @@ def reconcile_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.compare_totals(*_source_and_copy(spark, data_dir), "issued_on", "total")
 
 
+def reconcile_key_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which ranges of 1,024 invoice ids agree between source and copy, judged by checksums."""
+    return reconcile.compare_key_ranges(*_source_and_copy(spark, data_dir), "id", bits=10)
+
+
 def missed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invoice changes that incremental syncs will never pick up, and why."""
     source, copy = _source_and_copy(spark, data_dir)
@@ -92,10 +98,17 @@ def check_unique_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_candidate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minimal sets of up to three columns that identify the rows of the keyless lineitem."""
     return minimal_keys(read(spark, data_dir, "lineitem")).select(
-        F.array_join("key_columns", ",").alias("key_columns"), F.size("key_columns").alias("key_size")
+        F.array_join("key_columns", ",").alias("key_columns"),
+        F.size("key_columns").alias("key_size"),
     )
 
 
+def lookback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many invoice lines commit too late for each lookback, from none up to a day."""
+    lines = read(spark, data_dir, "invoice_lines")
+    return profile.late_commits(lines, "id", INVOICE_LINES.cursor, [0, 1, 10, 60, 360, 1440])
+
+
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls and distinct values in each column of the invoice lines."""
     return profile.profile_columns(read(spark, data_dir, "invoice_lines"))
@@ -103,7 +116,8 @@ def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_partition_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut points that split the invoice lines into 4 and into 64 even ranges for parallel reads."""
-    return profile.range_bounds(read(spark, data_dir, "invoice_lines"), ["id", "invoice_id"], [4, 64])
+    lines = read(spark, data_dir, "invoice_lines")
+    return profile.range_bounds(lines, ["id", "invoice_id"], [4, 64])
 
 
 def hot_key_values(spark: SparkSession, data_dir: str) -> DataFrame:

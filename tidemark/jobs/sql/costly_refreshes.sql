@@ -11,7 +11,8 @@ refreshed AS (
 )
 SELECT source_alias, source_schema, source_table,
        (row_number() OVER (PARTITION BY source_alias
-                           ORDER BY rows_loaded DESC, source_schema, source_table))::INT AS cost_rank,
+                           ORDER BY rows_loaded DESC, source_schema, source_table))::INT
+           AS cost_rank,
        refreshes, rows_loaded, rows_loaded::DOUBLE / nullif(source_rows, 0) AS share
 FROM refreshed
 QUALIFY cost_rank <= 10

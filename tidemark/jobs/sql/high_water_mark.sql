@@ -2,7 +2,7 @@
 WITH saved AS (
     SELECT source_table, last_value,
            CASE WHEN incremental_column = cursor_column THEN nullif(last_value, '') END AS text,
-           CASE WHEN regexp_full_match(text, '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?')
+           CASE WHEN text SIMILAR TO '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?'
                 THEN try_cast(text AS TIMESTAMP) END AS time_mark,
            CASE WHEN regexp_full_match(text, '-?\d+') THEN try_cast(text AS BIGINT) END AS id_mark
     FROM (VALUES ('billing', 'public', 'invoices', 'updated_at'),

@@ -6,7 +6,8 @@ WITH failures AS (
     FROM sync_runs WHERE status = 'error'
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY source_alias ORDER BY started_at) AS incident
+    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY source_alias ORDER BY started_at)
+        AS incident
     FROM failures
 )
 SELECT source_alias, min(started_at) AS first_failed_at, max(started_at) AS last_failed_at,

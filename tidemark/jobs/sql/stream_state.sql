@@ -5,5 +5,6 @@ SELECT source_alias, source_schema, source_table, mode, incremental_column,
        rows_loaded AS rows_loaded_last,
        (sum(coalesce(rows_loaded, 0)) OVER history)::BIGINT AS rows_loaded_total
 FROM sync_runs
-WINDOW history AS (PARTITION BY source_alias, source_schema, source_table ORDER BY started_at, id)
+WINDOW history AS (PARTITION BY source_alias, source_schema, source_table
+                   ORDER BY started_at, id)
 QUALIFY lead(id) OVER history IS NULL

@@ -11,6 +11,6 @@ winners AS (
         PARTITION BY id ORDER BY updated_at DESC NULLS LAST, extracted_at DESC NULLS LAST
     ) = 1
 )
-SELECT s.id, s.invoice_no, s.status, s.total, s.issued_on, s.note, s.updated_at, c.fax_ref, s.channel,
-       s._etl_synced_at
+SELECT s.id, s.invoice_no, s.status, s.total, s.issued_on, s.note, s.updated_at, c.fax_ref,
+       s.channel, s._etl_synced_at
 FROM winners s LEFT JOIN synced_invoices c USING (id)

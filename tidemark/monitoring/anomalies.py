@@ -27,6 +27,9 @@ SILENT_HOURS = 3
 _MAD_SCALE = 1.4826
 _LEAST_SCATTER = 0.05
 
+# A table is judged separately for each mode in which it has been loaded.
+SERIES = [*TABLE_ID, "mode"]
+
 
 def volume_anomalies(runs: DataFrame) -> DataFrame:
     """One row per table, hour and `anomaly`, with the attempt that shows it.
@@ -38,84 +41,102 @@ def volume_anomalies(runs: DataFrame) -> DataFrame:
     Usual volumes are medians, which the anomalies themselves hardly move. `score` is the distance
     from `expected_rows` in the table's own standard deviations, on a logarithmic scale.
     """
-    series = [*TABLE_ID, "mode"]
     load = F.struct("rows_loaded", "id")
     # All windows below see one row per table and hour, however many attempts there were.
     hours = (
         runs.where(succeeded() & (F.col("rows_loaded") >= 0))
-        .groupBy(*series, hour_start(F.col("started_at")).alias("hour_start"))
+        .groupBy(*SERIES, hour_start(F.col("started_at")).alias("hour_start"))
         .agg(F.max(load).alias("largest"), F.min(load).alias("smallest"))
-    )
-    table = Window.partitionBy(series)
-    rows = F.col("largest.rows_loaded")
-    hours = _with_usual_volumes(hours, series)
-    excess = F.log1p(rows) - F.log1p("usual_high")
-    scatter = F.median(F.when(F.isnotnull("baseline"), F.abs(excess))).over(table) * _MAD_SCALE
-    hours = hours.withColumns(
-        {
-            "history": F.count("baseline").over(table),
-            "scatter": F.greatest(scatter, F.lit(_LEAST_SCATTER)),
-            "lull": F.count_if(rows > 0).over(table.orderBy("hour_start")),
-        }
-    )
-
-    lull = Window.partitionBy(*series, "lull", rows > 0)
-    refresh = F.col("mode") == FULL_REFRESH
-    due = F.col("usual_low") > 0
-    spike = (
-        (excess >= math.log(SPIKE_FACTOR))
-        & (excess >= SPIKE_DEVIATIONS * F.col("scatter"))
-        & (rows - F.col("usual_high") >= LEAST_ROWS)
-    )
-    long_lull = (F.count("*").over(lull) >= SILENT_HOURS) & (F.sum("usual_low").over(lull) >= LEAST_ROWS)
-    findings = F.array(
-        _finding("spike", spike, "largest", "usual_high"),
-        _finding("empty_refresh", refresh & due & (F.col("smallest.rows_loaded") == 0), "smallest", "usual_low"),
-        _finding("silent", ~refresh & due & (rows == 0) & F.col("long_lull"), "largest", "usual_low"),
+        .withColumn("rows", F.col("largest.rows_loaded"))
     )
     score = (F.log1p("rows_loaded") - F.log1p("expected_rows")) / F.col("scatter")
     return (
-        hours.withColumn("long_lull", long_lull)
+        _with_lulls(_with_scatter(_with_usual_volumes(hours)))
         .where(F.col("history") >= LEAST_HISTORY_HOURS)
-        .select(*series, "hour_start", "scatter", F.inline(findings))
+        .select(*SERIES, "hour_start", "scatter", F.inline(_findings()))
         .where(F.isnotnull("anomaly"))
-        .select("id", *series, "hour_start", "anomaly", "rows_loaded", "expected_rows", score.alias("score"))
+        .withColumn("score", score)
+        .select("id", *SERIES, "hour_start", "anomaly", "rows_loaded", "expected_rows", "score")
     )
 
 
-def _with_usual_volumes(hours: DataFrame, series: list[str]) -> DataFrame:
+def _with_usual_volumes(hours: DataFrame) -> DataFrame:
     """Add `usual_low` and `usual_high`, the volumes that are normal at each row's time of day.
 
     One is the median of the same clock hour on all days, which knows about daily batches. The
     other is that of the surrounding hours, which is steadier while the history is short. The hours
     since the table last loaded anything are no `baseline`: a silence must not become its normal.
     """
-    rows, clock_hour = F.col("largest.rows_loaded"), F.hour("hour_start")
-    last_active = F.max(F.when(rows > 0, F.col("hour_start"))).over(Window.partitionBy(series))
+    active_hour = F.when(F.col("rows") > 0, F.col("hour_start"))
+    last_active = F.max(active_hour).over(Window.partitionBy(SERIES))
     hours = hours.withColumns(
         {
-            "baseline": F.when(F.col("hour_start") <= last_active, rows),
-            "clock_hour": clock_hour,
-            "band": F.floor(clock_hour / HOURS_PER_BAND),
+            "baseline": F.when(F.col("hour_start") <= last_active, F.col("rows")),
+            "clock_hour": F.hour("hour_start"),
+            "band": F.floor(F.hour("hour_start") / HOURS_PER_BAND),
         }
     )
 
     def median(least_hours: int, *within: str) -> Column:
-        window = Window.partitionBy(*series, *within)
+        window = Window.partitionBy(*SERIES, *within)
         lower_median = F.percentile_approx("baseline", 0.5).over(window)
         return F.when(F.count("baseline").over(window) >= least_hours, lower_median)
 
-    around, same_hour = F.coalesce(median(3, "band"), median(1)), median(2, "clock_hour")
-    hours = hours.withColumns({"around": around, "same_hour": same_hour})
+    medians = {
+        "around": F.coalesce(median(3, "band"), median(1)),
+        "same_hour": median(2, "clock_hour"),
+    }
+    return hours.withColumns(medians).withColumns(
+        {"usual_low": F.least(*medians), "usual_high": F.greatest(*medians)}
+    )
+
+
+def _with_scatter(hours: DataFrame) -> DataFrame:
+    """Add each hour's `excess` over the usual, and its table's `scatter` and hours of `history`."""
+    table = Window.partitionBy(SERIES)
+    excess = F.log1p("rows") - F.log1p("usual_high")
+    deviation = F.median(F.abs(F.log1p("baseline") - F.log1p("around"))).over(table)
     return hours.withColumns(
-        {"usual_low": F.least("around", "same_hour"), "usual_high": F.greatest("around", "same_hour")}
+        {
+            "excess": excess,
+            "scatter": F.greatest(deviation * _MAD_SCALE, F.lit(_LEAST_SCATTER)),
+            "history": F.count("baseline").over(table),
+        }
     )
 
 
-def _finding(anomaly: str, condition: Column, load: str, expected: str) -> Column:
-    return F.struct(
-        F.when(condition, anomaly).alias("anomaly"),
-        F.col(f"{load}.id").alias("id"),
-        F.col(f"{load}.rows_loaded").alias("rows_loaded"),
-        F.col(expected).alias("expected_rows"),
+def _with_lulls(hours: DataFrame) -> DataFrame:
+    """Add `in_long_lull`: whether the hour is one of so many empty ones that rows are overdue."""
+    empty = F.col("rows") == 0
+    active_so_far = F.count_if(~empty).over(Window.partitionBy(SERIES).orderBy("hour_start"))
+    lull = Window.partitionBy(*SERIES, "lull")
+    length, due = F.count_if(empty).over(lull), F.sum(F.when(empty, F.col("usual_low"))).over(lull)
+    return hours.withColumn("lull", active_so_far).withColumn(
+        "in_long_lull", empty & (length >= SILENT_HOURS) & (due >= LEAST_ROWS)
+    )
+
+
+def _findings() -> Column:
+    """One entry per kind of anomaly, whose `anomaly` is null unless the hour shows it."""
+
+    def finding(anomaly: str, condition: Column, load: str, expected: str) -> Column:
+        return F.struct(
+            F.when(condition, anomaly).alias("anomaly"),
+            F.col(f"{load}.id").alias("id"),
+            F.col(f"{load}.rows_loaded").alias("rows_loaded"),
+            F.col(expected).alias("expected_rows"),
+        )
+
+    refresh, rows_due = F.col("mode") == FULL_REFRESH, F.col("usual_low") > 0
+    emptied = refresh & rows_due & (F.col("smallest.rows_loaded") == 0)
+    silent = ~refresh & rows_due & F.col("in_long_lull")
+    spike = (
+        (F.col("excess") >= math.log(SPIKE_FACTOR))
+        & (F.col("excess") >= SPIKE_DEVIATIONS * F.col("scatter"))
+        & (F.col("rows") - F.col("usual_high") >= LEAST_ROWS)
+    )
+    return F.array(
+        finding("spike", spike, "largest", "usual_high"),
+        finding("empty_refresh", emptied, "smallest", "usual_low"),
+        finding("silent", silent, "largest", "usual_low"),
     )

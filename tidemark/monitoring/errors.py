@@ -52,8 +52,8 @@ def error_causes(runs: DataFrame) -> DataFrame:
     Stack traces are dropped, and the table's name, hosts, numbers and quoted values are masked.
     Plain words that turn out to vary, such as user names, are then learned from the log itself.
     """
-    failures = runs.where(failed()).select("id", *TABLE_ID, "started_at", _template().alias("template"))
-    failures = materialize(failures, "failures")
+    failures = runs.where(failed()).withColumn("template", _template())
+    failures = materialize(failures.select("id", *TABLE_ID, "started_at", "template"), "failures")
     causes = materialize(_generalize(failures.groupBy("template").count()), "causes")
     sizes = causes.groupBy("cause").agg(F.sum("count").alias("cause_failures"))
     return join_lookup(failures, causes.join(sizes, "cause"), ["template"], ["id"]).select(
@@ -84,11 +84,10 @@ def _generalize(templates: DataFrame) -> DataFrame:
     A word's context is a hash of all the other words in their places. Templates that differ in one
     word share that context, so they meet in an aggregation and no pairs are compared.
     """
-    hashed = templates.selectExpr(
-        "template", "transform(split(template, ' '), (word, place) -> xxhash64(place, word)) AS hashes"
-    )
+    hashes = F.transform(F.split("template", " "), lambda word, place: F.xxhash64(place, word))
     words = (
-        hashed.where("size(hashes) > 2")
+        templates.select("template", hashes.alias("hashes"))
+        .where("size(hashes) > 2")
         .selectExpr("*", "aggregate(hashes, 0L, (whole, word) -> whole ^ word) AS whole")
         .selectExpr("template", "whole", "posexplode(hashes) AS (place, word)")
         .selectExpr("template", "place", "whole ^ word AS context")

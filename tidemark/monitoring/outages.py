@@ -27,8 +27,10 @@ def failure_streaks(runs: DataFrame) -> DataFrame:
     attempts = runs.where(F.col("status").isin(OK, ERROR))
     attempts = attempts.withColumn("hour", hour_start(F.col("started_at")))
     in_hour = Window.partitionBy(*TABLE_ID, "hour").orderBy("started_at", "id")
+    successes = F.count_if(succeeded()).over(in_hour.rowsBetween(*_EARLIER_ROWS))
+    between_successes = (F.col("piece") > 0) & F.isnotnull("recovered_at")
     pieces = (
-        attempts.withColumn("piece", F.count_if(succeeded()).over(in_hour.rowsBetween(*_EARLIER_ROWS)))
+        attempts.withColumn("piece", successes)
         .groupBy(*TABLE_ID, "hour", "piece")
         .agg(
             F.count_if(failed()).alias("failures"),
@@ -37,7 +39,7 @@ def failure_streaks(runs: DataFrame) -> DataFrame:
             F.max(F.when(succeeded(), F.col("started_at"))).alias("recovered_at"),
         )
         .where("failures > 0 OR piece = 0")
-        .withColumn("enclosed", F.expr("IF(piece > 0 AND recovered_at IS NOT NULL, first.id, NULL)"))
+        .withColumn("enclosed", F.when(between_successes, F.col("first.id")))
     )
     across_hours = Window.partitionBy(*TABLE_ID, "enclosed").orderBy("hour", "piece")
     recoveries = F.count("recovered_at").over(across_hours.rowsBetween(*_EARLIER_ROWS))

@@ -90,7 +90,8 @@ def run_summary(runs: DataFrame, sources: DataFrame) -> DataFrame:
             "coalesce(by_source[source_alias].loaded, 0) AS rows_loaded",
         )
     )
-    return rows.withColumn("run_failed", F.max("error_count").over(Window.partitionBy("run_id")) > 0)
+    errors_in_run = F.sum("error_count").over(Window.partitionBy("run_id"))
+    return rows.withColumn("run_failed", errors_in_run > 0)
 
 
 def hourly_volume(runs: DataFrame) -> DataFrame:
@@ -123,7 +124,7 @@ def table_freshness(
 
 
 def retry_outcomes(runs: DataFrame) -> DataFrame:
-    """Per source, how often a load fails at first, is retried, recovers or is repeated needlessly."""
+    """Per source, how often a load fails at first, is retried, recovers or is repeated in vain."""
     loads = runs.groupBy("run_id", *TABLE_ID).agg(
         (F.count("*") > 1).alias("repeated"),
         F.min_by(succeeded(), attempt_order()).alias("first_ok"),

@@ -54,13 +54,16 @@ def minimal_keys(
         if total > large_table_rows:
             level = _unique(rows, level, TRIAL_SHARE)
         keys += _unique(rows, level)
-    return local_frame(rows.sparkSession, ([list(key)] for key in keys), "key_columns array<string>")
+    return local_frame(rows.sparkSession, ((key,) for key in keys), "key_columns array<string>")
 
 
 def _unique_in_each_task(rows: DataFrame, candidates: Sequence[Candidate]) -> list[Candidate]:
     """The candidates on which no two rows that are read together agree."""
     column_names = rows.columns
 
+    def encode(values: pa.ChunkedArray) -> np.ndarray:
+        return values.dictionary_encode().combine_chunks().indices.to_numpy().astype(np.int64)
+
     def repeats(codes: list[np.ndarray]) -> bool:
         combined = codes[0]
         for more in codes[1:]:
@@ -72,10 +75,7 @@ def _unique_in_each_task(rows: DataFrame, candidates: Sequence[Candidate]) -> li
     def refute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         refuted = set()
         for chunk in map(pa.Table.from_batches, batched(batches, BATCHES_PER_CHUNK)):
-            codes = {
-                name: values.dictionary_encode().combine_chunks().indices.to_numpy().astype(np.int64)
-                for name, values in zip(column_names, chunk.columns)
-            }
+            codes = dict(zip(column_names, map(encode, chunk.columns)))
             for length in (GLANCE_ROWS, len(chunk)):
                 refuted |= {
                     number

@@ -62,7 +62,7 @@ def rows_past_mark(
 
 
 def rows_up_to(source: DataFrame, cursor: str, ceiling: str | None) -> DataFrame:
-    """Leave out the rows whose cursor is above `ceiling`; without one, every row that has a cursor."""
+    """The rows without a cursor and, if there is a ceiling, those at or below it."""
     limit = mark_value(F.lit(ceiling).cast("string"), column_type(source, cursor))
     return source.where(column(cursor).isNull() | (column(cursor) <= limit))
 

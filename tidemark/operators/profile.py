@@ -1,15 +1,16 @@
-"""One-pass statistics of a large table, for choosing its key, cursor and split column."""
+"""Statistics of a large table, for choosing its key, cursor, lookback and split column."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.names import column
-from tidemark.operators.skew import most_frequent, number_rows
+from tidemark.functions.names import column, quoted
+from tidemark.operators.skew import most_frequent, number_rows, with_running_max
 from tidemark.session import local_frame
 
 # A HyperLogLog sketch with 2**14 registers has a standard error of 0.8%.
@@ -27,7 +28,7 @@ BOUNDS_SCHEMA = "split_column string, range_count int, cut_no int, upper_bound b
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Per column: the exact `row_count` and `null_count`, and a `distinct_estimate`."""
 
-    def profile(name: str):
+    def profile(name: str) -> Column:
         value = column(name)
         sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), HLL_BITS)
         return F.struct(
@@ -88,3 +89,26 @@ def _exact_bounds(rows: DataFrame, name: str, cuts: Sequence[tuple[int, int]]) -
     ranks = [-(-total * cut // ranges) for ranges, cut in cuts]
     by_rank = {rank: value for value, rank in ranked.where(F.col("rank").isin(ranks)).collect()}
     return [by_rank[rank] for rank in ranks]
+
+
+def late_commits(
+    rows: DataFrame, commit_order: str, cursor: str, lookback_minutes: Sequence[int]
+) -> DataFrame:
+    """Per lookback, the `rows_at_risk` of being missed, and their `share` of rows with a cursor.
+
+    A row is at risk if one committed before it has a cursor that is ahead by more than the
+    lookback: a run between the two would have moved the mark out of its reach.
+    """
+    timed = rows.select(quoted(commit_order), quoted(cursor)).dropna()
+    delay = F.col("_etl_mark") - column(cursor)
+    late = {minutes: delay > F.lit(timedelta(minutes=minutes)) for minutes in lookback_minutes}
+    figures = (
+        F.struct(
+            F.lit(minutes).alias("lookback_minutes"),
+            F.count_if(is_late).alias("rows_at_risk"),
+            F.try_divide(F.count_if(is_late), F.count("*")).alias("share"),
+        )
+        for minutes, is_late in late.items()
+    )
+    marked = with_running_max(timed, commit_order, cursor, "_etl_mark")
+    return marked.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.names import all_quoted, column, quoted
+from tidemark.functions.types import to_json_text
 from tidemark.model import AUDIT_COLUMNS
 from tidemark.operators.conform import column_type, types_by_name
 from tidemark.operators.extract import mark_literal
@@ -47,7 +48,7 @@ def _digest(rows: DataFrame, columns: Sequence[str]) -> Column:
 def _pair_rows(
     source: DataFrame, copy: DataFrame, key: Sequence[str], how: str, carried: Sequence[str] = ()
 ) -> DataFrame:
-    """Both sides' digests by key, with the `carried` source columns and the kind of `difference`."""
+    """Both sides' digests by key, the `carried` source columns and the kind of `difference`."""
     columns = shared_columns(source, copy, key)
     kept = dict.fromkeys(name.lower() for name in [*key, *carried])
     left = source.select(*all_quoted(kept), _digest(source, columns).alias("_etl_source"))
@@ -76,7 +77,7 @@ def differences(source: DataFrame, copy: DataFrame, key: Sequence[str]) -> DataF
 def missed_changes(
     source: DataFrame, copy: DataFrame, key: Sequence[str], cursor: str, mark: str
 ) -> DataFrame:
-    """The inserts and updates that no run resuming from `mark` will read, each with its `reason`."""
+    """The inserts and updates that no run resuming from `mark` will read, and the `reason`."""
     position, saved = column(cursor), mark_literal(source, cursor, mark)
     unread = source.where(position.isNull() | (position <= saved))
     kind = F.col("difference")
@@ -130,7 +131,25 @@ def compare_totals(source: DataFrame, copy: DataFrame, group: str, amount: str)
     ]
     both = tagged(source, "source").union(tagged(copy, "copy"))
     totals = both.groupBy(quoted(group)).agg(*counts, *sums)
-    return totals.withColumn("agrees", F.expr("source_rows = copy_rows AND source_total = copy_total"))
+    agrees = F.expr("source_rows = copy_rows AND source_total = copy_total")
+    return totals.withColumn("agrees", agrees)
+
+
+def compare_key_ranges(source: DataFrame, copy: DataFrame, key: str, bits: int) -> DataFrame:
+    """Per range of `2**bits` values of an integer key: both sides' rows, and whether it `agrees`.
+
+    Each task sums its rows' checksums by range, so no row is shuffled. That locates drift at a
+    fraction of the cost of `differences`, which can then be run on the guilty ranges alone.
+    """
+    compared = all_quoted([key, *shared_columns(source, copy, [key])])
+    range_start = F.shiftleft(F.shiftright(column(key).cast("bigint"), bits), bits)
+    # JSON names its fields, so a value that has moved to another column changes the checksum.
+    checksum = F.xxhash64(to_json_text(F.struct(*compared))).cast("decimal(19,0)")
+    sides = (
+        rows.select(range_start.alias("range_start"), checksum.alias("checksum"))
+        for rows in (source, copy)
+    )
+    return compare_totals(*sides, "range_start", "checksum").drop("source_total", "copy_total")
 
 
 def orphan_rows(

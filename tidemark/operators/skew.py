@@ -1,4 +1,4 @@
-"""Joins and numbering that stay parallel when one key holds a large share of the rows."""
+"""Joins and ordered work that stay parallel when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
@@ -7,13 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.names import all_quoted
+from tidemark.functions.names import all_quoted, quoted
 from tidemark.session import fits_broadcast, materialize
 
 # A frequent-items sketch of this size is off by less than 0.05% of the rows.
 SKETCH_ITEMS = 10_000
 MOST_SALTS = 1_000
 
+_RANGE, _PLACE = "_etl_range", "_etl_place"
+
 
 def most_frequent(value: Column, count: int) -> Column:
     """Aggregate: the `count` most frequent values as (item, count), found in fixed memory."""
@@ -58,22 +60,44 @@ def join_lookup(
 def number_rows(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str
 ) -> DataFrame:
-    """Number each group's rows from 1 by `order`, which must be unique within a group.
+    """Number each group's rows from 1 by `order`.
 
     `row_number` would sort a whole group in one task. Here the rows are sorted in even ranges, and
     each range's numbers are shifted by the sizes of the ranges before it.
     """
-    sort_key = all_quoted([*group, *order])
-    ranges = rows.repartitionByRange(*sort_key).sortWithinPartitions(sort_key)
-    places = {"_etl_range": F.spark_partition_id(), "_etl_place": F.monotonically_increasing_id()}
-    placed = materialize(ranges.withColumns(places), "ranges")
-
-    part = [*group, "_etl_range"]
+    placed = _in_sorted_ranges(rows, [*group, *order])
+    part = [*group, _RANGE]
     sizes = placed.groupBy(all_quoted(part)).agg(
-        F.count("*").alias("_etl_size"), F.max("_etl_place").alias("_etl_last_place")
+        F.count("*").alias("_etl_size"), F.max(_PLACE).alias("_etl_last_place")
     )
-    so_far = Window.partitionBy(all_quoted(group)).orderBy("_etl_range")
+    so_far = Window.partitionBy(all_quoted(group)).orderBy(_RANGE)
     shift = F.sum("_etl_size").over(so_far) - F.col("_etl_last_place")
     shifts = sizes.select(*all_quoted(part), shift.alias("_etl_shift"))
-    number = F.col("_etl_place") + F.col("_etl_shift")
+    number = F.col(_PLACE) + F.col("_etl_shift")
     return placed.join(shifts, part, "left").select(*all_quoted(rows.columns), number.alias(name))
+
+
+def with_running_max(rows: DataFrame, order: str, value: str, name: str) -> DataFrame:
+    """Add the greatest `value` so far in the order of a unique column, over the whole table.
+
+    Each range of rows has its own running maximum, which starts from that of the ranges before it.
+    """
+    placed = _in_sorted_ranges(rows, [order])
+    peaks = placed.groupBy(_RANGE).agg(F.max(quoted(value)).alias(name))
+    # This window sees one row per shuffle partition.
+    earlier = Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    starts = peaks.withColumn(name, F.max(name).over(earlier))
+    in_range = F.max(quoted(value)).over(Window.partitionBy(_RANGE).orderBy(quoted(order)))
+    so_far = F.greatest(name, in_range).alias(name)
+    return placed.join(starts, _RANGE, "left").select(*all_quoted(rows.columns), so_far)
+
+
+def _in_sorted_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The rows with the number of their range and their rising place in it.
+
+    Range bounds come from a sample, so the result is written: all of its readers must agree.
+    """
+    sort_key = all_quoted(order)
+    ranges = rows.repartitionByRange(*sort_key).sortWithinPartitions(sort_key)
+    places = {_RANGE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()}
+    return materialize(ranges.withColumns(places), "ranges")

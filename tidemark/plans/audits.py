@@ -66,8 +66,9 @@ def broken_marks(state: DataFrame) -> DataFrame:
         .when(F.lower("incremental_column") == "id", F.when(~text.rlike(INTEGER_FORM), "malformed"))
         .when(time.isNull(), "malformed")
         .when(time > F.col("last_run_at"), "future")
+        .alias("problem")
     )
-    marks = _incremental(state).select(*TABLE_ID, "incremental_column", text, problem.alias("problem"))
+    marks = _incremental(state).select(*TABLE_ID, "incremental_column", text, problem)
     return marks.where(F.isnotnull("problem"))
 
 

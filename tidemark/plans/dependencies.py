@@ -130,7 +130,9 @@ def _shorten_paths(paths: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     longest = F.least(F.max("steps"), F.lit(_ENDLESS)).alias("steps")
     paths = materialize(extended.groupBy(*NODE, "parent").agg(longest), "paths")
-    progress = paths.groupBy(NODE).agg(F.max("steps").alias("wave"), F.count("parent").alias("open"))
+    progress = paths.groupBy(NODE).agg(
+        F.max("steps").alias("wave"), F.count("parent").alias("open")
+    )
     settled = materialize(progress.where("open = 0").drop("open"), "waves")
 
     unsettled = paths.join(settled, NODE, "left_anti")
@@ -209,7 +211,8 @@ def _merge_neighbours(links: DataFrame, seed: int) -> tuple[DataFrame, DataFrame
     lowest = F.least(
         *(F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("name")) for end in ends)
     )
-    offers = links.select("source_alias", F.explode(F.array(ends)).alias("node"), lowest.alias("offer"))
+    each_end = F.explode(F.array(ends))
+    offers = links.select("source_alias", each_end.alias("node"), lowest.alias("offer"))
     merged = offers.groupBy(NODE).agg(F.min("offer")["name"].alias("merged_into"))
     merged = materialize(merged, "merged")
 

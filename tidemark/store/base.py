@@ -22,9 +22,8 @@ class Store(ABC):
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
-        self.ledger = Ledger(
-            spark, self.table(CONTROL_SCHEMA, STATE_TABLE), self.table(CONTROL_SCHEMA, RUN_LOG_TABLE)
-        )
+        state, run_log = (self.table(CONTROL_SCHEMA, name) for name in (STATE_TABLE, RUN_LOG_TABLE))
+        self.ledger = Ledger(spark, state, run_log)
 
     @abstractmethod
     def table(self, schema: str, name: str) -> Table:

@@ -71,7 +71,7 @@ class ParquetTable(Table):
         return list(self._current().file_sizes)
 
     def obsolete_files(self, keep_versions: int = 48) -> list[str]:
-        """The files that only older versions use, for a clean-up job. Adopted files are left out."""
+        """The table's own files that only older versions use, for a clean-up job."""
         names = fnmatch.filter(self._folder.names(), _VERSION_FILES)
         old, kept = names[:-keep_versions], names[-keep_versions:]
         replaced, in_use = (
@@ -112,7 +112,7 @@ class ParquetTable(Table):
 
     def swap(self, key: Sequence[str], leaving: DataFrame, arriving: DataFrame | None) -> None:
         version = self._current()
-        schema = version.schema if arriving is None else widen_schema(version.schema, arriving.schema)
+        schema = widen_schema(version.schema, StructType() if arriving is None else arriving.schema)
         untouched = self._untouched_files(version, key, leaving)
         touched = {path: size for path, size in version.file_sizes.items() if path not in untouched}
 

@@ -31,9 +31,9 @@ def sync_backlog(
     follow from the extracts alone, so all runs are worked out together and the copy is changed
     once, however long the backlog is. Deletes are taken from `source_keys` at the end.
     """
-    saved = store.ledger.mark(plan.table, plan.cursor)
-    first_mark = F.lit(None) if saved is None else mark_literal(extracts, plan.cursor, saved)
     target = store.copy_of(plan.table)
+    saved = store.ledger.mark(plan.table, plan.cursor) if target.exists() else None
+    first_mark = F.lit(None) if saved is None else mark_literal(extracts, plan.cursor, saved)
 
     with target.stage() as stage:
         marks = stage.write(marks_by_run(extracts, plan.cursor, first_mark)).rows
@@ -49,10 +49,11 @@ def _attempts(plan: TablePlan, marks: DataFrame, loaded: DataFrame) -> DataFrame
     """One log row per run. A row that was delivered twice counts once."""
     sizes = loaded.dropDuplicates([EXTRACTED_AT, *plan.key]).groupBy(EXTRACTED_AT).count()
     run_time, size = F.col(EXTRACTED_AT), F.col("count")
+    run_id = F.concat(F.lit("scheduled__"), F.translate(run_time.cast("string"), " ", "T"))
     new_mark = mark_text(F.col(MARK_AFTER), column_type(loaded, plan.cursor))
     return marks.join(sizes, EXTRACTED_AT, "left").select(
         (F.lit(first_log_id()) + F.col(RUN_NUMBER)).alias("id"),
-        F.concat(F.lit("scheduled__"), F.translate(run_time.cast("string"), " ", "T")).alias("run_id"),
+        run_id.alias("run_id"),
         *(F.lit(part).alias(name) for name, part in zip(TABLE_ID, plan.table)),
         F.lit(plan.table.target).alias("target_table"),
         F.lit(plan.mode).alias("mode"),

@@ -111,13 +111,18 @@ def repair(
         wrong = stage.write(wrong)
         if wrong.count:
             corrected = add_audit_columns(with_keys(source, wrong.rows, key), origin, synced_at)
-            corrected = stage.write(target.prepare(corrected))
-            target.swap(key, wrong.rows, carry_over(corrected.rows, stored, key))
+            corrected = stage.write(target.prepare(corrected)).rows
+            KeyDiff(stored.limit(0), corrected, key).require_safe()
+            target.swap(key, wrong.rows, carry_over(corrected, stored, key))
     counts = found.get
     return RowCounts(inserted=counts[MISSING], updated=counts[CHANGED], deleted=counts[EXTRA])
 
 
 def backfill(target: Table, source: DataFrame, key: Sequence[str], columns: Sequence[str]) -> None:
     """Fill columns in all of the target's rows, reading only them and the key from the source."""
-    values = target.prepare(scan(source, [*key, *columns]))
-    target.replace(target.read().drop(*columns).join(values, list(key), "left"))
+    stored, values = target.read(), target.prepare(scan(source, [*key, *columns]))
+    with target.stage() as stage:
+        filled = stage.write(stored.drop(*columns).join(values, list(key), "left"))
+        if filled.count != stored.count():
+            raise UnsafeKeyError(f"cannot backfill by ({', '.join(key)}): the source repeats a key")
+        target.load(filled, replace=True)

@@ -33,8 +33,8 @@ def load_in_chunks(
     run = run or Run()
     target = store.copy_of(plan.table)
     remaining = _rows_not_loaded(source, target, plan.cursor) if target.exists() else source
-    months = [month for (month,) in remaining.select(_month_start(plan.cursor)).distinct().collect()]
-    months.sort(key=lambda month: (month is not None, month))
+    found = remaining.select(_month_start(plan.cursor)).distinct().collect()
+    months = sorted((month for (month,) in found), key=lambda month: (month is not None, month))
     target.evolve(target.prepare(add_audit_columns(source, plan.table, run.clock())).schema)
 
     attempts = []
@@ -56,7 +56,9 @@ def _rows_not_loaded(source: DataFrame, target: Table, cursor: str) -> DataFrame
     """
     stored = target.read()
     size, mark = stored.agg(F.count("*"), next_mark(stored, cursor)).first()
-    return rows_past_mark(source.where(column(cursor).isNotNull()), cursor, mark) if size else source
+    if not size:
+        return source
+    return rows_past_mark(source.where(column(cursor).isNotNull()), cursor, mark)
 
 
 def _in_chunk(source: DataFrame, cursor: str, month: date | None) -> Column:

@@ -56,7 +56,7 @@ def load_table(
         log.error("%s failed: %s", plan.table, message.partition("\n")[0])
         log.debug("%s failed", plan.table, exc_info=error)
         return Attempt(run.id, plan, started_at, run.clock(), error=message)
-    log.info("%s (%s): %d rows loaded, %d deleted", plan.table, plan.mode, rows.loaded, rows.deleted)
+    log.info("%s (%s): %d loaded, %d deleted", plan.table, plan.mode, rows.loaded, rows.deleted)
     return Attempt(run.id, plan, started_at, run.clock(), rows, mark)
 
 
