@@ -12,28 +12,30 @@ from pyspark.sql import functions as F
 from tests.support import values
 from tidemark.errors import SyncError, UnsafeKeyError
 from tidemark.operators.conform import lower_case_names
-from tidemark.operators.key_diff import KeyDiff
+from tidemark.operators.key_diff import GONE, KeyDiff
 from tidemark.operators.merge import upsert, without_keys, without_keys_sorted
 from tidemark.operators.reconcile import differences, estimate_drift
 from tidemark.operators.skew import join_lookup, number_rows, with_running_max
 from tidemark.operators.state import RUN_LOG_SCHEMA, fold_attempts
 
 IDS = st.integers(-70, 70) | st.sampled_from([-(2**63), 2**63 - 1, 2**63 - 64])
-KEYS = st.sets(st.tuples(st.sampled_from(["a", "A"]), IDS), max_size=60)
+KEYS = st.sets(st.tuples(IDS, st.sampled_from(["a", "A"])), max_size=60)
 
 
-@pytest.mark.parametrize("key", [["tenant", "id"], ["id", "tenant"]], ids=["packed", "plain"])
+@pytest.mark.parametrize("kind", ["bigint", "decimal(19,0)"], ids=["packed", "plain"])
 @settings(max_examples=12)
 @given(target=KEYS, batch=KEYS, others=KEYS)
-def test_key_diff_agrees_with_set_arithmetic(frame, key, target, batch, others):
+def test_key_diff_agrees_with_set_arithmetic(frame, kind, target, batch, others):
+    key = ["id", "tenant"]
     source = others | set(sorted(target | batch)[::2])
     stored, offered, listed = (
-        frame("tenant string, id bigint", *keys) for keys in (target, batch, source)
+        frame(f"id {kind}, tenant string", *keys) for keys in (target, batch, source)
     )
     tallies = Observation()
     outdated = KeyDiff(stored, offered, key, listed).outdated_keys(tallies)
 
-    assert values(outdated, "tenant", "id") == sorted(target & batch | target - source)
+    expected = target & batch | (target | batch) - source
+    assert values(outdated, *key, GONE) == sorted((*k, k not in source) for k in expected)
     assert tallies.get == {
         "rows_before": len(target),
         "inserted": len(batch - target),

@@ -53,7 +53,7 @@ def test_columns_that_come_and_go(store, frame):
     assert copied(store, "id", "item", "hue") == [(1, "a", None), (2, "b", "tan"), (3, None, "sky")]
 
     sync_table(store, replace(ORDERS, key=[]), changed).require_ok()
-    assert copied(store, "item", "hue") == [(None, "sky"), (None, "red"), (None, "tan")]
+    assert copied(store, "item", "hue") == [(None, "red"), (None, "sky"), (None, "tan")]
     assert saved(store, "mode", "incremental_column", "last_value") == ("full_refresh", None, None)
 
 

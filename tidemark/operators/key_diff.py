@@ -21,6 +21,8 @@ from tidemark.errors import UnsafeKeyError
 from tidemark.functions.names import all_quoted
 from tidemark.operators.conform import column_type
 
+GONE = "_etl_gone"
+
 
 class KeyDiff:
     """The keys of a target set against those of a batch and, if given, of the whole source."""
@@ -90,19 +92,22 @@ class KeyDiff:
         )
 
     def outdated_keys(self, tallies: Observation | None = None) -> DataFrame:
-        """The keys of the target rows that the merge replaces or deletes.
+        """The keys whose target row is replaced, and those that are `GONE` from the source.
 
         Computing them also fills `tallies`, so counting and checking cost no pass of their own.
         """
         blocks = self._blocks.observe(tallies, *self._tallies()) if tallies else self._blocks
-        keys = blocks.selectExpr(*self._parts, "in_target & (in_batch | ~in_source) AS outdated")
-        keys = keys.where("outdated <> 0")
+        outdated = "((in_target & in_batch) | ((in_target | in_batch) & ~in_source))"
         *parts, last = self._parts
         if self._packed:
-            keys = keys.selectExpr("*", "explode(sequence(0, 63)) AS place")
-            keys = keys.where("getbit(outdated, place) = 1")
             last = f"CAST(shiftleft({last}, 6) + place AS {self._last_type.simpleString()})"
-        return keys.selectExpr(*parts, last).toDF(*self._key)
+        return (
+            blocks.where(f"{outdated} <> 0")
+            .selectExpr("*", f"explode(sequence(0, {63 if self._packed else 0})) AS place")
+            .where(f"getbit({outdated}, place) = 1")
+            .selectExpr(*parts, last, "getbit(in_source, place) = 0")
+            .toDF(*self._key, GONE)
+        )
 
     def require_safe(self, tallies: Mapping[str, int] | None = None) -> None:
         """Raise unless the key identifies the rows of both target and batch."""

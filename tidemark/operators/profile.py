@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.names import column, quoted
-from tidemark.operators.skew import most_frequent, number_rows, with_running_max
+from tidemark.operators.skew import most_frequent, number_rows, sketch, with_running_max
 from tidemark.session import local_frame
 
 # A HyperLogLog sketch with 2**14 registers has a standard error of 0.8%.
@@ -30,15 +30,15 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 
     def profile(name: str) -> Column:
         value = column(name)
-        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), HLL_BITS)
+        seen = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), HLL_BITS)
         return F.struct(
             F.lit(name).alias("column_name"),
             F.count("*").alias("row_count"),
             F.count_if(value.isNull()).alias("null_count"),
-            F.hll_sketch_estimate(sketch).alias("distinct_estimate"),
+            F.hll_sketch_estimate(seen).alias("distinct_estimate"),
         )
 
-    profiles = rows.agg(F.array(*map(profile, rows.columns)).alias("profiles"))
+    profiles = sketch(rows, F.array(*map(profile, rows.columns)).alias("profiles"))
     return profiles.select(F.inline("profiles"))
 
 
@@ -57,7 +57,7 @@ def hot_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01) ->
         for name in columns
     ]
     return (
-        rows.agg(F.count("*").alias("total"), F.array(*sketches).alias("sketches"))
+        sketch(rows, F.count("*").alias("total"), F.array(*sketches).alias("sketches"))
         .select("total", F.inline("sketches"))
         .select("total", "column_name", F.inline("frequent"))
         .where(F.isnotnull("item") & (F.col("count") >= least * F.col("total")))
@@ -74,7 +74,7 @@ def range_bounds(rows: DataFrame, columns: Sequence[str], range_counts: Sequence
         for name in columns
     )
     result = []
-    for name, bounds in zip(columns, rows.agg(*sketches).first()):
+    for name, bounds in zip(columns, sketch(rows, *sketches).first()):
         if bounds and max(map(abs, bounds)) >= EXACT_IN_DOUBLE:
             bounds = _exact_bounds(rows, name, cuts)
         result += [(name, *cut, bound) for cut, bound in zip(cuts, bounds or [])]

@@ -11,12 +11,21 @@ from tidemark.functions.names import all_quoted, quoted
 from tidemark.session import fits_broadcast, materialize
 
 # A frequent-items sketch of this size is off by less than 0.05% of the rows.
-SKETCH_ITEMS = 10_000
+SKETCH_ITEMS = 6_000
 MOST_SALTS = 1_000
 
 _RANGE, _PLACE = "_etl_range", "_etl_place"
 
 
+def sketch(rows: DataFrame, *aggregates: Column) -> DataFrame:
+    """Aggregate a whole table with sketches.
+
+    One task has to merge the partial sketches, so their number is tied to the cluster's size and
+    not to the table's.
+    """
+    return rows.coalesce(4 * rows.sparkSession.sparkContext.defaultParallelism).agg(*aggregates)
+
+
 def most_frequent(value: Column, count: int) -> Column:
     """Aggregate: the `count` most frequent values as (item, count), found in fixed memory."""
     return F.call_function("approx_top_k", value, F.lit(count), F.lit(SKETCH_ITEMS))
@@ -42,7 +51,7 @@ def join_lookup(
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = min(2 * partitions, MOST_SALTS)
     fingerprint = F.xxhash64(*all_quoted(on))
-    total, frequent = rows.agg(F.count("*"), most_frequent(fingerprint, salts)).first()
+    total, frequent = sketch(rows, F.count("*"), most_frequent(fingerprint, salts)).first()
     hot = [item for item, count in frequent if count * salts > total]
     if not hot:
         return rows.join(lookup, list(on), how)

@@ -33,8 +33,8 @@ def first_log_id() -> int:
     return time.time_ns()
 
 
-def attempts_frame(spark: SparkSession, attempts: Sequence[Attempt]) -> DataFrame:
-    """Attempts as rows of the run log."""
+def _attempts_frame(spark: SparkSession, attempts: Sequence[Attempt]) -> DataFrame:
+    """Attempts as rows of the run log, in one partition so that they make one file."""
     rows = (
         (
             log_id,
@@ -53,7 +53,7 @@ def attempts_frame(spark: SparkSession, attempts: Sequence[Attempt]) -> DataFram
         )
         for log_id, attempt in enumerate(attempts, first_log_id())
     )
-    return local_frame(spark, rows, ATTEMPT_SCHEMA)
+    return local_frame(spark, rows, ATTEMPT_SCHEMA).coalesce(1)
 
 
 class Ledger:
@@ -90,7 +90,7 @@ class Ledger:
     def record(self, attempts: Sequence[Attempt]) -> None:
         """Log attempts and apply them to the state."""
         if attempts:
-            self.record_frame(attempts_frame(self._spark, attempts))
+            self.record_frame(_attempts_frame(self._spark, attempts))
 
     def record_frame(self, attempts: DataFrame) -> None:
         """`record` for attempts that are rows of a frame with `ATTEMPT_SCHEMA`."""

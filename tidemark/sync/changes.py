@@ -13,8 +13,8 @@ from tidemark.functions.names import all_quoted
 from tidemark.model import RowCounts, TableId
 from tidemark.operators.conform import add_audit_columns
 from tidemark.operators.extract import key_columns, scan
-from tidemark.operators.key_diff import KeyDiff
-from tidemark.operators.merge import absent_rows, carry_over, has_null, with_keys
+from tidemark.operators.key_diff import GONE, KeyDiff
+from tidemark.operators.merge import absent_rows, carry_over, has_null, with_keys, without_keys
 from tidemark.operators.reconcile import CHANGED, EXTRA, MISSING, differences, shared_columns
 from tidemark.store import Stage, Staged, Table
 
@@ -40,11 +40,11 @@ def merge_staged(
     if exists:
         target.evolve(batch.schema)
 
-    arriving = with_keys(batch.rows, source_keys, key) if tallies["vanished"] else batch.rows
     if leaving.count:
+        arriving = batch.rows
+        if tallies["vanished"]:
+            arriving = without_keys(arriving, leaving.rows.where(GONE), key)
         target.swap(key, leaving.rows, carry_over(arriving, stored, key) if batch.count else None)
-    elif tallies["vanished"]:
-        target.append(arriving)
     elif batch.count or not exists:
         target.tidy()
         target.load(batch, replace=False)
