@@ -4,18 +4,16 @@ from __future__ import annotations
 
 import json
 import shutil
-from importlib.resources import files
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_matches_sql, physical_plan, run_sql
-from tidemark.jobs import job_sql, loading, planning, quality, reporting, streams, syncing
+from tidemark.jobs import all_jobs, job_sql, loading, reporting, syncing
+from tidemark.jobs.__main__ import main
 
-MODULES = [syncing, loading, planning, quality, reporting, streams]
-NAMES = sorted(path.stem for path in (files("tidemark.jobs") / "sql").iterdir())
-JOBS = [next(vars(module)[name] for module in MODULES if name in vars(module)) for name in NAMES]
+JOBS = [job for name, job in all_jobs().items() if job_sql(name)]
 
 
 def name_of(job) -> str:
@@ -80,3 +78,9 @@ def test_conformed_products_convert_back_exactly(spark, data_dir):
 )
 def test_work_is_cut_down_before_it_is_read_or_shuffled(spark, sample_dir, job, expected):
     assert expected in physical_plan(job(spark, sample_dir))
+
+
+def test_a_job_can_be_run_from_the_command_line(spark, sample_dir, tmp_path):
+    main(["broken_marks", sample_dir, "--output", str(tmp_path / "result")])
+    saved = spark.read.parquet(str(tmp_path / "result"))
+    assert_matches_sql(saved, job_sql("broken_marks"), sample_dir)

@@ -4,9 +4,28 @@
 session's shared folder, and returns what it reads back from there.
 """
 
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
 from importlib.resources import files
 
+from pyspark.sql import DataFrame, SparkSession
+
+from tidemark.jobs import loading, planning, quality, reporting, streams, syncing
+
+
+def all_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every job by its name."""
+    return {
+        name: job
+        for module in (syncing, loading, planning, quality, reporting, streams)
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
+    }
+
 
-def job_sql(name: str) -> str:
-    """A job's result stated as DuckDB SQL over views of the same tables, for cross-checking."""
-    return files(__name__).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
+def job_sql(name: str) -> str | None:
+    """A job's result as DuckDB SQL over views of the same tables, where SQL can state it."""
+    statement = files(__name__).joinpath("sql", f"{name}.sql")
+    return statement.read_text(encoding="utf-8") if statement.is_file() else None

@@ -56,7 +56,8 @@ def error_causes(runs: DataFrame) -> DataFrame:
     failures = materialize(failures.select("id", *TABLE_ID, "started_at", "template"), "failures")
     causes = materialize(_generalize(failures.groupBy("template").count()), "causes")
     sizes = causes.groupBy("cause").agg(F.sum("count").alias("cause_failures"))
-    return join_lookup(failures, causes.join(sizes, "cause"), ["template"], ["id"]).select(
+    explained = join_lookup(failures, causes, ["template"], ["id"])
+    return join_lookup(explained, sizes, ["cause"], ["id"]).select(
         "id",
         *TABLE_ID,
         "started_at",

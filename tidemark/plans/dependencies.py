@@ -48,8 +48,9 @@ def _links(nodes: DataFrame, constraints: DataFrame) -> DataFrame:
         _node("ref_schema", "ref_table").alias("parent"),
     )
     known = nodes.select(NODE)
-    links = declared.where("node <> parent").join(known.toDF(*PARENT), PARENT, "left_semi")
-    return materialize(links.join(known, NODE, "left_semi").distinct(), "links")
+    links = declared.where("node <> parent").distinct().join(known, NODE, "left_semi")
+    links = join_lookup(links, known.toDF(*PARENT), PARENT, ["node"], "left_semi")
+    return materialize(links, "links")
 
 
 def _split_by_size(links: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None]:

@@ -16,6 +16,7 @@ from tidemark.functions.marks import mark_text, mark_value
 from tidemark.functions.names import all_quoted, column
 from tidemark.model import TablePlan
 from tidemark.operators.conform import add_audit_columns, column_type
+from tidemark.operators.extract import distinct_keys
 from tidemark.operators.merge import absent_rows, with_keys
 from tidemark.operators.versions import EXTRACTED_AT, newest_versions
 from tidemark.store import Table
@@ -57,7 +58,8 @@ def apply_extracts(target: Table, plan: TablePlan, extracts: DataFrame) -> int:
     order = [plan.cursor, FROM_EXTRACT]
     version = F.struct(*(column(name).alias(f"by_{place}") for place, name in enumerate(order)))
     carried = all_quoted([*plan.key, *stored.drop(*offered.columns).columns])
-    held = with_keys(stored, offered, plan.key).select(*carried, version.alias("_etl_held"))
+    held = with_keys(stored, distinct_keys(offered, plan.key), plan.key)
+    held = held.select(*carried, version.alias("_etl_held"))
     newer = (
         newest_versions(offered, plan.key, order)
         .join(held, list(plan.key), "left")

@@ -1,4 +1,4 @@
-"""Apply keyed changes to a stored table. Each function changes the table at most once."""
+"""Apply keyed changes to a stored table. Each function changes its rows in one step."""
 
 from __future__ import annotations
 
