@@ -3,6 +3,8 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from decimal import Decimal
+from functools import partial
+from threading import Barrier
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -143,7 +145,7 @@ def test_obsolete_files_are_those_that_no_recent_version_needs(spark, tmp_path,
         table.replace(frame("id int", (key,)))
         files += table.files()
     *data, first, second = table.obsolete_files(keep_versions=2)
-    assert (data, first[-6:], second[-6:]) == (files[:1], "1.json", "2.json")
+    assert (data, first[-3:], second[-3:]) == (files[:1], "001", "002")
     assert table.obsolete_files() == []
 
 
@@ -200,6 +202,21 @@ def test_a_folder_discards_only_what_it_reserved(spark, tmp_path):
     assert (tmp_path / "precious").exists()
 
 
+def test_of_many_writers_exactly_one_claims_a_name(spark, tmp_path):
+    writers = [Folder(spark, str(tmp_path)) for _ in range(6)]
+    together = Barrier(len(writers))
+
+    def claim(name: str, number: int) -> bool:
+        together.wait()
+        return writers[number].claim(name, "text", str(number))
+
+    with ThreadPoolExecutor(len(writers)) as pool:
+        for name in map(str, range(40)):
+            won = list(pool.map(partial(claim, name), range(len(writers))))
+            assert won.count(True) == 1
+            assert writers[0].read_text(f"{name}/text") == str(won.index(True))
+
+
 def test_runs_for_different_sources_can_share_a_ledger(spark, tmp_path):
     def record(alias: str) -> None:
         attempt = Attempt("run", TablePlan(TableId(alias, "s", "t")), NOON, NOON, RowCounts(1))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -42,29 +43,27 @@ class Folder:
         return {entry.getPath().toString(): entry.getLen() for entry in entries}
 
     def last_match(self, pattern: str) -> str | None:
-        """The name of the file that sorts last among those matching a glob pattern."""
+        """The name that sorts last among those matching a glob pattern."""
         matches = self._files.globStatus(self._child(pattern))
         return matches[-1].getPath().getName() if matches else None
 
     def read_text(self, name: str) -> str:
-        stream = self._files.open(self._child(name))
-        try:
+        with closing(self._files.open(self._child(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
-    def create_text(self, name: str, text: str) -> bool:
-        """Make a file appear with all of its text at once. False if the name is taken."""
+    def claim(self, name: str, file_name: str, text: str) -> bool:
+        """Make a folder with one text file appear at once. False if another writer was first.
+
+        Renaming a file can replace one that has only just appeared. Renaming a folder cannot: the
+        slower writer fails, or its draft ends up, hidden, inside the faster one's folder.
+        """
         draft = self.reserve("_draft")
-        stream = self._files.create(self._child(draft), False)
-        try:
+        with closing(self._files.create(self._child(f"{draft}/{file_name}"), False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
-        created = self.rename(draft, name)
-        if not created:
-            self.discard(draft)
-        return created
+        if self.rename(draft, name) and not self.exists(f"{name}/{draft}"):
+            return True
+        self.discard(draft)
+        return False
 
     def rename(self, old: str, new: str) -> bool:
         """Rename a file or folder, unless that would replace another."""

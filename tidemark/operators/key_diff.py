@@ -18,12 +18,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tidemark.errors import UnsafeKeyError
-from tidemark.functions.names import all_quoted
+from tidemark.functions.names import all_quoted, quoted
 from tidemark.operators.conform import column_type
+from tidemark.operators.merge import with_keys
+from tidemark.session import fits_broadcast
 
 GONE = "_etl_gone"
 
 
+class _Blocks:
+    """SQL expressions that turn a key into the `columns` of its block and its `bit`, and back."""
+
+    def __init__(self, rows: DataFrame, key: Sequence[str]):
+        integers = {name for name in key if isinstance(column_type(rows, name), IntegralType)}
+        self.key = sorted(key, key=integers.__contains__)
+        self.names = [f"part_{place}" for place in range(len(key))]
+        values, restored = all_quoted(self.key), list(self.names)
+        self.size, self.bit = 1, "1L"
+        if integers:
+            last, kind = values[-1], column_type(rows, self.key[-1]).simpleString()
+            self.size, self.bit = 64, f"shiftleft(1L, int(coalesce({last}, 0) & 63))"
+            values[-1] = f"shiftright(bigint({last}), 6)"
+            restored[-1] = f"CAST(shiftleft({restored[-1]}, 6) + place AS {kind})"
+        self.columns = [f"{value} AS {name}" for value, name in zip(values, self.names)]
+        self.key_at_place = [f"{sql} AS {quoted(name)}" for sql, name in zip(restored, self.key)]
+
+
 class KeyDiff:
     """The keys of a target set against those of a batch and, if given, of the whole source."""
 
@@ -34,20 +54,16 @@ class KeyDiff:
         key: Sequence[str],
         source_keys: DataFrame | None = None,
     ):
-        integers = {name for name in key if isinstance(column_type(target, name), IntegralType)}
-        self._key = sorted(key, key=integers.__contains__)
-        self._parts = [f"part_{place}" for place in range(len(key))]
-        self._last_type = column_type(target, self._key[-1])
-        self._packed = bool(integers)
-
+        self._key = key
+        self._blocks = _Blocks(target, key)
         sides = [self._side(target, "target"), self._side(batch, "batch")]
         if source_keys is not None:
             sides.append(self._side(source_keys, "source"))
         # Without the source's keys, no key is known to have left it.
         in_source = F.lit(-1).cast("bigint") if source_keys is None else F.bit_or("in_source")
-        self._blocks = (
+        self._masks = (
             reduce(DataFrame.union, sides)
-            .groupBy(self._parts)
+            .groupBy(self._blocks.names)
             .agg(
                 F.expr("bit_or(in_target) AS in_target"),
                 F.expr("bit_or(in_batch) AS in_batch"),
@@ -58,16 +74,11 @@ class KeyDiff:
         )
 
     def _side(self, rows: DataFrame, side: str) -> DataFrame:
-        *parts, last = all_quoted(self._key)
-        parts.append(f"shiftright(bigint({last}), 6)" if self._packed else last)
-        bit = f"shiftleft(1L, int(coalesce({last}, 0) & 63))" if self._packed else "1L"
-        return rows.selectExpr(
-            *(f"{value} AS {name}" for value, name in zip(parts, self._parts)),
-            *(f"{bit if s == side else '0L'} AS in_{s}" for s in ("target", "batch", "source")),
-        )
+        bits = dict.fromkeys(["target", "batch", "source"], "0L") | {side: self._blocks.bit}
+        return rows.selectExpr(*self._blocks.columns, *(f"{b} AS in_{s}" for s, b in bits.items()))
 
     def _tallies(self) -> list[Column]:
-        incomplete = " OR ".join(f"{part} IS NULL" for part in self._parts)
+        incomplete = " OR ".join(f"{part} IS NULL" for part in self._blocks.names)
         terms = {
             "rows_before": "target_rows",
             "inserted": "bit_count(in_batch & ~in_target)",
@@ -82,7 +93,7 @@ class KeyDiff:
 
     def counts(self) -> DataFrame:
         """One row with what the merge would do."""
-        return self._blocks.agg(*self._tallies()).selectExpr(
+        return self._masks.agg(*self._tallies()).selectExpr(
             "rows_before",
             "inserted + updated AS rows_loaded",
             "inserted AS rows_inserted",
@@ -96,23 +107,19 @@ class KeyDiff:
 
         Computing them also fills `tallies`, so counting and checking cost no pass of their own.
         """
-        blocks = self._blocks.observe(tallies, *self._tallies()) if tallies else self._blocks
+        masks = self._masks.observe(tallies, *self._tallies()) if tallies else self._masks
         outdated = "((in_target & in_batch) | ((in_target | in_batch) & ~in_source))"
-        *parts, last = self._parts
-        if self._packed:
-            last = f"CAST(shiftleft({last}, 6) + place AS {self._last_type.simpleString()})"
         return (
-            blocks.where(f"{outdated} <> 0")
-            .selectExpr("*", f"explode(sequence(0, {63 if self._packed else 0})) AS place")
+            masks.where(f"{outdated} <> 0")
+            .selectExpr("*", f"explode(sequence(0, {self._blocks.size - 1})) AS place")
             .where(f"getbit({outdated}, place) = 1")
-            .selectExpr(*parts, last, "getbit(in_source, place) = 0")
-            .toDF(*self._key, GONE)
+            .selectExpr(*self._blocks.key_at_place, f"getbit(in_source, place) = 0 AS {GONE}")
         )
 
     def require_safe(self, tallies: Mapping[str, int] | None = None) -> None:
         """Raise unless the key identifies the rows of both target and batch."""
         if tallies is None:
-            tallies = self._blocks.agg(*self._tallies()).first().asDict()
+            tallies = self._masks.agg(*self._tallies()).first().asDict()
         faults = {
             "repeats_in_batch": "repeat a key in the batch",
             "repeats_in_target": "repeat a key in the target",
@@ -121,3 +128,17 @@ class KeyDiff:
         found = [f"{tallies[name]} row(s) {text}" for name, text in faults.items() if tallies[name]]
         if found:
             raise UnsafeKeyError(f"cannot merge on ({', '.join(self._key)}): {'; '.join(found)}")
+
+
+def groups_holding(rows: DataFrame, group: str, keys: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The distinct values of the `group` column among the rows whose key is in `keys`."""
+    blocks = _Blocks(rows, key)
+    if blocks.size == 1 or fits_broadcast(keys.select(all_quoted(key))):
+        return with_keys(rows, keys, key).select(group).distinct()
+
+    def masks(frame: DataFrame, name: str, *within: str) -> DataFrame:
+        bits = frame.selectExpr(*within, *blocks.columns, f"{blocks.bit} AS bit")
+        return bits.groupBy(*within, *blocks.names).agg(F.bit_or("bit").alias(name))
+
+    shared = masks(rows, "held", group).join(masks(keys, "wanted"), blocks.names)
+    return shared.where("(held & wanted) <> 0").select(group).distinct()

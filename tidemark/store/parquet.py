@@ -1,8 +1,8 @@
 """A central store in Parquet folders.
 
 Parquet files cannot be changed, and overwriting a folder that is being read destroys it. A change
-therefore writes new files, and then a numbered JSON file that names the table's columns and files.
-Until that file appears, readers and later runs see the table as it was.
+therefore writes new files, and then a numbered version that lists the table's columns and files.
+Until that version appears, readers and later runs see the table as it was.
 """
 
 from __future__ import annotations
@@ -22,7 +22,8 @@ from tidemark.errors import ConcurrentWriteError, SyncError
 from tidemark.folders import Folder
 from tidemark.functions.names import all_quoted
 from tidemark.operators.conform import align_columns, widen_schema
-from tidemark.operators.merge import with_keys, without_keys, without_keys_sorted
+from tidemark.operators.key_diff import groups_holding
+from tidemark.operators.merge import without_keys, without_keys_sorted
 from tidemark.session import fits_broadcast
 from tidemark.store.base import Store
 from tidemark.store.stage import Stage, Staged
@@ -34,7 +35,7 @@ LARGE_FILE_BYTES = 128 * 1024 * 1024
 
 MOST_SMALL_FILES = 24
 
-_VERSION_FILES = "version-*.json"
+_VERSIONS, _LISTING = "version-*", "table.json"
 
 
 @dataclass(frozen=True)
@@ -71,8 +72,8 @@ class ParquetTable(Table):
         return list(self._current().file_sizes)
 
     def obsolete_files(self, keep_versions: int = 48) -> list[str]:
-        """The table's own files that only older versions use, for a clean-up job."""
-        names = fnmatch.filter(self._folder.names(), _VERSION_FILES)
+        """The older versions and the table's own files that only they use, for a clean-up job."""
+        names = fnmatch.filter(self._folder.names(), _VERSIONS)
         old, kept = names[:-keep_versions], names[-keep_versions:]
         replaced, in_use = (
             {path for name in part for path in self._read_version(name).file_sizes}
@@ -161,7 +162,7 @@ class ParquetTable(Table):
         located = self._scan(version.schema, large).select(
             *all_quoted(key), F.col("_metadata.file_path").alias("_etl_file")
         )
-        hits = with_keys(located, leaving, key).select("_etl_file").distinct().collect()
+        hits = groups_holding(located, "_etl_file", leaving, key).collect()
         names = {unquote(basename(url)) for (url,) in hits}
         return {path: size for path, size in large.items() if basename(path) not in names}
 
@@ -170,14 +171,14 @@ class ParquetTable(Table):
 
     def _current(self) -> _Version:
         """The newest version. The folder is listed only if another writer has added one."""
-        seen, following = (_version_file(self._last_seen.number + step) for step in (0, 1))
+        seen, following = (_version_name(self._last_seen.number + step) for step in (0, 1))
         if not self._folder.exists(seen) or self._folder.exists(following):
-            newest = self._folder.last_match(_VERSION_FILES)
+            newest = self._folder.last_match(_VERSIONS)
             self._last_seen = self._read_version(newest) if newest else _Version()
         return self._last_seen
 
     def _read_version(self, name: str) -> _Version:
-        saved = json.loads(self._folder.read_text(name))
+        saved = json.loads(self._folder.read_text(f"{name}/{_LISTING}"))
         return _Version(saved["number"], StructType.fromJson(saved["schema"]), saved["files"])
 
     def _publish_staged(self, base: _Version, staged: Staged, retained: Mapping[str, int]) -> None:
@@ -189,13 +190,13 @@ class ParquetTable(Table):
     def _publish(self, base: _Version, schema: StructType, file_sizes: Mapping[str, int]) -> None:
         number = base.number + 1
         text = json.dumps({"number": number, "schema": schema.jsonValue(), "files": file_sizes})
-        if not self._folder.create_text(_version_file(number), text):
+        if not self._folder.claim(_version_name(number), _LISTING, text):
             raise ConcurrentWriteError(f"another writer has changed {self._folder.path}")
         self._last_seen = _Version(number, schema, file_sizes)
 
 
-def _version_file(number: int) -> str:
-    return f"version-{number:010d}.json"
+def _version_name(number: int) -> str:
+    return f"version-{number:010d}"
 
 
 class ParquetStore(Store):
