@@ -7,6 +7,7 @@ import pytest
 
 from tidemark.errors import ConfigError
 from tidemark.session import fits_broadcast, materialize, shared_folder, submit
+from tidemark.streaming.batches import state_partitions
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
@@ -36,3 +37,10 @@ def test_concurrent_jobs_stay_in_the_callers_group(spark):
         assert group.result() == "hourly"
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_the_limit_on_state_partitions_is_lifted_afterwards(spark):
+    before = spark.conf.getAll
+    with state_partitions(spark, 1):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "1"
+    assert spark.conf.getAll == before

@@ -62,34 +62,24 @@ def recent_runs(runs: DataFrame, count: int = 50) -> DataFrame:
 def run_summary(runs: DataFrame, sources: DataFrame) -> DataFrame:
     """Per run and configured source, how its tables ended; a retry replaces the earlier outcome."""
     outcome = F.max_by(F.struct("status", "rows_loaded"), attempt_order())
-    figures = F.struct(
-        F.count("*").alias("tables"),
-        F.count_if(succeeded()).alias("ok"),
-        _sum_rows(succeeded()).alias("loaded"),
-    )
-    by_source = F.map_from_entries(F.collect_list(F.struct("source_alias", "figures")))
-    # A source without attempts needs its row of zeros, so each run is laid out against the list
-    # of sources. That list is configuration and does not grow with the data.
-    aliases = sources.agg(F.collect_set("source_alias")).scalar()
-    rows = (
+    attempted = (
         runs.groupBy("run_id", *TABLE_ID)
         .agg(outcome.alias("outcome"))
         .select("run_id", "source_alias", "outcome.*")
         .groupBy("run_id", "source_alias")
-        .agg(figures.alias("figures"))
-        .groupBy("run_id")
-        .agg(by_source.alias("by_source"))
-        .withColumn("aliases", aliases)
-        .withColumn("source_alias", F.explode("aliases"))
-        .selectExpr(
-            "run_id",
-            "source_alias",
-            "coalesce(by_source[source_alias].tables, 0) AS table_count",
-            "coalesce(by_source[source_alias].ok, 0) AS ok_count",
-            "table_count - ok_count AS error_count",
-            "coalesce(by_source[source_alias].loaded, 0) AS rows_loaded",
+        .agg(
+            F.count("*").alias("table_count"),
+            F.count_if(succeeded()).alias("ok_count"),
+            F.count_if(~succeeded()).alias("error_count"),
+            _sum_rows(succeeded()).alias("rows_loaded"),
         )
     )
+    # A source without attempts needs its row of zeros, so each run is laid out against the list
+    # of sources. That list is configuration and does not grow with the data.
+    aliases = sources.agg(F.collect_set("source_alias")).scalar()
+    expected = runs.select("run_id").distinct().withColumn("aliases", aliases)
+    expected = expected.select("run_id", F.explode("aliases").alias("source_alias"))
+    rows = expected.join(attempted, expected.columns, "left").fillna(0)
     errors_in_run = F.sum("error_count").over(Window.partitionBy("run_id"))
     return rows.withColumn("run_failed", errors_in_run > 0)
 

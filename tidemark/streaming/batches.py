@@ -44,12 +44,15 @@ def state_partitions(spark: SparkSession, most: int) -> Iterator[None]:
     writes files for each partition in each batch. A setting meant for large merges is far too high.
     """
     setting = "spark.sql.shuffle.partitions"
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, min(int(usual), spark.sparkContext.defaultParallelism, most))
+    configured, in_effect = spark.conf.get(setting, None), int(spark.conf.get(setting))
+    spark.conf.set(setting, min(in_effect, spark.sparkContext.defaultParallelism, most))
     try:
         yield
     finally:
-        spark.conf.set(setting, usual)
+        if configured is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, configured)
 
 
 def replay(
