@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from py4j.protocol import Py4JJavaError
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, Observation
 from tidemark.model import FULL_REFRESH, INCREMENTAL, Attempt, RowCounts, Run, TablePlan
 from tidemark.operators.conform import add_audit_columns, column_type
 from tidemark.operators.extract import key_columns, next_mark, rows_past_mark, rows_up_to
+from tidemark.session import submit
 from tidemark.store import Store, Table
 from tidemark.sync.changes import merge_staged
 
@@ -85,17 +87,20 @@ def _load_changes(
         changed = rows_past_mark(read(), plan.cursor, mark, plan.lookback)
         changed = rows_up_to(changed, plan.cursor, ceiling)
 
-    with target.stage() as stage:
-        seen = Observation()
-        changed = changed.observe(seen, next_mark(changed, plan.cursor, mark).alias("mark"))
-        batch = stage.write(stored_form(changed))
-        if mark is None and not live:
-            source_keys = batch.rows if target.exists() else None
-        else:
+    seen = Observation()
+    changed = changed.observe(seen, next_mark(changed, plan.cursor, mark).alias("mark"))
+    with target.stage() as stage, ThreadPoolExecutor(1) as pool:
+        batch = submit(pool, source.sparkSession, stage.write, stored_form(changed))
+        if live:
             # Keys are read after the rows: read before, they would lack the newest loaded rows.
-            listed = key_columns(read() if live else source, plan.key)
-            source_keys = stage.write(target.prepare(listed)).rows
-        return merge_staged(target, stage, batch, plan.key, source_keys), seen.get["mark"]
+            batch.result()
+            source = read()
+        if live or mark is not None:
+            source_keys = stage.write(target.prepare(key_columns(source, plan.key))).rows
+        else:
+            source_keys = batch.result().rows if target.exists() else None
+        counts = merge_staged(target, stage, batch.result(), plan.key, source_keys)
+    return counts, seen.get["mark"]
 
 
 def describe_error(error: Exception) -> str:
