@@ -9,6 +9,7 @@ from datetime import datetime, timedelta
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from tests.support import values
 from tidemark import ParquetStore, RowCounts, Run, TableId, TablePlan, sync_table
@@ -46,6 +47,23 @@ def test_inserts_updates_and_deletes_reach_the_copy(store, frame):
     assert logged == [("one", "ok", 3, 0), ("two", "ok", 2, 1)]
 
 
+def test_two_versions_of_the_sample_orders(spark, parquet_store, sample_dir):
+    orders = spark.read.parquet(f"{sample_dir}/orders.parquet")
+    old = orders.where("o_orderdate <= '2000-01-01'").selectExpr("*", "o_orderdate AS updated_at")
+    edited = "o_orderkey % 10 = 3"
+    new = orders.where("o_orderkey % 17 <> 0").withColumns(
+        {
+            "o_orderpriority": F.expr(f"IF({edited}, NULL, o_orderpriority)"),
+            "updated_at": F.expr(f"IF({edited}, TIMESTAMP_NTZ '2002-01-01', o_orderdate)"),
+        }
+    )
+    plan = replace(ORDERS, key=["o_orderkey"], cursor="updated_at")
+    first, second = (sync_table(parquet_store, plan, version) for version in (old, new))
+    assert (first.rows, first.mark) == (RowCounts(inserted=11_340), "2000-01-01 00:00:00")
+    assert second.rows == RowCounts(inserted=3_457, updated=1_064, deleted=680)
+    assert copied(parquet_store, *new.columns) == values(new)
+
+
 def test_columns_that_come_and_go(store, frame):
     sync_table(store, ORDERS, frame(COLUMNS, (1, "a", 1), (2, "b", 1))).require_ok()
     changed = frame("ID int, Version int, Hue string", (1, 1, "red"), (2, 2, "tan"), (3, 2, "sky"))
