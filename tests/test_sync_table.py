@@ -75,6 +75,28 @@ def test_columns_that_come_and_go(store, frame):
     assert saved(store, "mode", "incremental_column", "last_value") == ("full_refresh", None, None)
 
 
+def test_zoned_cursors_small_integers_and_nested_values(spark, store):
+    # Both times are 01:30 on the session's clock, which is set back between them.
+    rows = spark.sql("""
+        SELECT * FROM VALUES (1S, array(1), TIMESTAMP '2025-11-02 05:30:00Z'),
+                             (2S, array(2), TIMESTAMP '2025-11-02 06:30:00Z') t(id, item, version)
+    """)
+    sync_table(store, ORDERS, rows.where("id = 1"), live=True).require_ok()
+    assert sync_table(store, ORDERS, rows, live=True).rows == RowCounts(inserted=1)
+    items = ([1], [2]) if isinstance(store, ParquetStore) else ("[1]", "[2]")
+    assert copied(store) == [(n, items[n - 1], datetime(2025, 11, 2, 4 + n, 30)) for n in (1, 2)]
+    assert store.copy_of(ORDERS.table).read().dtypes[0] == ("id", "int")
+
+
+def test_odd_names_in_key_cursor_and_data(store, frame):
+    plan = TablePlan(TableId("shop", "Año-2", "倉.x📦"), ["Key.Part", "select"], "Changed `At`")
+    ddl = "`Key.Part` int, `select` string, `Changed ``At``` int, `count` int, `place` int"
+    sync_table(store, plan, frame(ddl, (1, "a", 1, 0, 0), (2, "a", 1, 0, 0))).require_ok()
+    source = frame(ddl, (1, "a", 2, 5, 5)).drop("place")
+    assert sync_table(store, plan, source).require_ok().rows == RowCounts(updated=1, deleted=1)
+    assert values(store.copy_of(plan.table).read())[0][:5] == (1, "a", 2, 5, 0)
+
+
 def test_deletes_need_no_batch_and_an_empty_source_empties_the_copy(store, frame):
     assert sync_table(store, ORDERS, frame(COLUMNS)).status == "ok"
     assert copied(store) == []

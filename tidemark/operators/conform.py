@@ -13,7 +13,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 from tidemark.errors import SyncError
 from tidemark.functions.names import all_quoted, column, quoted
 from tidemark.functions.times import timestamp_literal
-from tidemark.functions.types import cast_if_fits, stored_type
+from tidemark.functions.types import NESTED_TYPES, cast_if_fits, stored_type
 from tidemark.model import AUDIT_COLUMNS, TableId
 
 
@@ -91,9 +91,13 @@ def fit_types(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.withColumns(casts) if casts else rows
 
 
-def conform_types(rows: DataFrame) -> DataFrame:
-    """Convert to the types of a central database: wide integers, UTC times, nested data as JSON."""
-    stored = [StructField(field.name, stored_type(field.dataType)) for field in rows.schema]
+def conform_types(rows: DataFrame, *, keep_nested: bool = False) -> DataFrame:
+    """Convert to the types of the central store: wide integers, UTC times, nested data as JSON."""
+    stored = [
+        StructField(field.name, stored_type(field.dataType))
+        for field in rows.schema
+        if not (keep_nested and isinstance(field.dataType, NESTED_TYPES))
+    ]
     return fit_types(rows, StructType(stored))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.errors import ConcurrentWriteError
 from tidemark.model import INCREMENTAL, TABLE_ID, Attempt, TableId, TablePlan
+from tidemark.operators.conform import align_columns, fit_types
 from tidemark.operators.merge import with_keys
 from tidemark.operators.state import (
     RUN_LOG_SCHEMA,
@@ -75,7 +76,11 @@ class Ledger:
         return self._read(self.log_table, ATTEMPT_SCHEMA)
 
     def _read(self, table: Table, ddl: str) -> DataFrame:
-        return table.read() if table.exists() else local_frame(self._spark, [], ddl)
+        """A control table in its usual form, even if it was created with other columns or types."""
+        if not table.exists():
+            return local_frame(self._spark, [], ddl)
+        schema = StructType.fromDDL(ddl)
+        return align_columns(fit_types(table.read(), schema), schema)
 
     def mark(self, table: TableId, cursor: str) -> str | None:
         """The mark saved for exactly this cursor column, if there is one."""

@@ -52,6 +52,8 @@ class ParquetTable(Table):
     little files of hourly loads into larger ones.
     """
 
+    keeps_nested_types = True
+
     def __init__(self, spark: SparkSession, path: str, small_file_bytes: int = SMALL_FILE_BYTES):
         self._spark = spark
         self._folder = Folder(spark, path)

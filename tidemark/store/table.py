@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tidemark.operators.conform import fit_types, lower_case_names
+from tidemark.operators.conform import conform_types, fit_types, lower_case_names
 from tidemark.store.stage import Stage, Staged
 
 
@@ -18,6 +18,8 @@ class Table(ABC):
     Rows are matched to columns by name. A write adds the columns that the table lacks.
     """
 
+    keeps_nested_types = False
+
     @abstractmethod
     def schema(self) -> StructType | None:
         """The table's columns, or None if it does not exist."""
@@ -51,7 +53,8 @@ class Table(ABC):
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         """Give rows lower-case names and the types in which this table keeps them."""
-        return fit_types(lower_case_names(rows), self.schema() or StructType())
+        conformed = conform_types(lower_case_names(rows), keep_nested=self.keeps_nested_types)
+        return fit_types(conformed, self.schema() or StructType())
 
     def append(self, rows: DataFrame) -> int:
         """Add rows without touching the earlier ones, and return their number."""
