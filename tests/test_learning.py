@@ -141,9 +141,14 @@ def test_anomalies_are_judged_against_each_tables_own_day(run_log):
         attempts += [{"table": t, "hour": hour, "rows": rows(hour)} for t, rows in volumes.items()]
         attempts += [{"mode": "full_refresh", "hour": hour, "rows": 0 if hour == 7 else 500 + hour}]
     attempts += [{"table": "young", "hour": h, "rows": 10**h} for h in range(6)]
-
-    found = values(volume_anomalies(run_log(attempts)), "source_table", "anomaly", "id")
-    assert [(table, anomaly, attempts[number]["hour"]) for table, anomaly, number in found] == [
+    attempts += [{"table": "abandoned", "hour": h, "rows": 9} for h in range(60)]
+    attempts += [{"table": "daily", "hour": h, "rows": 9} for h in range(0, 72, 24)]
+
+    found = volume_anomalies(run_log(attempts)).orderBy("source_table", "hour_start").collect()
+    hours = [(row.hour_start - LAST_DAY) // timedelta(hours=1) for row in found]
+    assert [attempts[row.id]["hour"] for row in found[1:]] == hours[1:]
+    assert [(row.source_table, row.anomaly, hour) for row, hour in zip(found, hours)] == [
+        ("abandoned", "silent", 60),
         *(("long_stalled", "silent", hour) for hour in range(20, 72)),
         *(("paused", "silent", hour) for hour in range(30, 33)),
         ("spiking", "spike", 34),
@@ -183,4 +188,5 @@ def test_every_failure_gets_a_cause_and_anomalies_stay_rare(spark, data_dir):
     grouped = values(reporting.cluster_error_messages(spark, data_dir), "id", "cause")
     assert [row[:1] for row in grouped] == failures
     assert len({cause for _, cause in grouped}) <= 10
-    assert reporting.load_volume_anomalies(spark, data_dir).count() <= len(failures) / 10
+    anomalies = reporting.load_volume_anomalies(spark, data_dir).collect()
+    assert sum(row.id is not None for row in anomalies) <= len(failures) / 10

@@ -1,15 +1,17 @@
-"""Loads that succeeded but whose size suggests that something is wrong."""
+"""Load volumes that suggest something is wrong, although no attempt has failed."""
 
 from __future__ import annotations
 
 import math
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.times import hour_start
+from tidemark.functions.times import hour_start, minutes_between
 from tidemark.model import FULL_REFRESH, TABLE_ID
 from tidemark.monitoring.reports import succeeded
+from tidemark.operators.state import attempt_order
 
 # Nothing is flagged until a table has loaded in this many hours.
 LEAST_HISTORY_HOURS = 8
@@ -20,8 +22,8 @@ SPIKE_FACTOR = 5
 SPIKE_DEVIATIONS = 4
 LEAST_ROWS = 30
 
-# This many empty loads in a row are a silence, if `LEAST_ROWS` rows were due in that time.
-SILENT_HOURS = 3
+# This many missed loads in a row are a silence. So are empty ones, if `LEAST_ROWS` rows were due.
+SILENT_LOADS = 3
 
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
 _MAD_SCALE = 1.4826
@@ -37,10 +39,34 @@ def volume_anomalies(runs: DataFrame) -> DataFrame:
     * `spike`: far more rows than the table usually loads at that time of day.
     * `empty_refresh`: a full refresh loaded nothing although the table usually has rows.
     * `silent`: an incremental table keeps loading nothing in hours in which it used to change.
+      A table that is no longer attempted at all is silent too; its row has no attempt or score.
 
     Usual volumes are medians, which the anomalies themselves hardly move. `score` is the distance
     from `expected_rows` in the table's own standard deviations, on a logarithmic scale.
     """
+    return _unusual_loads(runs).unionByName(_abandoned_tables(runs), allowMissingColumns=True)
+
+
+def _abandoned_tables(runs: DataFrame) -> DataFrame:
+    """The tables that have missed several of their usual turns by the time the log ends."""
+    tables = runs.groupBy(TABLE_ID).agg(
+        F.max_by("mode", attempt_order()).alias("mode"),
+        F.min("started_at").alias("first"),
+        F.max("started_at").alias("last"),
+        F.count("*").alias("attempts"),
+        F.percentile_approx(F.when(succeeded(), F.col("rows_loaded")), 0.5).alias("expected_rows"),
+    )
+    active = minutes_between(F.col("first"), F.col("last"))
+    usual_pause = F.greatest(active / F.col("attempts"), F.lit(60))
+    quiet = minutes_between(F.col("last"), runs.agg(F.max("started_at")).scalar())
+    overdue = (active >= 60 * LEAST_HISTORY_HOURS) & (quiet > (SILENT_LOADS + 1) * usual_pause)
+    first_missed = hour_start(F.col("last")) + F.lit(timedelta(hours=1))
+    return tables.where(overdue).select(
+        *SERIES, first_missed.alias("hour_start"), F.lit("silent").alias("anomaly"), "expected_rows"
+    )
+
+
+def _unusual_loads(runs: DataFrame) -> DataFrame:
     load = F.struct("rows_loaded", "id")
     # All windows below see one row per table and hour, however many attempts there were.
     hours = (
@@ -112,7 +138,7 @@ def _with_lulls(hours: DataFrame) -> DataFrame:
     lull = Window.partitionBy(*SERIES, "lull")
     length, due = F.count_if(empty).over(lull), F.sum(F.when(empty, F.col("usual_low"))).over(lull)
     return hours.withColumn("lull", active_so_far).withColumn(
-        "in_long_lull", empty & (length >= SILENT_HOURS) & (due >= LEAST_ROWS)
+        "in_long_lull", empty & (length >= SILENT_LOADS) & (due >= LEAST_ROWS)
     )
 
 
