@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -30,6 +30,12 @@ def column_type(rows: DataFrame, name: str) -> DataType:
         raise SyncError(f"the table has no column {name!r}") from None
 
 
+def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
+    """Fail the table, in plain words, unless it has all these columns."""
+    for name in names:
+        column_type(rows, name)
+
+
 def lower_case_names(rows: DataFrame) -> DataFrame:
     """Lower-case the column names, refusing names that would then be the same."""
     lowered = [name.lower() for name in rows.columns]

@@ -66,7 +66,10 @@ def hot_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01) ->
 
 
 def range_bounds(rows: DataFrame, columns: Sequence[str], range_counts: Sequence[int]) -> DataFrame:
-    """Cut points that split each integer column's non-null values into ranges of equal size."""
+    """Cut points that split each integer column's non-null values into ranges of equal size.
+
+    `database.range_predicates` turns them into the conditions of a parallel read.
+    """
     cuts = [(ranges, cut) for ranges in range_counts for cut in range(1, ranges)]
     shares = F.lit([cut / ranges for ranges, cut in cuts])
     sketches = (

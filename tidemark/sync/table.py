@@ -11,7 +11,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation
 
 from tidemark.model import FULL_REFRESH, INCREMENTAL, Attempt, RowCounts, Run, TablePlan
-from tidemark.operators.conform import add_audit_columns, column_type
+from tidemark.operators.conform import add_audit_columns, require_columns
 from tidemark.operators.extract import key_columns, next_mark, rows_past_mark, rows_up_to
 from tidemark.session import submit
 from tidemark.store import Store, Table
@@ -67,8 +67,7 @@ def _load_changes(
 ) -> tuple[RowCounts, str | None]:
     """Merge the rows past the mark and propagate deletes. Returns the counts and any new mark."""
     source = read()
-    for name in [*plan.key, plan.cursor]:
-        column_type(source, name)
+    require_columns(source, [*plan.key, plan.cursor])
 
     def stored_form(rows: DataFrame) -> DataFrame:
         return target.prepare(add_audit_columns(rows, plan.table, synced_at))
