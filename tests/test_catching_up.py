@@ -73,8 +73,8 @@ class CrashingTable(ParquetTable):
         super().load(staged, replace=replace)
         raise OSError("crash")
 
-    def swap(self, key, leaving, arriving):
-        super().swap(key, leaving, arriving)
+    def swap(self, *arguments, **options):
+        super().swap(*arguments, **options)
         raise OSError("crash")
 
 

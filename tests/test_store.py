@@ -166,7 +166,7 @@ def test_the_slower_of_two_writers_is_refused(spark, tmp_path, frame):
     ParquetTable(spark, str(tmp_path)).append(frame("id int", (1,)))
     slower = Overtaken(spark, str(tmp_path))
     with pytest.raises(ConcurrentWriteError):
-        slower.swap(["id"], frame("id int", (1,)), None)
+        slower.swap(["id"], frame("id int", (1,)))
     assert values(slower.read()) == [(1,), (2,)]
 
 

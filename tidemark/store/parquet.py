@@ -23,7 +23,7 @@ from tidemark.folders import Folder
 from tidemark.functions.names import all_quoted
 from tidemark.operators.conform import align_columns, widen_schema
 from tidemark.operators.key_diff import groups_holding
-from tidemark.operators.merge import without_keys, without_keys_sorted
+from tidemark.operators.merge import carry_over, without_keys, without_keys_sorted
 from tidemark.session import fits_broadcast
 from tidemark.store.base import Store
 from tidemark.store.stage import Stage, Staged
@@ -113,14 +113,24 @@ class ParquetTable(Table):
         version = self._current()
         self._publish_staged(version, staged, {} if replace else version.file_sizes)
 
-    def swap(self, key: Sequence[str], leaving: DataFrame, arriving: DataFrame | None) -> None:
+    def swap(
+        self,
+        key: Sequence[str],
+        leaving: DataFrame,
+        arriving: DataFrame | None = None,
+        *,
+        partial_rows: bool = False,
+    ) -> None:
         version = self._current()
         schema = widen_schema(version.schema, StructType() if arriving is None else arriving.schema)
         untouched = self._untouched_files(version, key, leaving)
         touched = {path: size for path, size in version.file_sizes.items() if path not in untouched}
 
-        rows = self._surviving_rows(schema, touched, key, leaving)
+        old_rows = self._scan(schema, touched)
+        rows = self._without_leaving(old_rows, touched, key, leaving)
         if arriving is not None:
+            if partial_rows:
+                arriving = carry_over(arriving, old_rows, key)
             new_rows = align_columns(arriving, schema)
             rows = rows.union(new_rows) if touched else new_rows
         with self.stage() as stage:
@@ -143,11 +153,10 @@ class ParquetTable(Table):
         """Over how many tasks the files' rows can be spread without making small files."""
         return max(1, sum(files.values()) // self._small_file_bytes)
 
-    def _surviving_rows(
-        self, schema: StructType, files: Mapping[str, int], key: Sequence[str], leaving: DataFrame
+    def _without_leaving(
+        self, rows: DataFrame, files: Mapping[str, int], key: Sequence[str], leaving: DataFrame
     ) -> DataFrame:
         """The files' rows without the leaving ones, with neighbouring keys still together."""
-        rows = self._scan(schema, files)
         if fits_broadcast(leaving.select(all_quoted(key))):
             return without_keys(rows.coalesce(self._most_tasks(files)), leaving, key)
         cores = self._spark.sparkContext.defaultParallelism

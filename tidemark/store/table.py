@@ -41,8 +41,18 @@ class Table(ABC):
         """Add prepared and staged rows to the table's, or put them in their place."""
 
     @abstractmethod
-    def swap(self, key: Sequence[str], leaving: DataFrame, arriving: DataFrame | None) -> None:
-        """Remove the rows whose key is in `leaving`, and add the prepared `arriving` rows."""
+    def swap(
+        self,
+        key: Sequence[str],
+        leaving: DataFrame,
+        arriving: DataFrame | None = None,
+        *,
+        partial_rows: bool = False,
+    ) -> None:
+        """Remove the rows whose key is in `leaving`, and add the prepared `arriving` rows.
+
+        With `partial_rows`, a row keeps its old values in the columns that `arriving` lacks.
+        """
 
     @abstractmethod
     def tidy(self) -> None:

@@ -14,7 +14,7 @@ from tidemark.model import RowCounts, TableId
 from tidemark.operators.conform import add_audit_columns
 from tidemark.operators.extract import key_columns, scan
 from tidemark.operators.key_diff import GONE, KeyDiff
-from tidemark.operators.merge import absent_rows, carry_over, has_null, with_keys, without_keys
+from tidemark.operators.merge import absent_rows, has_null, with_keys, without_keys
 from tidemark.operators.reconcile import CHANGED, EXTRA, MISSING, differences, shared_columns
 from tidemark.store import Stage, Staged, Table
 
@@ -44,7 +44,7 @@ def merge_staged(
         arriving = batch.rows
         if tallies["vanished"]:
             arriving = without_keys(arriving, leaving.rows.where(GONE), key)
-        target.swap(key, leaving.rows, carry_over(arriving, stored, key) if batch.count else None)
+        target.swap(key, leaving.rows, arriving if batch.count else None, partial_rows=True)
     elif batch.count or not exists:
         target.tidy()
         target.load(batch, replace=False)
@@ -90,7 +90,7 @@ def delete_missing(target: Table, source: DataFrame, key: Sequence[str]) -> int:
     with target.stage() as stage:
         gone = stage.write(KeyDiff(stored, stored.limit(0), key, present).outdated_keys())
         if gone.count:
-            target.swap(key, gone.rows, None)
+            target.swap(key, gone.rows)
     return gone.count
 
 
@@ -113,7 +113,7 @@ def repair(
             corrected = add_audit_columns(with_keys(source, wrong.rows, key), origin, synced_at)
             corrected = stage.write(target.prepare(corrected)).rows
             KeyDiff(stored.limit(0), corrected, key).require_safe()
-            target.swap(key, wrong.rows, carry_over(corrected, stored, key))
+            target.swap(key, wrong.rows, corrected, partial_rows=True)
     counts = found.get
     return RowCounts(inserted=counts[MISSING], updated=counts[CHANGED], deleted=counts[EXTRA])
 
