@@ -98,6 +98,12 @@ def store(request):
 @pytest.fixture
 def no_broadcasts(spark):
     """Makes every join take the path that it takes between large tables."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    overrides = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    for name, value in overrides.items():
+        spark.conf.set(name, value)
     yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    for name in overrides:
+        spark.conf.unset(name)
