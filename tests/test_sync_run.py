@@ -134,10 +134,19 @@ def test_command_line(spark, exports, tmp_path, monkeypatch, capsys):
     assert call("sync --source SHOP --schema sales --run-id hourly_1") == 0
     assert (call("sync --all"), call("sync --source depot"), call("sync")) == (1, 2, 2)
     assert [call(f"report {name}") for name in REPORTS] == [0] * len(REPORTS)
-    runs = ParquetStore(spark, str(tmp_path / "central")).ledger.runs().where("run_id = 'hourly_1'")
+    store = ParquetStore(spark, str(tmp_path / "central"))
+    runs = store.ledger.runs().where("run_id = 'hourly_1'")
     modes = values(runs, "source_table", "mode")
     assert modes == [("Scratch", "full_refresh"), ("clients", "incremental")]
 
+    export(exports, "sales/clients", id=[2, 3, 4], updated_at=[NOON] * 3, Town=["b", "c", "d"])
+    capsys.readouterr()
+    assert call("compare shop sales clients") == 0
+    assert {"missing", "extra"} < set(re.findall(r"\w+", capsys.readouterr().out))
+    assert (call("repair shop sales clients"), call("backfill shop sales clients Town")) == (0, 0)
+    assert (call("backfill shop sales clients nope"), call("repair shop sales Scratch")) == (1, 2)
+    assert values(store.copy_of(CLIENTS).read(), "id", "town") == [(2, "b"), (3, "c"), (4, "d")]
+
 
 @pytest.mark.parametrize(
     ("text", "complaint"),

@@ -12,12 +12,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.config import Deployment, load_deployment
-from tidemark.errors import ConfigError, ScopeError
-from tidemark.model import TABLE_ID, Run, manual_run_id, utc_now
+from tidemark.errors import ConfigError, ScopeError, SyncError
+from tidemark.model import TABLE_ID, Run, TableId, TablePlan, manual_run_id, utc_now
 from tidemark.monitoring import anomalies, errors, outages, reports
+from tidemark.operators.reconcile import differences
 from tidemark.plans.audits import broken_marks
 from tidemark.plans.scope import Scope
-from tidemark.store import Ledger
+from tidemark.store import Ledger, Table
+from tidemark.sync.changes import backfill, repair
 from tidemark.sync.run import plan_run, sync_sources
 
 log = logging.getLogger(__name__)
@@ -39,12 +41,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tidemark").setLevel(logging.INFO)
     spark = SparkSession.builder.appName("tidemark").getOrCreate()
     try:
-        result, exit_code = request.command(load_deployment(spark, request.config), request)
+        return request.command(load_deployment(spark, request.config), request)
     except (ConfigError, ScopeError) as error:
         log.error("%s", error)
         return 2
-    result.show(request.rows, truncate=False)
-    return exit_code
+    except SyncError as error:
+        log.error("%s", error)
+        return 1
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -66,6 +69,17 @@ def _parser() -> argparse.ArgumentParser:
     report = commands.add_parser("report", help="show saved progress or history")
     report.add_argument("name", choices=REPORTS)
     report.set_defaults(command=_report)
+
+    one_table = argparse.ArgumentParser(add_help=False)
+    for part in ("source", "schema", "table"):
+        one_table.add_argument(part)
+    compare = commands.add_parser("compare", parents=[one_table], help="list a copy's wrong rows")
+    compare.set_defaults(command=_compare)
+    mend = commands.add_parser("repair", parents=[one_table], help="correct a copy's wrong rows")
+    mend.set_defaults(command=_repair)
+    fill = commands.add_parser("backfill", parents=[one_table], help="fill columns in all rows")
+    fill.add_argument("columns", nargs="+")
+    fill.set_defaults(command=_backfill)
     return parser
 
 
@@ -73,16 +87,57 @@ def _scope(request: argparse.Namespace) -> Scope:
     return Scope(request.source, request.schema, request.all)
 
 
-def _sync(site: Deployment, request: argparse.Namespace) -> tuple[DataFrame, int]:
+def _show(result: DataFrame, request: argparse.Namespace) -> None:
+    result.show(request.rows, truncate=False)
+
+
+def _sync(site: Deployment, request: argparse.Namespace) -> int:
     run = Run(request.run_id)
     result = sync_sources(site.store, site.sources, _scope(request), site.settings, run)
-    return result.summary(site.store.spark), result.exit_code
+    _show(result.summary(site.store.spark), request)
+    return result.exit_code
 
 
-def _plan(site: Deployment, request: argparse.Namespace) -> tuple[DataFrame, int]:
+def _plan(site: Deployment, request: argparse.Namespace) -> int:
     plan = plan_run(site.store, site.sources, _scope(request), site.settings)
-    return plan.tables.orderBy(TABLE_ID), int(bool(plan.unreachable))
+    _show(plan.tables.orderBy(TABLE_ID), request)
+    return int(bool(plan.unreachable))
+
+
+def _report(site: Deployment, request: argparse.Namespace) -> int:
+    _show(REPORTS[request.name](site.store.ledger), request)
+    return 0
+
+
+def _compare(site: Deployment, request: argparse.Namespace) -> int:
+    plan, source, copy = _keyed_table(site, request)
+    _show(differences(copy.prepare(source), copy.read(), plan.key), request)
+    return 0
+
+
+def _repair(site: Deployment, request: argparse.Namespace) -> int:
+    plan, source, copy = _keyed_table(site, request)
+    log.info("%s repaired: %s", plan.table, repair(copy, source, plan.key, plan.table, utc_now()))
+    return 0
+
+
+def _backfill(site: Deployment, request: argparse.Namespace) -> int:
+    plan, source, copy = _keyed_table(site, request)
+    backfill(copy, source, plan.key, request.columns)
+    return 0
 
 
-def _report(site: Deployment, request: argparse.Namespace) -> tuple[DataFrame, int]:
-    return REPORTS[request.name](site.store.ledger), 0
+def _keyed_table(
+    site: Deployment, request: argparse.Namespace
+) -> tuple[TablePlan, DataFrame, Table]:
+    """The requested table's key, its rows at the source, and its copy."""
+    scope = Scope(request.source, request.schema)
+    table = TableId(scope.alias, request.schema, request.table)
+    run_plan = plan_run(site.store, site.sources, scope, site.settings)
+    if run_plan.unreachable:
+        raise SyncError(f"source {scope.alias} cannot be reached")
+    row, copy = run_plan.tables.where(table.matches()).first(), site.store.copy_of(table)
+    if row is None or not row.key_columns or row.target_clash or not copy.exists():
+        raise ScopeError(f"{table} is not a synced table with a key and a copy of its own")
+    plan = TablePlan(table, row.key_columns)
+    return plan, run_plan.sources[scope.alias].read(plan), copy

@@ -18,7 +18,7 @@ class ConcurrentWriteError(SyncError):
 
 
 class ScopeError(ValueError):
-    """A run was requested for no source, or for one that is not configured."""
+    """A request names no source, or a source or table that is not being synced."""
 
 
 class ConfigError(ValueError):

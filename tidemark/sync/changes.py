@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tidemark.errors import UnsafeKeyError
 from tidemark.functions.names import all_quoted
 from tidemark.model import RowCounts, TableId
-from tidemark.operators.conform import add_audit_columns
+from tidemark.operators.conform import add_audit_columns, require_columns
 from tidemark.operators.extract import key_columns, scan
 from tidemark.operators.key_diff import GONE, KeyDiff
 from tidemark.operators.merge import absent_rows, has_null, with_keys, without_keys
@@ -120,6 +120,7 @@ def repair(
 
 def backfill(target: Table, source: DataFrame, key: Sequence[str], columns: Sequence[str]) -> None:
     """Fill columns in all of the target's rows, reading only them and the key from the source."""
+    require_columns(source, columns)
     stored, values = target.read(), target.prepare(scan(source, [*key, *columns]))
     with target.stage() as stage:
         filled = stage.write(stored.drop(*columns).join(values, list(key), "left"))
