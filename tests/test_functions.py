@@ -66,6 +66,8 @@ def test_marks_of_another_kind_are_not_readable(spark, text, kind):
         ("TIMESTAMP_NTZ '2025-01-01 00:00:01'", "date", None),
         ("TIMESTAMP '2025-01-01 00:00:00+01:00'", "timestamp_ntz", datetime(2024, 12, 31, 23)),
         ("12", "string", "12"),
+        ("'2025-01-31'", "date", date(2025, 1, 31)),
+        ("'soon'", "date", None),
         (
             "array(TIMESTAMP_NTZ '2025-01-01 00:00:00.000001')",
             "string",
@@ -82,6 +84,12 @@ def test_a_value_is_converted_only_if_nothing_is_lost(spark, literal, target, ex
     assert row.select(converted).first()[0] == expected
 
 
+def test_a_utc_time_fits_a_zoned_column(spark):
+    time = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:01.5'")
+    zoned = cast_if_fits(time, *map(DataType.fromDDL, ["timestamp_ntz", "timestamp"]))
+    assert spark.range(1).select(F.unix_micros(zoned)).first()[0] == 1_500_000
+
+
 def test_database_types(spark):
     expected = {
         "tinyint": "INTEGER",

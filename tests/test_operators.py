@@ -130,6 +130,12 @@ def test_differences_tell_null_from_empty_and_look_inside_nested_values(frame):
     ]
 
 
+def test_maps_are_compared_by_their_entries(spark):
+    source = spark.sql("VALUES (1, map('a', 1, 'b', 2)), (2, map('a', 1)) t(id, tags)")
+    copy = spark.sql("VALUES (1, map('b', 2, 'a', 1)), (2, map('a', 2)) t(id, tags)")
+    assert values(differences(source, copy, ["id"])) == [(2, "changed", "tags")]
+
+
 def test_drift_estimate_is_close_and_repeatable_on_a_sample(spark):
     source = spark.range(0, 450_000).selectExpr("id", "'same' AS text")
     copy = spark.range(100_000, 500_000).selectExpr("id", "IF(id < 250000, NULL, 'same') AS text")

@@ -21,6 +21,18 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context), "scratch")
 
 
+def test_a_local_session_without_a_shared_folder_gets_a_temporary_one():
+    folders = [None]
+    context = SimpleNamespace(
+        master="local[2]",
+        applicationId="app",
+        getCheckpointDir=lambda: folders[-1],
+        setCheckpointDir=folders.append,
+    )
+    folder = shared_folder(SimpleNamespace(conf={}, sparkContext=context), "scratch")
+    assert folder.startswith(f"{folders[-1]}/tidemark-app/scratch-")
+
+
 def test_only_small_frames_fit_a_broadcast(spark):
     huge = spark.range(10**15)
     assert fits_broadcast(spark.range(1000))

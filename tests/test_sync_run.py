@@ -166,6 +166,17 @@ def test_wrong_settings_are_explained(spark, tmp_path, text, complaint):
         load_deployment(spark, tmp_path / "site.toml")
 
 
+def test_the_store_can_be_a_database(spark, database, exports, tmp_path):
+    config = tmp_path / "site.toml"
+    config.write_text(f"""
+        store = {{ url = "{database.url}", batch_size = 1 }}
+        sources.shop = {{ path = "{exports}", schemas = ["setup"] }}
+    """)
+    assert main(["--config", str(config), "sync", "--all"]) == 0
+    assert database.count('"synced"."shop_setup_options"') == 2
+    assert database.count('"etl_meta"."sync_runs"') == 1
+
+
 def test_the_example_settings_load(spark, tmp_path, monkeypatch):
     # Made up for the test: these passwords open nothing.
     monkeypatch.setenv("BILLING_PASSWORD", "made-up")

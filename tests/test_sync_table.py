@@ -6,6 +6,7 @@ import uuid
 from dataclasses import replace
 from datetime import datetime, timedelta
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import TaskContext
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.support import values
 from tidemark import ParquetStore, RowCounts, Run, TableId, TablePlan, sync_table
+from tidemark.errors import SyncError
 
 ORDERS = TablePlan(TableId("shop", "Sales", "Orders"), key=["ID"], cursor="Version")
 COLUMNS = "ID int, Item string, Version int"
@@ -131,7 +133,10 @@ def test_failures_harm_neither_copy_nor_mark(parquet_store, frame):
         "OSError: xxx": unreachable,
     }
     for complaint, source in faults.items():
-        assert sync_table(store, ORDERS, source).status == "error"
+        attempt = sync_table(store, ORDERS, source)
+        assert attempt.status == "error"
+        with pytest.raises(SyncError, match=complaint):
+            attempt.require_ok()
         error, *progress = saved(store, "last_error", "last_value", "rows_loaded_last")
         assert complaint in error and len(error) <= 2000
         assert (copied(store), progress) == ([(1, "a", 1)], ["1", 0])

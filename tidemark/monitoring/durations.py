@@ -42,7 +42,7 @@ def predict_durations(runs: DataFrame, learn_before: datetime) -> DataFrame:
     return join_lookup(loads.where("NOT known"), costs, GROUP, ["id"], "left").select(
         "id",
         F.col("seconds").alias("actual_seconds"),
-        F.greatest(estimate, F.lit(LEAST_SECONDS)).alias("predicted_seconds"),
+        F.greatest(F.round(estimate, 6), F.lit(LEAST_SECONDS)).alias("predicted_seconds"),
     )
 
 

@@ -99,7 +99,7 @@ def _fit(examples: DataFrame) -> list[float]:
     """
     steps = [F.rint(F.col(name) / FEATURE_STEP) * FEATURE_STEP for name in FEATURES]
     counts = examples.groupBy(F.lit(1.0), *steps).agg(F.count("*"), F.count_if("failed")).collect()
-    cells = np.array(counts, dtype=float).reshape(-1, len(FEATURES) + 3)
+    cells = np.array(sorted(counts), dtype=float).reshape(-1, len(FEATURES) + 3)
     inputs, attempts, failures = cells[:, :-2], cells[:, -2], cells[:, -1]
 
     # The penalty pulls towards "a table fails as often as it has so far".
