@@ -82,6 +82,12 @@ TEXTS = {
     "Unlicense": "This is free and unencumbered software released into the public domain.",
 }
 
+
+def _creative_commons(terms: str) -> list[str]:
+    name = f"Creative Commons {terms} 4.0 International License"
+    return [name, f"a {name}"]
+
+
 # What licences are called in titles and one-line notices, besides their identifiers.
 NAMES = {
     "0BSD": ["BSD Zero Clause License"],
@@ -89,10 +95,10 @@ NAMES = {
     "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"],
     "BSD-2-Clause": ["BSD 2-Clause License", "Simplified BSD License"],
     "BSD-3-Clause": ["BSD 3-Clause License", "New BSD License"],
-    "CC-BY-4.0": ["Creative Commons Attribution 4.0 International License"],
-    "CC-BY-NC-4.0": ["Creative Commons Attribution-NonCommercial 4.0 International License"],
-    "CC-BY-ND-4.0": ["Creative Commons Attribution-NoDerivatives 4.0 International License"],
-    "CC-BY-SA-4.0": ["Creative Commons Attribution-ShareAlike 4.0 International License"],
+    "CC-BY-4.0": _creative_commons("Attribution"),
+    "CC-BY-NC-4.0": _creative_commons("Attribution-NonCommercial"),
+    "CC-BY-ND-4.0": _creative_commons("Attribution-NoDerivatives"),
+    "CC-BY-SA-4.0": _creative_commons("Attribution-ShareAlike"),
     "CC0-1.0": ["CC0 1.0 Universal", "CC0"],
     "GPL-2.0-only": ["GNU General Public License, version 2", "GPL-2.0", "GPLv2"],
     "GPL-2.0-or-later": ["GNU General Public License, version 2 or later"],
@@ -109,7 +115,7 @@ NAMES = {
 NOTICE_PHRASES = (
     ["", "This work is", "This file is", "This project is", "This software is"],
     ["licensed under", "released under", "distributed under", "available under"],
-    ["", "a", "the", "the terms of the"],
+    ["", "the", "the terms of the"],
 )
 NOTICE_LABELS = ["SPDX-License-Identifier:", "License:"]
 
