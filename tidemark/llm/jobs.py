@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 
 from tidemark.jobs.dataset import read
 from tidemark.llm import bpe, chat, language, licenses, packing, quality, sharding, top_k
+from tidemark.llm.near_duplicates import find_near_duplicates
+from tidemark.llm.substring_dedup import remove_repeats
 
 SHARDS = 24
+DUPLICATE_SIMILARITY = 0.85
 NEIGHBOURS = 5
 QUERY_EVERY = 50
 VECTOR_SCALE = 256
@@ -38,6 +41,16 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text without the long paragraphs and passages that came before, and what it lost."""
+    return remove_repeats(read(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, at a similarity of 0.85, and whether it stays."""
+    return find_near_duplicates(read(spark, data_dir, "documents"), DUPLICATE_SIMILARITY)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, learned from two thirds of them; the rest is held out."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
