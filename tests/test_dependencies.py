@@ -18,7 +18,9 @@ RING = {(n, (n + 1) % 7) for n in range(7)}
 GRAPHS = {
     "chain": {(n + 1, n) for n in range(SIZE - 1)},
     "star": {(n, 0) for n in range(1, SIZE - 5)},
-    "ladder": {(n, n - step) for n in range(2, 8) for step in (1, 2)},
+    "ladder": {(n, n - step) for n in range(2, SIZE) for step in (1, 2)},
+    "rungs": {(n, n // 2 * 2 - step) for n in range(2, SIZE) for step in (1, 2)},
+    "dense": {(n, parent) for n in range(60) for parent in range(n)},
     "ring_with_tail": RING | {(n + 1, n) for n in range(6, 30)} | {(0, 40)},
     "tangle": {tuple(CHANCE.sample(range(SIZE), 2)) for _ in range(SIZE)},
     "pair": {(1, 0)},
@@ -40,8 +42,7 @@ def catalog(frame):
     return frame(TABLES_SCHEMA, *tables), frame(CONSTRAINTS_SCHEMA, *links)
 
 
-@pytest.mark.parametrize("links_per_task", [1000, 4], ids=["in_tasks", "by_joins"])
-def test_waves(catalog, links_per_task):
+def test_waves(catalog):
     expected = []
     for alias, graph in sorted(GRAPHS.items()):
         parents = [{parent for child, parent in graph if child == node} for node in range(SIZE)]
@@ -50,11 +51,10 @@ def test_waves(catalog, links_per_task):
             ready = [n for n in range(SIZE) if n not in waves and parents[n] <= waves.keys()]
             waves |= dict.fromkeys(ready, wave)
         expected += [(alias, "s", name(n), len(parents[n]), waves.get(n)) for n in range(SIZE)]
-    assert values(load_waves(*catalog, links_per_task)) == expected
+    assert values(load_waves(*catalog)) == expected
 
 
-@pytest.mark.parametrize("links_per_task", [1000, 4], ids=["in_tasks", "by_joins"])
-def test_groups(catalog, links_per_task):
+def test_groups(catalog):
     expected = []
     for alias, graph in sorted(GRAPHS.items()):
         groups = {node: {node} for node in range(SIZE)}
@@ -62,4 +62,4 @@ def test_groups(catalog, links_per_task):
             joined = groups[child] | groups[parent]
             groups |= dict.fromkeys(joined, joined)
         expected += [(alias, "s", name(n), "s", name(min(g)), len(g)) for n, g in groups.items()]
-    assert values(consistency_groups(*catalog, links_per_task)) == expected
+    assert values(consistency_groups(*catalog)) == expected

@@ -1,19 +1,11 @@
 """What foreign keys say about the order in which tables are synced, and which belong together.
 
-Both questions are answered by shrinking each source's graph with joins, pass by pass. As soon as a
-source has at most `links_per_task` links left, one task finishes it. A small source thus costs no
-pass at all, and no task ever holds more than that many links.
+Both questions are answered by joins, in passes that each cover many links of a path at once.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from collections.abc import Callable
-from functools import reduce
-from itertools import count
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tidemark.model import TABLE_ID
@@ -22,14 +14,15 @@ from tidemark.plans.scope import base_tables
 from tidemark.session import materialize
 from tidemark.sources.catalog import FOREIGN_KEY
 
-LINKS_PER_TASK = 50_000
-
 NODE = ["source_alias", "node"]
 PARENT = ["source_alias", "parent"]
 
 # Path lengths double in each pass along a cycle. No wave is ever this high, so they stop here.
 _ENDLESS = 2**40
 
+# Skipping parents gives no node more paths than this, or than it has parents.
+MOST_PATHS = 1_024
+
 
 def _node(schema: str, table: str) -> Column:
     """One text that names a table within its source, whatever characters its parts contain."""
@@ -53,31 +46,7 @@ def _links(nodes: DataFrame, constraints: DataFrame) -> DataFrame:
     return materialize(links, "links")
 
 
-def _split_by_size(links: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None]:
-    """The links of the sources that fit into one task, and those of the others if there are any."""
-    sizes = links.groupBy("source_alias").count()
-    large = [alias for alias, _ in sizes.where(F.col("count") > limit).collect()]
-    if not large:
-        return links, None
-    in_large_source = F.col("source_alias").isin(large)
-    return links.where(~in_large_source), links.where(in_large_source)
-
-
-def _finish(links: DataFrame, solve: Callable[[pd.DataFrame], dict], result: str) -> DataFrame:
-    """Solve each source in one task. `solve` maps nodes to values of the `result` column."""
-
-    def per_source(source_links: pd.DataFrame) -> pd.DataFrame:
-        alias = source_links["source_alias"].iat[0]
-        rows = [(alias, *entry) for entry in solve(source_links).items()]
-        return pd.DataFrame(rows, columns=range(3))
-
-    schema = f"source_alias string, node string, {result}"
-    return links.groupBy("source_alias").applyInPandas(per_source, schema)
-
-
-def load_waves(
-    tables: DataFrame, constraints: DataFrame, links_per_task: int = LINKS_PER_TASK
-) -> DataFrame:
+def load_waves(tables: DataFrame, constraints: DataFrame) -> DataFrame:
     """Each table's `parent_count` and `wave`: 0 without parents, else one after its last parent.
 
     A table on a cycle, or below one, can be given no wave.
@@ -86,108 +55,71 @@ def load_waves(
     links = _links(nodes, constraints)
     parents = links.groupBy(NODE).agg(F.count("*").alias("parent_count"))
 
-    # A path says that its node comes at least `steps` waves after its parent or, once that parent
-    # is settled and has become null, after the start.
-    paths = links.withColumn("steps", F.lit(1).cast("bigint"))
-    waves = []
-    while paths is not None:
-        small, paths = _split_by_size(paths, links_per_task)
-        waves.append(_waves_of_small_sources(small))
-        if paths is not None:
-            settled, paths = _shorten_paths(paths)
-            waves.append(settled)
-            if settled.isEmpty():
-                break
-
-    found = nodes.join(parents, NODE, "left").join(reduce(DataFrame.union, waves), NODE, "left")
+    # A path says that its node comes at least `steps` waves after its parent, or after the start if
+    # the parent is null. A node is settled when only its path to the start is left.
+    roots = links.select(PARENT).distinct().toDF(*NODE).join(parents, NODE, "left_anti")
+    paths = links.selectExpr(*NODE, "parent", "1L AS steps").union(roots.selectExpr("*", "NULL", "0"))
+    paths, waiting = _counted(paths)
+    while waiting:
+        before, (paths, waiting) = waiting, _counted(_skip_parents(paths))
+        if waiting == before:
+            # Each pass settles a node unless all that wait lie on a cycle or below one.
+            break
+
+    waves = paths.where("parent IS NULL AND paths = 1").select(*NODE, "steps")
+    found = nodes.join(parents, NODE, "left").join(waves, NODE, "left")
     return found.select(
         *TABLE_ID,
         F.coalesce("parent_count", F.lit(0)).alias("parent_count"),
-        F.when(F.isnull("parent_count"), 0).otherwise(F.col("wave").cast("int")).alias("wave"),
+        F.when(F.isnull("parent_count"), 0).otherwise(F.col("steps").cast("int")).alias("wave"),
     )
 
 
-def _shorten_paths(paths: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """One pass: the nodes whose wave is now known, and the paths of the others.
+def _counted(paths: DataFrame) -> tuple[DataFrame, int]:
+    """The paths, written with their node's number of `paths`, and how many nodes are unsettled."""
+    paths, seen = materialize(paths, "paths"), Observation()
+    sizes = paths.groupBy(NODE).agg(F.count("*").alias("paths"), F.count("parent").alias("open"))
+    sizes = materialize(sizes.observe(seen, F.expr("count_if(open > 0) AS waiting")), "sizes")
+    return join_lookup(paths, sizes.drop("open"), NODE, ["parent"]), seen.get["waiting"]
 
-    A path to a parent that has at most one parent itself is extended past it, so chains halve in
-    each pass and the number of paths never grows. Only nodes behind a cycle can fail to settle.
-    """
-    onward = paths.groupBy(NODE).agg(
-        F.count("parent").alias("branches"),
-        F.max("parent").alias("next_parent"),
-        F.max(F.when(F.isnotnull("parent"), F.col("steps"))).alias("next_steps"),
-        F.max("steps").alias("least_wave"),
-    )
-    onward = onward.withColumnRenamed("node", "parent")
-    extended = join_lookup(paths, onward, PARENT, ["node"], "left").selectExpr(
-        *NODE,
-        """inline(array(
-            IF(branches > 1,
-               named_struct('parent', parent, 'steps', steps),
-               named_struct('parent', next_parent, 'steps', steps + coalesce(next_steps, 0))),
-            named_struct('parent', NULL, 'steps', steps + coalesce(least_wave, 0))
-        ))""",
-    )
-    longest = F.least(F.max("steps"), F.lit(_ENDLESS)).alias("steps")
-    paths = materialize(extended.groupBy(*NODE, "parent").agg(longest), "paths")
-    progress = paths.groupBy(NODE).agg(
-        F.max("steps").alias("wave"), F.count("parent").alias("open")
-    )
-    settled = materialize(progress.where("open = 0").drop("open"), "waves")
 
-    unsettled = paths.join(settled, NODE, "left_anti")
-    ends = settled.withColumnRenamed("node", "parent")
-    return settled, join_lookup(unsettled, ends, PARENT, ["node"], "left").selectExpr(
-        *NODE, "IF(wave IS NULL, parent, NULL) AS parent", "steps + coalesce(wave, 0) AS steps"
+def _skip_parents(paths: DataFrame) -> DataFrame:
+    """One pass: a path to a parent is replaced by that parent's own paths, if they are few enough.
+
+    Chains and narrow ladders thereby halve in each pass. Past a parent with a single path, such as
+    a settled one, every path goes on.
+    """
+    own_paths = F.collect_list(F.struct("parent", "steps")).alias("onward")
+    onward = paths.where(F.col("paths") <= MOST_PATHS**0.5).groupBy(NODE).agg(own_paths)
+    ways = F.size("onward")
+    skips = F.when((ways == 1) | (ways * F.col("paths") <= MOST_PATHS), F.col("onward"))
+    extended = (
+        join_lookup(paths, onward.withColumnRenamed("node", "parent"), PARENT, ["node"], "left")
+        .withColumn("next", F.explode_outer(skips))
+        .withColumn("parent", F.expr("IF(next IS NULL, parent, next.parent)"))
     )
+    longest = F.max(F.col("steps") + F.coalesce("next.steps", F.lit(0)))
+    return extended.groupBy(*NODE, "parent").agg(F.least(longest, F.lit(_ENDLESS)).alias("steps"))
 
 
-def _waves_of_small_sources(paths: DataFrame) -> DataFrame:
-    def solve(source_paths: pd.DataFrame) -> dict[str, int]:
-        wave, waiting, children = Counter(), Counter(), defaultdict(list)
-        for node, parent, steps in zip(*(source_paths[c] for c in ("node", "parent", "steps"))):
-            wave[node] = max(wave[node], steps)
-            if pd.notna(parent):
-                waiting[node] += 1
-                children[parent].append((node, steps))
-        ready = [parent for parent in children if not waiting[parent]]
-        while ready:
-            parent = ready.pop()
-            for node, steps in children[parent]:
-                wave[node] = max(wave[node], wave[parent] + steps)
-                waiting[node] -= 1
-                if not waiting[node]:
-                    ready.append(node)
-        return {node: number for node, number in wave.items() if not waiting[node]}
-
-    return _finish(paths, solve, "wave bigint")
-
-
-def consistency_groups(
-    tables: DataFrame, constraints: DataFrame, links_per_task: int = LINKS_PER_TASK
-) -> DataFrame:
+def consistency_groups(tables: DataFrame, constraints: DataFrame) -> DataFrame:
     """Each table's group of tables connected by foreign keys, named by its smallest member."""
     nodes = _nodes(tables)
-    links = _links(nodes, constraints)
-
-    # Each pass renames nodes; following the renamings in order leads every table to its group.
-    renamings = []
-    for seed in count():
-        small, links = _split_by_size(links, links_per_task)
-        renamed = _groups_of_small_sources(small)
-        if links is not None:
-            merged, links = _merge_neighbours(links, seed)
-            renamed = renamed.union(merged)
-        renamings.append(renamed)
-        if links is None:
-            break
-
-    members = nodes
-    for renamed in renamings:
-        members = join_lookup(members, renamed, NODE, TABLE_ID, "left")
-        members = members.select(*TABLE_ID, F.coalesce("merged_into", "node").alias("node"))
-        members = materialize(members, "members")
+    links, renamings = _links(nodes, constraints), []
+    while not renamings or not links.isEmpty():
+        merged, links = _merge_neighbours(links, seed=len(renamings))
+        renamings.append(merged)
+
+    # The renamings shrink from pass to pass, so they are composed from the last to the first.
+    final = renamings.pop()
+    for earlier in reversed(renamings):
+        step = ["source_alias", "merged_into"]
+        composed = join_lookup(earlier, final.toDF(*step, "at_last"), step, ["node"], "left")
+        final = composed.select(*NODE, F.coalesce("at_last", "merged_into").alias("merged_into"))
+        final = materialize(final, "renamed")
+    members = nodes.join(final, NODE, "left")
+    members = members.select(*TABLE_ID, F.coalesce("merged_into", "node").alias("node"))
+    members = materialize(members, "members")
 
     groups = members.groupBy(NODE).agg(
         F.min(F.struct("source_schema", "source_table")).alias("smallest"),
