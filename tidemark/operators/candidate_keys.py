@@ -1,19 +1,16 @@
 """Search a keyless table for column sets that identify its rows.
 
-Two equal rows prove that a column set is no key, and most sets have many such pairs. The search
-looks for them where that is cheapest first: among the rows of each task, without any shuffle, and
-then among a small share of the values. Only the sets that survive are grouped over all rows, so
+Two equal rows prove that a column set is no key, and most sets have many such pairs. One scan
+therefore sketches each set by its values with the lowest hashes, which finds nearly all of those
+sets with a tiny shuffle. The others are then grouped over all rows, in one scan per set size, so
 every key that is reported holds for the whole table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from functools import reduce
-from itertools import batched, combinations
+from collections.abc import Sequence
+from itertools import combinations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,86 +18,58 @@ from tidemark.functions.names import all_quoted
 from tidemark.functions.types import NESTED_TYPES
 from tidemark.session import local_frame
 
-# A task compares this many Arrow batches at a time: about a million rows by default.
-BATCHES_PER_CHUNK = 100
-GLANCE_ROWS = 4_096
+# A sketch of so many values all but certainly exposes a set in which one row in a thousand repeats.
+SKETCH_VALUES = 8_192
 
-# Above this many rows, a share of the values is tried before all of them are.
-LARGE_TABLE_ROWS = 2_000_000
-TRIAL_SHARE = 1 / 64
-
-Candidate = tuple[str, ...]
+# A column set, as the places of its columns.
+Candidate = tuple[int, ...]
 
 
 def minimal_keys(
-    rows: DataFrame, max_size: int = 3, large_table_rows: int = LARGE_TABLE_ROWS
+    rows: DataFrame, max_size: int = 3, sketch_values: int = SKETCH_VALUES
 ) -> DataFrame:
     """The `key_columns` of each null-free, unique set of flat columns that holds no smaller one."""
     flat = [field.name for field in rows.schema if not isinstance(field.dataType, NESTED_TYPES)]
     total, *counts = rows.agg(F.count("*"), *map(F.count, all_quoted(flat))).first()
     filled = [name for name, count in zip(flat, counts) if count == total]
-    sizes = range(1, max_size + 1)
-    candidates = [names for size in sizes for names in combinations(filled, size)]
-    if candidates:
-        candidates = _unique_in_each_task(rows.select(all_quoted(filled)), candidates)
+    places, sizes = range(len(filled)), range(1, max_size + 1)
+    values = rows.select(all_quoted(filled)).toDF(*(f"column_{place}" for place in places))
 
+    candidates = [chosen for size in sizes for chosen in combinations(places, size)]
+    candidates = _unique(values, candidates, sketch_values / (total + sketch_values))
     keys: list[Candidate] = []
     for size in sizes:
-        level = [
-            names
-            for names in candidates
-            if len(names) == size and not any(set(key) < set(names) for key in keys)
-        ]
-        if total > large_table_rows:
-            level = _unique(rows, level, TRIAL_SHARE)
-        keys += _unique(rows, level)
-    return local_frame(rows.sparkSession, ((key,) for key in keys), "key_columns array<string>")
-
-
-def _unique_in_each_task(rows: DataFrame, candidates: Sequence[Candidate]) -> list[Candidate]:
-    """The candidates on which no two rows that are read together agree."""
-    column_names = rows.columns
-
-    def encode(values: pa.ChunkedArray) -> np.ndarray:
-        return values.dictionary_encode().combine_chunks().indices.to_numpy().astype(np.int64)
+        level = [c for c in candidates if len(c) == size and not any(set(k) < set(c) for k in keys)]
+        keys += _unique(values, level, 1)
+    named = (([filled[place] for place in key],) for key in keys)
+    return local_frame(rows.sparkSession, named, "key_columns array<string>")
 
-    def repeats(codes: list[np.ndarray]) -> bool:
-        combined = codes[0]
-        for more in codes[1:]:
-            if int(combined.max()) * len(more) >= 2**62:
-                combined = np.unique(combined, return_inverse=True)[1]
-            combined = combined * (more.max() + 1) + more
-        return bool((np.diff(np.sort(combined)) == 0).any())
 
-    def refute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        refuted = set()
-        for chunk in map(pa.Table.from_batches, batched(batches, BATCHES_PER_CHUNK)):
-            codes = dict(zip(column_names, map(encode, chunk.columns)))
-            for length in (GLANCE_ROWS, len(chunk)):
-                refuted |= {
-                    number
-                    for number, names in enumerate(candidates)
-                    if number not in refuted and repeats([codes[name][:length] for name in names])
-                }
-        yield pa.record_batch({"number": pa.array(refuted, pa.int32())})
+def _unique(rows: DataFrame, candidates: Sequence[Candidate], share: float) -> list[Candidate]:
+    """The candidates that repeat none of the `share` of their values with the lowest hashes.
 
-    # `mapInArrow` cannot take columns whose names hold dots.
-    plain = rows.toDF(*(f"column_{place}" for place in range(len(column_names))))
-    return _without(candidates, plain.mapInArrow(refute, "number int"))
-
-
-def _unique(rows: DataFrame, candidates: Sequence[Candidate], share: float = 1) -> list[Candidate]:
-    """The candidates that repeat no value; or none in a `share` of the values, chosen by hash."""
+    These are grouping sets, but each row is first paired with only the sets that keep it.
+    """
     if not candidates:
         return []
-    repeated = []
-    for number, names in enumerate(map(all_quoted, candidates)):
-        part = rows if share == 1 else rows.where(F.xxhash64(*names) < int(2**64 * share) - 2**63)
-        groups = part.groupBy(names).agg(F.count("*").alias("_etl_rows"))
-        repeated.append(groups.where("_etl_rows > 1").selectExpr(f"{number} AS number"))
-    return _without(candidates, reduce(DataFrame.union, repeated))
-
-
-def _without(candidates: Sequence[Candidate], refuted: DataFrame) -> list[Candidate]:
-    numbers = {number for (number,) in refuted.distinct().collect()}
-    return [names for number, names in enumerate(candidates) if number not in numbers]
+    width, columns = max(map(len, candidates)), rows.columns
+    # Short sets are padded with a place whose hash is zero.
+    padded = ((*places, *[len(columns)] * width)[:width] for places in candidates)
+    listed = ", ".join(f"struct{(number, *places)}" for number, places in enumerate(padded))
+    members = [f"member_{place}" for place in range(width)]
+    hashes = ", ".join(f"xxhash64({place}, {name})" for place, name in enumerate(columns))
+    set_hash = " ^ ".join(f"hashes[{member}]" for member in members)
+    own_values = (
+        f"IF({place} IN ({', '.join(members)}), {name}, NULL) AS {name}"
+        for place, name in enumerate(columns)
+    )
+    groups = (
+        rows.selectExpr("*", f"array({hashes}, 0L) AS hashes")
+        .selectExpr("*", f"inline(array({listed})) AS (number, {', '.join(members)})")
+        .where(f"shiftrightunsigned({set_hash}, 11) < {int(share * 2**53)}")
+        .selectExpr("number", *own_values)
+        .groupBy("number", *columns)
+        .count()
+    )
+    refuted = {number for (number,) in groups.where("count > 1").select("number").distinct().collect()}
+    return [places for number, places in enumerate(candidates) if number not in refuted]
