@@ -146,7 +146,7 @@ def test_anomalies_are_judged_against_each_tables_own_day(run_log):
 
     found = volume_anomalies(run_log(attempts)).orderBy("source_table", "hour_start").collect()
     hours = [(row.hour_start - LAST_DAY) // timedelta(hours=1) for row in found]
-    assert [attempts[row.id]["hour"] for row in found[1:]] == hours[1:]
+    assert [attempts[row.id]["hour"] for row in found[1:-1]] == hours[1:-1]
     assert [(row.source_table, row.anomaly, hour) for row, hour in zip(found, hours)] == [
         ("abandoned", "silent", 60),
         *(("long_stalled", "silent", hour) for hour in range(20, 72)),
@@ -155,9 +155,35 @@ def test_anomalies_are_judged_against_each_tables_own_day(run_log):
         ("spiking", "spike", 51),
         *(("stalled", "silent", hour) for hour in range(68, 72)),
         ("t", "empty_refresh", 7),
+        ("young", "silent", 6),
     ]
 
 
+@pytest.mark.parametrize(("mode", "kind"), [("incremental", "silent"), ("full_refresh", "empty_refresh")])
+def test_a_table_that_dies_after_seven_loads_is_flagged(run_log, mode, kind):
+    attempts = [{"mode": mode, "hour": hour, "rows": 50_000 * (hour < 7)} for hour in range(48)]
+    found = volume_anomalies(run_log(attempts))
+    expected = [(hour, kind, 50_000, 7) for hour in range(7, 48)]
+    assert values(found, "id", "anomaly", "expected_rows", "history_hours") == expected
+
+
+def test_empty_refreshes_are_found_in_a_log_of_two_days(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    _, loads = run_sql(
+        """SELECT id, mode, rows_loaded, median(rows_loaded) OVER (
+               PARTITION BY source_alias, source_schema, source_table, mode)
+           FROM sync_runs WHERE status = 'ok' AND rows_loaded IS NOT NULL""",
+        folder,
+    )
+    emptied = {n for n, mode, rows, usual in loads if mode == "full_refresh" and rows == 0 < usual}
+    jumped = {n for n, _, rows, usual in loads if rows > 20 * usual + 1000}
+    found = values(reporting.load_volume_anomalies(spark, folder).dropna(), "id", "anomaly")
+    flagged = {n for n, kind in found if kind == "empty_refresh"}
+    assert len(emptied) > 50 and len(flagged & emptied) >= 0.95 * len(emptied | flagged)
+    assert len(jumped & {n for n, kind in found if kind == "spike"}) >= 0.95 * len(jumped) > 0
+    assert len(found) < 0.003 * len(loads)
+
+
 def test_errors_are_grouped_by_cause(run_log):
     # Made up for the test: messages as databases and JVMs might word them, one list per cause.
     causes = [
@@ -167,7 +193,13 @@ def test_errors_are_grouped_by_cause(run_log):
             "Job aborted\n  at Task.run\nCaused by: Connection to 10.0.0.7 refused\n  at Net.poll",
         ],
         ["permission denied for orders - copy", "permission denied for public.orders - copy"],
-        [f"password rejected for user {user}" for user in ("ann", "bob", "cy")],
+        [f"password rejected for user {user}" for user in ("ann", "bob", "cy", "di", "ed", "flo")],
+        ["java.lang.OutOfMemoryError"],
+        ["java.lang.NullPointerException"],
+        ["java.net.UnknownHostException: db1", "java.net.UnknownHostException: db2"],
+        *([f"statement failed: SQLSTATE {code}"] for code in ("23505", "40P01", *range(42601, 42607))),
+        *([f"ORA-0094{digit}: gave up after {n} s" for n in (5, 60)] for digit in (2, 3)),
+        *([f"connection was {outcome}"] for outcome in ("refused", "reset", "unauthorized")),
         ["value 'a b' is too long for \"note\"", "value '' is too long for \"title\""],
         ["cannot read the file"],
         ["cannot write the file"],

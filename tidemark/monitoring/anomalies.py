@@ -13,8 +13,6 @@ from tidemark.model import FULL_REFRESH, TABLE_ID
 from tidemark.monitoring.reports import succeeded
 from tidemark.operators.state import attempt_order
 
-# Nothing is flagged until a table has loaded in this many hours.
-LEAST_HISTORY_HOURS = 8
 HOURS_PER_BAND = 4
 
 # A spike is several times the usual volume, far outside the table's own scatter, and not tiny.
@@ -42,27 +40,36 @@ def volume_anomalies(runs: DataFrame) -> DataFrame:
       A table that is no longer attempted at all is silent too; its row has no attempt or score.
 
     Usual volumes are medians, which the anomalies themselves hardly move. `score` is the distance
-    from `expected_rows` in the table's own standard deviations, on a logarithmic scale.
+    from `expected_rows` in the table's own standard deviations, on a logarithmic scale. Every table
+    with another load to compare with is judged; `history_hours` says how many hours that rests on.
     """
     return _unusual_loads(runs).unionByName(_abandoned_tables(runs), allowMissingColumns=True)
 
 
 def _abandoned_tables(runs: DataFrame) -> DataFrame:
     """The tables that have missed several of their usual turns by the time the log ends."""
-    tables = runs.groupBy(TABLE_ID).agg(
-        F.max_by("mode", attempt_order()).alias("mode"),
-        F.min("started_at").alias("first"),
-        F.max("started_at").alias("last"),
-        F.count("*").alias("attempts"),
-        F.percentile_approx(F.when(succeeded(), F.col("rows_loaded")), 0.5).alias("expected_rows"),
+    hours = runs.groupBy(*TABLE_ID, hour_start(F.col("started_at"))).agg(
+        F.max(attempt_order().withField("mode", F.col("mode"))).alias("latest"),
+        F.max(F.when(succeeded(), F.col("rows_loaded"))).alias("rows"),
+    )
+    tables = hours.groupBy(TABLE_ID).agg(
+        F.max("latest")["mode"].alias("mode"),
+        F.min("latest.started_at").alias("first"),
+        F.max("latest.started_at").alias("last"),
+        F.count("*").alias("history_hours"),
+        F.percentile_approx("rows", 0.5).alias("expected_rows"),
     )
     active = minutes_between(F.col("first"), F.col("last"))
-    usual_pause = F.greatest(active / F.col("attempts"), F.lit(60))
+    usual_pause = F.greatest(F.try_divide(active, F.col("history_hours") - 1), F.lit(60))
     quiet = minutes_between(F.col("last"), runs.agg(F.max("started_at")).scalar())
-    overdue = (active >= 60 * LEAST_HISTORY_HOURS) & (quiet > (SILENT_LOADS + 1) * usual_pause)
+    overdue = (F.col("history_hours") > 1) & (quiet > (SILENT_LOADS + 1) * usual_pause)
     first_missed = hour_start(F.col("last")) + F.lit(timedelta(hours=1))
     return tables.where(overdue).select(
-        *SERIES, first_missed.alias("hour_start"), F.lit("silent").alias("anomaly"), "expected_rows"
+        *SERIES,
+        first_missed.alias("hour_start"),
+        F.lit("silent").alias("anomaly"),
+        "expected_rows",
+        "history_hours",
     )
 
 
@@ -76,57 +83,72 @@ def _unusual_loads(runs: DataFrame) -> DataFrame:
         .withColumn("rows", F.col("largest.rows_loaded"))
     )
     score = (F.log1p("rows_loaded") - F.log1p("expected_rows")) / F.col("scatter")
+    figures = ["rows_loaded", "expected_rows", "score", "history_hours"]
     return (
         _with_lulls(_with_scatter(_with_usual_volumes(hours)))
-        .where(F.col("history") >= LEAST_HISTORY_HOURS)
-        .select(*SERIES, "hour_start", "scatter", F.inline(_findings()))
+        .select(*SERIES, "hour_start", "scatter", "history_hours", F.inline(_findings()))
         .where(F.isnotnull("anomaly"))
         .withColumn("score", score)
-        .select("id", *SERIES, "hour_start", "anomaly", "rows_loaded", "expected_rows", "score")
+        .select("id", *SERIES, "hour_start", "anomaly", *figures)
     )
 
 
 def _with_usual_volumes(hours: DataFrame) -> DataFrame:
     """Add `usual_low` and `usual_high`, the volumes that are normal at each row's time of day.
 
-    One is the median of the same clock hour on all days, which knows about daily batches. The
+    One is the median of the same clock hour on other days, which knows about daily batches. The
     other is that of the surrounding hours, which is steadier while the history is short. The hours
     since the table last loaded anything are no `baseline`: a silence must not become its normal.
     """
-    active_hour = F.when(F.col("rows") > 0, F.col("hour_start"))
-    last_active = F.max(active_hour).over(Window.partitionBy(SERIES))
+    table, rows = Window.partitionBy(SERIES), F.col("rows")
+    last_active = F.max(F.when(rows > 0, F.col("hour_start"))).over(table)
     hours = hours.withColumns(
         {
-            "baseline": F.when(F.col("hour_start") <= last_active, F.col("rows")),
+            "baseline": F.when(F.col("hour_start") <= last_active, rows),
+            "when_filled": F.percentile_approx(F.when(rows > 0, rows), 0.5).over(table),
             "clock_hour": F.hour("hour_start"),
             "band": F.floor(F.hour("hour_start") / HOURS_PER_BAND),
         }
     )
-
-    def median(least_hours: int, *within: str) -> Column:
-        window = Window.partitionBy(*SERIES, *within)
-        lower_median = F.percentile_approx("baseline", 0.5).over(window)
-        return F.when(F.count("baseline").over(window) >= least_hours, lower_median)
-
-    medians = {
-        "around": F.coalesce(median(3, "band"), median(1)),
-        "same_hour": median(2, "clock_hour"),
-    }
-    return hours.withColumns(medians).withColumns(
-        {"usual_low": F.least(*medians), "usual_high": F.greatest(*medians)}
+    hours = _with_median_of_others(hours, "overall", 1)
+    hours = _with_median_of_others(hours, "nearby", 3, "band")
+    hours = _with_median_of_others(hours, "same_hour", 1, "clock_hour")
+    return hours.withColumn("around", F.coalesce("nearby", "overall")).withColumns(
+        {"usual_low": F.least("around", "same_hour"), "usual_high": F.greatest("around", "same_hour")}
     )
 
 
+def _with_median_of_others(hours: DataFrame, name: str, least: int, *within: str) -> DataFrame:
+    """Add the lower median of the table's other baseline hours, if there are at `least` so many.
+
+    Were the judged hour among them, it would be its own normal in a short history.
+    """
+    group, baseline = Window.partitionBy(*SERIES, *within), F.col("baseline")
+    own_rank = F.when(baseline.isNotNull(), F.row_number().over(group.orderBy(baseline.desc())))
+    others = F.count(baseline).over(group) - baseline.isNotNull().cast("int")
+    rank, middle = F.col("rank"), F.floor(F.col("others") / 2) + 1
+    wanted = middle + F.coalesce((rank <= middle).cast("int"), F.lit(0))
+    # Only the values at the few central ranks can be asked for.
+    central = F.when(F.abs(rank - middle) <= 1, F.struct(rank.cast("long"), baseline))
+    by_rank = F.map_from_entries(F.collect_list(central).over(group))
+    ranked = hours.withColumns({"rank": own_rank, "others": others})
+    return ranked.withColumn(name, F.when(F.col("others") >= least, by_rank[wanted]))
+
+
 def _with_scatter(hours: DataFrame) -> DataFrame:
-    """Add each hour's `excess` over the usual, and its table's `scatter` and hours of `history`."""
-    table = Window.partitionBy(SERIES)
-    excess = F.log1p("rows") - F.log1p("usual_high")
-    deviation = F.median(F.abs(F.log1p("baseline") - F.log1p("around"))).over(table)
+    """Add each hour's `excess` over the usual, and its table's `scatter` and `history_hours`.
+
+    `mostly_filled` says that at least half of the other baseline hours had rows.
+    """
+    table, baseline = Window.partitionBy(SERIES), F.col("baseline")
+    deviation = F.median(F.abs(F.log1p(baseline) - F.log1p("around"))).over(table)
+    vote = F.when(baseline > 0, 1).when(baseline == 0, -1).otherwise(0)
     return hours.withColumns(
         {
-            "excess": excess,
+            "excess": F.log1p("rows") - F.log1p("usual_high"),
             "scatter": F.greatest(deviation * _MAD_SCALE, F.lit(_LEAST_SCATTER)),
-            "history": F.count("baseline").over(table),
+            "history_hours": F.count(baseline).over(table) - F.abs(vote),
+            "mostly_filled": F.sum(vote).over(table) - vote >= 0,
         }
     )
 
@@ -154,7 +176,8 @@ def _findings() -> Column:
         )
 
     refresh, rows_due = F.col("mode") == FULL_REFRESH, F.col("usual_low") > 0
-    emptied = refresh & rows_due & (F.col("smallest.rows_loaded") == 0)
+    has_rows = F.col("mostly_filled") & (F.col("when_filled") > 0)
+    emptied = refresh & has_rows & (F.col("smallest.rows_loaded") == 0)
     silent = ~refresh & rows_due & F.col("in_long_lull")
     spike = (
         (F.col("excess") >= math.log(SPIKE_FACTOR))
@@ -163,6 +186,6 @@ def _findings() -> Column:
     )
     return F.array(
         finding("spike", spike, "largest", "usual_high"),
-        finding("empty_refresh", emptied, "smallest", "usual_low"),
+        finding("empty_refresh", emptied, "smallest", "when_filled"),
         finding("silent", silent, "largest", "usual_low"),
     )

@@ -14,14 +14,23 @@ WILDCARD = "<*>"
 NO_MESSAGE = "(no message)"
 
 # Messages that differ in one word only are one cause once this many different words were seen.
-# Two are not enough: they may well be opposites, like "read" and "write".
-VARIANTS_OF_A_PARAMETER = 3
+# A few are not enough: they may well be outcomes, like "refused", "reset" and "unauthorized".
+VARIANTS_OF_A_PARAMETER = 6
 
 # What a stack trace adds to a message: indented frames, a heading, and the errors that wrap it.
 _TRACE = r"(?s:\A.*\nCaused by:)|\n[ \t]+[^\n]*|Traceback \(most recent call last\):"
 
 # Parameters: quoted values, and words with a digit or with the punctuation of a name, host or path.
-_PARAMETER = r"""(?U)(?<!\w)(['"`]).*?\1|(?<!\S)(?=\S*?(?:\d|\w[._/@=:]+\w))\S+"""
+# Exception classes and error codes look like such words, but they are what tells causes apart.
+_CLASS_OR_CODE = r"(?:[\w$]+\.)*[A-Z][\w$]*(?:Error|Exception|Failure|Fault)\b|[A-Z]{2,}-?\d{3,}\b"
+_CODE_LABEL = r"(?i:(?:code|errno|error|sqlstate|status)[:=]?)"
+_PARAMETER = (
+    r"""(?U)(?<!\w)(['"`]).*?\1|(?<!\S)"""
+    rf"(?!{_CLASS_OR_CODE}|\W?{_CODE_LABEL}\W?\d|(?<={_CODE_LABEL} )[0-9A-Z]+\W*(?!\S))"
+    r"(?=\S*?(?:\d|\w[._/@=:]+\w))\S+"
+)
+# What is left of such a class or code in a template.
+_TELLING_WORD = r"\d|\w\.\w|\w(?:error|exception)\b"
 
 
 def error_digest(runs: DataFrame) -> DataFrame:
@@ -51,6 +60,7 @@ def error_causes(runs: DataFrame) -> DataFrame:
 
     Stack traces are dropped, and the table's name, hosts, numbers and quoted values are masked.
     Plain words that turn out to vary, such as user names, are then learned from the log itself.
+    Exception classes and error codes are never masked.
     """
     failures = runs.where(failed()).withColumn("template", _template())
     failures = materialize(failures.select("id", *TABLE_ID, "started_at", "template"), "failures")
@@ -73,8 +83,8 @@ def _template() -> Column:
     text = F.concat(F.lit(" "), F.regexp_replace(text, r"\s+", " "), F.lit(" "))
     qualified = F.concat_ws(".", "source_schema", "source_table")
     bare = F.concat(F.lit(" "), "source_table", F.lit(" "))
-    text = F.replace(F.replace(text, qualified, F.lit("0")), bare, F.lit(" 0 "))
-    text = F.regexp_replace(F.lower(text), _PARAMETER, WILDCARD)
+    text = F.replace(F.replace(text, qualified, F.lit("t0")), bare, F.lit(" t0 "))
+    text = F.lower(F.regexp_replace(text, _PARAMETER, WILDCARD))
     text = F.trim(F.regexp_replace(text, r"<\*> (?=<\*>)", ""))
     return F.coalesce(F.nullif(text, F.lit("")), F.lit(NO_MESSAGE))
 
@@ -90,8 +100,9 @@ def _generalize(templates: DataFrame) -> DataFrame:
         templates.select("template", hashes.alias("hashes"))
         .where("size(hashes) > 2")
         .selectExpr("*", "aggregate(hashes, 0L, (whole, word) -> whole ^ word) AS whole")
-        .selectExpr("template", "whole", "posexplode(hashes) AS (place, word)")
-        .selectExpr("template", "place", "whole ^ word AS context")
+        .selectExpr("template", "whole", "posexplode(split(template, ' ')) AS (place, word)")
+        .where(~F.col("word").rlike(_TELLING_WORD))
+        .selectExpr("template", "place", "whole ^ xxhash64(place, word) AS context")
     )
     varying = words.groupBy("context").count().where(F.col("count") >= VARIANTS_OF_A_PARAMETER)
     parameters = (
