@@ -104,7 +104,7 @@ def find_candidate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many invoice lines commit too late for each lookback, from none up to a day."""
+    """How many invoice lines commit too late for a strict sync, and for lookbacks up to a day."""
     lines = read(spark, data_dir, "invoice_lines")
     return profile.late_commits(lines, "id", INVOICE_LINES.cursor, [0, 1, 10, 60, 360, 1440])
 

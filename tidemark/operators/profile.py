@@ -100,14 +100,16 @@ def late_commits(
     """Per lookback, the `rows_at_risk` of being missed, and their `share` of rows with a cursor.
 
     A row is at risk if one committed before it has a cursor that is ahead by more than the
-    lookback: a run between the two would have moved the mark out of its reach.
+    lookback: a run between the two would have moved the mark out of its reach. The row with a null
+    lookback is for the strict sync, which also loses the rows that tie with an earlier one.
     """
     timed = rows.select(quoted(commit_order), quoted(cursor)).dropna()
     delay = F.col("_etl_mark") - column(cursor)
-    late = {minutes: delay > F.lit(timedelta(minutes=minutes)) for minutes in lookback_minutes}
+    late = {None: delay >= F.lit(timedelta(0))}
+    late |= {minutes: delay > F.lit(timedelta(minutes=minutes)) for minutes in lookback_minutes}
     figures = (
         F.struct(
-            F.lit(minutes).alias("lookback_minutes"),
+            F.lit(minutes).cast("int").alias("lookback_minutes"),
             F.count_if(is_late).alias("rows_at_risk"),
             F.try_divide(F.count_if(is_late), F.count("*")).alias("share"),
         )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.names import all_quoted, column, quoted
-from tidemark.functions.types import to_json_text
+from tidemark.functions.types import cast_if_fits, to_json_text
 from tidemark.model import AUDIT_COLUMNS
 from tidemark.operators.conform import column_type, types_by_name
 from tidemark.operators.extract import mark_literal
@@ -17,8 +18,8 @@ from tidemark.operators.skew import join_lookup
 
 MISSING, EXTRA, CHANGED, SAME = "missing", "extra", "changed", "same"
 
-# With this many sampled keys, a share is off by 0.02 or more with a probability below 1e-16.
-DRIFT_SAMPLE_KEYS = 50_000
+# The accepted chance that a drift estimate misses its tolerance.
+DRIFT_RISK = 1e-8
 
 
 def shared_columns(source: DataFrame, copy: DataFrame, key: Sequence[str]) -> list[str]:
@@ -97,20 +98,21 @@ def missed_changes(
 
 
 def estimate_drift(
-    source: DataFrame, copy: DataFrame, key: Sequence[str], sample_keys: int = DRIFT_SAMPLE_KEYS
+    source: DataFrame, copy: DataFrame, key: Sequence[str], tolerance: float = 0.02
 ) -> DataFrame:
     """The estimated share of keys that are missing, extra, changed and the same.
 
     Both sides keep the keys with the smallest hashes. They thereby sample the same keys without
-    being joined first, and only the sample is shuffled, however large the tables are.
+    being joined first, and only the sample is shuffled, however large the tables are. Its size is
+    what Hoeffding's inequality asks for to get every share within `tolerance`.
     """
+    kinds = [MISSING, EXTRA, CHANGED, SAME]
+    sample_keys = math.log(2 * len(kinds) / DRIFT_RISK) / (2 * tolerance**2)
     sizes = source.groupBy().count().union(copy.groupBy().count())
     largest = max(size for (size,) in sizes.collect())
-    if largest > sample_keys:
-        sampled = F.xxhash64(*all_quoted(key)) < 2**64 * sample_keys // largest - 2**63
-        source, copy = source.where(sampled), copy.where(sampled)
-    kinds = [MISSING, EXTRA, CHANGED, SAME]
-    shares = _pair_rows(source, copy, key, "full").agg(
+    lot = F.shiftrightunsigned(F.xxhash64(*(column(name).cast("string") for name in key)), 11) / 2**53
+    sampled = lot * largest < sample_keys
+    shares = _pair_rows(source.where(sampled), copy.where(sampled), key, "full").agg(
         *(F.avg((F.col("difference") == kind).cast("int")).alias(kind) for kind in kinds)
     )
     return shares.fillna(0.0).unpivot([], kinds, "kind", "share_estimate")
@@ -139,16 +141,23 @@ def compare_key_ranges(source: DataFrame, copy: DataFrame, key: str, bits: int)
     """Per range of `2**bits` values of an integer key: both sides' rows, and whether it `agrees`.
 
     Each task sums its rows' checksums by range, so no row is shuffled. That locates drift at a
-    fraction of the cost of `differences`, which can then be run on the guilty ranges alone.
+    fraction of the cost of `differences`, which can then be run on the guilty ranges alone. The
+    source's values are summed in the types in which the copy keeps them.
     """
-    compared = all_quoted([key, *shared_columns(source, copy, [key])])
+    compared = [key, *shared_columns(source, copy, [key])]
     range_start = F.shiftleft(F.shiftright(column(key).cast("bigint"), bits), bits)
-    # JSON names its fields, so a value that has moved to another column changes the checksum.
-    checksum = F.xxhash64(to_json_text(F.struct(*compared))).cast("decimal(19,0)")
-    sides = (
-        rows.select(range_start.alias("range_start"), checksum.alias("checksum"))
-        for rows in (source, copy)
-    )
+
+    def checksums(rows: DataFrame) -> DataFrame:
+        values = []
+        for name in compared:
+            value, own, stored = column(name), column_type(rows, name), column_type(copy, name)
+            same = own.simpleString() == stored.simpleString()
+            values.append((value if same else cast_if_fits(value, own, stored)).alias(name))
+        # JSON names its fields, so a value that has moved to another column changes the checksum.
+        checksum = F.xxhash64(to_json_text(F.struct(*values))).cast("decimal(19,0)")
+        return rows.select(range_start.alias("range_start"), checksum.alias("checksum"))
+
+    sides = checksums(source), checksums(copy)
     return compare_totals(*sides, "range_start", "checksum").drop("source_total", "copy_total")
 
 

@@ -13,6 +13,7 @@ from tidemark.session import fits_broadcast, materialize
 # A frequent-items sketch of this size is off by less than 0.05% of the rows.
 SKETCH_ITEMS = 6_000
 MOST_SALTS = 1_000
+MOST_PARTIAL_SKETCHES = 16_384
 
 _RANGE, _PLACE = "_etl_range", "_etl_place"
 
@@ -20,10 +21,9 @@ _RANGE, _PLACE = "_etl_range", "_etl_place"
 def sketch(rows: DataFrame, *aggregates: Column) -> DataFrame:
     """Aggregate a whole table with sketches.
 
-    One task has to merge the partial sketches, so their number is tied to the cluster's size and
-    not to the table's.
+    One task has to merge the partial sketches, so their number does not grow with the table.
     """
-    return rows.coalesce(4 * rows.sparkSession.sparkContext.defaultParallelism).agg(*aggregates)
+    return rows.coalesce(MOST_PARTIAL_SKETCHES).agg(*aggregates)
 
 
 def most_frequent(value: Column, count: int) -> Column:
@@ -87,7 +87,7 @@ def number_rows(
 
 
 def with_running_max(rows: DataFrame, order: str, value: str, name: str) -> DataFrame:
-    """Add the greatest `value` so far in the order of a unique column, over the whole table.
+    """Add the greatest `value` of all earlier rows, in the order of a unique column.
 
     Each range of rows has its own running maximum, which starts from that of the ranges before it.
     """
@@ -96,7 +96,8 @@ def with_running_max(rows: DataFrame, order: str, value: str, name: str) -> Data
     # This window sees one row per shuffle partition.
     earlier = Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
     starts = peaks.withColumn(name, F.max(name).over(earlier))
-    in_range = F.max(quoted(value)).over(Window.partitionBy(_RANGE).orderBy(quoted(order)))
+    own_range = Window.partitionBy(_RANGE).orderBy(quoted(order))
+    in_range = F.max(quoted(value)).over(own_range.rowsBetween(Window.unboundedPreceding, -1))
     so_far = F.greatest(name, in_range).alias(name)
     return placed.join(starts, _RANGE, "left").select(*all_quoted(rows.columns), so_far)
 
