@@ -127,12 +127,9 @@ def keep_languages(
     """
     if not model.languages:
         return docs.where(_has_letter())
-    wanted = list(model.languages if languages is None else languages)
-
-    def passes(verdict: Column) -> Column:
-        return verdict["lang_pred"].isin(wanted) & (verdict["score"] >= least_score)
-
-    return docs.where(_has_letter()).where(F.exists(F.array(_verdict(model)), passes))
+    wanted = F.col("lang_pred").isin(list(model.languages if languages is None else languages))
+    judged = docs.select(F.struct("*").alias("row"), F.inline(F.array(_verdict(model))))
+    return judged.where(wanted & (F.col("score") >= least_score)).select("row.*")
 
 
 def _has_letter() -> Column:
