@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-import random
 from datetime import datetime, timedelta
 from functools import partial
 
 import pytest
 
 from tests.support import values
-from tidemark import ParquetStore, Run, TableId, TablePlan, sync_table
+from tidemark import ParquetStore, TableId, TablePlan, sync_table
+from tidemark.errors import UnsafeKeyError
 from tidemark.operators.state import RUN_LOG_SCHEMA
 from tidemark.store import Ledger, ParquetTable
+from tidemark.streaming.batches import file_stream
 from tidemark.streaming.extracts import stream_into_copy, stream_into_landing
 from tidemark.streaming.run_log import stream_into_incidents, stream_into_state
-from tidemark.sync.backlog import sync_backlog
+from tidemark.sync.backlog import sync_backlog, sync_each_extract
 from tidemark.sync.chunks import load_in_chunks
 
 ORDERS = TablePlan(TableId("shop", "sales", "orders"), key=["id"], cursor="version")
@@ -26,25 +27,46 @@ def at(minutes: int) -> datetime:
     return datetime(2025, 3, 1) + timedelta(minutes=minutes)
 
 
-def test_a_backlog_ends_like_its_runs_one_by_one(spark, frame, tmp_path):
-    chance = random.Random(2)
-    extracts = [
-        [(key, f"hour {hour}", chance.choice(versions), at(60 * hour)) for key in range(6)]
-        for hour, versions in enumerate([[None], [None, 1, 5], [2, 5], [4, 5, 6, 10]])
+def test_hourly_runs_resume_after_a_stop_and_a_backlog_ends_like_them(spark, frame, tmp_path):
+    versions = [{1: None, 2: None, 9: None}, {1: 5, 3: None}, {1: 5, 2: 2}, {2: 6, 3: 4, 4: 10}]
+    rows = [
+        (key, f"hour {hour}", version, at(60 * hour))
+        for hour, extract in enumerate(versions)
+        for key, version in extract.items()
     ]
-    stepwise, together = (ParquetStore(spark, str(tmp_path / name)) for name in "ab")
-    for rows in extracts:
-        source = frame(EXTRACTS, *rows).drop("extracted_at")
-        sync_table(stepwise, ORDERS, source, Run.at(rows[0][-1]))
-    backlog = frame(EXTRACTS, *(row for rows in extracts[::-1] for row in rows * 2))
-    sync_backlog(together, ORDERS, backlog, source_keys=backlog)
+    extracts, keys = frame(EXTRACTS, *rows[::-1], *rows), frame("id int", *zip([1, 2, 3, 4]))
+    for stop_after in (2, None):
+        stepwise = ParquetStore(spark, str(tmp_path / "stepwise"))
+        assert len(sync_each_extract(stepwise, ORDERS, extracts, keys, stop_after)) == 2
+    log = stepwise.ledger.runs().where("finished_at > started_at")
+    assert values(log, "run_id", "rows_loaded", "new_last_value", "rows_deleted") == [
+        ("scheduled__2025-03-01T00:00:00", 3, None, 0),
+        ("scheduled__2025-03-01T01:00:00", 2, "5", 0),
+        ("scheduled__2025-03-01T02:00:00", 0, None, 0),
+        ("scheduled__2025-03-01T03:00:00", 2, "10", 1),
+    ]
+
+    together = ParquetStore(spark, str(tmp_path / "together"))
+    assert sync_backlog(together, ORDERS, extracts, keys).mark == "10"
+    assert together.ledger.runs().count() == 1
+    for store in (stepwise, together):
+        copy = values(store.copy_of(ORDERS.table).read(), "id", "version", "_etl_synced_at")
+        assert copy == [(1, 5, at(60)), (2, 6, at(180)), (3, None, at(60)), (4, 10, at(180))]
+
+
+def test_a_chunked_load_reads_its_source_once_and_refuses_a_repeated_key(spark, parquet_store):
+    rows_read = spark.sparkContext.accumulator(0)
 
-    def outcome(store):
-        copy, log = store.copy_of(ORDERS.table).read(), store.ledger.runs().orderBy("id")
-        logged = log.select("started_at", "rows_loaded", "new_last_value").collect()
-        return values(copy), values(store.ledger.state()), logged
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
 
-    assert outcome(together) == outcome(stepwise)
+    rows = spark.range(4).selectExpr("id", "make_timestamp_ntz(2025, int(id) + 1, 1, 0, 0, 0) version")
+    with pytest.raises(UnsafeKeyError, match="repeat a key"):
+        load_in_chunks(parquet_store, ORDERS, rows.selectExpr("id % 3 AS id", "version"))
+    assert len(load_in_chunks(parquet_store, ORDERS, rows.mapInArrow(counting, rows.schema))) == 4
+    assert rows_read.value == 4
 
 
 def test_a_chunked_load_survives_dying_before_it_saves_its_mark(parquet_store, frame, monkeypatch):
@@ -127,6 +149,18 @@ def test_a_late_failure_joins_two_incidents(deliver):
     assert deliver(stream_into_incidents, RUN_LOG_SCHEMA, *apart).count() == 2
     joined = deliver(stream_into_incidents, RUN_LOG_SCHEMA, attempt(3, 10, "error"))
     assert values(joined) == [("a", at(0), at(20), 3)]
+    later = deliver(stream_into_incidents, RUN_LOG_SCHEMA, attempt(4, 31, "error"))
+    assert values(later) == [("a", at(0), at(20), 3), ("a", at(31), at(31), 1)]
+
+
+def test_a_backlog_of_files_comes_in_bounded_batches(spark, frame, tmp_path):
+    for key in range(3):
+        frame(EXTRACTS, (key, "a", 1, at(0))).write.mode("append").parquet(str(tmp_path / "inbox"))
+    copy = ParquetTable(spark, str(tmp_path / "copy"))
+    stream = file_stream(spark, str(tmp_path / "inbox"), EXTRACTS, batch_bytes=1)
+    query = stream_into_copy(stream, str(tmp_path / "checkpoint"), copy, ORDERS)
+    query.awaitTermination()
+    assert (query.lastProgress.batchId, copy.read().count()) == (2, 3)
 
 
 def test_a_stream_can_keep_running_and_write_to_any_store(spark, frame, store, tmp_path):

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_matches_sql, physical_plan, run_sql
-from tidemark.jobs import all_jobs, job_sql, loading, reporting, syncing
+from tidemark.jobs import all_jobs, job_sql, loading, quality, reporting, syncing
 from tidemark.jobs.__main__ import main
 
 JOBS = [job for name, job in all_jobs().items() if job_sql(name)]
@@ -80,6 +80,13 @@ def test_work_is_cut_down_before_it_is_read_or_shuffled(spark, sample_dir, job,
     assert expected in physical_plan(job(spark, sample_dir))
 
 
+def test_a_table_with_values_that_do_not_fit_is_reported(spark, awkward_dir, empty_dir, caplog):
+    quality.type_drift_check(spark, empty_dir)
+    assert "not loadable" not in caplog.text
+    quality.type_drift_check(spark, awkward_dir)
+    assert "depot.stock.products is not loadable" in caplog.text
+
+
 def test_a_job_can_be_run_from_the_command_line(spark, sample_dir, tmp_path):
     main(["broken_marks", sample_dir, "--output", str(tmp_path / "result")])
     saved = spark.read.parquet(str(tmp_path / "result"))

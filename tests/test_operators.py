@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from tests.support import values
 from tidemark.errors import SyncError, UnsafeKeyError
-from tidemark.operators.conform import lower_case_names
+from tidemark.operators.conform import conform_types, lower_case_names
+from tidemark.operators.history import as_of, row_history
 from tidemark.operators.key_diff import GONE, KeyDiff
-from tidemark.operators.merge import upsert, without_keys, without_keys_sorted
-from tidemark.operators.reconcile import differences, estimate_drift
+from tidemark.operators.merge import merge_actions
+from tidemark.operators.profile import late_commits
+from tidemark.operators.reconcile import compare_key_ranges, differences, estimate_drift
 from tidemark.operators.skew import join_lookup, number_rows, with_running_max
 from tidemark.operators.state import RUN_LOG_SCHEMA, fold_attempts
 
@@ -65,23 +67,37 @@ def test_unsafe_keys_are_refused(frame, kind, target, batch, complaint):
         KeyDiff(stored, offered, ["id"]).require_safe()
 
 
-def test_upsert_writes_nulls_and_keeps_columns_that_the_batch_lacks(frame):
-    target = frame("`k.1` int, value string, old string", (1, "a", "x"), (2, "b", "y"))
-    batch = frame("value string, `k.1` int, new int", (None, 2, 20), ("c", 3, None))
-    assert values(upsert(target, batch, ["k.1"])) == [
-        (1, "a", "x", None, "kept"),
-        (2, None, "y", 20, "updated"),
-        (3, "c", None, None, "inserted"),
+def test_a_merge_inserts_new_keys_and_updates_known_ones(frame):
+    target, batch = frame("`k.1` int", (1,), (2,)), frame("`k.1` int, action int", (2, 0), (3, 0))
+    assert values(merge_actions(target, batch, ["k.1"])) == [(2, "updated"), (3, "inserted")]
+
+
+def test_history_shows_the_table_as_of_any_time(frame):
+    one, two, three, end = (datetime(2025, 3, 1, hour) for hour in (1, 2, 3, 4))
+    seen = [(1, "a", three), (1, "A", two), (1, "a", one), (1, "A", two), (2, None, two)]
+    extracts = frame("id int, item string, extracted_at timestamp_ntz", *seen)
+    copy, keys = frame("id int, item string, old int", (1, "a", 0)), frame("id int", (1,), (3,))
+    history = row_history(copy, extracts, keys, ["id"], end)
+    assert values(history) == [
+        (1, 1, "a", None, two, False),
+        (1, 2, "A", two, three, False),
+        (1, 3, "a", three, None, False),
+        (2, 1, None, two, end, True),
     ]
+    tables = [values(as_of(history, moment)) for moment in (one, two, end)]
+    assert tables == [[(1, "a")], [(1, "A"), (2, None)], [(1, "a")]]
+
+
+def test_a_perfect_copy_of_zoned_times_agrees_in_every_range(spark):
+    source = spark.range(4).selectExpr("id", "timestamp_seconds(id) AS At", "array(id) AS tags")
+    copy = conform_types(source).toDF("id", "at", "tags").where("id <> 3")
+    assert values(compare_key_ranges(source, copy, "id", 1)) == [(0, 2, 2, True), (2, 2, 1, False)]
 
 
-def test_sorted_removal_equals_the_anti_join_and_keeps_ranges_apart(spark):
-    rows = spark.range(2000).selectExpr("id", "string(id) AS text").repartition(4)
-    keys = spark.range(1000, 3000, 7)
-    kept = without_keys_sorted(rows, keys, ["id"], 4)
-    assert values(kept) == values(without_keys(rows, keys, ["id"]))
-    ranges = [number for _, number in values(kept.select("id", F.spark_partition_id()))]
-    assert ranges == sorted(ranges) and len(set(ranges)) == 4
+def test_a_strict_sync_also_loses_ties(frame):
+    times = [datetime(2025, 3, 1, 0, minute) for minute in (10, 10, 8, 11, 0)]
+    found = late_commits(frame("id int, at timestamp_ntz", *enumerate(times)), "id", "at", [0, 5])
+    assert values(found, "lookback_minutes", "rows_at_risk") == [(None, 3), (0, 2), (5, 1)]
 
 
 def test_names_that_differ_only_in_case_are_refused(spark):
@@ -115,7 +131,7 @@ def test_numbering_continues_across_ranges(spark):
 def test_a_running_maximum_continues_across_ranges(spark):
     rows = spark.range(400_000).selectExpr("id", "IF(id = 7, 300000, id - pmod(hash(id), 9)) AS at")
     found = values(with_running_max(rows, "id", "at", "so_far"))
-    assert [row[2] for row in found] == list(accumulate((row[1] for row in found), max))
+    assert [row[2] for row in found] == [None, *accumulate((row[1] for row in found[:-1]), max)]
 
 
 def test_differences_tell_null_from_empty_and_look_inside_nested_values(frame):

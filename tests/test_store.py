@@ -3,8 +3,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from decimal import Decimal
-from functools import partial
-from threading import Barrier
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -13,9 +12,10 @@ from pyspark.sql import functions as F
 
 from tests.support import values
 from tidemark import Attempt, ParquetStore, RowCounts, TableId, TablePlan
-from tidemark.errors import ConcurrentWriteError, SyncError, UnsafeKeyError
+from tidemark.errors import SyncError, UnsafeKeyError
 from tidemark.folders import Folder
 from tidemark.store import ParquetTable
+from tidemark.store.parquet import PART
 from tidemark.sync.changes import (
     backfill,
     delete_missing,
@@ -106,87 +106,94 @@ def test_no_change_lets_an_unsafe_key_into_the_table(parquet_store, frame):
     assert values(table.read()) == [(1, 0)]
 
 
+def data_files(table: ParquetTable) -> set[Path]:
+    return set(Path(table.path).rglob("*.parquet"))
+
+
+def test_a_plain_read_gives_the_current_rows_and_columns(spark, tmp_path, frame):
+    table = ParquetTable(spark, str(tmp_path), part_rows=2)
+
+    def plain() -> tuple[list[str], list[tuple]]:
+        rows = spark.read.parquet(str(tmp_path)).drop(PART)
+        return rows.columns, values(rows)
+
+    table.evolve(frame("id int").schema)
+    assert plain() == (["id"], [])
+    table.append(frame("id int", *zip(range(6))).coalesce(1))
+    merge(table, frame("id int, a int", (5, 1)), ["id"], frame("id int", (2,), (3,), (5,)))
+    assert plain() == (["id", "a"], [(2, None), (3, None), (5, 1)])
+    table.evolve(frame("b array<timestamp_ntz>").schema)
+    assert plain() == (["id", "a", "b"], [(2, None, None), (3, None, None), (5, 1, None)])
+    (tmp_path / "_notes").touch()
+    for rows in ([(7,)], [(8,), (8,)], []):
+        table.replace(frame("id int", *rows))
+        assert plain() == (["id", "a", "b"], [(*row, None, None) for row in rows])
+    assert (tmp_path / "_notes").exists()
+
+
 @pytest.mark.parametrize("broadcasts", [True, False])
-def test_a_merge_rewrites_only_files_with_changed_keys(spark, tmp_path, request, broadcasts):
+def test_a_merge_rewrites_only_partitions_with_changed_keys(spark, tmp_path, request, broadcasts):
     if not broadcasts:
         request.getfixturevalue("no_broadcasts")
-    table = ParquetTable(spark, str(tmp_path / "a table 倉%20"), small_file_bytes=1000)
-    table.replace(spark.range(0, 4000, numPartitions=4).withColumn("value", F.lit(0)))
-    before = set(table.files())
+    table = ParquetTable(spark, str(tmp_path / "a table 倉%20"), part_rows=1000)
+    table.replace(spark.range(0, 4000, numPartitions=1).withColumn("value", F.lit(0)))
+    before = data_files(table)
 
     merge(table, spark.range(3990, 4010).withColumn("value", F.lit(1)), ["id"])
-    assert len(before) == 4 and len(before & set(table.files())) == 3
+    assert len(before) == 4 and len(before & data_files(table)) == 3
     assert values(table.read()) == [(key, int(key >= 3990)) for key in range(4010)]
 
 
-def test_the_small_files_of_insert_only_loads_do_not_pile_up(spark, tmp_path, frame):
+def test_insert_only_loads_leave_neither_small_files_nor_stages(spark, tmp_path, frame):
     table = ParquetTable(spark, str(tmp_path))
-    for key in range(40):
+    for key in range(16):
         merge(table, frame("id int", (key,)), ["id"])
-    assert len(table.files()) < 32
-    assert values(table.read()) == list(zip(range(40)))
+    assert len({path.parent for path in data_files(table)}) == 1
+    assert len(data_files(table)) < 4
+    assert values(table.read()) == list(zip(range(16)))
 
 
-def test_a_merge_leaves_no_staged_files_behind(spark, tmp_path, frame):
-    table = ParquetTable(spark, str(tmp_path))
-    table.replace(frame("id int", (1,), (2,)))
-    published = set(table.files())
-    merge(table, frame("id int", (2,), (3,)), ["id"], source_keys=frame("id int", (2,), (3,)))
-    on_disk = {f"file:{path}" for path in tmp_path.rglob("*.parquet")}
-    assert on_disk == published | set(table.files())
-
+def test_an_overwrite_that_is_cut_short_is_completed_by_the_next_change(spark, tmp_path, frame):
+    class Dying(ParquetTable):
+        """Dies at the worst moment: the old partition is gone, and the new one is not yet there."""
 
-def test_obsolete_files_are_those_that_no_recent_version_needs(spark, tmp_path, frame):
-    frame("id int", (0,)).write.parquet(str(tmp_path / "adopted"))
-    table = ParquetTable(spark, str(tmp_path / "table"))
-    table.adopt(str(tmp_path / "adopted"))
-    files = []
-    for key in (1, 2, 3):
-        table.replace(frame("id int", (key,)))
-        files += table.files()
-    *data, first, second = table.obsolete_files(keep_versions=2)
-    assert (data, first[-3:], second[-3:]) == (files[:1], "001", "002")
-    assert table.obsolete_files() == []
+        def _replace_parts(self, rows, outdated):
+            for path in tmp_path.glob(f"{PART}=*/*.parquet"):
+                path.unlink()
+            raise OSError("crash")
 
+    table, ddl = ParquetTable(spark, str(tmp_path)), "id int, value int"
+    table.replace(frame(ddl, (1, 0), (2, 0)))
+    with pytest.raises(OSError, match="crash"):
+        merge(Dying(spark, str(tmp_path)), frame(ddl, (2, 5)), ["id"])
+    assert merge(table, frame(ddl, (2, 5), (3, 5)), ["id"]) == RowCounts(inserted=1, updated=1)
+    assert merge(table, frame(ddl), ["id"]) == RowCounts()
+    assert values(table.read()) == [(1, 0), (2, 5), (3, 5)]
 
-def test_a_reader_keeps_its_version_while_the_table_changes(spark, tmp_path, frame):
-    table = ParquetTable(spark, str(tmp_path))
-    table.replace(frame("id int", (1,)))
-    earlier = table.read()
-    ParquetTable(spark, str(tmp_path)).replace(earlier.selectExpr("id + 1 AS id"))
-    assert (values(earlier), values(table.read())) == ([(1,)], [(2,)])
 
-
-def test_the_slower_of_two_writers_is_refused(spark, tmp_path, frame):
-    class Overtaken(ParquetTable):
-        def stage(self):
-            ParquetTable(spark, str(tmp_path)).append(frame("id int", (2,)))
-            return super().stage()
-
-    ParquetTable(spark, str(tmp_path)).append(frame("id int", (1,)))
-    slower = Overtaken(spark, str(tmp_path))
-    with pytest.raises(ConcurrentWriteError):
-        slower.swap(["id"], frame("id int", (1,)))
-    assert values(slower.read()) == [(1,), (2,)]
-
-
-def test_adopted_files_are_used_in_place_and_never_changed(spark, tmp_path, frame):
+def test_adopted_files_are_never_changed(spark, tmp_path, frame):
     existing = tmp_path / "existing"
     existing.mkdir()
-    names = ["old copy+1%.parquet", "ñ.parquet"]
-    for key, name in enumerate(names):
+    for key, name in enumerate(["old copy+1%.parquet", "ñ.parquet"]):
         pq.write_table(pa.table({"ID": [key], "Value": [0]}), existing / name)
-    table = ParquetTable(spark, str(tmp_path / "table"), small_file_bytes=1)
+    table = ParquetTable(spark, str(tmp_path / "table"))
     table.adopt(str(existing))
     merge(table, frame("id bigint, value bigint", (0, 9)), ["id"])
 
     assert values(table.read(), "id", "value") == [(0, 9), (1, 0)]
-    assert f"file:{existing / names[1]}" in table.files()
     assert values(spark.read.parquet(str(existing))) == [(0, 0), (1, 0)]
     with pytest.raises(SyncError, match="already a table"):
         table.adopt(str(existing))
 
 
+def test_a_merge_writes_nulls_keeps_other_columns_and_can_be_repeated(table, frame):
+    table.replace(frame("`k.1` int, value string, old string", (1, "a", "x"), (2, "b", "y")))
+    batch = frame("value string, `k.1` int, new int", (None, 2, 20), ("c", 3, None))
+    for counts in (RowCounts(inserted=1, updated=1), RowCounts(updated=2)):
+        assert merge(table, batch, ["k.1"]) == counts
+        assert values(table.read()) == [(1, "a", "x", None), (2, None, "y", 20), (3, "c", None, None)]
+
+
 def test_adopted_partition_columns_are_kept(spark, tmp_path, frame):
     rows = frame("id int, part int", (1, 10), (2, 20))
     rows.write.partitionBy("part").parquet(str(tmp_path / "old"))
@@ -202,28 +209,28 @@ def test_a_folder_discards_only_what_it_reserved(spark, tmp_path):
     assert (tmp_path / "precious").exists()
 
 
-def test_of_many_writers_exactly_one_claims_a_name(spark, tmp_path):
-    writers = [Folder(spark, str(tmp_path)) for _ in range(6)]
-    together = Barrier(len(writers))
-
-    def claim(name: str, number: int) -> bool:
-        together.wait()
-        return writers[number].claim(name, "text", str(number))
-
-    with ThreadPoolExecutor(len(writers)) as pool:
-        for name in map(str, range(40)):
-            won = list(pool.map(partial(claim, name), range(len(writers))))
-            assert won.count(True) == 1
-            assert writers[0].read_text(f"{name}/text") == str(won.index(True))
-
+def test_38_sources_can_record_at_once(spark, tmp_path):
+    aliases = [f"source_{number:02}" for number in range(38)]
 
-def test_runs_for_different_sources_can_share_a_ledger(spark, tmp_path):
-    def record(alias: str) -> None:
+    def record(alias: str) -> list[Attempt]:
         attempt = Attempt("run", TablePlan(TableId(alias, "s", "t")), NOON, NOON, RowCounts(1))
-        ParquetStore(spark, str(tmp_path)).ledger.record([attempt])
+        return ParquetStore(spark, str(tmp_path)).ledger.record([attempt])
 
-    with ThreadPoolExecutor(3) as pool:
-        list(pool.map(record, "abc"))
+    with ThreadPoolExecutor(len(aliases)) as pool:
+        assert {attempt.error for (attempt,) in pool.map(record, aliases)} == {None}
     ledger = ParquetStore(spark, str(tmp_path)).ledger
-    assert values(ledger.state(), "source_alias", "rows_loaded_total") == [(a, 1) for a in "abc"]
-    assert values(ledger.runs(), "source_alias") == list(zip("abc"))
+    assert values(ledger.runs(), "source_alias") == list(zip(aliases))
+    ledger.log_table.compact()
+    assert len(data_files(ledger.log_table)) <= 2
+    assert values(ledger.state(), "source_alias", "rows_loaded_total") == [(a, 1) for a in aliases]
+
+
+def test_a_fresh_start_forgets_the_attempts_before_it(store):
+    plan = TablePlan(TableId("a", "s", "t"), ["id"], "id")
+    store.ledger.start_from(plan, "1")
+    store.ledger.record([Attempt("run", plan, NOON, NOON, RowCounts(5), mark="9")])
+    assert store.progress(plan).mark == "9"
+    store.ledger.start_from(plan, None)
+    store.ledger.record([Attempt("run", plan, NOON, NOON, RowCounts(2))])
+    assert values(store.ledger.state(), "last_value", "rows_loaded_total") == [(None, 2)]
+    assert store.ledger.runs().count() == 2

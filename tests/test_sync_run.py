@@ -24,6 +24,7 @@ from tidemark import (
 from tidemark.cli import REPORTS, main
 from tidemark.config import load_deployment
 from tidemark.errors import ConfigError, ScopeError
+from tidemark.sync.schedule import sync_with_retries
 
 CLIENTS = TableId("shop", "sales", "clients")
 NOON = datetime(2025, 3, 1, 12)
@@ -99,13 +100,38 @@ def test_tables_with_the_same_target_name_never_share_a_copy(spark, parquet_stor
     source = folder_source(spark, "x", str(tmp_path), ["a", "a_b"])
     sync_sources(parquet_store, [source])
     export(tmp_path, "a/b_c", name=["second"])
-    found = outcomes(sync_sources(parquet_store, [source]))
-    assert found["c"] == 1 and "already holds the rows of x.a_b.c" in found["b_c"]
-
     export(tmp_path, "b/c", name=["third"])
     other = folder_source(spark, "x_a", str(tmp_path), ["b"])
-    assert "already holds" in outcomes(sync_sources(parquet_store, [other]))["c"]
-    assert values(parquet_store.table("synced", "x_a_b_c").read(), "name") == [("first",)]
+    for sources in ([source], [other], [other, source]):
+        result = sync_sources(ParquetStore(spark, parquet_store.path), sources)
+        assert result.exit_code == 0
+
+    store = ParquetStore(spark, parquet_store.path)
+    copies = [values(store.copy_of(a.plan.table).read(), "name") for a in result.attempts]
+    assert copies == [[("second",)], [("first",)], [("third",)]]
+    assert values(store.table("synced", "x_a_b_c").read(), "name") == [("first",)]
+    assert values(store.ledger.state(), "target_table") == [("x_a_b_c",)] * 3
+
+
+def test_a_refused_record_fails_only_its_table_and_a_retry_mends_it(store, shop, spark, exports):
+    write, faults = store.ledger.write, ["clients"]
+
+    def faulty_write(attempts):
+        if any(a.plan.table.table in faults and a.status == "ok" for a in attempts):
+            raise OSError("disk full")
+        write(attempts)
+
+    store.ledger.write = faulty_write
+    sources = [shop, folder_source(spark, "hr", str(exports), ["private"])]
+    tries = sync_with_retries(store, sources, RunSettings(rules()), retries=3, pause=timedelta(0))
+    first = outcomes(next(tries))
+    assert "disk full" in first.pop("clients") and first == {"options": 2, "salaries": 1}
+    faults.clear()
+    assert list(map(outcomes, tries)) == [{"clients": 3, "options": 2}]
+    clients = store.ledger.runs().where(CLIENTS.matches())
+    assert values(clients, "status", "rows_loaded") == [("error", 0), ("ok", 3)]
+    totals = values(store.ledger.state(), "source_table", "rows_loaded_total")
+    assert totals == [("clients", 3), ("options", 4), ("salaries", 1)]
 
 
 def test_requests_must_name_a_known_source(parquet_store, shop):
@@ -133,6 +159,7 @@ def test_command_line(spark, exports, tmp_path, monkeypatch, capsys):
     assert call("plan --all") == 0 and "shop_sales_clients" in capsys.readouterr().out
     assert call("sync --source SHOP --schema sales --run-id hourly_1") == 0
     assert (call("sync --all"), call("sync --source depot"), call("sync")) == (1, 2, 2)
+    assert (call("scheduled --pause 0"), call("compact-log")) == (1, 0)
     assert [call(f"report {name}") for name in REPORTS] == [0] * len(REPORTS)
     store = ParquetStore(spark, str(tmp_path / "central"))
     runs = store.ledger.runs().where("run_id = 'hourly_1'")
@@ -143,6 +170,8 @@ def test_command_line(spark, exports, tmp_path, monkeypatch, capsys):
     capsys.readouterr()
     assert call("compare shop sales clients") == 0
     assert {"missing", "extra"} < set(re.findall(r"\w+", capsys.readouterr().out))
+    assert call(f"--rows 1 --output {tmp_path / 'wrong'} compare shop sales clients") == 0
+    assert values(spark.read.parquet(str(tmp_path / "wrong")), "id") == [(1,), (4,)]
     assert (call("repair shop sales clients"), call("backfill shop sales clients Town")) == (0, 0)
     assert (call("backfill shop sales clients nope"), call("repair shop sales Scratch")) == (1, 2)
     assert values(store.copy_of(CLIENTS).read(), "id", "town") == [(2, "b"), (3, "c"), (4, "d")]

@@ -13,7 +13,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.support import values
-from tidemark import ParquetStore, RowCounts, Run, TableId, TablePlan, sync_table
+from tidemark import JdbcStore, ParquetStore, RowCounts, Run, TableId, TablePlan, sync_table
 from tidemark.errors import SyncError
 
 ORDERS = TablePlan(TableId("shop", "Sales", "Orders"), key=["ID"], cursor="Version")
@@ -44,7 +44,7 @@ def test_inserts_updates_and_deletes_reach_the_copy(store, frame):
         (4, "d", 11, later, *origin),
     ]
     progress = ("shop_sales_orders", "incremental", "Version", "11", later, "ok", None, 2, 5)
-    assert saved(store) == (*origin, *progress)
+    assert saved(store) == (*origin, *progress, "shop_sales_orders")
     logged = values(store.ledger.runs(), "run_id", "status", "rows_loaded", "rows_deleted")
     assert logged == [("one", "ok", 3, 0), ("two", "ok", 2, 1)]
 
@@ -153,6 +153,19 @@ def test_a_mark_is_never_used_for_another_column_even_after_a_failure(parquet_st
     assert copied(store) == [(500, "changed", 2)]
 
 
+@pytest.mark.parametrize("in_database", [False, True])
+def test_tables_whose_names_clash_get_their_own_copies(spark, database, tmp_path, frame, in_database):
+    def reopened():
+        return JdbcStore(database) if in_database else ParquetStore(spark, str(tmp_path))
+
+    alike = [TableId("a", "b_c", "d"), TableId("a", "b", "c_d")]
+    tables = [TableId("a", "b" * 70, name) for name in "yx"] if in_database else alike
+    for key, table in enumerate(tables):
+        sync_table(reopened(), replace(ORDERS, table=table), frame(COLUMNS, (key, "a", 1))).require_ok()
+    store = reopened()
+    assert [values(store.copy_of(table).read(), "id") for table in tables[::-1]] == [[(1,)], [(0,)]]
+
+
 def test_a_lost_copy_is_loaded_in_full_despite_its_mark(parquet_store, frame):
     parquet_store.ledger.start_from(ORDERS, "5")
     sync_table(parquet_store, ORDERS, frame(COLUMNS, (1, "a", 1)))
@@ -200,6 +213,6 @@ def test_the_copy_equals_a_source_whose_changes_all_move_the_cursor(spark, frame
         sync_table(store, ORDERS, frame(COLUMNS, *rows)).require_ok()
         assert copied(store) == rows
 
-    files = store.copy_of(ORDERS.table).files()
+    files = store.copy_of(ORDERS.table).read().inputFiles()
     assert sync_table(store, ORDERS, frame(COLUMNS, *rows)).rows == RowCounts()
-    assert store.copy_of(ORDERS.table).files() == files
+    assert store.copy_of(ORDERS.table).read().inputFiles() == files

@@ -8,8 +8,11 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.config import Deployment, load_deployment
 from tidemark.errors import ConfigError, ScopeError, SyncError
@@ -21,6 +24,7 @@ from tidemark.plans.scope import Scope
 from tidemark.store import Ledger, Table
 from tidemark.sync.changes import backfill, repair
 from tidemark.sync.run import plan_run, sync_sources
+from tidemark.sync.schedule import sync_with_retries
 
 log = logging.getLogger(__name__)
 
@@ -54,6 +58,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tidemark", description="Keep central copies current.")
     parser.add_argument("--config", default="tidemark.toml", help="the deployment's settings")
     parser.add_argument("--rows", type=int, default=200, help="how many result rows to print")
+    parser.add_argument("--output", help="a new folder for the whole result, instead of printing")
     commands = parser.add_subparsers(required=True)
 
     scope = argparse.ArgumentParser(add_help=False)
@@ -64,6 +69,13 @@ def _parser() -> argparse.ArgumentParser:
     sync = commands.add_parser("sync", parents=[scope], help="bring the copies up to date")
     sync.add_argument("--run-id", default=manual_run_id(), help="the id to log attempts under")
     sync.set_defaults(command=_sync)
+    hourly = commands.add_parser("scheduled", help="sync all sources side by side, with retries")
+    hourly.add_argument("--run-id", default=manual_run_id(), help="the id to log attempts under")
+    hourly.add_argument("--retries", type=int, default=1, help="further tries of a failed source")
+    hourly.add_argument("--pause", type=float, default=5, help="minutes to wait before a retry")
+    hourly.set_defaults(command=_scheduled)
+    compact = commands.add_parser("compact-log", help="merge the log's files, while no sync runs")
+    compact.set_defaults(command=_compact_log)
     plan = commands.add_parser("plan", parents=[scope], help="show what a sync would do")
     plan.set_defaults(command=_plan)
     report = commands.add_parser("report", help="show saved progress or history")
@@ -88,7 +100,10 @@ def _scope(request: argparse.Namespace) -> Scope:
 
 
 def _show(result: DataFrame, request: argparse.Namespace) -> None:
-    result.show(request.rows, truncate=False)
+    if request.output:
+        result.write.parquet(request.output)
+    else:
+        result.show(request.rows, truncate=False)
 
 
 def _sync(site: Deployment, request: argparse.Namespace) -> int:
@@ -98,6 +113,23 @@ def _sync(site: Deployment, request: argparse.Namespace) -> int:
     return result.exit_code
 
 
+def _scheduled(site: Deployment, request: argparse.Namespace) -> int:
+    details = Run(request.run_id), request.retries, timedelta(minutes=request.pause)
+    results = list(sync_with_retries(site.store, site.sources, site.settings, *details))
+    summaries = (
+        result.summary(site.store.spark).withColumn("attempt", F.lit(number))
+        for number, result in enumerate(results, 1)
+    )
+    _show(reduce(DataFrame.union, summaries), request)
+    return results[-1].exit_code
+
+
+def _compact_log(site: Deployment, _: argparse.Namespace) -> int:
+    if site.store.ledger.log_table.exists():
+        site.store.ledger.log_table.compact()
+    return 0
+
+
 def _plan(site: Deployment, request: argparse.Namespace) -> int:
     plan = plan_run(site.store, site.sources, _scope(request), site.settings)
     _show(plan.tables.orderBy(TABLE_ID), request)
@@ -137,7 +169,7 @@ def _keyed_table(
     if run_plan.unreachable:
         raise SyncError(f"source {scope.alias} cannot be reached")
     row, copy = run_plan.tables.where(table.matches()).first(), site.store.copy_of(table)
-    if row is None or not row.key_columns or row.target_clash or not copy.exists():
-        raise ScopeError(f"{table} is not a synced table with a key and a copy of its own")
+    if row is None or not row.key_columns or not copy.exists():
+        raise ScopeError(f"{table} is not a synced table with a key")
     plan = TablePlan(table, row.key_columns)
     return plan, run_plan.sources[scope.alias].read(plan), copy

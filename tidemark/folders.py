@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -14,6 +13,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
+        self._spark = spark
         self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._as_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
         self._reserved: set[str] = set()
@@ -21,53 +21,43 @@ class Folder:
     def _child(self, name: str):
         return self._as_path(f"{self.path}/{name}")
 
-    def full_path(self) -> str:
-        """The path with its file system's scheme, as listings give it."""
-        return self._files.makeQualified(self._as_path(self.path)).toString()
-
     def exists(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
-    def _visible_entries(self, name: str) -> Iterator:
-        if self.exists(name):
-            entries = self._files.listStatus(self._child(name))
-            yield from (e for e in entries if not e.getPath().getName().startswith(("_", ".")))
-
     def names(self, name: str = "") -> list[str]:
         """The files and folders directly inside, without those that Spark treats as hidden."""
-        return sorted(entry.getPath().getName() for entry in self._visible_entries(name))
-
-    def file_sizes(self, name: str = "") -> dict[str, int]:
-        """The size in bytes of each data file directly inside, by its full path."""
-        entries = (entry for entry in self._visible_entries(name) if entry.isFile())
-        return {entry.getPath().toString(): entry.getLen() for entry in entries}
+        entries = self._files.listStatus(self._child(name)) if self.exists(name) else []
+        names = (entry.getPath().getName() for entry in entries)
+        return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def last_match(self, pattern: str) -> str | None:
-        """The name that sorts last among those matching a glob pattern."""
-        matches = self._files.globStatus(self._child(pattern))
-        return matches[-1].getPath().getName() if matches else None
+    def holding(self, pattern: str, file_name: str) -> list[str]:
+        """The folders directly inside that match a glob pattern and hold such a file."""
+        matches = self._files.globStatus(self._child(f"{pattern}/{file_name}"))
+        return [match.getPath().getParent().getName() for match in matches or []]
 
-    def read_text(self, name: str) -> str:
+    def read(self, name: str) -> bytes:
         with closing(self._files.open(self._child(name))) as stream:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
 
-    def claim(self, name: str, file_name: str, text: str) -> bool:
-        """Make a folder with one text file appear at once. False if another writer was first.
-
-        Renaming a file can replace one that has only just appeared. Renaming a folder cannot: the
-        slower writer fails, or its draft ends up, hidden, inside the faster one's folder.
-        """
+    def write(self, name: str, content: bytes, *, replace: bool = False) -> None:
+        """Make a small file appear whole. One that is already there stays, unless `replace`."""
         draft = self.reserve("_draft")
-        with closing(self._files.create(self._child(f"{draft}/{file_name}"), False)) as stream:
-            stream.write(text.encode())
-        if self.rename(draft, name) and not self.exists(f"{name}/{draft}"):
-            return True
-        self.discard(draft)
-        return False
-
-    def rename(self, old: str, new: str) -> bool:
-        """Rename a file or folder, unless that would replace another."""
-        return not self.exists(new) and self._files.rename(self._child(old), self._child(new))
+        with closing(self._files.create(self._child(draft), False)) as stream:
+            stream.write(content)
+        if replace:
+            hadoop = self._spark._jvm.org.apache.hadoop.fs
+            options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            context = hadoop.FileContext.getFileContext(self._files.getUri(), self._files.getConf())
+            context.rename(self._child(draft), self._child(name), options)
+        elif not self._files.rename(self._child(draft), self._child(name)):
+            self.discard(draft)
+
+    def rename(self, old: str, new: str) -> None:
+        """Move a file or folder to a name that is free."""
+        self._files.mkdirs(self._child(new).getParent())
+        if self.exists(new) or not self._files.rename(self._child(old), self._child(new)):
+            raise OSError(f"cannot rename {old} to {new} in {self.path}")
 
     def reserve(self, label: str) -> str:
         """A name that nothing has used. Only such names can be discarded."""

@@ -24,9 +24,10 @@ from tidemark.jobs.dataset import (
     read,
 )
 from tidemark.model import AUDIT_COLUMNS
-from tidemark.operators import conform, extract, merge, state, versions
+from tidemark.operators import conform, extract, history, state, versions
 from tidemark.operators.key_diff import KeyDiff
-from tidemark.sync.changes import delete_missing
+from tidemark.operators.merge import merge_actions
+from tidemark.sync.changes import delete_missing, merge
 
 log = logging.getLogger(__name__)
 
@@ -106,10 +107,11 @@ def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the changed invoices into their copy, and show what happened to each row."""
     copy = adopt(new_table(spark), data_dir, "synced_invoices")
-    stored, batch = copy.read(), _changed_invoices(spark, data_dir)
-    KeyDiff(stored, batch, INVOICES.key).require_safe()
-    copy.replace(merge.upsert(stored, batch, INVOICES.key))
-    return copy.read().drop(*AUDIT_COLUMNS)
+    batch = _changed_invoices(spark, data_dir)
+    merge(copy, conform.add_audit_columns(batch, INVOICES.table, SNAPSHOT_TIME), INVOICES.key)
+    actions = merge_actions(read(spark, data_dir, "synced_invoices"), batch, INVOICES.key)
+    merged = copy.read().drop(*AUDIT_COLUMNS)
+    return merged.join(actions, list(INVOICES.key), "left").fillna({"action": "kept"})
 
 
 def propagate_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,6 +147,15 @@ def compact_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch.read()
 
 
+def keep_row_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every version of every invoice, with the time in which it was valid."""
+    names = "synced_invoices", "invoice_extracts", "invoices"
+    copy, extracts, source = (read(spark, data_dir, name) for name in names)
+    table = new_table(spark)
+    table.replace(history.row_history(copy, extracts, source, INVOICES.key, SNAPSHOT_TIME))
+    return table.read()
+
+
 def update_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the saved state up to date with the attempts logged since."""
     table = adopt(new_table(spark), data_dir, "sync_state")

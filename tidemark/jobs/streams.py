@@ -21,11 +21,14 @@ _OUTCOME = ["source_alias", "started_at", "status"]
 
 
 def sync_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The copy of the invoices after all extracts, in any order, and a pass for deletes."""
+    """The copy of the invoices after all extracts, in any order, without the deleted ones."""
     copy = adopt(new_table(spark), data_dir, "synced_invoices")
-    start = partial(extracts.stream_into_copy, target=copy, plan=INVOICES)
-    replay(read(spark, data_dir, "invoice_extracts"), EXTRACTED_AT, start)
-    delete_missing(copy, read(spark, data_dir, "invoices"), INVOICES.key)
+    archive, source = read(spark, data_dir, "invoice_extracts"), read(spark, data_dir, "invoices")
+    start = partial(extracts.stream_into_copy, target=copy, plan=INVOICES, source_keys=lambda: source)
+    replay(archive, EXTRACTED_AT, start)
+    if archive.isEmpty():
+        # Deletes go with the batches, and there was none.
+        delete_missing(copy, source, INVOICES.key)
     return data_and_load_time(copy.read().drop(extracts.FROM_EXTRACT))
 
 

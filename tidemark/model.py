@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime, timedelta
 from typing import NamedTuple
 
@@ -125,11 +125,16 @@ class Attempt:
     rows: RowCounts = RowCounts()
     mark: str | None = None
     error: str | None = None
+    stored_as: str | None = None
 
     @property
     def status(self) -> str:
         return OK if self.error is None else ERROR
 
+    def as_failure(self, error: str) -> Attempt:
+        """The same attempt, ended by an error: it counts no rows and moves no mark."""
+        return replace(self, rows=RowCounts(), mark=None, error=error)
+
     def require_ok(self) -> Attempt:
         """Raise the attempt's error, for callers that cannot go on without the table."""
         if self.error is not None:

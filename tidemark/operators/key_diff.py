@@ -20,8 +20,6 @@ from pyspark.sql.types import IntegralType
 from tidemark.errors import UnsafeKeyError
 from tidemark.functions.names import all_quoted, quoted
 from tidemark.operators.conform import column_type
-from tidemark.operators.merge import with_keys
-from tidemark.session import fits_broadcast
 
 GONE = "_etl_gone"
 
@@ -128,17 +126,3 @@ class KeyDiff:
         found = [f"{tallies[name]} row(s) {text}" for name, text in faults.items() if tallies[name]]
         if found:
             raise UnsafeKeyError(f"cannot merge on ({', '.join(self._key)}): {'; '.join(found)}")
-
-
-def groups_holding(rows: DataFrame, group: str, keys: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The distinct values of the `group` column among the rows whose key is in `keys`."""
-    blocks = _Blocks(rows, key)
-    if blocks.size == 1 or fits_broadcast(keys.select(all_quoted(key))):
-        return with_keys(rows, keys, key).select(group).distinct()
-
-    def masks(frame: DataFrame, name: str, *within: str) -> DataFrame:
-        bits = frame.selectExpr(*within, *blocks.columns, f"{blocks.bit} AS bit")
-        return bits.groupBy(*within, *blocks.names).agg(F.bit_or("bit").alias(name))
-
-    shared = masks(rows, "held", group).join(masks(keys, "wanted"), blocks.names)
-    return shared.where("(held & wanted) <> 0").select(group).distinct()

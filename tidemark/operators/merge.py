@@ -1,4 +1,4 @@
-"""Keyed changes as joins: upserts, inserts and deletes.
+"""Keyed changes as joins.
 
 No join here is hinted. A batch can be as long as its table, so Spark broadcasts a side only when
 its measured size is under the session's threshold, and shuffles both sides otherwise.
@@ -10,11 +10,11 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.names import all_quoted, column
-from tidemark.operators.conform import align_columns, types_by_name, widen_schema
+from tidemark.operators.conform import types_by_name
 
 
 def has_null(key: Sequence[str]) -> Column:
@@ -45,22 +45,6 @@ def _filter_by_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str], how: s
     return rows.join(keys.select(all_quoted(key)), list(key), how).select(all_quoted(rows.columns))
 
 
-def without_keys_sorted(
-    rows: DataFrame, keys: DataFrame, key: Sequence[str], ranges: int
-) -> DataFrame:
-    """`without_keys` for more keys than can be broadcast, giving sorted ranges of the key.
-
-    It shuffles once, like the join. But the join would scatter neighbouring keys over all output
-    files, and every later merge would then have to rewrite all of them.
-    """
-    unwanted = keys.select(*all_quoted(key), F.lit(True).alias("_etl_unwanted"))
-    both = rows.unionByName(unwanted, allowMissingColumns=True)
-    marked = both.repartitionByRange(ranges, *all_quoted(key)).withColumn(
-        "_etl_unwanted", F.max("_etl_unwanted").over(Window.partitionBy(all_quoted(key)))
-    )
-    return marked.where(F.isnull("_etl_unwanted")).drop("_etl_unwanted")
-
-
 def carry_over(batch: DataFrame, target: DataFrame, key: Sequence[str]) -> DataFrame:
     """Complete batch rows with the target's values for the columns that the batch lacks."""
     delivered = types_by_name(batch.schema)
@@ -73,18 +57,10 @@ def carry_over(batch: DataFrame, target: DataFrame, key: Sequence[str]) -> DataF
     return batch.join(old_values, list(key), "left")
 
 
-def upsert(
-    target: DataFrame, batch: DataFrame, key: Sequence[str], action: str = "action"
-) -> DataFrame:
-    """The target after a merge, with each row's `action`: inserted, updated or kept.
-
-    A batch row supplies every column that it has, also where it is null.
-    """
-    kept = without_keys(target, batch, key).withColumn(action, F.lit("kept"))
-    loaded = carry_over(batch, target.withColumn(action, F.lit("updated")), key)
-    loaded = loaded.fillna({action: "inserted"})
-    schema = widen_schema(target.schema, batch.schema).add(action, "string")
-    return align_columns(kept, schema).union(align_columns(loaded, schema))
+def merge_actions(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key of the batch with the `action` that a merge takes on it: inserted or updated."""
+    stored = target.select(*all_quoted(key), F.lit("updated").alias("action"))
+    return carry_over(batch.select(all_quoted(key)), stored, key).fillna({"action": "inserted"})
 
 
 def absent_rows(batch: DataFrame, target: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -24,6 +24,10 @@ RUN_LOG_SCHEMA = """
     new_last_value string
 """
 
+# A further column of a store's own state and log: the name under which the copy is kept. It is the
+# target name, unless another table holds that.
+STORED_AS = "stored_as"
+
 # How many characters of an error message state and log keep.
 ERROR_LENGTH = 2000
 
@@ -81,6 +85,7 @@ def fold_attempts(
         f"substring(error_message, 1, {ERROR_LENGTH}) AS last_error",
         "rows_loaded AS rows_loaded_last",
         "coalesce(rows_loaded, 0) AS rows_loaded_total",
+        *{STORED_AS}.intersection(attempts.columns),
         "started_at",
         "id",
     )

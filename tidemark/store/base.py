@@ -1,12 +1,19 @@
-"""The interface of a central store."""
+"""The interface of a central store, and the rule by which copies get their places in it."""
 
 from __future__ import annotations
 
+import hashlib
+import json
 from abc import ABC, abstractmethod
+from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidemark.model import TableId
+from tidemark.functions.marks import applicable_mark
+from tidemark.functions.names import target_name
+from tidemark.model import TABLE_ID, TableId, TablePlan
+from tidemark.operators.state import STORED_AS
 from tidemark.store.ledger import Ledger
 from tidemark.store.table import Table
 
@@ -17,18 +24,81 @@ STATE_TABLE = "sync_state"
 RUN_LOG_TABLE = "sync_runs"
 
 
+class Progress(NamedTuple):
+    """The name under which a table's copy is stored, and the mark from which it resumes."""
+
+    stored_as: str
+    mark: str | None
+
+
 class Store(ABC):
-    """Holds one copy per source table, and the ledger that records how each was loaded."""
+    """Holds one copy per source table, and the ledger that records how each was loaded.
+
+    Different tables can have the same target name. The first to ask becomes its *holder*. Each of
+    the others is stored under that name with a suffix, and the ledger saves where.
+    """
+
+    ledger: Ledger
+    # So many bytes of a name count.
+    name_bytes = 255
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
-        state, run_log = (self.table(CONTROL_SCHEMA, name) for name in (STATE_TABLE, RUN_LOG_TABLE))
-        self.ledger = Ledger(spark, state, run_log)
+        self._holders: dict[bytes, TableId] = {}
 
     @abstractmethod
     def table(self, schema: str, name: str) -> Table:
         """A table of the store, which need not exist yet."""
 
+    def control_tables(self) -> tuple[Table, Table]:
+        return self.table(CONTROL_SCHEMA, STATE_TABLE), self.table(CONTROL_SCHEMA, RUN_LOG_TABLE)
+
     def copy_of(self, table: TableId) -> Table:
-        """The central copy of a source table."""
-        return self.table(COPY_SCHEMA, table.target)
+        """The central copy of a source table, which it shares with no other."""
+        if self._holders.get(self._claim(table)) == table:
+            return self.table(COPY_SCHEMA, table.target)
+        return self.table(COPY_SCHEMA, self.progress(TablePlan(table)).stored_as)
+
+    def progress(self, plan: TablePlan) -> Progress:
+        """Where one table is stored and where it resumes, from one look at the state."""
+        rivals = self.ledger.state().where(self._claims() == F.lit(self._claim(plan.table)))
+        mark = applicable_mark(F.lit(plan.cursor))
+        found = rivals.select(F.array(TABLE_ID), STORED_AS, mark, _title()).collect()
+        saved = {TableId(*table): Progress(*own) for table, *own, _ in found}
+        stored_as, mark = saved.get(plan.table, (None, None))
+        titles = [title for *_, title in found if title]
+        return Progress(self.place(plan.table, stored_as, titles and min(titles).holder), mark)
+
+    def with_places(self, tables: DataFrame, state: DataFrame) -> DataFrame:
+        """Add what `place` needs to know of each table: its `stored_as` and its name's `holder`."""
+        holders = state.groupBy(self._claims().alias("claim")).agg(F.min(_title()).alias("title"))
+        return (
+            tables.join(state.select(*TABLE_ID, STORED_AS), TABLE_ID, "left")
+            .join(holders, self._claims() == F.col("claim"), "left")
+            .select(*tables.columns, STORED_AS, "title.holder")
+        )
+
+    def place(self, table: TableId, stored_as: str | None, holder: list[str] | None) -> str:
+        """The name under which a table's copy is stored, given what the state says."""
+        if stored_as not in (None, table.target):
+            return stored_as
+        if self._holders.setdefault(self._claim(table), TableId(*holder or table)) == table:
+            return table.target
+        suffix = f"__{hashlib.sha256(json.dumps(table).encode()).hexdigest()[:12]}"
+        return self._claim(table)[: self.name_bytes - len(suffix)].decode(errors="ignore") + suffix
+
+    def _claim(self, table: TableId) -> bytes:
+        return table.target.encode()[: self.name_bytes]
+
+    def _claims(self) -> Column:
+        return F.substring(target_name().cast("binary"), 1, self.name_bytes)
+
+
+def _title() -> Column:
+    """A state row's title to its target name, the least being the best; null if it has none.
+
+    Rows that were taken over from elsewhere name no place, and yield to those that do.
+    """
+    unplaced = F.col(STORED_AS).isNull()
+    title = F.struct(unplaced.alias("unplaced"), F.array(TABLE_ID).alias("holder"))
+    return F.when(unplaced | (F.col(STORED_AS) == target_name()), title)

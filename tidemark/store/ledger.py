@@ -2,63 +2,41 @@
 
 from __future__ import annotations
 
+import logging
 import time
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import suppress
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidemark.errors import ConcurrentWriteError
-from tidemark.model import INCREMENTAL, TABLE_ID, Attempt, TableId, TablePlan
+from tidemark.errors import describe_error
+from tidemark.model import INCREMENTAL, OK, TABLE_ID, Attempt, TablePlan
 from tidemark.operators.conform import align_columns, fit_types
-from tidemark.operators.merge import with_keys
+from tidemark.operators.skew import join_lookup
 from tidemark.operators.state import (
     RUN_LOG_SCHEMA,
     STATE_SCHEMA,
+    STORED_AS,
     as_log_rows,
     fold_attempts,
-    saved_mark,
 )
-from tidemark.session import local_frame, submit
+from tidemark.session import local_frame
 from tidemark.store.table import Table
 
-ATTEMPT_SCHEMA = f"{RUN_LOG_SCHEMA}, rows_deleted bigint"
+log = logging.getLogger(__name__)
 
-# Runs for different sources may write to the ledger at the same moment; the slower one tries again.
-SAVE_TRIES = 5
+ATTEMPT_SCHEMA = f"{RUN_LOG_SCHEMA}, rows_deleted bigint, {STORED_AS} string"
+PROGRESS_SCHEMA = f"{STATE_SCHEMA}, {STORED_AS} string"
 
 
-def first_log_id() -> int:
+def _next_log_id() -> int:
     """An id above all earlier ones, taken from the clock so that the log need not be read."""
     return time.time_ns()
 
 
-def _attempts_frame(spark: SparkSession, attempts: Sequence[Attempt]) -> DataFrame:
-    """Attempts as rows of the run log, in one partition so that they make one file."""
-    rows = (
-        (
-            log_id,
-            attempt.run_id,
-            *attempt.plan.table,
-            attempt.plan.table.target,
-            attempt.plan.mode,
-            attempt.started_at,
-            attempt.finished_at,
-            attempt.status,
-            attempt.rows.loaded,
-            attempt.error,
-            attempt.plan.cursor if attempt.plan.mode == INCREMENTAL else None,
-            attempt.mark,
-            attempt.rows.deleted,
-        )
-        for log_id, attempt in enumerate(attempts, first_log_id())
-    )
-    return local_frame(spark, rows, ATTEMPT_SCHEMA).coalesce(1)
-
-
-class Ledger:
+class Ledger(ABC):
     """Keeps one state row per table and one log row per attempt.
 
     An attempt is recorded after its data has been written. If a run dies in between, the next one
@@ -70,12 +48,52 @@ class Ledger:
         self.state_table = state_table
         self.log_table = log_table
 
+    @abstractmethod
     def state(self) -> DataFrame:
-        return self._read(self.state_table, STATE_SCHEMA)
+        """One row per table, with `PROGRESS_SCHEMA`."""
+
+    @abstractmethod
+    def write(self, attempts: Sequence[Attempt]) -> None:
+        """Put attempts into state and log, or raise and change neither."""
 
     def runs(self) -> DataFrame:
         return self._read(self.log_table, ATTEMPT_SCHEMA)
 
+    def record(self, attempts: Sequence[Attempt]) -> list[Attempt]:
+        """Write attempts, and return them as they now stand. No failure to write is raised.
+
+        A success that is refused has not saved its mark, so it becomes an error, which is recorded
+        if that is possible. Other tables are not affected.
+        """
+        if not attempts:
+            return []
+        try:
+            self.write(attempts)
+            return list(attempts)
+        except Exception as error:
+            reason = describe_error(error)
+        if half := len(attempts) // 2:
+            return self.record(attempts[:half]) + self.record(attempts[half:])
+        (refused,) = attempts
+        log.error("cannot record %s: %s", refused.plan.table, reason)
+        if refused.status != OK:
+            return [refused]
+        return self.record([refused.as_failure(f"the load could not be recorded: {reason}")])
+
+    def start_from(self, plan: TablePlan, mark: str | None) -> None:
+        """Start a table's state afresh: from the mark of an adopted copy, or None to reload it."""
+        saved = self.state().where(plan.table.matches()).select(STORED_AS).first()
+        row = (*plan.table, plan.table.target, plan.mode, plan.cursor, mark, None, None, None, 0, 0)
+        state = local_frame(self._spark, [(*row, saved and saved[0])], PROGRESS_SCHEMA)
+        state = self.state_table.prepare(self._as_starting_point(state))
+        if self.state_table.exists():
+            self.state_table.swap(TABLE_ID, state, state)
+        else:
+            self.state_table.append(state)
+
+    def _as_starting_point(self, state: DataFrame) -> DataFrame:
+        return state
+
     def _read(self, table: Table, ddl: str) -> DataFrame:
         """A control table in its usual form, even if it was created with other columns or types."""
         if not table.exists():
@@ -83,41 +101,47 @@ class Ledger:
         schema = StructType.fromDDL(ddl)
         return align_columns(fit_types(table.read(), schema), schema)
 
-    def mark(self, table: TableId, cursor: str) -> str | None:
-        """The mark saved for exactly this cursor column, if there is one."""
-        return saved_mark(self.state(), table, cursor)
+    def _log_rows(self, attempts: Sequence[Attempt]) -> DataFrame:
+        rows = (
+            (
+                log_id,
+                attempt.run_id,
+                *attempt.plan.table,
+                attempt.plan.table.target,
+                attempt.plan.mode,
+                attempt.started_at,
+                attempt.finished_at,
+                attempt.status,
+                attempt.rows.loaded,
+                attempt.error,
+                attempt.plan.cursor if attempt.plan.mode == INCREMENTAL else None,
+                attempt.mark,
+                attempt.rows.deleted,
+                attempt.stored_as,
+            )
+            for log_id, attempt in enumerate(attempts, _next_log_id())
+        )
+        return as_log_rows(local_frame(self._spark, rows, ATTEMPT_SCHEMA)).coalesce(1)
 
-    def start_from(self, plan: TablePlan, mark: str | None) -> None:
-        """Start a table's state afresh: from the mark of an adopted copy, or None to reload it."""
-        row = (*plan.table, plan.table.target, plan.mode, plan.cursor, mark, None, None, None, 0, 0)
-        state = local_frame(self._spark, [row], STATE_SCHEMA)
-        self._save_state(state, state)
-
-    def record(self, attempts: Sequence[Attempt]) -> None:
-        """Log attempts and apply them to the state."""
-        if attempts:
-            self.record_frame(_attempts_frame(self._spark, attempts))
-
-    def record_frame(self, attempts: DataFrame) -> None:
-        """`record` for attempts that are rows of a frame with `ATTEMPT_SCHEMA`."""
-        attempts = as_log_rows(attempts)
-        with ThreadPoolExecutor(1) as pool:
-            logged = submit(pool, self._spark, self._log, attempts)
-            saved = with_keys(self.state(), attempts, TABLE_ID)
-            self._save_state(attempts, fold_attempts(attempts, saved, forget_foreign_marks=True))
-            logged.result()
-
-    def _log(self, attempts: DataFrame) -> None:
-        _retrying(self.log_table.tidy)
-        _retrying(self.log_table.append, attempts)
-
-    def _save_state(self, tables: DataFrame, state: DataFrame) -> None:
-        _retrying(self.state_table.swap, TABLE_ID, tables, self.state_table.prepare(state))
-
-
-def _retrying(write: Callable[..., object], *args) -> None:
-    for _ in range(SAVE_TRIES - 1):
-        with suppress(ConcurrentWriteError):
-            write(*args)
-            return
-    write(*args)
+
+class AppendOnlyLedger(Ledger):
+    """Records an attempt by one append to the log, and derives the state from the log.
+
+    Runs of any number of sources can therefore record at once. The state table holds only starting
+    points: state that was taken over, and the rows of `start_from`.
+    """
+
+    def state(self) -> DataFrame:
+        starts = self._read(self.state_table, f"{PROGRESS_SCHEMA}, first_log_id bigint")
+        if not self.log_table.exists():
+            return starts.drop("first_log_id")
+        firsts = starts.select(*TABLE_ID, "first_log_id")
+        attempts = join_lookup(self.runs(), firsts, TABLE_ID, ["id"], "left")
+        since = attempts.where("first_log_id IS NULL OR id >= first_log_id")
+        return fold_attempts(since, starts, forget_foreign_marks=True)
+
+    def write(self, attempts: Sequence[Attempt]) -> None:
+        self.log_table.append_shared(self._log_rows(attempts))
+
+    def _as_starting_point(self, state: DataFrame) -> DataFrame:
+        return state.withColumn("first_log_id", F.lit(_next_log_id()))

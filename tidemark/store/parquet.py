@@ -1,117 +1,99 @@
-"""A central store in Parquet folders.
+"""A central store in plain, partitioned Parquet folders, which `spark.read.parquet` can read.
 
-Parquet files cannot be changed, and overwriting a folder that is being read destroys it. A change
-therefore writes new files, and then a numbered version that lists the table's columns and files.
-Until that version appears, readers and later runs see the table as it was.
+Rows that are loaded together, usually a range of keys, share a partition. A change stages the new
+content of the partitions that it touches, and Spark's dynamic overwrite puts it in their place.
 """
 
 from __future__ import annotations
 
-import fnmatch
 import json
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
-from posixpath import basename
-from urllib.parse import unquote
+import posixpath
+import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StringType, StructField, StructType
 
-from tidemark.errors import ConcurrentWriteError, SyncError
+from tidemark.errors import SyncError
 from tidemark.folders import Folder
 from tidemark.functions.names import all_quoted
+from tidemark.model import utc_now
 from tidemark.operators.conform import align_columns, widen_schema
-from tidemark.operators.key_diff import groups_holding
-from tidemark.operators.merge import carry_over, without_keys, without_keys_sorted
-from tidemark.session import fits_broadcast
+from tidemark.operators.merge import carry_over, with_keys, without_keys
+from tidemark.session import fits_broadcast, size_in_bytes
 from tidemark.store.base import Store
-from tidemark.store.stage import Stage, Staged
+from tidemark.store.ledger import AppendOnlyLedger
+from tidemark.store.stage import ROWS_PER_FILE, STAGE_LABEL, Stage, Staged
 from tidemark.store.table import Table
 
-# The least and the most that Spark gives one task to read, by default.
-SMALL_FILE_BYTES = 4 * 1024 * 1024
-LARGE_FILE_BYTES = 128 * 1024 * 1024
+# The partition column, which a plain read shows after the table's own columns.
+PART = "_etl_part"
+TASKS_PER_PART = 8
+LEAST_FILE_BYTES = 4 * 2**20
 
-MOST_SMALL_FILES = 24
-
-_VERSIONS, _LISTING = "version-*", "table.json"
-
-
-@dataclass(frozen=True)
-class _Version:
-    number: int = 0
-    schema: StructType | None = None
-    file_sizes: Mapping[str, int] = field(default_factory=dict)
+# Parquet's summary file, from which readers take a folder's columns, and Spark's entry in it.
+_SUMMARY, _SPARK_SCHEMA = "_common_metadata", b"org.apache.spark.sql.parquet.row.metadata"
+_BEGUN, _ENDED = "overwrite-begun", "overwrite-ended"
+_WHOLE_LOAD = "all"
 
 
 class ParquetTable(Table):
-    """A table in one folder. A merge rewrites only the files that hold a changed key.
+    """A table in one folder, with one writer at a time except in `append_shared`.
 
-    Files below `small_file_bytes` are not searched but always rewritten, which also folds the
-    little files of hourly loads into larger ones.
+    A partition holds up to `part_rows` rows from each of a few neighbouring tasks. Spark replaces
+    partitions one by one, so a read at that moment can fail or see some of each state.
     """
 
     keeps_nested_types = True
 
-    def __init__(self, spark: SparkSession, path: str, small_file_bytes: int = SMALL_FILE_BYTES):
+    def __init__(self, spark: SparkSession, path: str, part_rows: int = ROWS_PER_FILE):
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._small_file_bytes = small_file_bytes
-        self._last_seen = _Version()
+        self._part_rows = part_rows
+        self.path = self._folder.path
+
+    def exists(self) -> bool:
+        return self._folder.exists(_SUMMARY)
 
     def schema(self) -> StructType | None:
-        return self._current().schema
+        if not self.exists():
+            return None
+        footer = pq.read_metadata(pa.BufferReader(self._folder.read(_SUMMARY)))
+        return StructType.fromJson(json.loads(footer.metadata[_SPARK_SCHEMA]))
 
     def read(self) -> DataFrame:
-        version = self._current()
-        if version.schema is None:
-            raise SyncError(f"there is no table in {self._folder.path}")
-        return self._scan(version.schema, version.file_sizes)
-
-    def files(self) -> list[str]:
-        """The files that make up the table now."""
-        return list(self._current().file_sizes)
-
-    def obsolete_files(self, keep_versions: int = 48) -> list[str]:
-        """The older versions and the table's own files that only they use, for a clean-up job."""
-        names = fnmatch.filter(self._folder.names(), _VERSIONS)
-        old, kept = names[:-keep_versions], names[-keep_versions:]
-        replaced, in_use = (
-            {path for name in part for path in self._read_version(name).file_sizes}
-            for part in (old, kept)
-        )
-        home = f"{self._folder.full_path()}/"
-        own = sorted(path for path in replaced - in_use if path.startswith(f"{home}rows-"))
-        return own + [home + name for name in old]
+        if (schema := self.schema()) is None:
+            raise SyncError(f"there is no table in {self.path}")
+        return self._scan(schema, self.path).drop(PART)
 
     def stage(self) -> Stage:
-        return Stage(self._spark, self._folder.path)
+        for name in self._folder.holding(f"{STAGE_LABEL}-*", _BEGUN):
+            self._overwrite_from(name)
+        return Stage(self._spark, self.path, {PART: self._own_part()})
 
     def evolve(self, incoming: StructType) -> None:
-        version = self._current()
-        schema = widen_schema(version.schema, incoming)
-        if schema != version.schema:
-            self._publish(version, schema, version.file_sizes)
+        current = self.schema()
+        if (schema := widen_schema(current, incoming)) != current:
+            summary = pa.BufferOutputStream()
+            columns = to_arrow_schema(schema).with_metadata({_SPARK_SCHEMA: schema.json()})
+            pq.ParquetWriter(summary, columns).close()
+            self._folder.write(_SUMMARY, summary.getvalue().to_pybytes(), replace=bool(current))
 
     def adopt(self, path: str, schema: StructType | str | None = None) -> None:
-        """Start the table from existing Parquet data, which is never changed.
-
-        The files are used where they lie. Only partitioned data is copied, because its partition
-        columns are not in the files.
-        """
+        """Start the table as a copy of existing Parquet data, which is never changed."""
         if self.exists():
-            raise SyncError(f"there is already a table in {self._folder.path}")
-        rows = self._spark.read.load(path, format="parquet", schema=schema)
-        file_sizes = Folder(self._spark, path).file_sizes()
-        if len(file_sizes) == len(rows.inputFiles()):
-            self._publish(_Version(), widen_schema(None, rows.schema), file_sizes)
-        else:
-            self.replace(rows)
+            raise SyncError(f"there is already a table in {self.path}")
+        self.replace(self._spark.read.load(path, format="parquet", schema=schema))
 
     def load(self, staged: Staged, *, replace: bool) -> None:
-        version = self._current()
-        self._publish_staged(version, staged, {} if replace else version.file_sizes)
+        if replace:
+            self._overwrite(staged, _WHOLE_LOAD, None)
+        else:
+            self._overwrite(staged, _new_prefix() if self.exists() else _WHOLE_LOAD, [])
 
     def swap(
         self,
@@ -121,101 +103,124 @@ class ParquetTable(Table):
         *,
         partial_rows: bool = False,
     ) -> None:
-        version = self._current()
-        schema = widen_schema(version.schema, StructType() if arriving is None else arriving.schema)
-        untouched = self._untouched_files(version, key, leaving)
-        touched = {path: size for path, size in version.file_sizes.items() if path not in untouched}
-
-        old_rows = self._scan(schema, touched)
-        rows = self._without_leaving(old_rows, touched, key, leaving)
-        if arriving is not None:
-            if partial_rows:
-                arriving = carry_over(arriving, old_rows, key)
-            new_rows = align_columns(arriving, schema)
-            rows = rows.union(new_rows) if touched else new_rows
+        self.evolve(StructType() if arriving is None else arriving.schema)
         with self.stage() as stage:
-            self._publish_staged(version, stage.write(rows), untouched)
-
-    def tidy(self) -> None:
-        version = self._current()
-        large = self._large_files(version)
-        small = {path: size for path, size in version.file_sizes.items() if path not in large}
-        if len(small) > MOST_SMALL_FILES:
-            rows = self._scan(version.schema, small).coalesce(self._most_tasks(small))
-            with self.stage() as stage:
-                self._publish_staged(version, stage.write(rows), large)
-
-    def _large_files(self, version: _Version) -> dict[str, int]:
-        sizes = version.file_sizes
-        return {path: size for path, size in sizes.items() if size >= self._small_file_bytes}
-
-    def _most_tasks(self, files: Mapping[str, int]) -> int:
-        """Over how many tasks the files' rows can be spread without making small files."""
-        return max(1, sum(files.values()) // self._small_file_bytes)
-
-    def _without_leaving(
-        self, rows: DataFrame, files: Mapping[str, int], key: Sequence[str], leaving: DataFrame
-    ) -> DataFrame:
-        """The files' rows without the leaving ones, with neighbouring keys still together."""
-        if fits_broadcast(leaving.select(all_quoted(key))):
-            return without_keys(rows.coalesce(self._most_tasks(files)), leaving, key)
-        cores = self._spark.sparkContext.defaultParallelism
-        ranges = max(sum(files.values()) // LARGE_FILE_BYTES, cores)
-        return without_keys_sorted(rows, leaving, key, ranges)
-
-    def _untouched_files(
-        self, version: _Version, key: Sequence[str], leaving: DataFrame
-    ) -> dict[str, int]:
-        """The large files without any of the keys, found by reading their key columns only."""
-        large = self._large_files(version)
-        if not large:
-            return {}
-        located = self._scan(version.schema, large).select(
-            *all_quoted(key), F.col("_metadata.file_path").alias("_etl_file")
-        )
-        hits = groups_holding(located, "_etl_file", leaving, key).collect()
-        names = {unquote(basename(url)) for (url,) in hits}
-        return {path: size for path, size in large.items() if basename(path) not in names}
-
-    def _scan(self, schema: StructType, file_sizes: Mapping[str, int]) -> DataFrame:
-        return self._spark.read.schema(schema).parquet(*file_sizes)
-
-    def _current(self) -> _Version:
-        """The newest version. The folder is listed only if another writer has added one."""
-        seen, following = (_version_name(self._last_seen.number + step) for step in (0, 1))
-        if not self._folder.exists(seen) or self._folder.exists(following):
-            newest = self._folder.last_match(_VERSIONS)
-            self._last_seen = self._read_version(newest) if newest else _Version()
-        return self._last_seen
-
-    def _read_version(self, name: str) -> _Version:
-        saved = json.loads(self._folder.read_text(f"{name}/{_LISTING}"))
-        return _Version(saved["number"], StructType.fromJson(saved["schema"]), saved["files"])
-
-    def _publish_staged(self, base: _Version, staged: Staged, retained: Mapping[str, int]) -> None:
-        added = Folder(self._spark, staged.path).file_sizes() if staged.count else {}
-        # Set first: a publication that reports a failure may still have happened.
-        staged.kept = bool(added)
-        self._publish(base, widen_schema(base.schema, staged.schema), {**retained, **added})
-
-    def _publish(self, base: _Version, schema: StructType, file_sizes: Mapping[str, int]) -> None:
-        number = base.number + 1
-        text = json.dumps({"number": number, "schema": schema.jsonValue(), "files": file_sizes})
-        if not self._folder.claim(_version_name(number), _LISTING, text):
-            raise ConcurrentWriteError(f"another writer has changed {self._folder.path}")
-        self._last_seen = _Version(number, schema, file_sizes)
-
-
-def _version_name(number: int) -> str:
-    return f"version-{number:010d}"
+            schema = self.schema()
+            stored = self._scan(schema, self.path)
+            touched, with_room = self._parts_to_rewrite(stored, key, leaving)
+            if arriving is not None:
+                touched |= with_room
+            old_rows = stored.where(F.col(PART).isin(touched))
+            rows = without_keys(old_rows, leaving, key)
+            if not fits_broadcast(leaving.select(all_quoted(key))):
+                # The join has scattered each partition's rows over all tasks.
+                rows = rows.hint("rebalance", PART)
+            if arriving is not None:
+                if partial_rows:
+                    arriving = carry_over(arriving, old_rows.drop(PART), key)
+                part = F.concat(F.lit(_new_prefix()), F.col(PART))
+                for name in with_room:
+                    part = F.when(F.col(PART) == "_0_0", name).otherwise(part)
+                placed = align_columns(arriving, schema).withColumn(PART, self._own_part())
+                rows = rows.union(placed.withColumn(PART, part))
+            self._overwrite(stage.write(rows), "", sorted(touched))
+
+    def append_shared(self, rows: DataFrame) -> None:
+        """Add a few rows as one file in the day's partition. Any number of writers may do so."""
+        rows = self.prepare(rows)
+        self.evolve(rows.schema)
+        with Stage(self._spark, self.path) as stage:
+            staged = stage.write(rows.coalesce(1)).path.removeprefix(f"{self.path}/")
+            for name in self._folder.names(staged):
+                self._folder.rename(f"{staged}/{name}", f"{PART}=day_{utc_now():%Y%m%d}/{name}")
+
+    def compact(self) -> None:
+        """Rewrite each partition into few files. Nothing else may write to the table meanwhile."""
+        with self.stage() as stage:
+            rows = self._scan(self.schema(), self.path).hint("rebalance", PART)
+            self._overwrite(stage.write(rows), "", [])
+
+    def _write(self, rows: DataFrame, *, replace: bool) -> int:
+        if self.exists():
+            return super()._write(rows, replace=replace)
+        # First rows need no stage: there is no table until its summary has been written.
+        rows, seen = self.prepare(rows), Observation()
+        placed = rows.withColumn(PART, F.concat(F.lit(_WHOLE_LOAD), self._own_part()))
+        self._replace_parts(placed.observe(seen, F.expr("count(*) AS count")), None)
+        self.evolve(rows.schema)
+        return seen.get["count"]
+
+    def _scan(self, schema: StructType, path: str) -> DataFrame:
+        with_part = widen_schema(schema, StructType([StructField(PART, StringType())]))
+        return self._spark.read.schema(with_part).parquet(path)
+
+    def _own_part(self) -> Column:
+        """Each row's partition among those of its write. The first is `_0_0`."""
+        row_in_task = f"monotonically_increasing_id() % {1 << 33}"
+        numbers = f"spark_partition_id() div {TASKS_PER_PART}, {row_in_task} div {self._part_rows}"
+        return F.expr(f"concat_ws('_', '', {numbers})")
+
+    def _parts_to_rewrite(
+        self, stored: DataFrame, key: Sequence[str], leaving: DataFrame
+    ) -> tuple[set[str], set[str]]:
+        """The partitions that hold a leaving key, and the smallest one if it has room for more.
+
+        Filling that one first keeps hourly loads from leaving a tiny partition each.
+        """
+        holding = with_keys(stored, leaving, key).select(PART, F.lit(True)).distinct()
+        small = stored.groupBy(PART).count().where(F.col("count") < self._part_rows)
+        smallest = small.orderBy("count", PART).limit(1).select(PART, F.lit(False))
+        found = holding.union(smallest).collect()
+        return {name for name, holds in found if holds}, {n for n, holds in found if not holds}
+
+    def _overwrite(self, staged: Staged, prefix: str, outdated: list[str] | None) -> None:
+        """Write staged rows to the partitions that they name, after `prefix`.
+
+        The stage is kept until that has succeeded. If it is cut short, the table's next change
+        repeats it before it reads anything.
+        """
+        self.evolve(StructType([field for field in staged.schema if field.name != PART]))
+        name = posixpath.basename(posixpath.dirname(staged.path))
+        staged.kept = True
+        self._folder.write(f"{name}/{_BEGUN}", json.dumps([prefix, outdated]).encode())
+        self._overwrite_from(name)
+        staged.kept = False
+
+    def _overwrite_from(self, stage: str) -> None:
+        prefix, outdated = json.loads(self._folder.read(f"{stage}/{_BEGUN}"))
+        rows = self._scan(self.schema(), f"{self.path}/{stage}/rows")
+        rows = rows.coalesce(1 + size_in_bytes(rows) // LEAST_FILE_BYTES)
+        self._replace_parts(rows.withColumn(PART, F.concat(F.lit(prefix), PART)), outdated)
+        self._folder.rename(f"{stage}/{_BEGUN}", f"{stage}/{_ENDED}")
+
+    def _replace_parts(self, rows: DataFrame, outdated: list[str] | None) -> None:
+        """Overwrite the rows' partitions, and empty the other `outdated` ones, by default all."""
+        seen = Observation()
+        writer = rows.observe(seen, F.to_json(F.collect_set(PART)).alias("parts")).write
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", PART)
+        written = json.loads(seen.get["parts"])
+        if outdated is None:
+            is_stale = ~F.col(PART).isin(written)
+        elif left := set(outdated).difference(written):
+            is_stale = F.col(PART).isin(left)
+        else:
+            return
+        stale = self._scan(rows.schema, self.path).where(is_stale)
+        for (name,) in stale.select(PART).distinct().collect():
+            stale.drop(PART).limit(0).write.parquet(f"{self.path}/{PART}={name}", "overwrite")
+
+
+def _new_prefix() -> str:
+    return f"add{uuid.uuid4().hex[:16]}"
 
 
 class ParquetStore(Store):
     """A central store under one folder, with a folder per schema and table."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
         super().__init__(spark)
+        self.path = path.rstrip("/")
+        self.ledger = AppendOnlyLedger(spark, *self.control_tables())
 
     def table(self, schema: str, name: str) -> ParquetTable:
         return ParquetTable(self.spark, f"{self.path}/{schema}/{name}")

@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemark.folders import Folder
 
-# One database connection may deliver a huge share of a table. Files stay small all the same, so
-# that a later change to a few of their rows rewrites little.
+# Spark's readers pass over folders with such a name, so a stage can lie inside its table.
+STAGE_LABEL = "_stage"
+
+# One database connection may deliver a huge share of a table. Files stay small all the same.
 ROWS_PER_FILE = 2_000_000
 
 
 @dataclass
 class Staged:
-    """Rows that were written once. A table that takes the files over sets `kept`."""
+    """Rows that were written once. A table that still needs the files sets `kept`."""
 
     spark: SparkSession
     path: str
@@ -37,21 +40,26 @@ class Stage:
     Staging reads a source exactly once, so the count, the mark, the key check and the merge all
     see the same rows, even if the source changes or an executor is lost in between. It also gives
     Spark the true size of a batch: a small one is broadcast, and a large one is shuffled.
+
+    `tags` are further columns that are written with all rows that lack them, but not read back.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, tags: Mapping[str, Column] | None = None):
         self._spark = spark
         self._folder = Folder(spark, path)
+        self._tags = tags or {}
         self._written: dict[str, Staged] = {}
 
-    def write(self, rows: DataFrame) -> Staged:
+    def write(self, rows: DataFrame, partition_by: str | None = None) -> Staged:
         """Write `rows`, counting them on the way."""
-        name = self._folder.reserve("rows")
-        staged = Staged(self._spark, f"{self._folder.path}/{name}", rows.schema)
+        name = self._folder.reserve(STAGE_LABEL)
+        staged = Staged(self._spark, f"{self._folder.path}/{name}/rows", rows.schema)
         self._written[name] = staged
         seen = Observation()
-        counted = rows.observe(seen, F.expr("count(*) AS count"))
-        counted.write.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(staged.path)
+        tags = (tag.alias(label) for label, tag in self._tags.items() if label not in rows.columns)
+        counted = rows.select("*", *tags).observe(seen, F.expr("count(*) AS count"))
+        writer = counted.write.option("maxRecordsPerFile", ROWS_PER_FILE)
+        writer.parquet(staged.path, partitionBy=partition_by)
         staged.count = seen.get["count"]
         return staged
 

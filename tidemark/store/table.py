@@ -13,7 +13,7 @@ from tidemark.store.stage import Stage, Staged
 
 
 class Table(ABC):
-    """A table whose rows change all at once or not at all, and whose columns are only added to.
+    """A table in which a change lands whole or not at all, and whose columns are only added to.
 
     Rows are matched to columns by name. A write adds the columns that the table lacks.
     """
@@ -30,7 +30,7 @@ class Table(ABC):
 
     @abstractmethod
     def stage(self) -> Stage:
-        """A stage from which this table can `load`."""
+        """Begin a change, completing one that was cut short. The table can `load` from the stage."""
 
     @abstractmethod
     def evolve(self, incoming: StructType) -> None:
@@ -54,9 +54,8 @@ class Table(ABC):
         With `partial_rows`, a row keeps its old values in the columns that `arriving` lacks.
         """
 
-    @abstractmethod
-    def tidy(self) -> None:
-        """Undo the fragmentation that many small appends cause. No row changes."""
+    def enforce_key(self, key: Sequence[str]) -> None:
+        """Refuse repeated keys from any writer, where the place of storage is able to."""
 
     def exists(self) -> bool:
         return self.schema() is not None
@@ -70,6 +69,13 @@ class Table(ABC):
         """Add rows without touching the earlier ones, and return their number."""
         return self._write(rows, replace=False)
 
+    def append_shared(self, rows: DataFrame) -> None:
+        """`append` for a few rows, while other writers may be doing the same."""
+        self.append(rows)
+
+    def compact(self) -> None:
+        """Undo the fragmentation that many small appends cause, where nothing else does."""
+
     def replace(self, rows: DataFrame) -> int:
         """Replace all rows but keep the definition, and return the new number of rows."""
         return self._write(rows, replace=True)

@@ -9,12 +9,21 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from tidemark.errors import SyncError
 from tidemark.folders import Folder
 from tidemark.functions.names import quoted
 from tidemark.session import shared_folder
 
+BATCH_BYTES = 64 * 2**30
+
+
+def file_stream(
+    spark: SparkSession, path: str, schema: StructType | str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """The Parquet files that arrive under `path`. A backlog comes in batches of `batch_bytes`."""
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+
 
 def for_each_batch(
     stream: DataFrame,
@@ -45,7 +54,7 @@ def state_partitions(spark: SparkSession, most: int) -> Iterator[None]:
     """
     setting = "spark.sql.shuffle.partitions"
     configured, in_effect = spark.conf.get(setting, None), int(spark.conf.get(setting))
-    spark.conf.set(setting, min(in_effect, spark.sparkContext.defaultParallelism, most))
+    spark.conf.set(setting, min(in_effect, most))
     try:
         yield
     finally:
@@ -71,9 +80,9 @@ def replay(
     folder = Folder(spark, shared_folder(spark, "replay"))
     delivery = F.pmod(F.xxhash64(quoted(deliver_by)), F.lit(deliveries))
     rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(folder.path)
-    stream = spark.readStream.schema(rows.schema).parquet(f"{folder.path}/arrived-*")
+    stream = file_stream(spark, f"{folder.path}/arrived-*", rows.schema)
     # The job starts even if there is nothing to deliver, since it has its output to create.
     for number, name in enumerate(folder.names() or [None]):
-        if name and not folder.rename(name, f"arrived-{number}"):
-            raise SyncError(f"cannot deliver {name} in {folder.path}")
+        if name:
+            folder.rename(name, f"arrived-{number}")
         start(stream, f"{folder.path}/checkpoint").awaitTermination()

@@ -21,7 +21,7 @@ from tidemark.operators.merge import absent_rows, with_keys
 from tidemark.operators.versions import EXTRACTED_AT, newest_versions
 from tidemark.store import Table
 from tidemark.streaming.batches import for_each_batch
-from tidemark.sync.changes import delete_missing, overwrite_keys
+from tidemark.sync.changes import merge, overwrite_keys
 
 # The extract from which a row of the copy came; null if it was loaded in another way.
 FROM_EXTRACT = "_etl_extracted_at"
@@ -38,34 +38,43 @@ def stream_into_copy(
     """Keep a copy current from extracts.
 
     Extracts do not show deletes. To propagate them, give `source_keys`, which is called for each
-    batch and lists the keys of the whole source.
+    batch and lists the keys of the whole source. A batch changes the copy once, deletes included.
     """
     target.evolve(_stored_form(target, plan, extracts).schema)
 
     def apply(batch: DataFrame) -> None:
-        apply_extracts(target, plan, batch)
-        if source_keys is not None:
-            delete_missing(target, source_keys(), plan.key)
+        apply_extracts(target, plan, batch, source_keys and source_keys())
 
     return for_each_batch(extracts, apply, checkpoint, every)
 
 
-def apply_extracts(target: Table, plan: TablePlan, extracts: DataFrame) -> int:
-    """Load the versions that are newer than the copy's, by cursor and then by extract."""
+def apply_extracts(
+    target: Table, plan: TablePlan, extracts: DataFrame, source_keys: DataFrame | None = None
+) -> None:
+    """Load the versions that are newer than the copy's, and drop keys not among `source_keys`."""
     offered = _stored_form(target, plan, extracts)
     target.evolve(offered.schema)
-    stored = target.read()
+    with target.stage():
+        newer = _newer_versions(offered, target.read(), plan)
+        if source_keys is None:
+            overwrite_keys(target, newer, plan.key)
+        else:
+            merge(target, newer, plan.key, source_keys)
+
+
+def _newer_versions(offered: DataFrame, stored: DataFrame, plan: TablePlan) -> DataFrame:
+    """The complete rows that beat the stored ones, by cursor and then by extract."""
     order = [plan.cursor, FROM_EXTRACT]
     version = F.struct(*(column(name).alias(f"by_{place}") for place, name in enumerate(order)))
     carried = all_quoted([*plan.key, *stored.drop(*offered.columns).columns])
     held = with_keys(stored, distinct_keys(offered, plan.key), plan.key)
     held = held.select(*carried, version.alias("_etl_held"))
-    newer = (
+    return (
         newest_versions(offered, plan.key, order)
         .join(held, list(plan.key), "left")
         .where(F.isnull("_etl_held") | (version > F.col("_etl_held")))
+        .drop("_etl_held")
     )
-    return overwrite_keys(target, newer.drop("_etl_held"), plan.key)
 
 
 def _stored_form(target: Table, plan: TablePlan, extracts: DataFrame) -> DataFrame:
@@ -96,6 +105,8 @@ def land(landing: Table, extracts: DataFrame, key: Sequence[str]) -> int:
     span = rows.agg(mark_text(F.min(time), kind), mark_text(F.max(time), kind)).first()
     if span[0] is None:
         return 0
-    landing.tidy()
-    landed = landing.read().where(time.between(*(mark_value(F.lit(end), kind) for end in span)))
-    return landing.append(absent_rows(rows, landed, [*key, EXTRACTED_AT]))
+    in_span = time.between(*(mark_value(F.lit(end), kind) for end in span))
+    with landing.stage() as stage:
+        new = stage.write(absent_rows(rows, landing.read().where(in_span), [*key, EXTRACTED_AT]))
+        landing.load(new, replace=False)
+    return new.count

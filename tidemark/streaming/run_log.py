@@ -10,13 +10,14 @@ from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.model import TABLE_ID
 from tidemark.monitoring.outages import INCIDENT_GAP_MINUTES, failure_slots, incidents
 from tidemark.monitoring.reports import hourly_volume
 from tidemark.operators.state import fold_attempts
-from tidemark.store import Table
+from tidemark.store import ParquetTable, Table
 from tidemark.streaming.batches import for_each_batch, state_partitions
 from tidemark.sync.changes import overwrite_keys
 
@@ -47,17 +48,32 @@ def stream_into_incidents(
 ) -> StreamingQuery:
     """Maintain each source's incidents: failures with no pause above `gap_minutes` between them.
 
-    A late failure can join two incidents of any age, so they are chained afresh from the time slots
-    after each batch. A session window would instead send all failures of a source to one task.
+    Spark counts failures per slot of time, and the slots are kept beside the checkpoint. A late
+    failure can join two incidents of any age, so each source that a batch touches is chained again,
+    from the oldest incident within its reach. A session window would instead send all failures of a
+    source to one task.
     """
     slots = failure_slots(attempts, gap_minutes)
+    known_slots = ParquetTable(attempts.sparkSession, f"{checkpoint}/slots")
+    known_slots.evolve(slots.schema)
     target.evolve(incidents(slots, gap_minutes).schema)
-
-    def apply(all_slots: DataFrame) -> int:
-        return target.replace(incidents(all_slots, gap_minutes))
+    first, since = F.col("first_failed_at"), F.col("since")
+
+    def apply(changed: DataFrame) -> None:
+        with target.stage() as stage:
+            changed = stage.write(changed).rows
+            known_slots.swap(["source_alias", "slot"], changed, changed)
+            touched = changed.groupBy("source_alias").agg(F.min(first).alias("since"))
+            in_reach = F.col("last_failed_at") >= since - F.lit(timedelta(minutes=gap_minutes))
+            outdated = stage.write(target.read().join(touched, "source_alias").where(in_reach)).rows
+            starts = touched.union(outdated.select("source_alias", first))
+            starts = starts.groupBy("source_alias").agg(F.min(since).alias("since"))
+            recent = known_slots.read().join(starts, "source_alias").where(first >= since)
+            chained = stage.write(target.prepare(incidents(recent, gap_minutes))).rows
+            target.swap(["source_alias", "first_failed_at"], outdated, chained)
 
     with state_partitions(attempts.sparkSession, MOST_STATE_PARTITIONS):
-        return for_each_batch(slots, apply, checkpoint, every, "complete")
+        return for_each_batch(slots, apply, checkpoint, every, "update")
 
 
 def _keep_current(

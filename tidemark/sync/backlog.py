@@ -1,68 +1,99 @@
-"""Catch up on a series of scheduled runs with a single merge."""
+"""Load a series of extracts: as the scheduled runs that they stand for, or all at once."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+from functools import partial
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tidemark.functions.marks import mark_text
-from tidemark.model import OK, TABLE_ID, RowCounts, TablePlan
+from tidemark.model import OK, Attempt, RowCounts, Run, TablePlan
 from tidemark.operators.conform import add_audit_columns, column_type
-from tidemark.operators.extract import mark_literal
+from tidemark.operators.extract import mark_literal, next_mark, rows_past_mark
 from tidemark.operators.versions import (
     EXTRACTED_AT,
-    MARK_AFTER,
-    RUN_NUMBER,
     marks_by_run,
     newest_versions,
     rows_loaded_by_run,
 )
-from tidemark.store import Store
-from tidemark.store.ledger import first_log_id
+from tidemark.store import Store, Table
 from tidemark.sync.changes import merge
+from tidemark.sync.table import attempt_and_record
+
+_RUN_ID, _SCHEDULED = "_etl_run_id", "scheduled__"
+
+
+def sync_each_extract(
+    store: Store,
+    plan: TablePlan,
+    extracts: DataFrame,
+    source_keys: DataFrame,
+    stop_after: int | None = None,
+) -> list[Attempt]:
+    """Make one run per extract, in time order, each from the mark that the one before it saved.
+
+    The last run also deletes the rows that are not among `source_keys`. A failed run, or
+    `stop_after` runs, end the call; the next call goes on after the last success in the log. If no
+    extract is waiting, a single attempt sees to the deletes.
+    """
+    time = mark_text(F.col(EXTRACTED_AT), column_type(extracts, EXTRACTED_AT))
+    named = extracts.withColumn(_RUN_ID, F.concat(F.lit(_SCHEDULED), F.translate(time, " ", "T")))
+    successes = store.ledger.runs().where(plan.table.matches() & (F.col("status") == OK))
+    (done,) = successes.where(F.col("run_id").startswith(_SCHEDULED)).agg(F.max("run_id")).first()
+    waiting = named.where(F.col(_RUN_ID) > (done or "")).dropDuplicates([_RUN_ID, *plan.key])
+
+    attempts = []
+    with store.copy_of(plan.table).stage() as stage:
+        staged = stage.write(waiting, partition_by=_RUN_ID).rows
+        runs = [Run(name) for (name,) in sorted(staged.select(_RUN_ID).distinct().collect())]
+        runs = runs or [Run()]
+        for run in runs[:stop_after]:
+            extract = staged.where(F.col(_RUN_ID) == run.id).drop(_RUN_ID)
+            load = partial(_load_extract, plan, extract, source_keys if run is runs[-1] else None)
+            attempts.append(attempt_and_record(store, plan, run, load))
+            if attempts[-1].status != OK:
+                break
+    return attempts
 
 
 def sync_backlog(
     store: Store, plan: TablePlan, extracts: DataFrame, source_keys: DataFrame
-) -> RowCounts:
-    """Leave copy, mark and log as one run per extract, in time order, would have left them.
+) -> Attempt:
+    """Catch up in one attempt, leaving the copy and the mark as `sync_each_extract` would.
 
-    Each run loads the rows of its extract that lie past the mark of the run before. Those marks
-    follow from the extracts alone, so all runs are worked out together and the copy is changed
-    once, however long the backlog is. Deletes are taken from `source_keys` at the end.
+    The marks of the single runs follow from the extracts alone, so the copy is changed only once,
+    however long the backlog is.
     """
-    target = store.copy_of(plan.table)
-    saved = store.ledger.mark(plan.table, plan.cursor) if target.exists() else None
-    first_mark = F.lit(None) if saved is None else mark_literal(extracts, plan.cursor, saved)
-
-    with target.stage() as stage:
-        marks = stage.write(marks_by_run(extracts, plan.cursor, first_mark)).rows
-        loaded = rows_loaded_by_run(extracts, marks, plan.key, plan.cursor)
-        latest = newest_versions(loaded, plan.key, [EXTRACTED_AT])
-        batch = add_audit_columns(latest, plan.table, F.col(EXTRACTED_AT)).drop(EXTRACTED_AT)
-        counts = merge(target, batch, plan.key, source_keys)
-        store.ledger.record_frame(stage.write(_attempts(plan, marks, loaded)).rows)
-    return counts
-
-
-def _attempts(plan: TablePlan, marks: DataFrame, loaded: DataFrame) -> DataFrame:
-    """One log row per run. A row that was delivered twice counts once."""
-    sizes = loaded.dropDuplicates([EXTRACTED_AT, *plan.key]).groupBy(EXTRACTED_AT).count()
-    run_time, size = F.col(EXTRACTED_AT), F.col("count")
-    run_id = F.concat(F.lit("scheduled__"), F.translate(run_time.cast("string"), " ", "T"))
-    new_mark = mark_text(F.col(MARK_AFTER), column_type(loaded, plan.cursor))
-    return marks.join(sizes, EXTRACTED_AT, "left").select(
-        (F.lit(first_log_id()) + F.col(RUN_NUMBER)).alias("id"),
-        run_id.alias("run_id"),
-        *(F.lit(part).alias(name) for name, part in zip(TABLE_ID, plan.table)),
-        F.lit(plan.table.target).alias("target_table"),
-        F.lit(plan.mode).alias("mode"),
-        run_time.alias("started_at"),
-        run_time.alias("finished_at"),
-        F.lit(OK).alias("status"),
-        F.coalesce(size, F.lit(0)).alias("rows_loaded"),
-        F.lit(None).cast("string").alias("error_message"),
-        F.lit(plan.cursor).alias("incremental_column"),
-        F.when(size > 0, new_mark).alias("new_last_value"),
-        F.lit(None).cast("bigint").alias("rows_deleted"),
-    )
+
+    def load(target: Table, mark: str | None, _: datetime) -> tuple[RowCounts, str | None]:
+        first_mark = F.lit(None) if mark is None else mark_literal(extracts, plan.cursor, mark)
+        with target.stage() as stage:
+            marks = stage.write(marks_by_run(extracts, plan.cursor, first_mark)).rows
+            loaded = rows_loaded_by_run(extracts, marks, plan.key, plan.cursor)
+            latest = newest_versions(loaded, plan.key, [EXTRACTED_AT])
+            return _merge_versions(target, plan, latest, source_keys)
+
+    return attempt_and_record(store, plan, Run(), load)
+
+
+def _load_extract(
+    plan: TablePlan,
+    extract: DataFrame,
+    source_keys: DataFrame | None,
+    target: Table,
+    mark: str | None,
+    _: datetime,
+) -> tuple[RowCounts, str | None]:
+    return _merge_versions(target, plan, rows_past_mark(extract, plan.cursor, mark), source_keys)
+
+
+def _merge_versions(
+    target: Table, plan: TablePlan, versions: DataFrame, source_keys: DataFrame | None
+) -> tuple[RowCounts, str | None]:
+    """Merge rows, stamped with the time of their extract. Returns the counts and any new mark."""
+    seen = Observation()
+    versions = versions.observe(seen, next_mark(versions, plan.cursor).alias("mark"))
+    batch = add_audit_columns(versions, plan.table, F.col(EXTRACTED_AT)).drop(EXTRACTED_AT)
+    return merge(target, batch, plan.key, source_keys), seen.get["mark"]

@@ -29,7 +29,7 @@ def merge_staged(
     """Upsert a staged batch, and delete the rows whose key is not among `source_keys`.
 
     Only key columns are shuffled to find out what changes. Nothing is written to the target if the
-    key is unsafe or nothing changes, and a first batch is not written a second time.
+    key is unsafe or nothing changes.
     """
     exists = target.exists()
     stored = target.read() if exists else batch.rows.limit(0)
@@ -39,15 +39,17 @@ def merge_staged(
     diff.require_safe(tallies)
     if exists:
         target.evolve(batch.schema)
+        target.enforce_key(key)
 
-    if leaving.count:
+    if leaving.count or (batch.count and tallies["rows_before"]):
         arriving = batch.rows
         if tallies["vanished"]:
             arriving = without_keys(arriving, leaving.rows.where(GONE), key)
         target.swap(key, leaving.rows, arriving if batch.count else None, partial_rows=True)
     elif batch.count or not exists:
-        target.tidy()
         target.load(batch, replace=False)
+    if not exists:
+        target.enforce_key(key)
     return RowCounts(*(tallies[name] for name in ("inserted", "updated", "deleted", "vanished")))
 
 
@@ -81,13 +83,16 @@ def overwrite_keys(target: Table, rows: DataFrame, key: Sequence[str]) -> int:
 
 def insert_missing(target: Table, batch: DataFrame, key: Sequence[str]) -> int:
     """Add one row for each key that the target lacks, and return their number."""
-    return target.append(absent_rows(target.prepare(batch), target.read(), key))
+    with target.stage() as stage:
+        absent = stage.write(absent_rows(target.prepare(batch), target.read(), key))
+        target.load(absent, replace=False)
+    return absent.count
 
 
 def delete_missing(target: Table, source: DataFrame, key: Sequence[str]) -> int:
     """Delete the rows whose key the source no longer has, and return their number."""
-    stored, present = target.read(), target.prepare(key_columns(source, key))
     with target.stage() as stage:
+        stored, present = target.read(), target.prepare(key_columns(source, key))
         gone = stage.write(KeyDiff(stored, stored.limit(0), key, present).outdated_keys())
         if gone.count:
             target.swap(key, gone.rows)
@@ -101,12 +106,12 @@ def repair(
 
     Only the columns that both have are compared and repaired.
     """
-    stored = target.read()
-    source = target.prepare(scan(source, [*key, *shared_columns(source, stored, key)]))
     kind = F.col("difference")
     found = Observation()
     tallies = (F.count_if(kind == name).alias(name) for name in (MISSING, CHANGED, EXTRA))
     with target.stage() as stage:
+        stored = target.read()
+        source = target.prepare(scan(source, [*key, *shared_columns(source, stored, key)]))
         wrong = differences(source, stored, key).observe(found, *tallies).select(all_quoted(key))
         wrong = stage.write(wrong)
         if wrong.count:
@@ -121,8 +126,8 @@ def repair(
 def backfill(target: Table, source: DataFrame, key: Sequence[str], columns: Sequence[str]) -> None:
     """Fill columns in all of the target's rows, reading only them and the key from the source."""
     require_columns(source, columns)
-    stored, values = target.read(), target.prepare(scan(source, [*key, *columns]))
     with target.stage() as stage:
+        stored, values = target.read(), target.prepare(scan(source, [*key, *columns]))
         filled = stage.write(stored.drop(*columns).join(values, list(key), "left"))
         if filled.count != stored.count():
             raise UnsafeKeyError(f"cannot backfill by ({', '.join(key)}): the source repeats a key")

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.names import column, quoted
-from tidemark.model import Attempt, RowCounts, Run, TablePlan
-from tidemark.operators.conform import add_audit_columns, column_type
+from tidemark.model import OK, Attempt, RowCounts, Run, TablePlan
+from tidemark.operators.conform import add_audit_columns
 from tidemark.operators.extract import next_mark, rows_past_mark
+from tidemark.operators.key_diff import KeyDiff
 from tidemark.store import Store, Table
+from tidemark.sync.table import attempt_and_record
+
+_MONTH = "_etl_month"
 
 
 def _month_start(cursor: str) -> Column:
@@ -29,25 +34,35 @@ def load_in_chunks(
 
     `stop_after` ends the call after that many chunks; another call goes on from there. Each chunk
     saves its mark, so ordinary incremental runs take over after the last one.
+
+    A call reads the source once, into a stage with a partition per month. If a key is null or
+    repeated, there or in the copy, it raises before it loads anything. A failed chunk ends it.
     """
-    run = run or Run()
-    target = store.copy_of(plan.table)
-    remaining = _rows_not_loaded(source, target, plan.cursor) if target.exists() else source
-    found = remaining.select(_month_start(plan.cursor)).distinct().collect()
-    months = sorted((month for (month,) in found), key=lambda month: (month is not None, month))
-    target.evolve(target.prepare(add_audit_columns(source, plan.table, run.clock())).schema)
-
-    attempts = []
-    for month in months[:stop_after]:
-        started_at, seen = run.clock(), Observation()
-        chunk = remaining.where(_in_chunk(source, plan.cursor, month))
-        chunk = chunk.observe(seen, next_mark(chunk, plan.cursor).alias("mark"))
-        rows = RowCounts(target.append(add_audit_columns(chunk, plan.table, started_at)))
-        attempts.append(Attempt(run.id, plan, started_at, run.clock(), rows, seen.get["mark"]))
-        store.ledger.record(attempts[-1:])
+    run, target, attempts = run or Run(), store.copy_of(plan.table), []
+    with target.stage() as stage:
+        remaining = _rows_not_loaded(source, target, plan.cursor) if target.exists() else source
+        target.evolve(target.prepare(add_audit_columns(source, plan.table, run.clock())).schema)
+        dated = target.prepare(remaining).withColumn(_MONTH, _month_start(plan.cursor))
+        staged = stage.write(dated, partition_by=_MONTH).rows
+        KeyDiff(target.read(), staged, plan.key).require_safe()
+
+        months = staged.select(_MONTH).distinct().orderBy(_MONTH).select(F.unix_date(_MONTH))
+        for (month,) in months.collect()[:stop_after]:
+            chunk = staged.where(F.unix_date(_MONTH).eqNullSafe(month)).drop(_MONTH)
+            attempts.append(attempt_and_record(store, plan, run, partial(_append, plan, chunk)))
+            if attempts[-1].status != OK:
+                break
     return attempts
 
 
+def _append(
+    plan: TablePlan, chunk: DataFrame, target: Table, _: str | None, now: datetime
+) -> tuple[RowCounts, str | None]:
+    seen = Observation()
+    chunk = chunk.observe(seen, next_mark(chunk, plan.cursor).alias("mark"))
+    return RowCounts(target.append(add_audit_columns(chunk, plan.table, now))), seen.get["mark"]
+
+
 def _rows_not_loaded(source: DataFrame, target: Table, cursor: str) -> DataFrame:
     """The source rows beyond those in the target.
 
@@ -61,16 +76,6 @@ def _rows_not_loaded(source: DataFrame, target: Table, cursor: str) -> DataFrame
     return rows_past_mark(source.where(column(cursor).isNotNull()), cursor, mark)
 
 
-def _in_chunk(source: DataFrame, cursor: str, month: date | None) -> Column:
-    """A plain range on the cursor, which the source can evaluate."""
-    position = column(cursor)
-    if month is None:
-        return position.isNull()
-    first_day = F.lit(month.isoformat()).cast("date")
-    start, end = (F.add_months(first_day, n).cast(column_type(source, cursor)) for n in (0, 1))
-    return (position >= start) & (position < end)
-
-
 def chunk_report(copy: DataFrame, cursor: str) -> DataFrame:
     """One row per chunk in a copy, in load order, with its size, its mark and the running total."""
     chunks = copy.groupBy(_month_start(cursor)).agg(

@@ -7,19 +7,22 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation
 
-from tidemark.model import FULL_REFRESH, INCREMENTAL, Attempt, RowCounts, Run, TablePlan
+from tidemark.errors import describe_error
+from tidemark.model import FULL_REFRESH, Attempt, RowCounts, Run, TablePlan
 from tidemark.operators.conform import add_audit_columns, require_columns
 from tidemark.operators.extract import key_columns, next_mark, rows_past_mark, rows_up_to
 from tidemark.session import submit
 from tidemark.store import Store, Table
+from tidemark.store.base import COPY_SCHEMA, Progress
 from tidemark.sync.changes import merge_staged
 
 log = logging.getLogger(__name__)
 
 Reader = Callable[[], DataFrame]
+# Changes a copy, given its mark and the time. Returns the counts and any new mark.
+Load = Callable[[Table, str | None, datetime], tuple[RowCounts, str | None]]
 
 
 def sync_table(
@@ -36,30 +39,39 @@ def sync_table(
     is being read. A failure is returned and recorded, not raised, and leaves the mark as it was.
     """
     read = source if callable(source) else lambda: source
-    mark = store.ledger.mark(plan.table, plan.cursor) if plan.mode == INCREMENTAL else None
-    attempt = load_table(store.copy_of(plan.table), plan, read, mark, run or Run(), live=live)
-    store.ledger.record([attempt])
-    return attempt
+    return attempt_and_record(store, plan, run or Run(), source_load(plan, read, live))
 
 
-def load_table(
-    target: Table, plan: TablePlan, read: Reader, mark: str | None, run: Run, *, live: bool = False
-) -> Attempt:
-    """One attempt to load a table from `mark`. Recording it is left to the caller."""
-    started_at = run.clock()
+def attempt_and_record(store: Store, plan: TablePlan, run: Run, load: Load) -> Attempt:
+    """Make one attempt from the saved state, and record how it went."""
+    (recorded,) = store.ledger.record([attempt(store, plan, store.progress(plan), run, load)])
+    return recorded
+
+
+def attempt(store: Store, plan: TablePlan, progress: Progress, run: Run, load: Load) -> Attempt:
+    """One attempt to load a table. Recording it is left to the caller."""
+    started_at, rows, mark, message = run.clock(), RowCounts(), None, None
     try:
-        if plan.mode == FULL_REFRESH:
-            rows = RowCounts(target.replace(add_audit_columns(read(), plan.table, started_at)))
-            mark = None
-        else:
-            rows, mark = _load_changes(target, plan, read, mark, started_at, live)
+        target = store.table(COPY_SCHEMA, progress.stored_as)
+        # A mark describes a copy. If that is gone, everything has to be loaded again.
+        rows, mark = load(target, progress.mark if target.exists() else None, started_at)
+        log.info("%s (%s): %d loaded, %d deleted", plan.table, plan.mode, rows.loaded, rows.deleted)
     except Exception as error:
         message = describe_error(error)
         log.error("%s failed: %s", plan.table, message.partition("\n")[0])
         log.debug("%s failed", plan.table, exc_info=error)
-        return Attempt(run.id, plan, started_at, run.clock(), error=message)
-    log.info("%s (%s): %d loaded, %d deleted", plan.table, plan.mode, rows.loaded, rows.deleted)
-    return Attempt(run.id, plan, started_at, run.clock(), rows, mark)
+    return Attempt(run.id, plan, started_at, run.clock(), rows, mark, message, progress.stored_as)
+
+
+def source_load(plan: TablePlan, read: Reader, live: bool) -> Load:
+    """The load that a plan calls for: a full refresh, or a merge of the rows past the mark."""
+
+    def load(target: Table, mark: str | None, now: datetime) -> tuple[RowCounts, str | None]:
+        if plan.mode == FULL_REFRESH:
+            return RowCounts(target.replace(add_audit_columns(read(), plan.table, now))), None
+        return _load_changes(target, plan, read, mark, now, live)
+
+    return load
 
 
 def _load_changes(
@@ -74,9 +86,6 @@ def _load_changes(
 
     if target.exists():
         target.evolve(stored_form(source).schema)
-    else:
-        # A mark describes a copy. If that is gone, everything has to be loaded again.
-        mark = None
 
     changed = rows_past_mark(source, plan.cursor, mark, plan.lookback)
     if live:
@@ -100,13 +109,3 @@ def _load_changes(
             source_keys = batch.result().rows if target.exists() else None
         counts = merge_staged(target, stage, batch.result(), plan.key, source_keys)
     return counts, seen.get["mark"]
-
-
-def describe_error(error: Exception) -> str:
-    """An error's text for the log. Of a Java error, that is its root cause and not the trace."""
-    if isinstance(error, Py4JJavaError):
-        cause = error.java_exception
-        while cause.getCause() is not None:
-            cause = cause.getCause()
-        return cause.toString()
-    return f"{type(error).__name__}: {error}"
