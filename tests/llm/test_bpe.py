@@ -60,7 +60,7 @@ def byte_library() -> Tokenizer:
 
 def test_odd_rows_survive_a_round_trip(frame, codec):
     rows = [(None, "é <|endoftext|>\n"), (1, None), (2, ""), (3, "twice"), (3, "twice")]
-    docs = frame(f"{DOCS}, token_ids int, lang string", *((*row, 0, None) for row in rows))
+    docs = frame(f"{DOCS}, token_ids int, `meta.lang` string", *((*row, 0, None) for row in rows))
     expected = [(doc_id, None, text or "") for doc_id, text in rows]
     assert values(decode_tokens(encode_texts(docs, codec), codec)) == expected
     assert values(encode_texts(docs, codec, decode_again=True).drop("token_ids")) == expected

@@ -48,6 +48,11 @@ def test_shards_carry_the_texts(spark, sample_dir, documents):
     assert values(jobs.shard_documents(spark, sample_dir), "doc_id", "size", "text_crc32") == expected
 
 
+def test_a_null_text_is_sharded_as_no_bytes(spark, frame, tmp_path):
+    frame(DOCS, (1, None)).write.parquet(str(tmp_path / "documents.parquet"))
+    assert values(jobs.shard_documents(spark, str(tmp_path))) == [(1, 8, 0, "rows", 0, 0, None)]
+
+
 def test_held_out_languages_are_right(spark, sample_dir, documents):
     found = values(jobs.document_languages(spark, sample_dir))
     assert [row[1] for row in found] == [zlib.crc32(b"%d" % row[0]) % 3 == 1 for row in documents]

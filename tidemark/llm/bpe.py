@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidemark.functions.names import all_quoted
 from tidemark.llm import arrays
 from tidemark.llm.word_splitting import WordSplitter, token_bytes
 
@@ -171,27 +173,39 @@ def encode_texts(docs: DataFrame, codec: BytePairCodec, decode_again: bool = Fal
     texts are encoded row by row and without a shuffle, so repeated rows stay repeated and no rows
     give no rows. A null text is empty. Input columns named like the results are replaced.
     """
-    results = StructType.fromDDL("token_ids binary" + ", decoded string" * decode_again)
-    docs = docs.drop(*results.names)
 
-    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part, ids in codec.encode(batch):
-                part = part.append_column("token_ids", ids).drop_columns("text")
-                yield part.append_column("decoded", codec.decode(ids)) if decode_again else part
+    def encode(batch: pa.RecordBatch) -> Iterator[tuple]:
+        for part, ids in codec.encode(batch):
+            yield (part, ids, codec.decode(ids)) if decode_again else (part, ids)
 
-    return docs.mapInArrow(encode, StructType([*docs.drop("text").schema, *results]))
+    results = "token_ids binary, decoded string" if decode_again else "token_ids binary"
+    return _replace_column(docs, "text", "string", encode, results)
 
 
 def decode_tokens(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:
     """`encoded` with `text` in place of `token_ids` and of any earlier text. Null ids give ''."""
-    encoded = encoded.drop("text")
 
-    def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def decode(batch: pa.RecordBatch) -> Iterator[tuple]:
+        for part in arrays.slices(batch, "token_ids"):
+            yield part, codec.decode(part["token_ids"])
+
+    return _replace_column(encoded, "token_ids", "binary", decode, "text string")
+
+
+def _replace_column(
+    rows: DataFrame, name: str, kind: str, convert: Callable[..., Iterator[tuple]], results: str
+) -> DataFrame:
+    """Put `results` in place of a column. `convert` yields slices of a batch with their results."""
+    added = StructType.fromDDL(results)
+    others = rows.drop(name, *added.names).columns
+    # `mapInArrow` cannot take columns whose names hold dots.
+    plain = rows.select(*all_quoted(others), F.col(name).cast(kind))
+    plain = plain.toDF(*(f"column_{place}" for place in range(len(others))), name)
+    schema = StructType([*plain.drop(name).schema, *added])
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in arrays.slices(batch, "token_ids"):
-                texts = codec.decode(part["token_ids"])
-                yield part.append_column("text", texts).drop_columns("token_ids")
+            for part, *made in convert(batch):
+                yield pa.record_batch([*part.columns[:-1], *made], schema.names)
 
-    schema = StructType([*encoded.drop("token_ids").schema, *StructType.fromDDL("text string")])
-    return encoded.mapInArrow(decode, schema)
+    return plain.mapInArrow(run, schema).toDF(*others, *added.names)

@@ -30,10 +30,11 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shuffle the documents into 24 shards with equal row counts, and list where each went."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    content = F.coalesce("text", F.lit("")).cast("binary")
     return sharding.shuffle_into_shards(docs, SHARDS).select(
         "doc_id",
-        (F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 8).alias("size"),
-        F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
+        (F.octet_length(content).cast("long") + 8).alias("size"),
+        F.crc32(content).alias("text_crc32"),
         F.lit("rows").alias("law"),
         "shard",
         "slot",
