@@ -62,7 +62,8 @@ def test_a_chunked_load_reads_its_source_once_and_refuses_a_repeated_key(spark,
             rows_read.add(len(batch))
             yield batch
 
-    rows = spark.range(4).selectExpr("id", "make_timestamp_ntz(2025, int(id) + 1, 1, 0, 0, 0) version")
+    month = "make_timestamp_ntz(2025, int(id) + 1, 1, 0, 0, 0) AS version"
+    rows = spark.range(4).selectExpr("id", month)
     with pytest.raises(UnsafeKeyError, match="repeat a key"):
         load_in_chunks(parquet_store, ORDERS, rows.selectExpr("id % 3 AS id", "version"))
     assert len(load_in_chunks(parquet_store, ORDERS, rows.mapInArrow(counting, rows.schema))) == 4

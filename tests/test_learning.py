@@ -159,7 +159,9 @@ def test_anomalies_are_judged_against_each_tables_own_day(run_log):
     ]
 
 
-@pytest.mark.parametrize(("mode", "kind"), [("incremental", "silent"), ("full_refresh", "empty_refresh")])
+@pytest.mark.parametrize(
+    ("mode", "kind"), [("incremental", "silent"), ("full_refresh", "empty_refresh")]
+)
 def test_a_table_that_dies_after_seven_loads_is_flagged(run_log, mode, kind):
     attempts = [{"mode": mode, "hour": hour, "rows": 50_000 * (hour < 7)} for hour in range(48)]
     found = volume_anomalies(run_log(attempts))
@@ -197,7 +199,7 @@ def test_errors_are_grouped_by_cause(run_log):
         ["java.lang.OutOfMemoryError"],
         ["java.lang.NullPointerException"],
         ["java.net.UnknownHostException: db1", "java.net.UnknownHostException: db2"],
-        *([f"statement failed: SQLSTATE {code}"] for code in ("23505", "40P01", *range(42601, 42607))),
+        *([f"failed with SQLSTATE {code}"] for code in ("23505", "40P01", *range(42601, 42607))),
         *([f"ORA-0094{digit}: gave up after {n} s" for n in (5, 60)] for digit in (2, 3)),
         *([f"connection was {outcome}"] for outcome in ("refused", "reset", "unauthorized")),
         ["value 'a b' is too long for \"note\"", "value '' is too long for \"title\""],

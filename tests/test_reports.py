@@ -99,7 +99,8 @@ def test_a_copy_is_stale_two_hours_after_its_last_success(runs):
 
 
 def test_retries_either_recover_or_repeat_work(runs):
-    assert values(reports.retry_outcomes(runs)) == [("depot", 1, 0, 0, 0, 0), ("shop", 4, 2, 2, 1, 1)]
+    expected = [("depot", 1, 0, 0, 0, 0), ("shop", 4, 2, 2, 1, 1)]
+    assert values(reports.retry_outcomes(runs)) == expected
 
 
 def test_only_more_than_55_minutes_are_an_overrun(runs):
@@ -131,7 +132,8 @@ def test_errors_share_the_pattern_of_their_first_line(runs):
 def test_only_configured_base_tables_are_named_and_looked_up(tables, sources, state):
     synced = configured_tables(tables, sources)
     named = values(with_target_names(synced), "source_table", "target_table", "sharing_tables")
-    assert named == [("A b", "shop_s_a_b", 2), ("a-b", "shop_s_a_b", 2), ("orders", "shop_s_orders", 1)]
+    clashing = [("A b", "shop_s_a_b", 2), ("a-b", "shop_s_a_b", 2)]
+    assert named == [*clashing, ("orders", "shop_s_orders", 1)]
     looked_up = with_state(without_excluded(synced, ["S.a B"]), state)
     progress = values(looked_up, "source_table", "has_state", "last_value")
     assert progress == [("a-b", False, None), ("orders", True, "12x")]
@@ -139,7 +141,8 @@ def test_only_configured_base_tables_are_named_and_looked_up(tables, sources, st
 
 def test_each_orphan_has_its_first_reason(state, sources, tables):
     found = values(audits.orphaned_targets(state, sources, tables), "source_alias", "reason")
-    assert found == [("depot", "schema_removed"), ("gone", "source_removed"), ("shop", "table_dropped")]
+    reasons = {"depot": "schema_removed", "gone": "source_removed", "shop": "table_dropped"}
+    assert found == list(reasons.items())
 
 
 def test_a_cursor_can_have_several_risks(state, columns):

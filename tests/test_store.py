@@ -191,7 +191,8 @@ def test_a_merge_writes_nulls_keeps_other_columns_and_can_be_repeated(table, fra
     batch = frame("value string, `k.1` int, new int", (None, 2, 20), ("c", 3, None))
     for counts in (RowCounts(inserted=1, updated=1), RowCounts(updated=2)):
         assert merge(table, batch, ["k.1"]) == counts
-        assert values(table.read()) == [(1, "a", "x", None), (2, None, "y", 20), (3, "c", None, None)]
+        expected = [(1, "a", "x", None), (2, None, "y", 20), (3, "c", None, None)]
+        assert values(table.read()) == expected
 
 
 def test_adopted_partition_columns_are_kept(spark, tmp_path, frame):

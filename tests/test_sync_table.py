@@ -154,14 +154,15 @@ def test_a_mark_is_never_used_for_another_column_even_after_a_failure(parquet_st
 
 
 @pytest.mark.parametrize("in_database", [False, True])
-def test_tables_whose_names_clash_get_their_own_copies(spark, database, tmp_path, frame, in_database):
+def test_tables_whose_names_clash_share_no_copy(spark, database, tmp_path, frame, in_database):
     def reopened():
         return JdbcStore(database) if in_database else ParquetStore(spark, str(tmp_path))
 
     alike = [TableId("a", "b_c", "d"), TableId("a", "b", "c_d")]
     tables = [TableId("a", "b" * 70, name) for name in "yx"] if in_database else alike
     for key, table in enumerate(tables):
-        sync_table(reopened(), replace(ORDERS, table=table), frame(COLUMNS, (key, "a", 1))).require_ok()
+        source = frame(COLUMNS, (key, "a", 1))
+        sync_table(reopened(), replace(ORDERS, table=table), source).require_ok()
     store = reopened()
     assert [values(store.copy_of(table).read(), "id") for table in tables[::-1]] == [[(1,)], [(0,)]]
 

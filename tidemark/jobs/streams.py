@@ -24,7 +24,9 @@ def sync_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The copy of the invoices after all extracts, in any order, without the deleted ones."""
     copy = adopt(new_table(spark), data_dir, "synced_invoices")
     archive, source = read(spark, data_dir, "invoice_extracts"), read(spark, data_dir, "invoices")
-    start = partial(extracts.stream_into_copy, target=copy, plan=INVOICES, source_keys=lambda: source)
+    start = partial(
+        extracts.stream_into_copy, target=copy, plan=INVOICES, source_keys=lambda: source
+    )
     replay(archive, EXTRACTED_AT, start)
     if archive.isEmpty():
         # Deletes go with the batches, and there was none.

@@ -114,7 +114,10 @@ def _with_usual_volumes(hours: DataFrame) -> DataFrame:
     hours = _with_median_of_others(hours, "nearby", 3, "band")
     hours = _with_median_of_others(hours, "same_hour", 1, "clock_hour")
     return hours.withColumn("around", F.coalesce("nearby", "overall")).withColumns(
-        {"usual_low": F.least("around", "same_hour"), "usual_high": F.greatest("around", "same_hour")}
+        {
+            "usual_low": F.least("around", "same_hour"),
+            "usual_high": F.greatest("around", "same_hour"),
+        }
     )
 
 

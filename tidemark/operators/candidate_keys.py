@@ -71,5 +71,6 @@ def _unique(rows: DataFrame, candidates: Sequence[Candidate], share: float) -> l
         .groupBy("number", *columns)
         .count()
     )
-    refuted = {number for (number,) in groups.where("count > 1").select("number").distinct().collect()}
+    repeating = groups.where("count > 1").select("number").distinct()
+    refuted = {number for (number,) in repeating.collect()}
     return [places for number, places in enumerate(candidates) if number not in refuted]

@@ -48,7 +48,7 @@ def row_history(
         "version_no",
         *all_quoted(extracts.drop(*key, EXTRACTED_AT).columns),
         "valid_from",
-        F.when(deleted, timestamp_literal(listed_at)).otherwise(F.col("valid_to")).alias("valid_to"),
+        F.coalesce("valid_to", F.when(deleted, timestamp_literal(listed_at))).alias("valid_to"),
         deleted.alias("is_deleted"),
     )
 

@@ -110,7 +110,8 @@ def estimate_drift(
     sample_keys = math.log(2 * len(kinds) / DRIFT_RISK) / (2 * tolerance**2)
     sizes = source.groupBy().count().union(copy.groupBy().count())
     largest = max(size for (size,) in sizes.collect())
-    lot = F.shiftrightunsigned(F.xxhash64(*(column(name).cast("string") for name in key)), 11) / 2**53
+    as_text = (column(name).cast("string") for name in key)
+    lot = F.shiftrightunsigned(F.xxhash64(*as_text), 11) / 2**53
     sampled = lot * largest < sample_keys
     shares = _pair_rows(source.where(sampled), copy.where(sampled), key, "full").agg(
         *(F.avg((F.col("difference") == kind).cast("int")).alias(kind) for kind in kinds)

@@ -58,7 +58,8 @@ def load_waves(tables: DataFrame, constraints: DataFrame) -> DataFrame:
     # A path says that its node comes at least `steps` waves after its parent, or after the start if
     # the parent is null. A node is settled when only its path to the start is left.
     roots = links.select(PARENT).distinct().toDF(*NODE).join(parents, NODE, "left_anti")
-    paths = links.selectExpr(*NODE, "parent", "1L AS steps").union(roots.selectExpr("*", "NULL", "0"))
+    paths = links.selectExpr(*NODE, "parent", "1L AS steps")
+    paths = paths.union(roots.selectExpr(*NODE, "NULL", "0"))
     paths, waiting = _counted(paths)
     while waiting:
         before, (paths, waiting) = waiting, _counted(_skip_parents(paths))

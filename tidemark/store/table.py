@@ -30,7 +30,7 @@ class Table(ABC):
 
     @abstractmethod
     def stage(self) -> Stage:
-        """Begin a change, completing one that was cut short. The table can `load` from the stage."""
+        """Begin a change, completing one that was cut short. The table can `load` from it."""
 
     @abstractmethod
     def evolve(self, incoming: StructType) -> None:

@@ -34,8 +34,8 @@ def sync_with_retries(
             time.sleep(pause.total_seconds())
         with ThreadPoolExecutor(max(1, len(sources))) as pool:
             started = [
-                submit(pool, store.spark, sync_sources, store, [one], Scope(one.alias), settings, run)
-                for one in sources
+                submit(pool, store.spark, sync_sources, store, [s], Scope(s.alias), settings, run)
+                for s in sources
             ]
         results = [future.result() for future in started]
         yield RunResult(
