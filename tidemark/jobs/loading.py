@@ -159,9 +159,10 @@ def keep_row_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def update_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the saved state up to date with the attempts logged since."""
     table = adopt(new_table(spark), data_dir, "sync_state")
-    saved = table.read()
-    attempts = state.unapplied_attempts(read(spark, data_dir, "sync_runs"), saved)
-    table.replace(state.fold_attempts(attempts, saved))
+    with table.stage() as stage:
+        saved = table.read()
+        attempts = state.unapplied_attempts(read(spark, data_dir, "sync_runs"), saved)
+        table.load(stage.write(state.fold_attempts(attempts, saved)), replace=True)
     return table.read()
 
 

@@ -98,8 +98,8 @@ class Ledger(ABC):
         """A control table in its usual form, even if it was created with other columns or types."""
         if not table.exists():
             return local_frame(self._spark, [], ddl)
-        schema = StructType.fromDDL(ddl)
-        return align_columns(fit_types(table.read(), schema), schema)
+        rows, schema = table.read(), StructType.fromDDL(ddl)
+        return rows if rows.schema == schema else align_columns(fit_types(rows, schema), schema)
 
     def _log_rows(self, attempts: Sequence[Attempt]) -> DataFrame:
         rows = (
@@ -135,6 +135,8 @@ class AppendOnlyLedger(Ledger):
         starts = self._read(self.state_table, f"{PROGRESS_SCHEMA}, first_log_id bigint")
         if not self.log_table.exists():
             return starts.drop("first_log_id")
+        if not self.state_table.exists():
+            return fold_attempts(self.runs(), forget_foreign_marks=True)
         firsts = starts.select(*TABLE_ID, "first_log_id")
         attempts = join_lookup(self.runs(), firsts, TABLE_ID, ["id"], "left")
         since = attempts.where("first_log_id IS NULL OR id >= first_log_id")

@@ -141,12 +141,14 @@ class ParquetTable(Table):
             self._overwrite(stage.write(rows), "", [])
 
     def _write(self, rows: DataFrame, *, replace: bool) -> int:
-        if self.exists():
-            return super()._write(rows, replace=replace)
-        # First rows need no stage: there is no table until its summary has been written.
+        """A refresh or a first append keeps no stored row, so it needs no stage to be repeated."""
+        if self.exists() and not replace:
+            return super()._write(rows, replace=False)
         rows, seen = self.prepare(rows), Observation()
         placed = rows.withColumn(PART, F.concat(F.lit(_WHOLE_LOAD), self._own_part()))
-        self._replace_parts(placed.observe(seen, F.expr("count(*) AS count")), None)
+        with self.stage():
+            outdated = None if self._folder.exists("") else []
+            self._replace_parts(placed.observe(seen, F.expr("count(*) AS count")), outdated)
         self.evolve(rows.schema)
         return seen.get["count"]
 

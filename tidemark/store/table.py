@@ -77,7 +77,11 @@ class Table(ABC):
         """Undo the fragmentation that many small appends cause, where nothing else does."""
 
     def replace(self, rows: DataFrame) -> int:
-        """Replace all rows but keep the definition, and return the new number of rows."""
+        """Replace all rows but keep the definition, and return the new number of rows.
+
+        If this is cut short it has to be called again. Rows that derive from the table itself
+        should therefore be staged and given to `load`.
+        """
         return self._write(rows, replace=True)
 
     def _write(self, rows: DataFrame, *, replace: bool) -> int:
