@@ -2,8 +2,8 @@
 
 Each window of words gets a MinHash of one value, its *anchor*: the least hash among its phrases.
 Equal windows have equal anchors, and neighbouring windows mostly share theirs. So texts first meet
-as *stretches* of windows with one anchor, about one row for twenty words. Only where stretches
-share an anchor and yet differ are their windows compared one by one.
+as *stretches* of windows with one anchor, about one row for twenty words. Copies of a stretch are
+repeats as a whole. Only distinct stretches that share an anchor are compared window by window.
 """
 
 from __future__ import annotations
@@ -37,11 +37,13 @@ def repeated_passages(texts: DataFrame, least_words: int) -> DataFrame:
     stretches = materialize(_stretches(texts, least_words), "stretches")
     differ = F.min("content") != F.max("content")
     met = with_group_facts(stretches, "anchor", "row_hash", in_several, differ=differ, **holders)
-    met = settle(met.drop("content", "last"), "met")
-    whole = met.where(~F.col("differ") & is_later)
-    whole = whole.withColumn("end", start + F.col("windows") + least_words - 1)
+    met = settle(met.drop(*holders).withColumn("content", F.struct("anchor", "content")), "met")
+    met = with_group_facts(met, "content", "row_hash", first=F.min(rank))
+    met = settle(met.drop("content"), "copies")
+    whole = met.where(is_later).withColumn("end", start + F.col("windows") + least_words - 1)
 
-    windows = settle(_windows(texts, met.where("differ"), least_words), "windows")
+    variants = met.where(F.col("differ") & ~is_later)
+    windows = settle(_windows(texts, variants, least_words), "windows")
     windows = windows.select("*", F.posexplode("hashes").alias("step", "hash")).select(
         "doc_id",
         "row_hash",
