@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack
 from fractions import Fraction
 from typing import Protocol
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import arrays, shingles
 from tidemark.llm.components import connected_components
-from tidemark.llm.groups import hashed_texts, only_named, settle, with_group_facts
+from tidemark.llm.groups import hashed_texts, only_named, settle, temporary, with_group_facts
 from tidemark.llm.jaccard import link_sides
 from tidemark.session import materialize
 
@@ -59,43 +60,51 @@ def cluster(docs: DataFrame, units: Units, index: Index, similarity: float) -> D
     if not 0 < similarity <= 1:
         raise ValueError("the similarity must be above 0 and at most 1")
     texts, least = hashed_texts(docs), Fraction(similarity).limit_denominator(10**6)
-    signed = materialize(_sign(texts, units, index), "signed")
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_hash", "start")
-    first = F.min(F.struct(place.alias("place"), "size", "keys", "sketch")).alias("first")
-    distinct = signed.where(F.col("size") > 0).groupBy("digest").agg(first)
-    set_id = F.monotonically_increasing_id().alias("set_id")
-    distinct = settle(distinct.select(set_id, "digest", "first.*"), "distinct")
-
-    pairs, crowds = _propose(distinct, index, similarity)
-    members = _neighbourhoods(pairs).unionByName(_around_hubs(crowds))
-    named = distinct.select("set_id", "size", "digest", "place.row_hash")
-    members = settle(members.join(named, "set_id").withColumn("node", F.col("set_id")), "members")
-    sets = settle(_full_sets(texts, units, members), "sets")
-    roots = connected_components(link_sides(members, sets, least))
-    roots = _finish_crowds(crowds, sets, roots, least)
-
-    # Linked sets take the digest of their root, so that one grouping finds every cluster's first.
-    rooted = _with_nodes(distinct.select("set_id", "digest"), roots)
-    renamed = with_group_facts(
-        rooted, "node", "set_id", F.col("sets") > 1, sets=F.count("*"), cluster=F.min("digest")
-    )
-    listed = signed.drop("keys", "sketch").unionByName(
-        renamed.select("digest", F.col("cluster").alias("renamed")), allowMissingColumns=True
-    )
-    listed = with_group_facts(listed, "digest", "row_hash", cluster=F.max("renamed"))
-    listed = listed.where(F.col("renamed").isNull())
-    listed = settle(listed.withColumn("cluster", F.coalesce("cluster", "digest")), "clusters")
-    clustered = with_group_facts(listed, "cluster", "row_hash", first=F.min(place))
-    first = F.when(F.col("size") > 0, F.col("first")).otherwise(place)
-    return clustered.select(
+    with ExitStack() as tables:
+        with temporary(_sign(texts, units, index), "signed") as signed:
+            distinct = tables.enter_context(temporary(_distinct_sets(signed), "distinct"))
+            listed = settle(signed.drop("keys", "sketch"), "units")
+        pairs, crowds = _propose(distinct, index, similarity)
+        members = _neighbourhoods(pairs).unionByName(_around_hubs(crowds))
+        members = members.join(distinct.select("set_id", "size", "digest", "place.row_hash"), "set_id")
+        members = settle(members.withColumn("node", F.col("set_id")), "members")
+        sets = tables.enter_context(temporary(_full_sets(texts, units, members), "sets"))
+        roots = connected_components(link_sides(members, sets, least))
+        roots = _finish_crowds(crowds, sets, roots, least)
+        listed = settle(_with_clusters(listed, distinct, roots), "clusters")
+
+    first = F.when(F.col("size") > 0, F.col("first")).otherwise(_place())
+    return with_group_facts(listed, "cluster", "row_hash", first=F.min(_place())).select(
         "doc_id",
         "row_hash",
         "start",
         "words",
         "size",
         first["doc_id"].alias("first_doc_id"),
-        (first == place).alias("is_first"),
+        (first == _place()).alias("is_first"),
+    )
+
+
+def _place() -> Column:
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_hash", "start")
+
+
+def _distinct_sets(signed: DataFrame) -> DataFrame:
+    """Each non-empty set once, with a new `set_id` and the `place` of its first unit."""
+    first = F.min(F.struct(_place().alias("place"), "size", "keys", "sketch")).alias("first")
+    distinct = signed.where(F.col("size") > 0).groupBy("digest").agg(first)
+    return distinct.select(F.monotonically_increasing_id().alias("set_id"), "digest", "first.*")
+
+
+def _with_clusters(units: DataFrame, distinct: DataFrame, roots: DataFrame) -> DataFrame:
+    """`units` with their `cluster`: the least digest among the sets linked with theirs."""
+    rooted = _with_nodes(distinct.select("set_id", "digest"), roots)
+    linked = with_group_facts(
+        rooted, "node", "set_id", F.col("sets") > 1, sets=F.count("*"), least=F.min("digest")
     )
+    both = units.unionByName(linked.select("digest", "least"), allowMissingColumns=True)
+    named = with_group_facts(both, "digest", "row_hash", cluster=F.max("least"))
+    return named.where(F.col("least").isNull()).withColumn("cluster", F.coalesce("cluster", "digest"))
 
 
 def _shingled(batches: Iterable[pa.RecordBatch], units: Units) -> Iterator[tuple[dict, np.ndarray]]:

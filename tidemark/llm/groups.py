@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.session import materialize
+from tidemark.folders import Folder
+from tidemark.session import materialize, shared_folder
 
 _SALTS = 64
 # A million 64-bit keys make a hash table of about 60 MB.
@@ -32,16 +36,31 @@ def with_group_facts(
 
 
 def settle(rows: DataFrame, label: str) -> DataFrame:
-    """Write `rows` to the shared folder, and free the disk space of the shuffles that made them.
-
-    Spark drops a shuffle's files once the driver has collected the plan as garbage, which an idle
-    driver does only every half hour.
-    """
+    """Write `rows` to the shared folder, and free the disk space of the shuffles that made them."""
     written = materialize(rows, label)
-    rows.sparkSession._jvm.System.gc()
+    _free_shuffles(rows)
     return written
 
 
+@contextmanager
+def temporary(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """`settle` for a large table, which is removed again when the block ends."""
+    spark = rows.sparkSession
+    folder = Folder(spark, shared_folder(spark, label))
+    name = folder.reserve("rows")
+    try:
+        rows.write.parquet(f"{folder.path}/{name}")
+        _free_shuffles(rows)
+        yield spark.read.schema(rows.schema).parquet(f"{folder.path}/{name}")
+    finally:
+        folder.discard(name)
+
+
+def _free_shuffles(rows: DataFrame) -> None:
+    """Spark drops a shuffle's files only once the garbage collector has found its plan unused."""
+    rows.sparkSession._jvm.System.gc()
+
+
 def row_hash() -> Column:
     """Tells documents apart even where ids are null or repeated."""
     return F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string"))

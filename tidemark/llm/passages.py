@@ -12,12 +12,11 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm import arrays, shingles
-from tidemark.llm.groups import identity, only_named, settle, with_group_facts
-from tidemark.session import materialize
+from tidemark.llm.groups import identity, only_named, settle, temporary, with_group_facts
 
 _STRETCH_SCHEMA = "doc_id long, row_hash long, anchor long, start long"
 _LAST_ID = (1 << 63) - 1
@@ -29,30 +28,36 @@ def repeated_passages(texts: DataFrame, least_words: int) -> DataFrame:
     `texts` come from `hashed_texts`, and a null id counts as the greatest. A span has `doc_id`,
     `row_hash`, and the range [`start`, `end`) of its words. Spans may overlap.
     """
-    rank = F.coalesce("doc_id", F.lit(_LAST_ID))
-    holders = {"first": F.min(rank), "last": F.max(rank)}
-    in_several, is_later = F.col("first") != F.col("last"), rank > F.col("first")
-    start = F.col("start")
-
-    stretches = materialize(_stretches(texts, least_words), "stretches")
-    differ = F.min("content") != F.max("content")
-    met = with_group_facts(stretches, "anchor", "row_hash", in_several, differ=differ, **holders)
-    met = settle(met.drop(*holders).withColumn("content", F.struct("anchor", "content")), "met")
-    met = with_group_facts(met, "content", "row_hash", first=F.min(rank))
+    with temporary(_stretches(texts, least_words), "stretches") as stretches:
+        met = _shared(stretches, "anchor", differ=F.min("content") != F.max("content"))
+        met = settle(met.drop("first").withColumn("content", F.struct("anchor", "content")), "met")
+    met = with_group_facts(met, "content", "row_hash", first=F.min(_rank()))
     met = settle(met.drop("content"), "copies")
-    whole = met.where(is_later).withColumn("end", start + F.col("windows") + least_words - 1)
+    is_later, start = _rank() > F.col("first"), F.col("start")
 
     variants = met.where(F.col("differ") & ~is_later)
-    windows = settle(_windows(texts, variants, least_words), "windows")
-    windows = windows.select("*", F.posexplode("hashes").alias("step", "hash")).select(
-        "doc_id",
-        "row_hash",
-        (start + F.col("step")).alias("start"),
-        F.struct("anchor", "hash").alias("window"),
-    )
-    single = with_group_facts(windows, "window", "row_hash", in_several, **holders).where(is_later)
-    span = ["doc_id", "row_hash", "start", "end"]
-    return whole.select(span).union(single.withColumn("end", start + least_words).select(span))
+    with temporary(_windows(texts, variants, least_words), "windows") as windows:
+        single = windows.select("*", F.posexplode("hashes").alias("step", "hash")).select(
+            "doc_id",
+            "row_hash",
+            (start + F.col("step")).alias("start"),
+            F.struct("anchor", "hash").alias("window"),
+        )
+        single = _shared(single, "window").withColumn("windows", F.lit(1))
+        repeats = met.unionByName(single, allowMissingColumns=True).where(is_later)
+        end = start + F.col("windows") + least_words - 1
+        return settle(repeats.select("doc_id", "row_hash", start, end.alias("end")), "passages")
+
+
+def _rank() -> Column:
+    return F.coalesce("doc_id", F.lit(_LAST_ID))
+
+
+def _shared(rows: DataFrame, key: str, **facts: Column) -> DataFrame:
+    """The rows whose `key` several ids have, with the `first` of those."""
+    ends = {"first": F.min(_rank()), "last": F.max(_rank())}
+    several = F.col("first") != F.col("last")
+    return with_group_facts(rows, key, "row_hash", several, **ends, **facts).drop("last")
 
 
 def _stretches(texts: DataFrame, width: int) -> DataFrame:
