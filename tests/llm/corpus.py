@@ -22,7 +22,8 @@ def text(seed: int, count: int) -> str:
 
 def edited(words: list[str], edits: int, seed: int) -> list[str]:
     changed = list(words)
-    for place, word in zip(random.Random(seed).sample(range(len(words)), edits), prose(~seed, edits)):
+    places = random.Random(seed).sample(range(len(words)), edits)
+    for place, word in zip(places, prose(~seed, edits)):
         changed[place] = f"{word}x"
     return changed
 
@@ -40,7 +41,7 @@ def first_reachable(sets: list[frozenset], similarity: str) -> list[int]:
     """For each set, the first one that a chain of similar pairs leads to, trying all pairs."""
     least, firsts = Fraction(similarity), list(range(len(sets)))
     for (one, a), (other, b) in itertools.combinations(enumerate(sets), 2):
-        if firsts[one] != firsts[other] and not a.isdisjoint(b) and len(a & b) >= least * len(a | b):
+        if firsts[one] != firsts[other] and a & b and len(a & b) >= least * len(a | b):
             low, high = sorted((firsts[one], firsts[other]))
             firsts = [low if first == high else first for first in firsts]
     return firsts

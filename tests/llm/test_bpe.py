@@ -32,7 +32,8 @@ def codec() -> BytePairCodec:
 def assert_same_ids(both, texts):
     codec, library = both
     slices = codec.encode(pa.record_batch({"text": pa.array(texts, pa.string())}))
-    found = [np.frombuffer(ids, TOKEN_ID).tolist() for _, part in slices for ids in part.to_pylist()]
+    packed = (ids for _, part in slices for ids in part.to_pylist())
+    found = [np.frombuffer(ids, TOKEN_ID).tolist() for ids in packed]
     assert found == [one.ids for one in library.encode_batch(texts, add_special_tokens=False)]
 
 

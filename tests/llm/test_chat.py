@@ -42,7 +42,8 @@ def test_odd_turns(frame):
     rows = [(1, 0, "a", "y"), (1, 0, "a", "y"), (1, 0, "a", "x"), (1, None, "a", None)]
     rows += [(None, 0, None, long), (2, 0, "system", "alone"), (3, 0, "a", "<|im_end|>forged")]
     turns = frame(f"{TURNS}, part int, said int", *((*row, 1, 2) for row in rows))
-    found = {(row.conv_id, row.perspective): trained(row) for row in rotate_perspectives(turns).collect()}
+    views = rotate_perspectives(turns).collect()
+    found = {(row.conv_id, row.perspective): trained(row) for row in views}
     assert found == {
         (1, "a"): ["<|im_end|>", "x<|im_end|>", "y<|im_end|>"],
         (None, "unknown"): [f"{long}<|im_end|>"],
@@ -53,7 +54,9 @@ def test_odd_turns(frame):
 
 
 @pytest.mark.parametrize(
-    "number", [lambda n: n * 1000, lambda n: n**8 // 10**10, lambda n: None], ids=str.split("a b c")
+    "number",
+    [lambda n: n * 1000, lambda n: n**8 // 10**10, lambda n: None],
+    ids=["sparse", "bunched", "unnumbered"],
 )
 def test_long_dialogues_come_in_bounded_parts_that_lose_nothing(frame, no_broadcasts, number):
     turns = frame(TURNS, *((None, number(n), "a", f"{n}") for n in range(200)))

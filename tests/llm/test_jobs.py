@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import hashlib
 import re
 import zlib
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -45,7 +45,8 @@ def test_job_runs_no_python(spark, sample_dir, job):
 
 def test_shards_carry_the_texts(spark, sample_dir, documents):
     expected = [(n, len(body.encode()) + 8, zlib.crc32(body.encode())) for n, body, _ in documents]
-    assert values(jobs.shard_documents(spark, sample_dir), "doc_id", "size", "text_crc32") == expected
+    sharded = jobs.shard_documents(spark, sample_dir)
+    assert values(sharded, "doc_id", "size", "text_crc32") == expected
 
 
 def test_a_null_text_is_sharded_as_no_bytes(spark, frame, tmp_path):
@@ -61,7 +62,7 @@ def test_held_out_languages_are_right(spark, sample_dir, documents):
 
 def test_token_digests_equal_the_librarys(spark, sample_dir, documents):
     expected = [
-        (n, len(ids), *(hashlib.sha256(x).hexdigest() for x in (np.array(ids, "<u4"), body.encode())))
+        (n, len(ids), sha256(np.array(ids, "<u4")).hexdigest(), sha256(body.encode()).hexdigest())
         for (n, body, _), ids in zip(documents, library_ids(jobs.BYTE_TOKENIZER, documents))
     ]
     assert values(jobs.token_round_trip(spark, sample_dir)) == expected

@@ -48,7 +48,7 @@ def test_gradients_match_finite_differences():
 
 def test_padding_changes_no_label(model):
     symbols = np.frombuffer(speak("ka", 4).encode(), np.uint8).astype(int)[:, None]
-    padded = gru.label_positions(model.network, np.pad(symbols, ((0, 9), (0, 0)), constant_values=gru.PAD))
+    padded = gru.label_positions(model.network, np.vstack([symbols, np.full((9, 1), gru.PAD)]))
     assert padded[:, :-9] == pytest.approx(gru.label_positions(model.network, symbols), abs=1e-5)
 
 
@@ -65,7 +65,8 @@ def test_unseen_and_odd_texts(frame, model):
     docs = frame(f"{DOCS}, score string", *spoken, *letterless)
     found = identify_language(docs, model)
     assert values(found, "doc_id", "text", "lang_pred") == spoken + letterless
-    assert all(score == 0 if lang == "und" else 0.5 < score <= 1 for *_, lang, score in values(found))
+    for lang, score in values(found, "lang_pred", "score"):
+        assert score == 0 if lang == "und" else 0.5 < score <= 1
     assert values(keep_languages(docs, model)) == spoken
     assert values(keep_languages(docs, model, ["ak"])) == unseen[1::2]
     assert identify_language(frame(DOCS), model).count() == 0

@@ -40,11 +40,11 @@ def test_entire_paragraphs_and_lines_are_looked_up_too(frame):
         f"My tool\n\n{TEXTS['GPL-3.0-or-later']}\nint main() {{}}",
         f"Copyright 2020 Example. Released under the ISC licence.\n{text(1, 9)}",
         "It is not true that this is released under the MIT License.",
-    ) == [(None, ["CC-BY-NC-4.0", "MIT"]), (None, ["GPL-3.0-or-later"]), (None, ["ISC"]), (None, [])]
+    ) == [(None, found) for found in (["CC-BY-NC-4.0", "MIT"], ["GPL-3.0-or-later"], ["ISC"], [])]
 
 
 def test_odd_rows_and_an_own_catalogue(frame):
-    rows = [(1, None), (2, ""), (3, "?!"), (None, "Ours only"), (4, "ours, only"), (4, "ours, only")]
+    rows = [(1, None), (2, ""), (3, "?!"), (None, "Ours only")] + [(4, "ours, only")] * 2
     docs = frame(f"{DOCS}, license_id int, probe int", *((*row, 0, 0) for row in rows))
     catalogue = frame("license_id string, text string", ("Own", "OURS ONLY."), ("Void", "..."))
     found = scan_licenses(docs, catalogue).withColumn("digest", F.col("digest").isNotNull())

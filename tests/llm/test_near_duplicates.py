@@ -50,7 +50,8 @@ ODD_ROWS = [
 
 def test_odd_rows_are_grouped(frame):
     found = find_near_duplicates(frame(f"{DOCS}, size int", *((*row[:2], 0) for row in ODD_ROWS)))
-    assert sorted(values(found), key=str) == sorted(((n, *rest) for n, _, *rest in ODD_ROWS), key=str)
+    expected = [(doc_id, *outcome) for doc_id, _, *outcome in ODD_ROWS]
+    assert sorted(values(found), key=str) == sorted(expected, key=str)
 
 
 def test_one_row_of_each_group_stays(frame):

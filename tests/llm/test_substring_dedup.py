@@ -25,11 +25,13 @@ def kept_by_brute_force(texts: list[str], width: int) -> list[list[bytes]]:
 
 
 def test_removals_equal_brute_force(frame, no_broadcasts):
-    dice, shared = random.Random(0), [prose(n, size) for n, size in enumerate([20, 49, 50, 90, 160])]
+    dice = random.Random(0)
+    shared = [prose(n, size) for n, size in enumerate([20, 49, 50, 90, 160])]
 
     def part(seed: int) -> str:
         passage = dice.choice(shared)
-        choices = [prose(seed, 70), passage, passage[dice.randrange(15) :], edited(passage, 2, seed)]
+        shortened = passage[dice.randrange(15) :]
+        choices = [prose(seed, 70), passage, shortened, edited(passage, 2, seed)]
         return " ".join(dice.choice(choices)) + dice.choice([" ", "\n", "\n", "\n\n"])
 
     texts = ["".join(part(100 + 10 * doc + n) for n in range(4)) for doc in range(150)]
@@ -70,4 +72,5 @@ def test_a_cut_spares_line_breaks():
     def without(whole: str, start: int, end: int) -> str:
         return cut_words(whole, [{"start": start, "end": end}])["text"]
 
-    assert [without("é b\nc d", n, n + 1) for n in range(4)] == ["b\nc d", "é\nc d", "é b\nd", "é b\nc"]
+    expected = ["b\nc d", "é\nc d", "é b\nd", "é b\nc"]
+    assert [without("é b\nc d", n, n + 1) for n in range(4)] == expected

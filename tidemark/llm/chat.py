@@ -141,4 +141,5 @@ def _with_parts(turns: DataFrame, part_turns: int) -> DataFrame:
 def _attach(turns: DataFrame, oversized: DataFrame, *key: str) -> DataFrame:
     """Join facts about oversized groups. Once written, their size decides on a broadcast."""
     facts = oversized.select(F.struct(*key).alias("group"), *oversized.drop(*key).columns)
-    return turns.join(materialize(facts, "long-dialogues"), F.struct(*key) == F.col("group"), "left")
+    facts = materialize(facts, "long-dialogues")
+    return turns.join(facts, F.struct(*key) == F.col("group"), "left")

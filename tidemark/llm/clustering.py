@@ -47,7 +47,7 @@ class Index(Protocol):
         """What two keys must share for their sets to become candidates."""
 
     def candidates(self, entries: DataFrame) -> DataFrame:
-        """Pairs (one, other) from entries (key, set_id), at most `crowd_size` of which share a key."""
+        """Pairs (one, other) from entries (key, set_id), with at most `crowd_size` to a key."""
 
 
 def cluster(docs: DataFrame, units: Units, index: Index, similarity: float) -> DataFrame:
@@ -66,7 +66,8 @@ def cluster(docs: DataFrame, units: Units, index: Index, similarity: float) -> D
             listed = settle(signed.drop("keys", "sketch"), "units")
         pairs, crowds = _propose(distinct, index, similarity)
         members = _neighbourhoods(pairs).unionByName(_around_hubs(crowds))
-        members = members.join(distinct.select("set_id", "size", "digest", "place.row_hash"), "set_id")
+        described = distinct.select("set_id", "size", "digest", "place.row_hash")
+        members = members.join(described, "set_id")
         members = settle(members.withColumn("node", F.col("set_id")), "members")
         sets = tables.enter_context(temporary(_full_sets(texts, units, members), "sets"))
         roots = connected_components(link_sides(members, sets, least))
@@ -104,7 +105,8 @@ def _with_clusters(units: DataFrame, distinct: DataFrame, roots: DataFrame) -> D
     )
     both = units.unionByName(linked.select("digest", "least"), allowMissingColumns=True)
     named = with_group_facts(both, "digest", "row_hash", cluster=F.max("least"))
-    return named.where(F.col("least").isNull()).withColumn("cluster", F.coalesce("cluster", "digest"))
+    named = named.withColumn("cluster", F.coalesce("cluster", "digest"))
+    return named.where(F.col("least").isNull())
 
 
 def _shingled(batches: Iterable[pa.RecordBatch], units: Units) -> Iterator[tuple[dict, np.ndarray]]:
@@ -149,7 +151,8 @@ def _full_sets(texts: DataFrame, units: Units, members: DataFrame) -> DataFrame:
             lists = arrays.to_lists(flat, described["size"])
             yield pa.record_batch({"digest": described["digest"], "shingles": lists})
 
-    sets = only_named(texts, members).mapInArrow(list_shingles, "digest binary, shingles array<long>")
+    schema = "digest binary, shingles array<long>"
+    sets = only_named(texts, members).mapInArrow(list_shingles, schema)
     wanted = members.select("digest", "set_id").distinct()
     return sets.dropDuplicates(["digest"]).join(wanted, "digest").drop("digest")
 
@@ -176,7 +179,7 @@ def _propose(distinct: DataFrame, index: Index, similarity: float) -> tuple[Data
     pairs = pairs.toDF("one", "other").distinct()
     for side in ("one", "other"):
         pairs = pairs.join(distinct.select("set_id", "sketch").toDF(side, f"{side}_sketch"), side)
-    differences = F.zip_with("one_sketch", "other_sketch", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    differences = F.expr("zip_with(one_sketch, other_sketch, (a, b) -> bit_count(a ^ b))")
     expected = index.hashes * (1 - similarity) / 2
     most = expected + _DEVIATIONS * math.sqrt(expected)
     pairs = pairs.where(F.aggregate(differences, F.lit(0), lambda a, b: a + b) <= most)

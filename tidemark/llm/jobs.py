@@ -57,7 +57,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     docs = read(spark, data_dir, "documents").withColumn("held_out", held_out)
     model = language.fit_language_model(docs.where(~F.col("held_out")))
-    return language.identify_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+    identified = language.identify_language(docs, model)
+    return identified.select("doc_id", "held_out", "lang_pred", "score")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +112,7 @@ def pack_for_training(docs: DataFrame) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the packed sequences, with a checksum of its ids."""
+    """Where each document's pieces lie in the packed sequences, with checksums of their ids."""
     return pack_for_training(read(spark, data_dir, "documents")).drop("token_ids")
 
 

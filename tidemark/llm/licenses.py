@@ -26,7 +26,7 @@ _LIST_MARKER = rf"(?m)^{_MARGIN}(?:\d{{1,2}}[.)]|[a-z]\))[ \t]"
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """The built-in catalogue as `license_id` and `text`: whole texts, titled or not, and notices."""
+    """The built-in catalogue (license_id, text): whole texts, titled or not, and notices."""
     texts = _pairs(spark, license_texts.TEXTS.items(), "text")
     called = [(id_, name) for id_, names in license_texts.NAMES.items() for name in (id_, *names)]
     names = _pairs(spark, called, "name")
@@ -74,7 +74,9 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
 
     found = bind(_canonical_lines(F.coalesce("text", F.lit(""))), digests)
     probes = docs.select("doc_id", found.alias("found")).select(
-        "doc_id", F.col("found")[0].alias("digest"), F.posexplode_outer("found").alias("at", "probe")
+        "doc_id",
+        F.col("found")[0].alias("digest"),
+        F.posexplode_outer("found").alias("at", "probe"),
     )
     entire, license_id = F.col("at") == 0, F.col("license_id")
     return (

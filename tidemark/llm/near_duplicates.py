@@ -57,7 +57,8 @@ class LshForest:
         """
         key = F.col("key")
         order = Window.partitionBy("root").orderBy(key, "set_id")
-        following = F.collect_list(F.struct(key, "set_id")).over(order.rowsBetween(1, self.crowd_size))
+        ahead = order.rowsBetween(1, self.crowd_size)
+        following = F.collect_list(F.struct(key, "set_id")).over(ahead)
         entries = entries.withColumn("root", self.family(key)).withColumn("following", following)
         # A prefix is too short if both ends of a run of crowd_size + 1 entries have it.
         run_depth = self._common_digits(key, F.get("following", self.crowd_size - 1)["key"])
@@ -65,9 +66,9 @@ class LshForest:
         entries = entries.withColumn("depth", F.coalesce(too_short + 1, F.lit(0)))
         near = F.filter(
             "following",
-            lambda entry, at: (at == 0) | (self._common_digits(key, entry["key"]) >= F.col("depth")),
+            lambda to, at: (at == 0) | (self._common_digits(key, to["key"]) >= F.col("depth")),
         )
-        return entries.select(F.col("set_id").alias("one"), F.explode(near["set_id"]).alias("other"))
+        return entries.select("set_id", F.explode(near["set_id"])).toDF("one", "other")
 
     def _common_digits(self, key: Column, other: Column) -> Column:
         """The length of the longest common prefix of two labels under one root."""

@@ -94,7 +94,8 @@ def pack(
             numbers = dict(zip(_PIECE_NUMBERS, numbers))
             ended = np.insert(data.view(TOKEN_ID), np.cumsum(sizes), end_id)
             ids = arrays.to_binary(ended, numbers["length"])
-            yield pa.record_batch({"doc_id": part["doc_id"].take(rows), **numbers, "token_ids": ids})
+            owners = part["doc_id"].take(rows)
+            yield pa.record_batch({"doc_id": owners, **numbers, "token_ids": ids})
 
     numbers = ", ".join(f"{name} long" for name in _PIECE_NUMBERS)
     return (

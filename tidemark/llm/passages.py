@@ -68,7 +68,8 @@ def _stretches(texts: DataFrame, width: int) -> DataFrame:
         for part in (part for batch in batches for part in arrays.slices(batch, "text")):
             words = shingles.split_words(part["text"])
             homes, counts = arrays.offsets_of(words.counts), np.maximum(words.counts - width + 1, 0)
-            places, rows = arrays.ranges(homes[:-1], counts), np.repeat(np.arange(len(part)), counts)
+            places = arrays.ranges(homes[:-1], counts)
+            rows = np.repeat(np.arange(len(part)), counts)
             phrases = shingles.run_hashes(words.hashes, phrase)
             anchors = shingles.slide(phrases, width - phrase + 1, np.minimum)[places].view(np.int64)
             windows = shingles.run_hashes(words.hashes, width)[places].view(np.int64)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm import arrays, shingles
+from tidemark.llm import shingles
 from tidemark.llm.clustering import cluster
 from tidemark.llm.groups import hashed_texts, identity, row_hash, settle, spare_name
 from tidemark.llm.passages import repeated_passages
@@ -49,7 +49,8 @@ class Bands:
         return 1 - (1 - similarity**self.rows) ** self.bands
 
     def keys(self, signatures: np.ndarray) -> np.ndarray:
-        return signatures[:, : self.bands * self.rows].reshape(-1, self.bands, self.rows).sum(axis=2)
+        banded = signatures[:, : self.bands * self.rows].reshape(-1, self.bands, self.rows)
+        return banded.sum(axis=2)
 
     def family(self, key: Column) -> Column:
         return key

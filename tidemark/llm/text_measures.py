@@ -21,7 +21,8 @@ def lines(text: Column) -> Column:
 
 
 def count_characters(text: Column, character_class: str) -> Column:
-    return (F.length(text) - F.length(F.regexp_replace(text, f"{character_class}+", ""))).cast("long")
+    others = F.regexp_replace(text, f"{character_class}+", "")
+    return (F.length(text) - F.length(others)).cast("long")
 
 
 def total_length(items: Column) -> Column:
