@@ -38,6 +38,8 @@ def spark(tmp_path_factory):
         .config("spark.buffer.pageSize", "1m")
         .config("spark.checkpoint.dir", str(scratch / "shared"))
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.ui.retainedExecutions", "10")
+        .config("spark.sql.ui.explainMode", "simple")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
