@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 from functools import partial
+from unittest import mock
 
 import pytest
 
@@ -13,7 +14,7 @@ from tidemark.errors import UnsafeKeyError
 from tidemark.operators.state import RUN_LOG_SCHEMA
 from tidemark.store import Ledger, ParquetTable
 from tidemark.streaming.batches import file_stream
-from tidemark.streaming.extracts import stream_into_copy, stream_into_landing
+from tidemark.streaming.extracts import apply_extracts, stream_into_copy, stream_into_landing
 from tidemark.streaming.run_log import stream_into_incidents, stream_into_state
 from tidemark.sync.backlog import sync_backlog, sync_each_extract
 from tidemark.sync.chunks import load_in_chunks
@@ -127,6 +128,14 @@ def test_a_streamed_copy_ignores_stale_versions_and_follows_the_key_list(deliver
     assert values(copy, "id", "item") == [(1, "second"), (2, "first"), (3, "second")]
 
 
+def test_a_batch_with_upserts_and_deletes_changes_the_copy_once(spark, frame, tmp_path):
+    copy = ParquetTable(spark, str(tmp_path))
+    apply_extracts(copy, ORDERS, frame(EXTRACTS, (1, "a", 1, at(0)), (2, "a", 1, at(0))))
+    with mock.patch.object(copy, "swap", wraps=copy.swap) as swap:
+        apply_extracts(copy, ORDERS, frame(EXTRACTS, (1, "b", 2, at(60))), frame("id int", (1,)))
+    assert (swap.call_count, values(copy.read(), "id", "item")) == (1, [(1, "b")])
+
+
 def test_extracts_land_once_however_late_they_come_again(deliver):
     start = partial(stream_into_landing, key=["id"])
     early, late = (1, None, None, at(0)), (1, None, None, at(10**6))

@@ -43,6 +43,20 @@ def test_jobs_that_resume_cope_with_any_saved_mark(spark, awkward_dir, tmp_path,
         assert_matches_sql(job(spark, str(folder)), job_sql(job.__name__), str(folder))
 
 
+@pytest.mark.parametrize("job", [syncing.sync_source, syncing.sync_all], ids=name_of)
+def test_two_readable_tables_may_have_one_target_name(spark, awkward_dir, tmp_path, job):
+    folder = shutil.copytree(awkward_dir, tmp_path / "tables")
+    schemas = ["public", "Public"]
+    replaced = {
+        "sync_sources": [("billing", schemas)],
+        "catalog_tables": [("billing", schema, "nation", "BASE TABLE") for schema in schemas],
+    }
+    for name, rows in replaced.items():
+        path = folder / f"{name}.parquet"
+        pq.write_table(pa.table(list(zip(*rows)), schema=pq.read_schema(path)), path)
+    assert_matches_sql(job(spark, str(folder)), job_sql(job.__name__), str(folder))
+
+
 @pytest.mark.parametrize("job", [reporting.state_report, reporting.recent_runs], ids=name_of)
 def test_reports_come_in_order(spark, job, awkward_dir):
     _, expected = run_sql(job_sql(job.__name__), awkward_dir)
