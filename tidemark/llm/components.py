@@ -18,8 +18,8 @@ LINKS_SCHEMA = "node long, parent long"
 def connected_components(links: DataFrame) -> DataFrame:
     """For `links` (node, parent), each `node` that reaches a smaller one and the least, its `root`.
 
-    In a round, every batch of links is replaced by stars with the same connections, and links
-    then skip to their parent's parent. Rounds end when all stars agree, which takes a number
+    In a pass, every batch of links is replaced by stars with the same connections, and links
+    then skip to their parent's parent. Passes end when all stars agree, which takes a number
     that grows with the logarithm of the longest path.
     """
     node, parent = F.col("node"), F.col("parent")

@@ -58,7 +58,7 @@ def fit_language_model(
 ) -> LanguageModel:
     """Train on the `text` and `lang` of a sample that gives all languages the same room.
 
-    At most `sample_docs` excerpts of `sample_chars` characters reach the driver, each from a
+    At most `sample_docs` excerpts of `sample_chars` characters are collected, each from a
     random place in its text. Hashes choose them, so the same rows give the same model. Copies
     count once, and rows without a language or a letter not at all. If no row is left, the model
     knows no language.
