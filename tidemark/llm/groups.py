@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.folders import Folder
-from tidemark.session import materialize, shared_folder
+from tidemark.session import materialize, shared_folder, size_in_bytes
 
 _SALTS = 64
-# A million 64-bit keys make a hash table of about 60 MB.
-MOST_BROADCAST_KEYS = 1_000_000
+# Row hashes do not compress, so a table of this size names a million documents at most.
+MOST_BROADCAST_BYTES = 8 << 20
 
 
 def with_group_facts(
@@ -77,11 +77,16 @@ def identity(hashed: Column) -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), hashed.alias("row_hash"))
 
 
+def beside_texts(rows: DataFrame, label: str) -> DataFrame:
+    """Write facts about documents for a join, which shuffles texts only if the facts are large."""
+    written = settle(rows, label)
+    return F.broadcast(written) if size_in_bytes(written) <= MOST_BROADCAST_BYTES else written
+
+
 def only_named(texts: DataFrame, names: DataFrame) -> DataFrame:
-    """The texts whose `row_hash` is in `names`. They are shuffled only if those are many."""
-    wanted = materialize(names.select("row_hash").distinct(), "wanted")
-    few = wanted.count() <= MOST_BROADCAST_KEYS
-    return texts.join(F.broadcast(wanted) if few else wanted, "row_hash", "left_semi")
+    """The texts whose `row_hash` is in `names`."""
+    wanted = beside_texts(names.select("row_hash").distinct(), "wanted")
+    return texts.join(wanted, "row_hash", "left_semi")
 
 
 def spare_name(rows: DataFrame, name: str) -> str:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import shingles
 from tidemark.llm.clustering import cluster
-from tidemark.llm.groups import hashed_texts, identity, row_hash, settle, spare_name
+from tidemark.llm.groups import beside_texts, hashed_texts, identity, row_hash, settle, spare_name
 from tidemark.llm.passages import repeated_passages
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -133,7 +133,7 @@ def _with_cut(
     spans = spans.groupBy(identity(F.col("row_hash")).alias(document))
     spans = spans.agg(_merged(F.collect_set(F.struct("start", "end"))).alias(name))
     marked = docs.withColumn(document, identity(row_hash()))
-    marked = marked.join(settle(spans, "spans"), document, "left")
+    marked = marked.join(beside_texts(spans, "spans"), document, "left")
 
     @F.arrow_udf(f"text string, removed {_SPANS_TYPE}, removed_words long")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
