@@ -10,7 +10,7 @@ slice's list (Cao and Wang, "Efficient top-k query calculation in distributed ne
 3. The missing partial scores of the remaining vectors are looked up.
 
 A list is spread over blocks of vectors, and queries come in blocks too. A task meets one block of
-each, so neither side has to fit a task or the driver.
+each, so neither side has to fit one machine.
 """
 
 from __future__ import annotations
@@ -30,7 +30,10 @@ from tidemark.session import materialize
 
 # Longer heads cost little and give a much tighter cutoff.
 _HEAD_PER_RESULT = 8
-_QUERIES_AT_ONCE = 128
+# Blocks grow with the root of the table, which keeps the rows that they report few, up to 32 MB.
+_BLOCK_ROWS_PER_ROOT = 16
+_MOST_BLOCK_VALUES = 1 << 22
+_SCORES_AT_ONCE = 1 << 20
 
 
 def quantize(vector: Column, scale: int) -> Column:
@@ -40,7 +43,7 @@ def quantize(vector: Column, scale: int) -> Column:
 
 
 def top_k(
-    queries: DataFrame, vectors: DataFrame, k: int, slices: int = 2, block_rows: int = 8192
+    queries: DataFrame, vectors: DataFrame, k: int, slices: int = 2, block_rows: int | None = None
 ) -> DataFrame:
     """Each query's `k` best vectors as (query_id, rank, vec_id, score), ties to the smaller id.
 
@@ -57,7 +60,7 @@ def top_k(
     findable = _usable(vectors).withColumn("copy", copies).where(F.col("copy") <= k + 1)
     lists = _ScoreLists.build(_usable(queries), findable.drop("copy"), slices, block_rows)
 
-    leaders = materialize(_best(lists.resolve(lists.heads(k * _HEAD_PER_RESULT)), k), "leaders")
+    leaders = materialize(_best(lists.resolve(lists.heads(k)), k), "leaders")
     cutoff = F.min("score")
     share = whole_quotient(cutoff + F.pmod(-cutoff, F.lit(slices)), slices)
     thresholds = leaders.groupBy("query_id").agg(share.alias("threshold"))
@@ -112,21 +115,27 @@ class _ScoreLists:
     blocks: int
 
     @classmethod
-    def build(cls, queries: DataFrame, vectors: DataFrame, slices: int, block_rows: int):
+    def build(cls, queries: DataFrame, vectors: DataFrame, slices: int, block_rows: int | None):
         queries, vectors = materialize(queries, "queries"), materialize(vectors, "vectors")
         rows, dimensions = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
         width = math.ceil((dimensions or 1) / slices)
         own_part = F.slice("vector", F.col("slice") * width + 1, width)
+        usual = min(_BLOCK_ROWS_PER_ROOT * math.isqrt(rows), _MOST_BLOCK_VALUES // width)
+        block_rows = block_rows or max(1, usual)
         blocks = [max(1, math.ceil(count / block_rows)) for count in (queries.count(), rows)]
         sides = queries.withColumnRenamed("vec_id", "query_id"), vectors
-        sides = [s.withColumn("slice", _each_of(slices)).withColumn("vector", own_part) for s in sides]
+        sides = (side.withColumn("slice", _each_of(slices)) for side in sides)
+        sides = [side.withColumn("vector", own_part) for side in sides]
         return cls(*sides, slices, width, *blocks)
 
-    def heads(self, length: int) -> DataFrame:
-        """The `length` best entries of each query's lists."""
+    def heads(self, k: int) -> DataFrame:
+        """The best entries of each query's lists, among them the first `k` of every list."""
+        length = k * _HEAD_PER_RESULT
+        # A block reports one entry more, which may be the query's own.
+        per_block = max(k, math.ceil(length / self.blocks)) + 1
 
         def answer(requests, queries, ids, vectors):
-            scores, taken = queries @ vectors.T, min(length + 1, len(ids))
+            scores, taken = queries @ vectors.T, min(per_block, len(ids))
             found = np.argpartition(scores, -taken, axis=1)[:, -taken:].ravel()
             asked = np.repeat(np.arange(len(queries)), taken)
             return asked, found, scores[asked, found]
@@ -186,8 +195,9 @@ class _ScoreLists:
                 held = held.sort_by("vec_id")
                 ids = np.asarray(held["vec_id"])
                 queries, vectors = _exact_matrices(requests["vector"], held["vector"], width)
-                for first in range(0, len(requests), _QUERIES_AT_ONCE):
-                    some = requests.slice(first, _QUERIES_AT_ONCE)
+                at_once = math.ceil(_SCORES_AT_ONCE / len(ids))
+                for first in range(0, len(requests), at_once):
+                    some = requests.slice(first, at_once)
                     asked, found, scores = answer(some, queries[first:][: len(some)], ids, vectors)
                     askers, parts = (np.asarray(some[c])[asked] for c in ("query_id", "slice"))
                     scores = scores.clip(-limit, limit).astype(np.int64)
