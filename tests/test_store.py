@@ -203,6 +203,13 @@ def test_adopted_partition_columns_are_kept(spark, tmp_path, frame):
     assert values(table.read()) == [(1, 10), (2, 20)]
 
 
+def test_a_copy_of_a_copy_gains_no_column(spark, tmp_path, frame):
+    first, second = (ParquetTable(spark, str(tmp_path / name)) for name in ("first", "second"))
+    first.replace(frame("id int", (1,)))
+    second.adopt(first.path)
+    assert (second.schema().names, values(second.read())) == (["id"], [(1,)])
+
+
 def test_a_folder_discards_only_what_it_reserved(spark, tmp_path):
     (tmp_path / "precious").touch()
     with pytest.raises(KeyError):

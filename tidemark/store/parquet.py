@@ -81,7 +81,12 @@ class ParquetTable(Table):
             summary = pa.BufferOutputStream()
             columns = to_arrow_schema(schema).with_metadata({_SPARK_SCHEMA: schema.json()})
             pq.ParquetWriter(summary, columns).close()
-            self._folder.write(_SUMMARY, summary.getvalue().to_pybytes(), replace=bool(current))
+            content = summary.getvalue().to_pybytes()
+            self._folder.write(_SUMMARY, content, replace=current is not None)
+
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        # The rows may come from a plain read of another such table.
+        return super().prepare(rows.drop(PART))
 
     def adopt(self, path: str, schema: StructType | str | None = None) -> None:
         """Start the table as a copy of existing Parquet data, which is never changed."""
