@@ -73,8 +73,11 @@ def hashed_texts(docs: DataFrame) -> DataFrame:
 
 
 def identity(hashed: Column) -> Column:
-    """A join key for documents, under which null ids match too."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), hashed.alias("row_hash"))
+    """A join key for documents, under which null ids match too.
+
+    It has the type in which it is read back. A cast in the join would cost another shuffle.
+    """
+    return F.struct("doc_id", hashed).cast("struct<doc_id:long,row_hash:long>")
 
 
 def beside_texts(rows: DataFrame, label: str) -> DataFrame:
