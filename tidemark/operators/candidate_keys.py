@@ -37,6 +37,10 @@ def minimal_keys(
 
     candidates = [chosen for size in sizes for chosen in combinations(places, size)]
     candidates = _unique(values, candidates, sketch_values / (total + sketch_values))
+
+    # Each row is about to be multiplied by the number of sets, so a read split is too large a task.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    values = values.repartition(tasks)
     keys: list[Candidate] = []
     for size in sizes:
         level = [c for c in candidates if len(c) == size and not any(set(k) < set(c) for k in keys)]
