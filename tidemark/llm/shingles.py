@@ -15,6 +15,7 @@ import pyarrow as pa
 from tidemark.llm import arrays
 
 SHINGLE_WORDS = 5
+_BLOCK_BYTES = 8
 
 
 class Words(NamedTuple):
@@ -27,7 +28,7 @@ class Words(NamedTuple):
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers, with the constants of the SplitMix64 generator."""
-    values = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
+    values = values.astype(np.uint64, copy=False) + np.uint64(0x9E3779B97F4A7C15)
     for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
         values ^= values >> shift
         values *= np.uint64(factor)
@@ -35,22 +36,40 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def is_in_word(codes: np.ndarray) -> np.ndarray:
+    """Which bytes, or code points, are no ASCII white space."""
+    return (codes != 32) & ((codes < 9) | (codes > 13))
+
+
 def split_words(texts: pa.Array) -> Words:
     data, lengths = arrays.from_binary(texts)
     offsets = arrays.offsets_of(lengths)
-    in_word = (data != 32) & ((data < 9) | (data > 13))
+    in_word = is_in_word(data)
     goes_on = np.zeros(len(data) + 1, bool)
     goes_on[1:-1] = in_word[:-1] & in_word[1:]
     goes_on[offsets] = False
     starts = np.flatnonzero(in_word & ~goes_on[:-1])
     sizes = np.flatnonzero(in_word & ~goes_on[1:]) + 1 - starts
 
-    letters = np.frombuffer(data[in_word].tobytes().lower(), np.uint8)
-    placed = mix(arrays.ranges(np.zeros_like(sizes), sizes) << 8 | letters)
-    hashes = mix(np.add.reduceat(placed, arrays.offsets_of(sizes)[:-1]))
     firsts = np.searchsorted(starts, offsets)
     lines = np.union1d(firsts, np.searchsorted(starts, np.flatnonzero(data == ord("\n"))))
-    return Words(hashes, np.diff(firsts), lines[:-1])
+    return Words(_word_hashes(data, starts, sizes), np.diff(firsts), lines[:-1])
+
+
+def _word_hashes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Words are read in blocks of eight bytes, of which most have only one."""
+    lowered = data.tobytes().lower() + bytes(_BLOCK_BYTES)
+    blocks = np.ndarray(len(data) + 1, "<u8", lowered, strides=(1,))
+
+    def hashed(places: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
+        foreign_bits = 8 * np.maximum(_BLOCK_BYTES - bytes_left, 0).view(np.uint64)
+        return mix(mix(blocks[places] << foreign_bits) + bytes_left.view(np.uint64))
+
+    hashes, longer = hashed(starts, sizes), np.flatnonzero(sizes > _BLOCK_BYTES)
+    more = (sizes[longer] - 1) // _BLOCK_BYTES
+    owners, skipped = np.repeat(longer, more), _BLOCK_BYTES * arrays.ranges(1, more)
+    np.add.at(hashes, owners, hashed(starts[owners] + skipped, sizes[owners] - skipped))
+    return hashes
 
 
 def slide(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
