@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+from fractions import Fraction
 
 import pytest
 
@@ -68,6 +69,18 @@ def test_regions_are_deeper_where_a_tree_is_dense(frame):
     assert values(found) == sorted(regions + neighbours)
 
 
+def test_a_tile_is_compared_whole_across_arrow_batches(spark, frame):
+    members = [(n // 5, n % 5 == 0, n, 3, n) for n in range(200)]
+    members = frame("group long, is_left boolean, set_id long, size long, node long", *members)
+    sets = frame("set_id long, shingles array<long>", *((n, [0, 1, 2 + n % 2]) for n in range(200)))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    try:
+        links = values(jaccard.link_sides(members, sets, Fraction(1)))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert links == [(n, n - n % 5) for n in range(200) if n % 5 in (2, 4)]
+
+
 def test_components_of_a_long_path_and_a_large_star(frame, no_broadcasts):
     path = random.Random(0).sample(range(400), 400)
     links = [*zip(path, path[1:]), *((2000, n) for n in range(1000, 1900)), (5000, 5000)]

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Iterable, Iterator
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +20,17 @@ from tidemark.llm.groups import with_group_facts
 TILE_SHINGLES = 1 << 19
 TILE_SETS = 1024
 _SHINGLES_AT_ONCE = 4096
+_TILES_PER_BATCH = 256
+
+
+class _Tile(NamedTuple):
+    """The sets of a tile. `lengths` says how many of the `shingles` each has."""
+
+    is_left: np.ndarray
+    nodes: np.ndarray
+    sizes: np.ndarray
+    lengths: np.ndarray
+    shingles: np.ndarray
 
 
 def link_sides(members: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
@@ -42,24 +56,46 @@ def link_sides(members: DataFrame, sets: DataFrame, similarity: Fraction) -> Dat
         F.sequence(column, lefts * rights - 1, rights)
     )
 
-    def link(tile: pa.Table) -> pa.Table:
-        nodes, sizes = np.asarray(tile["node"]), np.asarray(tile["size"]).astype(np.int64)
-        left = np.asarray(tile["is_left"])
-        common = _intersections(*arrays.from_lists(tile["shingles"]), left)
-        union = sizes[left, None] + sizes[~left] - common
-        one, other = np.nonzero(common * similarity.denominator >= union * similarity.numerator)
-        return pa.Table.from_batches([spanning_stars(nodes[left][one], nodes[~left][other])])
+    def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        links = (_links(tile, similarity) for tile in _tiles(batches))
+        return map(pa.concat_batches, itertools.batched(links, _TILES_PER_BATCH))
 
     tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         sized.join(sets.select("set_id", "shingles"), "set_id")
         .select("group", F.explode(tiles).alias("tile"), "is_left", "node", "size", "shingles")
         .repartition(tasks, "group", "tile")
-        .groupBy("group", "tile")
-        .applyInArrow(link, LINKS_SCHEMA)
+        .sortWithinPartitions("group", "tile")
+        .mapInArrow(link, LINKS_SCHEMA)
     )
 
 
+def _tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[_Tile]:
+    """The tiles of sorted rows. Most are too small to be worth an Arrow batch of their own."""
+    pieces = (piece for batch in batches for piece in _pieces(batch))
+    for _, own in itertools.groupby(pieces, key=lambda piece: piece[0]):
+        yield _Tile(*map(np.concatenate, zip(*(share for _, share in own))))
+
+
+def _pieces(batch: pa.RecordBatch) -> Iterator[tuple[tuple[int, int], _Tile]]:
+    """The name of each tile in a batch, and the batch's share of it."""
+    names = ("group", "tile", "is_left", "node", "size")
+    groups, tiles, *columns = (np.asarray(batch[name]) for name in names)
+    shingles, lengths = arrays.from_lists(batch["shingles"])
+    homes, cuts = arrays.offsets_of(lengths), np.flatnonzero(np.diff(groups) | np.diff(tiles)) + 1
+    for start, end in itertools.pairwise([0, *cuts, len(batch)]):
+        rows = (column[start:end] for column in (*columns, lengths))
+        yield (groups[start], tiles[start]), _Tile(*rows, shingles[homes[start] : homes[end]])
+
+
+def _links(tile: _Tile, similarity: Fraction) -> pa.RecordBatch:
+    left, sizes = tile.is_left, tile.sizes.astype(np.int64)
+    common = _intersections(tile.shingles, tile.lengths, left)
+    union = sizes[left, None] + sizes[~left] - common
+    one, other = np.nonzero(common * similarity.denominator >= union * similarity.numerator)
+    return spanning_stars(tile.nodes[left][one], tile.nodes[~left][other])
+
+
 def _intersections(shingles: np.ndarray, lengths: np.ndarray, left: np.ndarray) -> np.ndarray:
     """How many shingles each left set shares with each right one, as products of 0-1 matrices."""
     owners = np.repeat(np.arange(len(lengths)), lengths)
