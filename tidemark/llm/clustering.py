@@ -21,7 +21,15 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import arrays, shingles
 from tidemark.llm.components import connected_components
-from tidemark.llm.groups import hashed_texts, only_named, settle, temporary, with_group_facts
+from tidemark.llm.groups import (
+    hashed_texts,
+    join_salted,
+    only_named,
+    settle,
+    temporary,
+    used_salts,
+    with_group_facts,
+)
 from tidemark.llm.jaccard import link_sides
 from tidemark.session import materialize
 
@@ -72,10 +80,10 @@ def cluster(docs: DataFrame, units: Units, index: Index, similarity: float) -> D
         sets = tables.enter_context(temporary(_full_sets(texts, units, members), "sets"))
         roots = connected_components(link_sides(members, sets, least))
         roots = _finish_crowds(crowds, sets, roots, least)
-        listed = settle(_with_clusters(listed, distinct, roots), "clusters")
+        firsts = settle(_first_places(distinct, roots), "firsts")
 
-    first = F.when(F.col("size") > 0, F.col("first")).otherwise(_place())
-    return with_group_facts(listed, "cluster", "row_hash", first=F.min(_place())).select(
+    first = F.coalesce("first", _place())
+    return join_salted(listed, firsts, "digest", "row_hash", "left").select(
         "doc_id",
         "row_hash",
         "start",
@@ -91,22 +99,21 @@ def _place() -> Column:
 
 
 def _distinct_sets(signed: DataFrame) -> DataFrame:
-    """Each non-empty set once, with a new `set_id` and the `place` of its first unit."""
+    """Each non-empty set once, with a new `set_id` and the `place` of the first of its `units`."""
     first = F.min(F.struct(_place().alias("place"), "size", "keys", "sketch")).alias("first")
-    distinct = signed.where(F.col("size") > 0).groupBy("digest").agg(first)
-    return distinct.select(F.monotonically_increasing_id().alias("set_id"), "digest", "first.*")
+    copies = signed.where(F.col("size") > 0).groupBy("digest")
+    return copies.agg(first, F.count("*").alias("units"), used_salts("row_hash")).select(
+        F.monotonically_increasing_id().alias("set_id"), "digest", "units", "salts", "first.*"
+    )
 
 
-def _with_clusters(units: DataFrame, distinct: DataFrame, roots: DataFrame) -> DataFrame:
-    """`units` with their `cluster`: the least digest among the sets linked with theirs."""
-    rooted = _with_nodes(distinct.select("set_id", "digest"), roots)
-    linked = with_group_facts(
-        rooted, "node", "set_id", F.col("sets") > 1, sets=F.count("*"), least=F.min("digest")
-    )
-    both = units.unionByName(linked.select("digest", "least"), allowMissingColumns=True)
-    named = with_group_facts(both, "digest", "row_hash", cluster=F.max("least"))
-    named = named.withColumn("cluster", F.coalesce("cluster", "digest"))
-    return named.where(F.col("least").isNull())
+def _first_places(distinct: DataFrame, roots: DataFrame) -> DataFrame:
+    """The `first` place in the cluster of each set that is linked or has several units."""
+    linked = roots.union(roots.select("root", "root").distinct()).toDF("set_id", "root")
+    sets = distinct.join(linked, "set_id", "left").where("root IS NOT NULL OR units > 1")
+    sets = sets.withColumn("root", F.coalesce("root", "set_id"))
+    clustered = with_group_facts(sets, "root", "set_id", first=F.min("place"))
+    return clustered.select("digest", "salts", "first")
 
 
 def _shingled(batches: Iterable[pa.RecordBatch], units: Units) -> Iterator[tuple[dict, np.ndarray]]:

@@ -22,17 +22,29 @@ def with_group_facts(
     """`rows` with aggregates over their `key`, without the groups that fail `having`.
 
     A window would put each group into one task. Here groups are aggregated in parts, and their
-    facts go back to the rows through a join that is salted by `spread_by`. A bit mask records the
-    salts that a group uses, so small groups are not copied to the others.
+    facts go back to the rows through a join that is salted by `spread_by`.
     """
-    salted = rows.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
-    used = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("salt")))
-    groups = salted.groupBy(key).agg(used.alias("salts"), *(f.alias(n) for n, f in facts.items()))
-    if having is not None:
-        groups = groups.where(having)
-    salts = F.filter(F.sequence(F.lit(0), F.lit(_SALTS - 1)), lambda s: F.getbit("salts", s) == 1)
-    shares = groups.select(key, F.explode(salts).alias("salt"), *facts)
-    return salted.join(shares, [key, "salt"]).drop("salt")
+    groups = rows.groupBy(key).agg(used_salts(spread_by), *(f.alias(n) for n, f in facts.items()))
+    return join_salted(rows, groups if having is None else groups.where(having), key, spread_by)
+
+
+def used_salts(spread_by: str) -> Column:
+    """Aggregate: `salts`, a bit mask of the salts that the rows of a group have."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), _salt(spread_by))
+    return F.bit_or(bit).alias("salts")
+
+
+def join_salted(
+    rows: DataFrame, groups: DataFrame, key: str, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join `rows` with their `groups`, each of which is copied only to its `used_salts`."""
+    shares = groups.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    shares = shares.where(F.getbit("salts", "salt") == 1).drop("salts")
+    return rows.withColumn("salt", _salt(spread_by)).join(shares, [key, "salt"], how).drop("salt")
+
+
+def _salt(spread_by: str) -> Column:
+    return F.pmod(F.hash(spread_by), F.lit(_SALTS))
 
 
 def settle(rows: DataFrame, label: str) -> DataFrame:
