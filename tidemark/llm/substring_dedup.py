@@ -7,7 +7,6 @@ two paragraphs similar, so verbatim passages are looked for as well.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -18,10 +17,11 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import shingles
 from tidemark.llm.clustering import cluster
+from tidemark.llm.expressions import bind
 from tidemark.llm.groups import beside_texts, hashed_texts, identity, row_hash, settle, spare_name
 from tidemark.llm.passages import repeated_passages
 
-_WORD = re.compile(r"[^\x20\x09-\x0D]+")
+_WORD = r"[^\x20\x09-\x0D]+"
 _SPAN = pa.struct({"start": pa.int32(), "end": pa.int32()})
 _CUT = pa.struct({"text": pa.string(), "removed": pa.list_(_SPAN), "removed_words": pa.int64()})
 _SPANS_TYPE = "array<struct<start:int,end:int>>"
@@ -117,7 +117,7 @@ def without_repeats(
     if "n_chars" in docs.columns:
         changes["n_chars"] = F.coalesce(F.length(left), "n_chars")
     marked = _with_cut(docs, name, least_words, similarity, recall)
-    return marked.where(left.isNull() | left.rlike(_WORD.pattern)).withColumns(changes).drop(name)
+    return marked.where(left.isNull() | left.rlike(_WORD)).withColumns(changes).drop(name)
 
 
 def _with_cut(
@@ -146,16 +146,19 @@ def _with_cut(
 
 
 def _merged(spans: Column) -> Column:
-    """Spans in order, with those that touch or overlap made one. They are built last first."""
+    """Spans in order, with those that touch or overlap made one.
 
-    def add(done: Column, span: Column) -> Column:
-        last = F.get(done, 0)
-        longer = last.withField("end", F.greatest(last["end"], span["end"]))
-        extended = F.array_prepend(F.slice(done, 2, F.size(done)), longer)
-        return F.when(span["start"] <= last["end"], extended).otherwise(F.array_prepend(done, span))
+    With starts and ends sorted apart, a gap lies wherever a start is beyond the end before it.
+    """
+
+    def between_gaps(sides: Column) -> Column:
+        starts, ends = sides[0], sides[1]
+        last = F.size(ends) - 1
+        opening = F.filter(starts, lambda start, at: (at == 0) | (start > F.get(ends, at - 1)))
+        closing = F.filter(ends, lambda end, at: (at == last) | (end < F.get(starts, at + 1)))
+        return F.arrays_zip(opening, closing).cast("array<struct<start:long,end:long>>")
 
-    nothing = F.array().cast("array<struct<start:long,end:long>>")
-    return F.reverse(F.aggregate(F.sort_array(spans), nothing, add))
+    return bind(F.array(F.sort_array(spans["start"]), F.sort_array(spans["end"])), between_gaps)
 
 
 def cut_words(text: str, spans: Iterable[dict]) -> dict:
@@ -164,7 +167,8 @@ def cut_words(text: str, spans: Iterable[dict]) -> dict:
     Of the two gaps around a range one goes with it. A line break is spared where possible, and the
     text neither begins nor ends with a gap that was inside it.
     """
-    words = [word.span() for word in _WORD.finditer(text)]
+    in_word = shingles.is_in_word(np.frombuffer(text.encode("utf-32-le"), "<u4"))
+    words = np.flatnonzero(np.diff(in_word, prepend=False, append=False)).reshape(-1, 2)
     kept, removed, count, done = [], [], 0, 0
     for span in spans:
         first, after = span["start"], span["end"]
