@@ -9,10 +9,12 @@ from tidemark.llm.expressions import bind
 
 SYMBOLS = "[#*$%&|<>]"
 PHRASE_WORDS = 3
+# No array has so many elements.
+_PLACES = 1 << 31
 
 
 def words(text: Column) -> Column:
-    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
+    return F.regexp_extract_all(text, F.lit(r"[^\x20\x09-\x0D]+"), 0)
 
 
 def lines(text: Column) -> Column:
@@ -21,8 +23,8 @@ def lines(text: Column) -> Column:
 
 
 def count_characters(text: Column, character_class: str) -> Column:
-    others = F.regexp_replace(text, f"{character_class}+", "")
-    return (F.length(text) - F.length(others)).cast("long")
+    runs = F.regexp_extract_all(text, F.lit(f"{character_class}{character_class}*"), 0)
+    return total_length(runs)
 
 
 def total_length(items: Column) -> Column:
@@ -36,10 +38,10 @@ def count_repeats(items: Column) -> Column:
 
 def count_repeated_words(words: Column) -> Column:
     """How many words lie in a phrase of three words that occurs more than once, anywhere."""
-    starts = F.slice(words, 1, F.greatest(F.size(words) - PHRASE_WORDS + 1, F.lit(0)))
-    phrases = F.transform(
-        starts, lambda _, at: F.concat_ws(" ", *(words[at + step] for step in range(PHRASE_WORDS)))
-    )
+
+    def placed(at: Column) -> Column:
+        phrase = F.concat_ws(" ", *(words[at + step] for step in range(PHRASE_WORDS)))
+        return F.struct(phrase.alias("phrase"), at.alias("start"))
 
     def covered(ordered: Column) -> Column:
         def has_twin(entry: Column, at: Column) -> Column:
@@ -50,11 +52,26 @@ def count_repeated_words(words: Column) -> Column:
         places = F.transform(repeated, lambda at: F.array(*(at + n for n in range(PHRASE_WORDS))))
         return F.size(F.array_distinct(F.flatten(places)))
 
-    def count(phrases: Column) -> Column:
-        placed = F.transform(phrases, lambda p, at: F.struct(p.alias("phrase"), at.alias("start")))
-        return F.when(count_repeats(phrases) > 0, bind(F.sort_array(placed), covered)).otherwise(0)
+    return bind(F.sort_array(F.transform(_likely_repeats(words), placed)), covered).cast("long")
+
+
+def _likely_repeats(words: Column) -> Column:
+    """The starts of all phrases that occur more than once, and rarely of others.
 
-    return bind(phrases, count).cast("long")
+    A phrase's hash and start make one number, because numbers sort far faster than texts.
+    """
+
+    def numbered(word: Column, at: Column) -> Column:
+        return F.hash(word, *(words[at + step] for step in range(1, PHRASE_WORDS))) * _PLACES + at
+
+    def with_close_neighbour(ordered: Column) -> Column:
+        ranks = F.sequence(F.lit(0), F.size(ordered))
+        close = F.filter(ranks, lambda at: F.get(ordered, at + 1) - F.get(ordered, at) < _PLACES)
+        both = F.array_union(close, F.transform(close, lambda at: at + 1))
+        return F.transform(both, lambda at: F.pmod(ordered[at], F.lit(_PLACES)).cast("int"))
+
+    starts = F.slice(words, 1, F.greatest(F.size(words) - PHRASE_WORDS + 1, F.lit(0)))
+    return bind(F.sort_array(F.transform(starts, numbered)), with_close_neighbour)
 
 
 def measures(text: Column) -> Column:
