@@ -155,20 +155,3 @@ def _merge_neighbours(links: DataFrame, seed: int) -> tuple[DataFrame, DataFrame
         links = join_lookup(links, merged, NODE, ["parent"])
         links = links.selectExpr("source_alias", "parent AS node", "merged_into AS parent")
     return merged, materialize(links.where("node <> parent").distinct(), "links")
-
-
-def _groups_of_small_sources(links: DataFrame) -> DataFrame:
-    def solve(source_links: pd.DataFrame) -> dict[str, str]:
-        leader: dict[str, str] = {}
-
-        def root(node: str) -> str:
-            while leader.setdefault(node, node) != node:
-                leader[node] = leader[leader[node]]
-                node = leader[node]
-            return node
-
-        for node, parent in zip(source_links["node"], source_links["parent"]):
-            leader[root(node)] = root(parent)
-        return {node: root(node) for node in leader}
-
-    return _finish(links, solve, "merged_into string")
