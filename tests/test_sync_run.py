@@ -134,6 +134,23 @@ def test_a_refused_record_fails_only_its_table_and_a_retry_mends_it(store, shop,
     assert totals == [("clients", 3), ("options", 4), ("salaries", 1)]
 
 
+def test_a_source_that_cannot_be_planned_is_retried_alone(parquet_store, shop, spark, exports):
+    state, faults = parquet_store.ledger.state, iter([OSError("state offline")])
+
+    def unsteady_state():
+        if fault := next(faults, None):
+            raise fault
+        return state()
+
+    parquet_store.ledger.state = unsteady_state
+    sources = [shop, folder_source(spark, "hr", str(exports), ["private"])]
+    first, second = sync_with_retries(parquet_store, sources, pause=timedelta(0))
+    (failed,) = second.aliases
+    assert first.unreachable == {failed: "OSError: state offline"}
+    assert (first.exit_code, second.exit_code) == (1, 0)
+    assert values(parquet_store.ledger.runs(), "status") == [("ok",)] * 4
+
+
 def test_requests_must_name_a_known_source(parquet_store, shop):
     with pytest.raises(ScopeError, match="name a source"):
         Scope(schema="sales")

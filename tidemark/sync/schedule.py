@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import logging
 import time
 from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
+from tidemark.errors import describe_error
 from tidemark.model import Run
 from tidemark.plans.scope import Scope
 from tidemark.session import submit
@@ -14,6 +16,8 @@ from tidemark.sources.source import Source
 from tidemark.store import Store
 from tidemark.sync.run import RunResult, RunSettings, sync_sources
 
+log = logging.getLogger(__name__)
+
 
 def sync_with_retries(
     store: Store,
@@ -26,7 +30,8 @@ def sync_with_retries(
     """Yield the result of each try, all under one run id. Only failed sources are tried again.
 
     Every source is planned, loaded and recorded on its own, so a slow one holds up no other. A
-    retry covers its whole source and resumes from what has been saved.
+    retry covers its whole source and resumes from what has been saved. A source that cannot be
+    planned, as when the state is unreadable for a moment, counts as unreachable.
     """
     run = run or Run()
     for number in range(retries + 1):
@@ -34,8 +39,8 @@ def sync_with_retries(
             time.sleep(pause.total_seconds())
         with ThreadPoolExecutor(max(1, len(sources))) as pool:
             started = [
-                submit(pool, store.spark, sync_sources, store, [s], Scope(s.alias), settings, run)
-                for s in sources
+                submit(pool, store.spark, _sync_alone, store, source, settings, run)
+                for source in sources
             ]
         results = [future.result() for future in started]
         yield RunResult(
@@ -47,3 +52,12 @@ def sync_with_retries(
         sources = [source for source, result in zip(sources, results) if result.exit_code]
         if not sources:
             return
+
+
+def _sync_alone(store: Store, source: Source, settings: RunSettings, run: Run) -> RunResult:
+    try:
+        return sync_sources(store, [source], Scope(source.alias), settings, run)
+    except Exception as error:
+        reason = describe_error(error)
+        log.error("cannot sync %s: %s", source.alias, reason)
+        return RunResult(run.id, [source.alias], [], {source.alias: reason})
