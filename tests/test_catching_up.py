@@ -12,7 +12,7 @@ from tests.support import values
 from tidemark import ParquetStore, TableId, TablePlan, sync_table
 from tidemark.errors import UnsafeKeyError
 from tidemark.operators.state import RUN_LOG_SCHEMA
-from tidemark.store import Ledger, ParquetTable
+from tidemark.store import Ledger, ParquetTable, Stage
 from tidemark.streaming.batches import file_stream
 from tidemark.streaming.extracts import apply_extracts, stream_into_copy, stream_into_landing
 from tidemark.streaming.run_log import stream_into_incidents, stream_into_state
@@ -71,6 +71,24 @@ def test_a_chunked_load_reads_its_source_once_and_refuses_a_repeated_key(spark,
     assert rows_read.value == 4
 
 
+def test_a_sitting_of_a_chunked_load_stages_only_its_own_chunks(parquet_store, frame, monkeypatch):
+    times = [None, at(-1), at(0), at(1), at(60 * 24 * 31)]
+    source = frame("id int, version timestamp_ntz", *enumerate(times))
+    write, staged = Stage.write, []
+
+    def noting(stage, rows, partition_by=None):
+        written = write(stage, rows, partition_by)
+        if partition_by:
+            staged.append(written.count)
+        return written
+
+    monkeypatch.setattr(Stage, "write", noting)
+    sittings = [load_in_chunks(parquet_store, ORDERS, source, stop_after=n) for n in (0, 2, 1, 5)]
+    assert [[a.rows.loaded for a in attempts] for attempts in sittings] == [[], [1, 1], [2], [1]]
+    assert staged == [0, 2, 2, 1]
+    assert values(parquet_store.copy_of(ORDERS.table).read(), "id", "version") == values(source)
+
+
 def test_a_chunked_load_survives_dying_before_it_saves_its_mark(parquet_store, frame, monkeypatch):
     months = [None, datetime(1999, 12, 31, 23, 59, 59), datetime(2000, 1, 1), datetime(2025, 6, 5)]
     source = frame("id int, version timestamp_ntz", *enumerate(months * 2))

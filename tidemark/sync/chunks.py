@@ -35,19 +35,22 @@ def load_in_chunks(
     `stop_after` ends the call after that many chunks; another call goes on from there. Each chunk
     saves its mark, so ordinary incremental runs take over after the last one.
 
-    A call reads the source once, into a stage with a partition per month. If a key is null or
-    repeated, there or in the copy, it raises before it loads anything. A failed chunk ends it.
+    A call reads its own chunks once, into a stage with a partition per month; of later ones it
+    reads only the cursor. If a key is null or repeated, in the stage or in the copy, it raises
+    before it loads anything. A failed chunk ends it.
     """
     run, target, attempts = run or Run(), store.copy_of(plan.table), []
     with target.stage() as stage:
         remaining = _rows_not_loaded(source, target, plan.cursor) if target.exists() else source
         target.evolve(target.prepare(add_audit_columns(source, plan.table, run.clock())).schema)
         dated = target.prepare(remaining).withColumn(_MONTH, _month_start(plan.cursor))
+        if stop_after is not None:
+            dated = _first_chunks(dated, plan.cursor, stop_after)
         staged = stage.write(dated, partition_by=_MONTH).rows
         KeyDiff(target.read(), staged, plan.key).require_safe()
 
         months = staged.select(_MONTH).distinct().orderBy(_MONTH).select(F.unix_date(_MONTH))
-        for (month,) in months.collect()[:stop_after]:
+        for (month,) in months.collect():
             chunk = staged.where(F.unix_date(_MONTH).eqNullSafe(month)).drop(_MONTH)
             attempts.append(attempt_and_record(store, plan, run, partial(_append, plan, chunk)))
             if attempts[-1].status != OK:
@@ -55,6 +58,15 @@ def load_in_chunks(
     return attempts
 
 
+def _first_chunks(dated: DataFrame, cursor: str, count: int) -> DataFrame:
+    """The rows of the first `count` chunks, by a cursor filter that the source can evaluate."""
+    beyond = dated.select(_MONTH).distinct().orderBy(_MONTH).offset(count).first()
+    if beyond is None:
+        return dated
+    position = column(cursor)
+    return dated.where(position.isNull() | (position < beyond[_MONTH])) if count else dated.limit(0)
+
+
 def _append(
     plan: TablePlan, chunk: DataFrame, target: Table, _: str | None, now: datetime
 ) -> tuple[RowCounts, str | None]:
