@@ -15,6 +15,7 @@ from tests.support import run_sql, values
 from tidemark.functions.times import timestamp_literal
 from tidemark.jobs import reporting
 from tidemark.jobs.dataset import LAST_DAY, read
+from tidemark.model import TABLE_ID
 from tidemark.monitoring.anomalies import volume_anomalies
 from tidemark.monitoring.durations import predict_durations
 from tidemark.monitoring.errors import error_causes
@@ -169,6 +170,44 @@ def test_a_table_that_dies_after_seven_loads_is_flagged(run_log, mode, kind):
     assert values(found, "id", "anomaly", "expected_rows", "history_hours") == expected
 
 
+def test_a_nightly_batch_is_missed_when_it_stays_away_but_not_when_it_shifts(run_log):
+    batches = {
+        "stopped": {2, 26, 50},
+        "shifting": {2, 26, 51, 74, 97, 122},
+        "skipped_once": {2, 26, 50, 98, 122},
+        "one_off": {2},
+    }
+    attempts = [
+        {"table": table, "hour": hour, "rows": 50_000 * (hour in hours)}
+        for table, hours in batches.items()
+        for hour in range(144)
+    ]
+    silent = volume_anomalies(run_log(attempts)).where("anomaly = 'silent'")
+    expected = [("stopped", hour, 50_000) for hour in (74, 98, 122)]
+    assert values(silent, "source_table", "id", "expected_rows") == expected
+
+
+def test_silences_are_told_from_daily_rhythms_in_a_log_of_ten_days(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    _, tables = run_sql(
+        """WITH loads AS (
+               SELECT [source_alias, source_schema, source_table] AS name, rows_loaded,
+                      count_if(rows_loaded > 0) OVER (PARTITION BY name ORDER BY started_at) AS lull
+               FROM branch_runs WHERE status = 'ok' AND mode = 'incremental'),
+           lulls AS (
+               SELECT name, count_if(rows_loaded = 0) AS empty, count_if(rows_loaded > 9) AS large
+               FROM loads GROUP BY name, lull)
+           SELECT name, max(empty), sum(large) FROM lulls GROUP BY name""",
+        folder,
+    )
+    stalled = {tuple(name) for name, empty, large in tables if empty > 72 and large > 5}
+    busy = {tuple(name) for name, empty, _ in tables if empty < 3}
+    found = volume_anomalies(read(spark, folder, "branch_runs"))
+    silent = set(values(found.where("anomaly = 'silent' AND id IS NOT NULL"), *TABLE_ID))
+    assert len(stalled) > 30 and stalled <= silent and not busy & silent
+    assert len(silent) < 0.2 * len(tables)
+
+
 def test_empty_refreshes_are_found_in_a_log_of_two_days(spark, data_root):
     folder = str(data_root / "sf0.1")
     _, loads = run_sql(

@@ -22,6 +22,9 @@ LEAST_ROWS = 30
 
 # This many missed loads in a row are a silence. So are empty ones, if `LEAST_ROWS` rows were due.
 SILENT_LOADS = 3
+# A batch is daily once it has come on so many days. It may then come early or late, so it is
+# overdue only when it has stayed away for as many.
+DAILY_BATCH_DAYS = 2
 
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
 _MAD_SCALE = 1.4826
@@ -99,6 +102,7 @@ def _with_usual_volumes(hours: DataFrame) -> DataFrame:
     One is the median of the same clock hour on other days, which knows about daily batches. The
     other is that of the surrounding hours, which is steadier while the history is short. The hours
     since the table last loaded anything are no `baseline`: a silence must not become its normal.
+    `daily` is the first of the two alone, where enough days bear it out.
     """
     table, rows = Window.partitionBy(SERIES), F.col("rows")
     last_active = F.max(F.when(rows > 0, F.col("hour_start"))).over(table)
@@ -117,6 +121,7 @@ def _with_usual_volumes(hours: DataFrame) -> DataFrame:
         {
             "usual_low": F.least("around", "same_hour"),
             "usual_high": F.greatest("around", "same_hour"),
+            "daily": F.when(F.col("others") >= DAILY_BATCH_DAYS, F.col("same_hour")),
         }
     )
 
@@ -157,13 +162,17 @@ def _with_scatter(hours: DataFrame) -> DataFrame:
 
 
 def _with_lulls(hours: DataFrame) -> DataFrame:
-    """Add `in_long_lull`: whether the hour is one of so many empty ones that rows are overdue."""
+    """Add the rows `due` in each hour, and whether it is `in_long_lull`, with many overdue."""
     empty = F.col("rows") == 0
     active_so_far = F.count_if(~empty).over(Window.partitionBy(SERIES).orderBy("hour_start"))
     lull = Window.partitionBy(*SERIES, "lull")
-    length, due = F.count_if(empty).over(lull), F.sum(F.when(empty, F.col("usual_low"))).over(lull)
-    return hours.withColumn("lull", active_so_far).withColumn(
-        "in_long_lull", empty & (length >= SILENT_LOADS) & (due >= LEAST_ROWS)
+    days = F.count_if(empty).over(Window.partitionBy(*SERIES, "lull", "clock_hour"))
+    missed_batch = F.when(days >= DAILY_BATCH_DAYS, F.col("daily"))
+    length, overdue = F.count_if(empty).over(lull), F.sum(F.when(empty, F.col("due"))).over(lull)
+    return (
+        hours.withColumn("lull", active_so_far)
+        .withColumn("due", F.greatest("usual_low", missed_batch))
+        .withColumn("in_long_lull", empty & (length >= SILENT_LOADS) & (overdue >= LEAST_ROWS))
     )
 
 
@@ -178,7 +187,7 @@ def _findings() -> Column:
             F.col(expected).alias("expected_rows"),
         )
 
-    refresh, rows_due = F.col("mode") == FULL_REFRESH, F.col("usual_low") > 0
+    refresh, rows_due = F.col("mode") == FULL_REFRESH, F.col("due") > 0
     has_rows = F.col("mostly_filled") & (F.col("when_filled") > 0)
     emptied = refresh & has_rows & (F.col("smallest.rows_loaded") == 0)
     silent = ~refresh & rows_due & F.col("in_long_lull")
@@ -190,5 +199,5 @@ def _findings() -> Column:
     return F.array(
         finding("spike", spike, "largest", "usual_high"),
         finding("empty_refresh", emptied, "smallest", "when_filled"),
-        finding("silent", silent, "largest", "usual_low"),
+        finding("silent", silent, "largest", "due"),
     )
