@@ -10,6 +10,7 @@ import json
 import posixpath
 import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -24,7 +25,7 @@ from tidemark.functions.names import all_quoted
 from tidemark.model import utc_now
 from tidemark.operators.conform import align_columns, widen_schema
 from tidemark.operators.merge import carry_over, with_keys, without_keys
-from tidemark.session import fits_broadcast, size_in_bytes
+from tidemark.session import fits_broadcast, size_in_bytes, submit
 from tidemark.store.base import Store
 from tidemark.store.ledger import AppendOnlyLedger
 from tidemark.store.stage import ROWS_PER_FILE, STAGE_LABEL, Stage, Staged
@@ -34,6 +35,8 @@ from tidemark.store.table import Table
 PART = "_etl_part"
 TASKS_PER_PART = 8
 LEAST_FILE_BYTES = 4 * 2**20
+# Spark's overwrite passes over a partition that gets no row, so each is emptied by a tiny job.
+PARTS_EMPTIED_AT_ONCE = 32
 
 # Parquet's summary file, from which readers take a folder's columns, and Spark's entry in it.
 _SUMMARY, _SPARK_SCHEMA = "_common_metadata", b"org.apache.spark.sql.parquet.row.metadata"
@@ -213,8 +216,12 @@ class ParquetTable(Table):
         else:
             return
         stale = self._scan(rows.schema, self.path).where(is_stale)
-        for (name,) in stale.select(PART).distinct().collect():
-            stale.drop(PART).limit(0).write.parquet(f"{self.path}/{PART}={name}", "overwrite")
+        names, empty = stale.select(PART).distinct().collect(), stale.drop(PART).limit(0)
+        folders = (f"{self.path}/{PART}={name}" for (name,) in names)
+        with ThreadPoolExecutor(PARTS_EMPTIED_AT_ONCE) as pool:
+            jobs = [submit(pool, self._spark, empty.write.parquet, f, "overwrite") for f in folders]
+        for job in jobs:
+            job.result()
 
 
 def _new_prefix() -> str:
