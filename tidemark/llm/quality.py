@@ -81,8 +81,8 @@ def plan_cascade(
 ) -> list[Step]:
     """Try every rule on about `sample_rows` texts, and put the rules in their cheapest order.
 
-    One job finds both figures. Executors read their clock around each rule, and one row is collected
-    per combination of verdicts. Without any text the rules stay in the given order.
+    One job finds both figures. Executors read their clock around each rule, and one row is
+    collected per combination of verdicts. Without any text the rules stay in the given order.
     """
     if not rules:
         return []
