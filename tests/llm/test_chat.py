@@ -65,3 +65,41 @@ def test_long_dialogues_come_in_bounded_parts_that_lose_nothing(frame, no_broadc
     assert max(len(part.messages) for part in parts) <= 40
     assert sorted(said) == list(range(200))
     assert list(map(number, said)) == list(map(number, range(200)))
+
+
+@pytest.mark.parametrize(
+    "number",
+    [lambda n: n if n < 2999 else 10**9, lambda n: n // 2500, lambda n: None],
+    ids=["stray", "tied", "unnumbered"],
+)
+def test_parts_are_even_however_the_turns_are_numbered(frame, no_broadcasts, number):
+    rows = [(conv, number(n), "a", f"{n:04}") for conv in (None, 1) for n in range(3000)]
+    parts = rotate_perspectives(frame(TURNS, *rows, *rows[:500])).orderBy("conv_id", "part")
+    said = [[int(message.content) for message in part.messages] for part in parts.collect()]
+    assert [len(part) for part in said] == [1000] * 6
+    assert sum(said, []) == list(range(3000)) * 2
+
+
+def test_repeated_rows_do_not_cut_a_short_dialogue(frame):
+    rows = [(1, n, "ab"[n % 2], f"{n}") for n in range(8)]
+    once, often = (
+        rotate_perspectives(frame(TURNS, *rows * copies)).orderBy("perspective").collect()
+        for copies in (1, 1000)
+    )
+    assert [len(view.messages) for view in often] == [8, 8]
+    assert often == once
+
+
+def test_every_part_has_the_prompt_and_every_perspective(frame):
+    speakers = ["system", "a", "c", "b", "system", "a", "system", "b", "a", "b", "a", "b"]
+    rows = [(None, n, speaker, f"{n}") for n, speaker in enumerate(speakers)]
+    rows += [(2, n, "system", f"{n}") for n in range(4)]
+    views = rotate_perspectives(frame(TURNS, *rows), part_turns=3).orderBy("part").collect()
+    said, learned = {}, {}
+    for view in views:
+        said.setdefault(view.perspective, []).append([int(m.content) for m in view.messages])
+        learned.setdefault(view.perspective, []).extend(trained(view))
+    parts = [[0, 1, 2], [0, 3, 4, 5], [0, 4, 6, 7, 8], [0, 6, 9, 10, 11]]
+    assert said == {"a": parts, "b": parts, "c": parts, None: [[0, 1], [0, 1, 2, 3]]}
+    for name, texts in learned.items():
+        assert texts == [f"{n}<|im_end|>" for n, speaker in enumerate(speakers) if speaker == name]

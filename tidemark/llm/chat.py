@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidemark.session import materialize
@@ -48,26 +48,31 @@ def rotate_perspectives(
     (role, name, content), the rendered `text`, and `loss_spans`: the ranges [start, end) of
     characters to train on, which are the assistant's texts with their end markers.
 
-    A dialogue of more than `part_turns` turns is cut into parts of about that many, each rendered
-    for those who speak in it. No turn is lost, and sorting by `part` restores their order.
+    A dialogue of more than `part_turns` turns is cut into the fewest even parts of at most that
+    many, numbered from 0, and each is rendered for every participant of the dialogue. No turn is
+    lost, and sorting by `part` restores their order. Ahead of its own turns, a part repeats the
+    first and the latest system turn before it: the prompt, and the instruction then in force.
 
     Turns are ordered by number, nulls first, then by speaker and text. A repeated row counts
     once. A null speaker is `unknown`, a null text is empty, and rows without a `conv_id` make up
     one dialogue. Where only the system speaks there is one row with a null perspective and no
     spans. Other columns are ignored, and no rows give no rows.
     """
+    if part_turns < 1:
+        raise ValueError("a part has at least one turn")
     said = F.struct(
         F.col("turn").cast("long").alias("turn"),
         F.coalesce(F.col(speaker).cast("string"), F.lit(UNKNOWN_SPEAKER)).alias("speaker"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    parts = (
-        _with_parts(turns.select("conv_id", said.alias("said")), part_turns)
-        .groupBy("conv_id", "part")
-        .agg(F.sort_array(F.collect_set("said")).alias("said"))
+    # Inside a struct, a null id joins like any other.
+    turns = turns.select(F.struct("conv_id").alias("dialogue"), said.alias("said"))
+    # Rows are never fewer than turns, so the other dialogues are one part and need no ranks.
+    large = turns.groupBy("dialogue").count().where(F.col("count") > part_turns)
+    large = materialize(large.select("dialogue"), "large-dialogues")
+    views = _whole_views(turns.join(large, "dialogue", "left_anti")).unionByName(
+        _parted_views(turns.join(large, "dialogue", "left_semi"), part_turns)
     )
-    participants = F.array_remove(F.array_distinct("said.speaker"), SYSTEM)
-    views = parts.withColumn("perspective", F.explode_outer(participants))
     views = views.withColumn("messages", F.transform("said", _message))
     rendered = F.transform(
         "messages",
@@ -79,7 +84,7 @@ def rotate_perspectives(
     )
     text = F.transform("rendered", lambda m: F.concat(m["header"], m["body"], F.lit("\n")))
     return views.withColumn("rendered", rendered).select(
-        "conv_id",
+        "dialogue.conv_id",
         "part",
         "perspective",
         "messages",
@@ -111,35 +116,57 @@ def _loss_spans(rendered: Column) -> Column:
     return F.aggregate(rendered, start, advance)["spans"]
 
 
+def _whole_views(turns: DataFrame) -> DataFrame:
+    """All that was `said` in each dialogue, as its only `part`, once for each `perspective`."""
+    whole = turns.groupBy("dialogue").agg(F.sort_array(F.collect_set("said")).alias("said"))
+    participants = F.array_remove(F.array_distinct("said.speaker"), SYSTEM)
+    whole = whole.withColumn("part", F.lit(0).cast("long"))
+    return whole.withColumn("perspective", F.explode_outer(participants))
+
+
+def _parted_views(turns: DataFrame, part_turns: int) -> DataFrame:
+    """What was `said` in each `part`, after its `prompts`, once for each `perspective`."""
+    turns = _with_parts(turns.distinct(), part_turns)
+    is_system = F.col("said.speaker") == SYSTEM
+    participants = turns.where(~is_system).select("dialogue", "said.speaker").distinct()
+    participants = materialize(participants.toDF("dialogue", "perspective"), "participants")
+
+    by_part, instruction = turns.groupBy("dialogue", "part"), F.when(is_system, F.col("said"))
+    ends = by_part.agg(F.min(instruction).alias("first"), F.max(instruction).alias("latest"))
+    before = _earlier("part")
+    carried = F.array_compact(F.array(F.min("first").over(before), F.max("latest").over(before)))
+    prompts = ends.select("dialogue", "part", F.array_distinct(carried).alias("prompts"))
+    return (
+        by_part.agg(F.sort_array(F.collect_list("said")).alias("said"))
+        .join(materialize(prompts, "prompts"), ["dialogue", "part"], "left")
+        .select("dialogue", "part", F.concat("prompts", "said").alias("said"))
+        .join(participants, "dialogue", "left")
+    )
+
+
 def _with_parts(turns: DataFrame, part_turns: int) -> DataFrame:
-    """Give each turn a `part`, such that no part holds much over twice `part_turns` turns.
+    """Give each of the distinct `turns` a `part`, by its rank in its dialogue.
 
-    Long dialogues are cut into even stretches of their turn numbers. Where numbers bunch up or
-    tie, the stretch is cut again, by number and then by a hash of what was said.
+    The turns are sorted in ranges, so that no task needs a whole dialogue. A turn's rank is its
+    place in its range plus the dialogue's turns in the ranges before.
     """
-    turn, count = F.col("said.turn"), F.count("*")
-    numbers = F.max(turn).cast("double") - F.min(turn) + 1
-    long_dialogues = turns.groupBy("conv_id").agg(
-        count.alias("turns"),
-        F.min(turn).cast("double").alias("lowest"),
-        (numbers / F.ceil(count / part_turns)).alias("width"),
-    )
-    turns = _attach(turns, long_dialogues.where(F.col("turns") > part_turns), "conv_id")
-    stretch = F.coalesce(F.floor((turn - F.col("lowest")) / F.col("width")), F.lit(0))
-    turns = turns.select("conv_id", "said", stretch.alias("stretch"))
-
-    stretches = turns.groupBy("conv_id", "stretch").agg(F.ceil(count / part_turns).alias("lots"))
-    turns = _attach(turns, stretches.where(F.col("lots") > 2), "conv_id", "stretch")
-    part = F.struct(
-        "stretch",
-        F.when(F.col("lots").isNotNull(), turn).alias("turn"),
-        F.pmod(F.xxhash64("said"), F.col("lots")).alias("lot"),
+    ranged = turns.repartitionByRange("dialogue", "said").sortWithinPartitions("dialogue", "said")
+    places = {"range": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    ranged = materialize(ranged.withColumns(places), "sorted-turns")
+    ranges = ranged.groupBy("dialogue", "range")
+    ranges = ranges.agg(F.count("*").alias("turns"), F.min("place").alias("lowest"))
+    turns_before = F.coalesce(F.sum("turns").over(_earlier("range")), F.lit(0))
+    offsets = ranges.select(
+        "dialogue",
+        "range",
+        (turns_before - F.col("lowest")).alias("offset"),
+        F.sum("turns").over(Window.partitionBy("dialogue")).alias("turns"),
     )
-    return turns.select("conv_id", "said", part.alias("part"))
+    rank, parts = F.col("place") + F.col("offset"), F.ceil(F.col("turns") / part_turns)
+    part = F.call_function("div", rank * parts, F.col("turns"))
+    ranked = ranged.join(materialize(offsets, "turn-offsets"), ["dialogue", "range"])
+    return ranked.select("dialogue", "said", part.alias("part"))
 
 
-def _attach(turns: DataFrame, oversized: DataFrame, *key: str) -> DataFrame:
-    """Join facts about oversized groups. Once written, their size decides on a broadcast."""
-    facts = oversized.select(F.struct(*key).alias("group"), *oversized.drop(*key).columns)
-    facts = materialize(facts, "long-dialogues")
-    return turns.join(facts, F.struct(*key) == F.col("group"), "left")
+def _earlier(order: str) -> WindowSpec:
+    return Window.partitionBy("dialogue").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
