@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import textwrap
+from importlib.resources import files
 
 from pyspark.sql import functions as F
 
@@ -33,6 +34,38 @@ def test_form_does_not_matter_but_wording_does(frame):
     ) == [("MIT", ["MIT"])] * 3 + [("BSD-3-Clause", ["BSD-3-Clause"])] + [(None, [])] * 2
 
 
+def test_entire_long_licences_are_known(frame):
+    names = ["Apache-2.0", "CC0-1.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-3.0-only", "MPL-2.0"]
+    cases = []
+    for name in [*names, "Unlicense"]:
+        whole = files("tidemark.llm").joinpath("legal", f"{name}.txt").read_text(encoding="utf-8")
+        terms = whole.split("END OF TERMS")[0]
+        cases += [(form, name) for form in (whole, terms, textwrap.indent(whole.upper(), "# "))]
+        # The added condition is made up for the test.
+        cases.append((f"{terms}\nNot to be used on Sundays.", None))
+    found = scan(frame, *(form for form, _ in cases))
+    assert [license_id for license_id, _ in found] == [name for _, name in cases]
+
+
+def test_the_entire_apache_header_is_known(frame):
+    header = """
+        # Copyright 2031 Example Ltd
+        #
+        # Licensed under the Apache License, Version 2.0 (the "License");
+        # you may not use this file except in compliance with the License.
+        # You may obtain a copy of the License at
+        #
+        #     https://www.apache.org/licenses/LICENSE-2.0
+        #
+        # Unless required by applicable law or agreed to in writing, software
+        # distributed under the License is distributed on an "AS IS" BASIS,
+        # WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+        # See the License for the specific language governing permissions and
+        # limitations under the License.
+    """
+    assert scan(frame, header) == [("Apache-2.0", ["Apache-2.0"])]
+
+
 def test_entire_paragraphs_and_lines_are_looked_up_too(frame):
     assert scan(
         frame,

@@ -1,5 +1,7 @@
 """The built-in catalogue: public licence texts and notices, by SPDX identifier."""
 
+from importlib.resources import files
+
 _BSD_TERMS = """
 Redistribution and use in source and binary forms, with or without modification, are permitted
 provided that the following conditions are met:
@@ -59,6 +61,16 @@ This program is free software: you can redistribute it and/or modify it under th
 General Public License as published by the Free Software Foundation, either version {} of the
 License, or (at your option) any later version.
 """
+_APACHE_HEADER_REST = """
+http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software distributed under the License
+is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or
+implied. See the License for the specific language governing permissions and limitations under the
+License.
+"""
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+_FURTHER_READING = "For more information, please refer to"
 
 # Whole licences, and the paragraphs with which source files name the longer ones.
 TEXTS = {
@@ -83,6 +95,21 @@ TEXTS = {
 }
 
 
+def long_texts() -> list[tuple[str, str]]:
+    """The entire texts in `legal/` by identifier, and the entire Apache file header.
+
+    What follows the terms, such as advice on how to apply them, is often left out, so a text is
+    also listed without it. A GNU licence on its own grants no later version, and is thus `-only`.
+    """
+    found = [("Apache-2.0", TEXTS["Apache-2.0"] + _APACHE_HEADER_REST)]
+    for file in files(__package__).joinpath("legal").iterdir():
+        whole = file.read_text(encoding="utf-8")
+        terms, end, _ = whole.partition(_END_OF_TERMS)
+        forms = {whole, terms, terms + end, whole.partition(_FURTHER_READING)[0]}
+        found += [(file.name.removesuffix(".txt"), form) for form in forms]
+    return sorted(found)
+
+
 def _creative_commons(terms: str) -> list[str]:
     name = f"Creative Commons {terms} 4.0 International License"
     return [name, f"a {name}"]

@@ -27,7 +27,8 @@ _LIST_MARKER = rf"(?m)^{_MARGIN}(?:\d{{1,2}}[.)]|[a-z]\))[ \t]"
 
 def known_licenses(spark: SparkSession) -> DataFrame:
     """The built-in catalogue (license_id, text): whole texts, titled or not, and notices."""
-    texts = _pairs(spark, license_texts.TEXTS.items(), "text")
+    worded = [*license_texts.TEXTS.items(), *license_texts.long_texts()]
+    texts = _pairs(spark, worded, "text")
     called = [(id_, name) for id_, names in license_texts.NAMES.items() for name in (id_, *names)]
     names = _pairs(spark, called, "name")
     leads = [" ".join(words) for words in itertools.product(*license_texts.NOTICE_PHRASES)]
