@@ -77,3 +77,17 @@ def test_without_labels_nothing_is_determined_and_no_text_is_rejected(frame):
     for model in (fit_language_model(docs), fit_language_model(frame(LABELLED))):
         assert values(identify_language(docs, model), "lang_pred", "score") == [("und", 0)] * 2
         assert values(keep_languages(docs, model), "doc_id") == [(1,)]
+
+
+@pytest.mark.parametrize(
+    "filler", [lambda n: speak("ak", 30), lambda n: f"{n}"], ids=["copies", "letterless"]
+)
+def test_rows_that_add_no_text_take_no_room_in_the_sample(frame, filler):
+    rows = [(n, speak("ka", 30, n), "ka") for n in range(40)] + [(40, speak("ak", 30), "ak")]
+    fillers = [(n, filler(n), "ak") for n in range(41, 5000)]
+    plain, filled = (
+        fit_language_model(frame(LABELLED, *rows, *more), sample_docs=20, steps=4)
+        for more in ([], fillers)
+    )
+    assert filled.languages == plain.languages == ("ak", "ka")
+    assert all(map(np.array_equal, filled.network, plain.network))

@@ -63,14 +63,16 @@ def fit_language_model(
     count once, and rows without a language or a letter not at all. If no row is left, the model
     knows no language.
     """
-    usable = labelled.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), "text")
-    counts = materialize(usable.groupBy("lang").agg(F.count("*").alias("docs")), "languages")
+    usable = labelled.where(F.col("lang").isNotNull() & _has_letter())
+    usable = usable.select(F.col("lang").cast("string"), "text")
+    texts = F.count_distinct(F.xxhash64("text")).alias("texts")
+    counts = materialize(usable.groupBy("lang").agg(texts), "languages")
     room = sample_docs / max(1, counts.count())
     spare = F.greatest(F.length("text") - sample_chars, F.lit(0))
     start = (uniform(F.col("text"), F.lit(seed + 1)) * spare).cast("int") + 1
     sample = (
         usable.join(counts, "lang")
-        .where((uniform(F.col("text"), F.lit(seed)) * F.col("docs") < room) & _has_letter())
+        .where(uniform(F.col("text"), F.lit(seed)) * F.col("texts") < room)
         .select("lang", F.substring("text", start, F.lit(sample_chars)).alias("text"))
         .distinct()
         .orderBy(F.xxhash64("text"), "lang")
