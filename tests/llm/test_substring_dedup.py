@@ -1,17 +1,30 @@
 from __future__ import annotations
 
 import random
+from itertools import groupby, islice
 
 from tests.llm.corpus import DOCS, edited, first_reachable, prose, shingles_of, text, words_of
 from tests.support import values
 from tidemark.llm.substring_dedup import Bands, cut_words, remove_repeats
 
 
+def joined_lines(whole: str, width: int) -> list[list[bytes]]:
+    joined = []
+    for _, lines in groupby(map(words_of, whole.split("\n")), lambda line: len(line) >= width):
+        full, rest = [], []
+        for line in lines:
+            rest += line
+            if len(rest) >= width:
+                full, rest = [*full, rest], []
+        joined += [*full[:-1], full[-1] + rest] if full else [rest]
+    return joined
+
+
 def kept_by_brute_force(texts: list[str], width: int) -> list[list[bytes]]:
     gone, paragraphs, holders = set(), [], {}
     for doc, whole in enumerate(texts):
         start, words = 0, words_of(whole)
-        for line in map(words_of, whole.split("\n")):
+        for line in joined_lines(whole, width):
             if len(line) >= width:
                 paragraphs.append((shingles_of(line), {(doc, start + n) for n in range(len(line))}))
             start += len(line)
@@ -74,3 +87,25 @@ def test_a_cut_spares_line_breaks():
 
     expected = ["b\nc d", "é\nc d", "é b\nd", "é b\nc"]
     assert [without("é b\nc d", n, n + 1) for n in range(4)] == expected
+
+
+def test_near_copies_over_short_lines_go(frame):
+    def wrapped(seed: int, sizes: list[int], changed: range = range(0)) -> str:
+        original = enumerate(prose(seed, sum(sizes)))
+        words = ("changed" if n in changed else word for n, word in original)
+        return "\n".join(" ".join(islice(words, size)) for size in sizes)
+
+    uneven, verse, seeds = [25, 48, 2, 21], [10] * 16, range(2, 5000, 5)
+    firsts = [wrapped(1, uneven), text(3, 60), wrapped(4, [20, 29]), wrapped(4, [20, 29])]
+    cases = [(first, first) for first in firsts + [wrapped(seed, verse) for seed in seeds]]
+    cases += [(wrapped(1, uneven, range(48, 49)), ""), (wrapped(3, [12] * 5, range(30, 31)), "")]
+    # After a line of its own, each has three paragraphs that only just reach the similarity.
+    owns = {seed: text(seed + 3, 60) for seed in seeds}
+    barely = [f"{own}\n{wrapped(seed, verse, range(25, 160, 50))}" for seed, own in owns.items()]
+    docs = frame(DOCS, *enumerate([before for before, _ in cases] + barely))
+    left = [row[1] for row in values(remove_repeats(docs), "doc_id", "text")]
+    assert left[: len(cases)] == [after for _, after in cases]
+    outcomes = list(zip(left[len(cases) :], owns.values(), strict=True))
+    assert all(kept.startswith(own) for kept, own in outcomes)
+    # At a recall of 0.999, the bands may miss one such paragraph in a thousand.
+    assert sum(kept != own for kept, own in outcomes) <= 3 * len(barely) // 1000

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm import shingles
+from tidemark.llm import arrays, shingles
 from tidemark.llm.clustering import cluster
 from tidemark.llm.expressions import bind
 from tidemark.llm.groups import beside_texts, hashed_texts, identity, row_hash, settle, spare_name
@@ -60,22 +61,40 @@ class Bands:
         return one.join(other, "key").where(F.col("one") < F.col("other"))
 
 
+def split_paragraphs(
+    words: shingles.Words, least_words: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text, first word and length of each paragraph of at least `least_words` words.
+
+    A line of that length is a paragraph. Consecutive shorter lines are joined until they reach it,
+    and those left over go with the ones joined last. Paragraphs never overlap, or a text would
+    count as a repeat of itself.
+    """
+    texts, lines = arrays.offsets_of(words.counts), np.append(words.line_starts, len(words.hashes))
+    long = np.flatnonzero(np.diff(lines) >= least_words)
+    fences = np.union1d(texts, lines[np.append(long, long + 1)])
+    cuts, starts, stops = [fences], fences[:-1], fences[1:]
+    while len(starts):
+        ends = lines[np.searchsorted(lines, np.minimum(starts + least_words, stops))]
+        goes_on = stops - ends >= least_words
+        starts, stops = ends[goes_on], stops[goes_on]
+        cuts.append(starts)
+    bounds = np.sort(np.concatenate(cuts))
+    lengths = np.diff(bounds)
+    starts = bounds[:-1][lengths >= least_words]
+    return np.searchsorted(texts[1:], starts, side="right"), starts, lengths[lengths >= least_words]
+
+
 def repeated_paragraphs(
     docs: DataFrame, least_words: int = 50, similarity: float = 0.8, recall: float = 0.999
 ) -> DataFrame:
-    """The lines of at least `least_words` words that are not the first of their cluster.
+    """The paragraphs, as `split_paragraphs` finds them, that are not the first of their cluster.
 
     Each has `doc_id`, `row_hash`, the range [`start`, `end`) of its words, and the `first_doc_id`
     of its cluster. `recall` is the chance to find a pair whose shingles only just reach the
     Jaccard `similarity`; closer pairs are all but certain to be found.
     """
-
-    def paragraphs(words: shingles.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        lengths = np.diff(words.line_starts, append=len(words.hashes))
-        starts = words.line_starts[lengths >= least_words]
-        rows = np.searchsorted(np.cumsum(words.counts), starts, side="right")
-        return rows, starts, lengths[lengths >= least_words]
-
+    paragraphs = partial(split_paragraphs, least_words=least_words)
     clustered = cluster(docs, paragraphs, Bands.tuned(similarity, recall), similarity)
     end = (F.col("start") + F.col("words")).alias("end")
     later = clustered.where(~F.col("is_first"))
