@@ -1,14 +1,18 @@
 """Search a keyless table for column sets that identify its rows.
 
-Two equal rows prove that a column set is no key, and most sets have many such pairs. One scan
-therefore sketches each set by its values with the lowest hashes, which finds nearly all of those
-sets with a tiny shuffle. The others are then grouped over all rows, in one scan per set size, so
-every key that is reported holds for the whole table.
+Two equal rows prove that a column set is no key, and most sets have many such pairs. Two sketches
+find nearly all of those sets with a tiny shuffle. The others are searched over all rows, so every
+key that is reported holds for the whole table.
+
+That search shuffles hashes instead of values, one range of hashes at a time, and frees each pass's
+files. It thus needs disk for about one hash per row, however many sets there are. A set is rejected
+only for equal values, never for equal hashes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from itertools import combinations
 
 from pyspark.sql import DataFrame
@@ -16,11 +20,15 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.names import all_quoted
 from tidemark.functions.types import NESTED_TYPES
-from tidemark.session import local_frame
+from tidemark.session import collect_and_release, local_frame
 
 # A sketch of so many values all but certainly exposes a set in which one row in a thousand repeats.
 SKETCH_VALUES = 8_192
 
+HASH_BITS = 63
+# A pass covers at most so many times the hashes before it, so sets with rare repeats leave early.
+PASS_GROWTH = 16
+
 # A column set, as the places of its columns.
 Candidate = tuple[int, ...]
 
@@ -35,46 +43,82 @@ def minimal_keys(
     places, sizes = range(len(filled)), range(1, max_size + 1)
     values = rows.select(all_quoted(filled)).toDF(*(f"column_{place}" for place in places))
 
+    share = sketch_values / (total + sketch_values)
+    every_hash, lowest_hashes = range(2**HASH_BITS), range(math.ceil(share * 2**HASH_BITS))
     candidates = [chosen for size in sizes for chosen in combinations(places, size)]
-    candidates = _unique(values, candidates, sketch_values / (total + sketch_values))
+    # The ranges of a pass add up to one hash per row, or for a small table to those of a sketch.
+    pass_width = max(every_hash.stop, lowest_hashes.stop * len(candidates))
+    # Random rows show a few frequent values, and the lowest hashes many values that repeat rarely.
+    candidates = _unique_in(values.sample(share, seed=0), dict.fromkeys(candidates, every_hash))
+    candidates = _unique_in(values, dict.fromkeys(candidates, lowest_hashes))
 
-    # Each row is about to be multiplied by the number of sets, so a read split is too large a task.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    values = values.repartition(tasks)
     keys: list[Candidate] = []
     for size in sizes:
         level = [c for c in candidates if len(c) == size and not any(set(k) < set(c) for k in keys)]
-        keys += _unique(values, level, 1)
+        keys += _unique_from(values, level, lowest_hashes.stop, pass_width)
     named = (([filled[place] for place in key],) for key in keys)
     return local_frame(rows.sparkSession, named, "key_columns array<string>")
 
 
-def _unique(rows: DataFrame, candidates: Sequence[Candidate], share: float) -> list[Candidate]:
-    """The candidates that repeat none of the `share` of their values with the lowest hashes.
+def _unique_from(
+    rows: DataFrame, candidates: Sequence[Candidate], start: int, pass_width: int
+) -> list[Candidate]:
+    """The candidates that repeat no value with a hash of `start` or more."""
+    suspects = _lowest_repeated_hashes(rows, candidates, start, pass_width)
+    unique = [candidate for candidate in candidates if candidate not in suspects]
+    for collided in _unique_in(rows, {c: range(at, at + 1) for c, at in suspects.items()}):
+        unique += _unique_from(rows, [collided], suspects[collided] + 1, pass_width)
+    return unique
 
-    These are grouping sets, but each row is first paired with only the sets that keep it.
-    """
-    if not candidates:
+
+def _lowest_repeated_hashes(
+    rows: DataFrame, candidates: Sequence[Candidate], start: int, pass_width: int
+) -> dict[Candidate, int]:
+    """The first hash from `start` on that two rows share, for each candidate that has one."""
+    found, end = {}, 2**HASH_BITS
+    while candidates and start < end:
+        width = 1 + min(start * PASS_GROWTH, pass_width // len(candidates))
+        hashes = range(start, min(start + width, end))
+        groups = _paired(rows, dict.fromkeys(candidates, hashes)).groupBy("number", "hash").count()
+        lowest = groups.where("count > 1").groupBy("number").min("hash")
+        found |= {candidates[number]: at for number, at in collect_and_release(lowest)}
+        candidates, start = [c for c in candidates if c not in found], hashes.stop
+    return found
+
+
+def _unique_in(rows: DataFrame, ranges: Mapping[Candidate, range]) -> list[Candidate]:
+    """The candidates that repeat none of the values whose hashes lie in their range."""
+    if not ranges:
         return []
-    width, columns = max(map(len, candidates)), rows.columns
+    groups = _paired(rows, ranges).groupBy("number", "value").count()
+    repeating = groups.where("count > 1").select("number").distinct()
+    refuted = {number for (number,) in collect_and_release(repeating)}
+    return [candidate for number, candidate in enumerate(ranges) if number not in refuted]
+
+
+def _paired(rows: DataFrame, ranges: Mapping[Candidate, range]) -> DataFrame:
+    """Each row's `value` and `hash` for each candidate `number` whose range holds that hash.
+
+    These are grouping sets, but each row is paired with only the sets that keep it.
+    """
+    width, used = max(map(len, ranges)), sorted(set().union(*ranges))
+    columns = [f"column_{place}" for place in used]
     # Short sets are padded with a place whose hash is zero.
-    padded = ((*places, *[len(columns)] * width)[:width] for places in candidates)
-    listed = ", ".join(f"struct{(number, *places)}" for number, places in enumerate(padded))
+    padded = ((*map(used.index, places), *[len(used)] * width)[:width] for places in ranges)
+    listed = ", ".join(
+        f"struct{(number, hashes.start, hashes.stop - 1, *places)}"
+        for number, (places, hashes) in enumerate(zip(padded, ranges.values()))
+    )
     members = [f"member_{place}" for place in range(width)]
-    hashes = ", ".join(f"xxhash64({place}, {name})" for place, name in enumerate(columns))
+    hashes = ", ".join(f"xxhash64({place}, {name})" for place, name in zip(used, columns))
     set_hash = " ^ ".join(f"hashes[{member}]" for member in members)
-    own_values = (
-        f"IF({place} IN ({', '.join(members)}), {name}, NULL) AS {name}"
-        for place, name in enumerate(columns)
+    own_values = ", ".join(
+        f"IF({place} IN ({', '.join(members)}), {name}, NULL)" for place, name in enumerate(columns)
     )
-    groups = (
+    return (
         rows.selectExpr("*", f"array({hashes}, 0L) AS hashes")
-        .selectExpr("*", f"inline(array({listed})) AS (number, {', '.join(members)})")
-        .where(f"shiftrightunsigned({set_hash}, 11) < {int(share * 2**53)}")
-        .selectExpr("number", *own_values)
-        .groupBy("number", *columns)
-        .count()
+        .selectExpr("*", f"inline(array({listed})) AS (number, low, high, {', '.join(members)})")
+        .selectExpr("*", f"shiftrightunsigned({set_hash}, {64 - HASH_BITS}) AS hash")
+        .where("hash >= low AND hash <= high")
+        .selectExpr("number", "hash", f"struct({own_values}) AS value")
     )
-    repeating = groups.where("count > 1").select("number").distinct()
-    refuted = {number for (number,) in repeating.collect()}
-    return [places for number, places in enumerate(candidates) if number not in refuted]
