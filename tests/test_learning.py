@@ -187,6 +187,20 @@ def test_a_nightly_batch_is_missed_when_it_stays_away_but_not_when_it_shifts(run
     assert values(silent, "source_table", "id", "expected_rows") == expected
 
 
+def test_a_longer_log_is_judged_in_more_tasks_not_in_larger_ones(run_log, monkeypatch):
+    monkeypatch.setattr("tidemark.monitoring.anomalies.ATTEMPTS_PER_TASK", 50)
+    for tables in (60, 360):
+        attempts = [
+            {"table": f"t{table}", "mode": "full_refresh", "hour": hour, "rows": 500 * (hour != 3)}
+            for table in range(tables)
+            for hour in range(5)
+        ]
+        found = volume_anomalies(run_log(attempts)).select("id", F.spark_partition_id())
+        ids, tasks = zip(*values(found))
+        assert ids == tuple(range(3, len(attempts), 5))
+        assert max(map(tasks.count, tasks)) <= 25
+
+
 def test_silences_are_told_from_daily_rhythms_in_a_log_of_ten_days(spark, data_root):
     folder = str(data_root / "sf0.1")
     _, tables = run_sql(

@@ -33,6 +33,10 @@ _LEAST_SCATTER = 0.05
 # A table is judged separately for each mode in which it has been loaded.
 SERIES = [*TABLE_ID, "mode"]
 
+# A task holds its hours once for each order in which the windows sort them, so it gets only the
+# hours of about so many attempts. Spark sizes tasks by their compressed input, which is far less.
+ATTEMPTS_PER_TASK = 125_000
+
 
 def volume_anomalies(runs: DataFrame) -> DataFrame:
     """One row per table, hour and `anomaly`, with the attempt that shows it.
@@ -45,6 +49,8 @@ def volume_anomalies(runs: DataFrame) -> DataFrame:
     Usual volumes are medians, which the anomalies themselves hardly move. `score` is the distance
     from `expected_rows` in the table's own standard deviations, on a logarithmic scale. Every table
     with another load to compare with is judged; `history_hours` says how many hours that rests on.
+
+    The log is counted right away, so that a longer one gets more tasks instead of larger ones.
     """
     return _unusual_loads(runs).unionByName(_abandoned_tables(runs), allowMissingColumns=True)
 
@@ -78,11 +84,14 @@ def _abandoned_tables(runs: DataFrame) -> DataFrame:
 
 def _unusual_loads(runs: DataFrame) -> DataFrame:
     load = F.struct("rows_loaded", "id")
+    cores = runs.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(runs.count() / ATTEMPTS_PER_TASK))
     # All windows below see one row per table and hour, however many attempts there were.
     hours = (
         runs.where(succeeded() & (F.col("rows_loaded") >= 0))
         .groupBy(*SERIES, hour_start(F.col("started_at")).alias("hour_start"))
         .agg(F.max(load).alias("largest"), F.min(load).alias("smallest"))
+        .repartition(tasks, *SERIES)
         .withColumn("rows", F.col("largest.rows_loaded"))
     )
     score = (F.log1p("rows_loaded") - F.log1p("expected_rows")) / F.col("scatter")
