@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import contextlib
 import io
+import uuid
 from collections import Counter
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.functions.names import all_quoted
 
@@ -35,6 +37,21 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert (list(found - expected)[:3], list(expected - found)[:3]) == ([], [])
 
 
+def rows_read_by(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the scans of all of an action's jobs deliver."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    engine, tracker = context._jsc.sc(), context.statusTracker()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    return sum(engine.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def physical_plan(rows: DataFrame) -> str:
     with contextlib.redirect_stdout(io.StringIO()) as printed:
         rows.explain("formatted")

@@ -8,8 +8,8 @@ from unittest import mock
 
 import pytest
 
-from tests.support import values
-from tidemark import ParquetStore, TableId, TablePlan, sync_table
+from tests.support import rows_read_by, values
+from tidemark import ParquetStore, RowCounts, TableId, TablePlan, sync_table
 from tidemark.errors import UnsafeKeyError
 from tidemark.operators.state import RUN_LOG_SCHEMA
 from tidemark.store import Ledger, ParquetTable, Stage
@@ -55,6 +55,43 @@ def test_hourly_runs_resume_after_a_stop_and_a_backlog_ends_like_them(spark, fra
         assert copy == [(1, 5, at(60)), (2, 6, at(180)), (3, None, at(60)), (4, 10, at(180))]
 
 
+def test_hourly_runs_search_the_keys_of_the_copy_once(spark, frame, parquet_store):
+    size, hours = 10_000, 4
+    rows = spark.range(size).selectExpr("int(id)", "'a' AS item", "0 AS version")
+    parquet_store.copy_of(ORDERS.table).replace(rows)
+    extracts = frame(EXTRACTS, *((hour, "b", hour, at(60 * hour)) for hour in range(hours)))
+    read = rows_read_by(spark, lambda: sync_each_extract(parquet_store, ORDERS, extracts, rows))
+    # A run searches, stages and overwrites. The first and the last also check the copy's keys, and
+    # the last stages and compares those of the source.
+    assert read // size == 3 * hours + 2 + 2
+    assert parquet_store.copy_of(ORDERS.table).read().where("item = 'b'").count() == hours
+
+
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_later_hourly_runs_count_rows_and_check_keys(parquet_store, frame, request, broadcasts):
+    if not broadcasts:
+        request.getfixturevalue("no_broadcasts")
+    copy = parquet_store.copy_of(ORDERS.table)
+    copy.replace(frame(f"{COLUMNS}, old string", (1, "a", 0, "x"), (2, "a", 0, "y")))
+    second = [(2, None, 2, at(60)), (3, "c", 2, at(60)), (4, "c", 2, at(60))]
+    rest = (1, "no cursor", None, at(120)), (None, "d", 3, at(180)), (5, "e", 4, at(240))
+    extracts = frame(EXTRACTS, (1, "b", 1, at(0)), *second, *second, *rest)
+    *sound, failed = sync_each_extract(parquet_store, ORDERS, extracts, frame("id int"))
+    assert [run.rows for run in sound] == [RowCounts(0, 1), RowCounts(2, 1), RowCounts()]
+    assert "1 row(s) have a null in their key" in failed.error
+    expected = [(1, "b", "x"), (2, None, "y"), (3, "c", None), (4, "c", None)]
+    assert values(copy.read(), "id", "item", "old") == expected
+
+
+@pytest.mark.parametrize(("key", "complaint"), [(9, "repeat a key"), (None, "null in their key")])
+def test_hourly_runs_refuse_a_copy_with_an_unsafe_key(parquet_store, frame, key, complaint):
+    extracts = frame(EXTRACTS, *((9 - hour, "a", hour, at(60 * hour)) for hour in range(3)))
+    sync_each_extract(parquet_store, ORDERS, extracts, extracts, stop_after=1)
+    parquet_store.copy_of(ORDERS.table).append(frame(COLUMNS, (key, "b", 0)))
+    (resumed,) = sync_each_extract(parquet_store, ORDERS, extracts, extracts)
+    assert complaint in resumed.error
+
+
 def test_a_chunked_load_reads_its_source_once_and_refuses_a_repeated_key(spark, parquet_store):
     rows_read = spark.sparkContext.accumulator(0)
 

@@ -106,6 +106,16 @@ def test_no_change_lets_an_unsafe_key_into_the_table(parquet_store, frame):
     assert values(table.read()) == [(1, 0)]
 
 
+def test_a_swap_counts_each_removed_row_once(parquet_store, frame):
+    table = parquet_store.table("synced", "things")
+    leaving = frame("size int", *zip([1, 1, 1, None, 7]))
+    table.evolve(leaving.schema)
+    assert table.swap(["size"], leaving) == 0
+    table.replace(frame("size int", *zip([1, 1, 2, None])))
+    assert [table.swap(["size"], keys) for keys in (leaving.limit(0), leaving)] == [0, 2]
+    assert values(table.read()) == [(None,), (2,)]
+
+
 def data_files(table: ParquetTable) -> set[Path]:
     return set(Path(table.path).rglob("*.parquet"))
 

@@ -37,6 +37,9 @@ def sync_each_extract(
     The last run also deletes the rows that are not among `source_keys`. A failed run, or
     `stop_after` runs, end the call; the next call goes on after the last success in the log. If no
     extract is waiting, a single attempt sees to the deletes.
+
+    Every run checks the keys of its batch, and the first and the last also those of the whole copy.
+    Nothing else may write to the copy in between.
     """
     time = mark_text(F.col(EXTRACTED_AT), column_type(extracts, EXTRACTED_AT))
     named = extracts.withColumn(_RUN_ID, F.concat(F.lit(_SCHEDULED), F.translate(time, " ", "T")))
@@ -51,7 +54,8 @@ def sync_each_extract(
         runs = runs or [Run()]
         for run in runs[:stop_after]:
             extract = staged.where(F.col(_RUN_ID) == run.id).drop(_RUN_ID)
-            load = partial(_load_extract, plan, extract, source_keys if run is runs[-1] else None)
+            keys = source_keys if run is runs[-1] else None
+            load = partial(_load_extract, plan, extract, keys, target_checked=bool(attempts))
             attempts.append(attempt_and_record(store, plan, run, load))
             if attempts[-1].status != OK:
                 break
@@ -85,15 +89,24 @@ def _load_extract(
     target: Table,
     mark: str | None,
     _: datetime,
+    *,
+    target_checked: bool,
 ) -> tuple[RowCounts, str | None]:
-    return _merge_versions(target, plan, rows_past_mark(extract, plan.cursor, mark), source_keys)
+    versions = rows_past_mark(extract, plan.cursor, mark)
+    return _merge_versions(target, plan, versions, source_keys, target_checked=target_checked)
 
 
 def _merge_versions(
-    target: Table, plan: TablePlan, versions: DataFrame, source_keys: DataFrame | None
+    target: Table,
+    plan: TablePlan,
+    versions: DataFrame,
+    source_keys: DataFrame | None,
+    *,
+    target_checked: bool = False,
 ) -> tuple[RowCounts, str | None]:
     """Merge rows, stamped with the time of their extract. Returns the counts and any new mark."""
     seen = Observation()
     versions = versions.observe(seen, next_mark(versions, plan.cursor).alias("mark"))
     batch = add_audit_columns(versions, plan.table, F.col(EXTRACTED_AT)).drop(EXTRACTED_AT)
-    return merge(target, batch, plan.key, source_keys), seen.get["mark"]
+    counts = merge(target, batch, plan.key, source_keys, target_checked=target_checked)
+    return counts, seen.get["mark"]
