@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import values
+from tests.support import rows_read_by, values
 from tidemark import Attempt, ParquetStore, RowCounts, TableId, TablePlan
 from tidemark.errors import SyncError, UnsafeKeyError
 from tidemark.folders import Folder
@@ -181,6 +181,53 @@ def test_an_overwrite_that_is_cut_short_is_completed_by_the_next_change(spark, t
     assert values(table.read()) == [(1, 0), (2, 5), (3, 5)]
 
 
+def test_a_first_load_reads_its_stage_only_to_check_the_key(spark, tmp_path):
+    table = ParquetTable(spark, str(tmp_path / "a table 倉%20"))
+    rows = spark.range(0, 1000, numPartitions=3)
+    assert rows_read_by(spark, lambda: merge(table, rows, ["id"])) == 2 * 1000
+    assert values(spark.read.parquet(table.path).drop(PART)) == values(rows)
+    assert [pq.read_schema(path).names for path in data_files(table)] == [["id"]] * 3
+
+
+def test_a_first_load_leaves_no_crowd_of_tiny_files(spark, tmp_path):
+    table = ParquetTable(spark, str(tmp_path))
+    merge(table, spark.range(0, 20, numPartitions=20), ["id"])
+    assert (len(data_files(table)), values(table.read())) == (1, list(zip(range(20))))
+
+
+def test_a_first_load_may_be_empty_but_needs_a_safe_key(spark, tmp_path, frame):
+    table = ParquetTable(spark, str(tmp_path))
+    for keys in ([1, 1], [1, None]):
+        with pytest.raises(UnsafeKeyError):
+            merge(table, frame("id int", *zip(keys)), ["id"])
+        assert not table.exists() and not data_files(table)
+    assert (merge(table, frame("id int"), ["id"]), values(table.read())) == (RowCounts(), [])
+    merge(table, frame("id int, note string", (1, None)), ["id"])
+    assert values(table.read()) == [(1, None)]
+
+
+def test_a_move_that_is_cut_short_is_completed_by_the_next_change(spark, tmp_path, monkeypatch):
+    table, rename = ParquetTable(spark, str(tmp_path)), Folder.rename
+
+    def die_after_one_file(folder, old, new):
+        rename(folder, old, new)
+        if new.startswith(PART):
+            raise OSError("crash")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="crash"):
+        patch.setattr(Folder, "rename", die_after_one_file)
+        merge(table, spark.range(0, 6, numPartitions=3), ["id"])
+    assert merge(table, spark.range(7), ["id"]) == RowCounts(inserted=1, updated=6)
+    assert values(table.read()) == list(zip(range(7)))
+
+
+def test_a_first_load_keeps_nothing_of_a_write_that_was_cut_short(spark, tmp_path):
+    spark.range(5, 9).write.parquet(str(tmp_path / f"{PART}=all_0_0"))
+    table = ParquetTable(spark, str(tmp_path))
+    merge(table, spark.range(2), ["id"])
+    assert values(table.read()) == [(0,), (1,)]
+
+
 def test_adopted_files_are_never_changed(spark, tmp_path, frame):
     existing = tmp_path / "existing"
     existing.mkdir()
