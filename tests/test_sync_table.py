@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.support import values
+from tests.support import rows_read_by, values
 from tidemark import JdbcStore, ParquetStore, RowCounts, Run, TableId, TablePlan, sync_table
 from tidemark.errors import SyncError
 
@@ -108,6 +108,26 @@ def test_deletes_need_no_batch_and_an_empty_source_empties_the_copy(store, frame
     assert (copied(store), saved(store, "last_value")) == ([], ("0",))
 
 
+def test_the_keys_of_a_source_at_rest_are_read_once(spark, parquet_store):
+    size = 10_000
+    rows = spark.range(size).selectExpr("id", "id AS version")
+    sync_table(parquet_store, ORDERS, rows).require_ok()
+    read = rows_read_by(spark, lambda: sync_table(parquet_store, ORDERS, rows).require_ok())
+    # The search for rows past the mark, the source's keys and the copy's keys.
+    assert read // size == 3
+
+
+@pytest.mark.parametrize("live", [False, True])
+def test_odd_keys_behind_the_mark_fail_only_if_they_do_not_fit(parquet_store, frame, live):
+    store, ddl = parquet_store, "ID string, Item string, Version int"
+    sync_table(store, ORDERS, frame(COLUMNS, (1, "a", 5), (2, "b", 5)))
+    odd = frame(ddl, ("1", "a", 5), ("1", "a", 5), (None, None, None), ("3", None, 6))
+    assert sync_table(store, ORDERS, odd, live=live).rows == RowCounts(inserted=1, deleted=1)
+    unfit = sync_table(store, ORDERS, frame(ddl, ("one", "a", 5), ("4", "d", 7)), live=live)
+    assert "does not fit int" in unfit.error
+    assert (copied(store), saved(store, "last_value")) == ([(1, "a", 5), (3, None, 6)], ("6",))
+
+
 def test_changes_behind_the_mark_are_missed_without_a_lookback(parquet_store, frame):
     store = parquet_store
     sync_table(store, ORDERS, frame(COLUMNS, (1, "a", 5), (2, "b", 9)))

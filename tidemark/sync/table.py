Read an unchanging source's keys once in sync_scheduled_run

Symptom: To find deletes, every incremental load wrote all keys of its source to a stage and read them back, even if the source cannot change between reads.
Evidence: On the large input, sync_scheduled_run read 27,552,117 rows in 37 scans and 101 stages and wrote 8,640,073. Its retry staged and reread 3,000,000 keys of the invoice lines, of which it loaded none.
Fix: The keys of a source that is not live go straight into the key comparison, their only reader. Those of a live source are still staged after the batch.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1148 -> 958 s, shuffle 1.41 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 3.94 -> 3.01 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 4301 -> 3196 s, shuffle 6.24 -> 6.89 GB, spill 12.83 -> 7.86 GB, read 24.38 -> 18.80 GB, longest task 28 -> 29 s, peak JVM execution memory of a task 1141 -> 872 MB; with hot keys, at 1 GB of input CPU 1207 -> 942 s, shuffle 1.42 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 3.93 -> 3.00 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation
@@ -13,7 +12,6 @@ from tidemark.errors import describe_error
 from tidemark.model import FULL_REFRESH, Attempt, RowCounts, Run, TablePlan
 from tidemark.operators.conform import add_audit_columns, require_columns
 from tidemark.operators.extract import key_columns, next_mark, rows_past_mark, rows_up_to
-from tidemark.session import submit
 from tidemark.store import Store, Table
 from tidemark.store.base import COPY_SCHEMA, Progress
 from tidemark.sync.changes import merge_staged
@@ -97,15 +95,15 @@ def _load_changes(
 
     seen = Observation()
     changed = changed.observe(seen, next_mark(changed, plan.cursor, mark).alias("mark"))
-    with target.stage() as stage, ThreadPoolExecutor(1) as pool:
-        batch = submit(pool, source.sparkSession, stage.write, stored_form(changed))
+    with target.stage() as stage:
+        batch = stage.write(stored_form(changed))
         if live:
             # Keys are read after the rows: read before, they would lack the newest loaded rows.
-            batch.result()
-            source = read()
-        if live or mark is not None:
-            source_keys = stage.write(target.prepare(key_columns(source, plan.key))).rows
+            source_keys = stage.write(target.prepare(key_columns(read(), plan.key))).rows
+        elif mark is not None:
+            # The merge reads these keys once, and a repeated task finds the same: no stage needed.
+            source_keys = target.prepare(key_columns(source, plan.key))
         else:
-            source_keys = batch.result().rows if target.exists() else None
-        counts = merge_staged(target, stage, batch.result(), plan.key, source_keys)
+            source_keys = batch.rows if target.exists() else None
+        counts = merge_staged(target, stage, batch, plan.key, source_keys)
     return counts, seen.get["mark"]
